@@ -9,6 +9,16 @@ from plantlake.functions.times import readable_date, readable_time
 
 _END_MARK = "plantlake: end of text"
 
+_READ_FROM_TEXT = {"date": readable_date, "timestamp": readable_time}
+
+# Which kinds of variant each column type takes. 5.0 is a decimal without places, so a whole number.
+_FITTING_KINDS = {
+    "bigint": "{kind} = 'BIGINT' OR endswith({kind}, ',0)')",
+    "double": "{kind} NOT IN ('STRING', 'BOOLEAN')",
+    "string": "{kind} = 'STRING'",
+    "boolean": "{kind} = 'BOOLEAN'",
+}
+
 
 def whole_json(text: Column, path: str, result_type: str) -> Column:
     """The value at ``path``, or null unless all of ``text`` is one valid JSON value.
@@ -36,23 +46,12 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<any_field: boolean>").isNotNull()
 
 
-def typed(value: Column, column_type: str) -> Column:
-    """A variant as ``column_type``, or null where its JSON type does not fit.
+def typed(variant: str, column_type: str) -> Column:
+    """A variant column or field as ``column_type``, or null where its JSON type does not fit.
 
     A plain cast would turn 1.5 into 1, true into 1 and the text "NaN" into a number.
     """
-    kind = F.schema_of_variant(value)
-    match column_type:
-        case "timestamp":
-            return readable_time(value.try_cast("string"))
-        case "date":
-            return readable_date(value.try_cast("string"))
-        case "bigint":
-            fits = (kind == "BIGINT") | kind.endswith(",0)")
-        case "double":
-            fits = ~kind.isin("STRING", "BOOLEAN")
-        case "string" | "boolean":
-            fits = kind == column_type.upper()
-        case _:
-            raise ValueError(f"No JSON value is read as {column_type}.")
-    return F.when(fits, value.try_cast(column_type))
+    if column_type in _READ_FROM_TEXT:
+        return _READ_FROM_TEXT[column_type](f"try_cast({variant} AS string)")
+    fits = _FITTING_KINDS[column_type].format(kind=f"schema_of_variant({variant})")
+    return F.expr(f"if({fits}, try_cast({variant} AS {column_type}), NULL)")

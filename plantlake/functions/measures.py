@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +34,18 @@ def clamp(value: Column, low: object, high: object) -> Column:
 
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def null_cells(rows: DataFrame) -> Column:
     """The number of nulls in a row of ``rows``."""
-    return reduce(operator.add, (F.isnull(name).cast("long") for name in rows.columns))
+    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in rows.columns))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` behind a one-row generator, for a costly column that is filtered on later.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into each
+    comparison. It does not push past a generator.
+    """
+    return F.explode(F.array(value))

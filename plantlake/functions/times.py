@@ -14,14 +14,15 @@ DATE_PATTERN = _DATE + r"\z"
 TIME_PATTERN = _DATE + r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?\z"
 
 
-def readable_time(text: Column) -> Column:
-    """The instant that ``text`` names, or null if it is misspelt or no real time."""
-    return F.when(text.rlike(TIME_PATTERN), F.replace(text, F.lit("Z")).try_cast("timestamp"))
+def readable_time(text: str) -> Column:
+    """The instant that a text column or expression names; null if misspelt or no real time."""
+    parsed = f"try_cast(replace({text}, 'Z') AS timestamp)"
+    return F.expr(f"if({text} RLIKE r'{TIME_PATTERN}', {parsed}, NULL)")
 
 
-def readable_date(text: Column) -> Column:
-    """The date that ``text`` names as yyyy-MM-dd, or null."""
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+def readable_date(text: str) -> Column:
+    """The date that a text column or expression names as yyyy-MM-dd, or null."""
+    return F.expr(f"if({text} RLIKE r'{DATE_PATTERN}', try_cast({text} AS date), NULL)")
 
 
 def date_key(day: Column | str) -> Column:
@@ -36,8 +37,7 @@ def key_of(day: date) -> int:
 
 def key_date(key: str = "date_sk") -> Column:
     """The date behind a date key; it saves a join with the date dimension."""
-    number = F.col(key)
-    return F.make_date((number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100)
+    return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
 
 
 def fiscal_period(day: Column | str) -> Column:
@@ -92,6 +92,10 @@ class Period:
         """Whether a date or timestamp lies in the period."""
         return F.to_date(moment).between(self.first_day, self.last_day)
 
+    def key_for(self, moment: Column | str) -> Column:
+        """The date key of a date or timestamp, or null outside the period."""
+        return F.when(self.covers(moment), date_key(F.to_date(moment)))
+
     def covers_key(self, key: str = "date_sk") -> Column:
         """Whether a date key lies in the period."""
         return F.col(key).between(key_of(self.first_day), key_of(self.last_day))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.operators.joins import stack
+from plantlake.session import materialize
 
 
 def fit_logistic(
@@ -30,8 +31,10 @@ def fit_logistic(
         F.col("id").cast("double").alias("label"),
         F.lit(0.5).alias("weight"),
     )
-    training = stack(observed, prior).withColumn("features", array_to_vector("features"))
-    return LogisticRegression(weightCol="weight", regParam=ridge, maxIter=25, tol=1e-5).fit(training)
+    # Fitting evaluates its input several times, also for its own summary.
+    training = materialize(stack(observed, prior), "examples")
+    regression = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=25, tol=1e-5)
+    return regression.fit(training.withColumn("features", array_to_vector("features")))
 
 
 def chance(model: LogisticRegressionModel, features: Mapping[str, Column]) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import present
+from plantlake.functions.measures import computed_once, present
 from plantlake.functions.times import readable_time
 from plantlake.schemas import RAW_TABLES
 
@@ -76,9 +76,5 @@ CLEANERS: Mapping[str, Cleaner] = {
 
 
 def with_reading_time(readings: DataFrame, name: str = "reading_time") -> DataFrame:
-    """Add the instant that a reading's ``timestamp`` text names, null if it is unreadable.
-
-    The value passes through a one-row generator so that it is parsed once. Catalyst would
-    otherwise copy the parsing into every comparison of every later filter.
-    """
-    return readings.withColumn(name, F.explode(F.array(readable_time(F.col("timestamp")))))
+    """Add the instant that a reading's ``timestamp`` text names, null if it is unreadable."""
+    return readings.withColumn(name, computed_once(readable_time("timestamp")))

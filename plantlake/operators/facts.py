@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import or_zero, present, ratio
-from plantlake.functions.times import CALENDAR, Period, date_key
+from plantlake.functions.times import CALENDAR, Period
 from plantlake.operators.cleaning import with_reading_time
 from plantlake.operators.joins import lookup
 from plantlake.schemas import SHIFT_MINUTES
@@ -68,9 +68,7 @@ class Fact:
         Unless the events bring a key along, it is unique but neither dense nor repeatable.
         """
         columns = columns or self.columns
-        day = F.to_date(self.dated_by)
-        rows = self.measures(events)
-        rows = rows.withColumn("date_sk", F.when(calendar.covers(day), date_key(day)))
+        rows = self.measures(events).withColumn("date_sk", calendar.key_for(self.dated_by))
         for link in self.links:
             if link.sole_key is None or link.sole_key in columns:
                 rows = lookup(rows, link.members(*map(dimension, link.dimensions)), *link.on)

@@ -2,38 +2,40 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from plantlake.functions.measures import null_cells
 from plantlake.operators.joins import stack
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:
-    """A table of a few constant rows, such as table names, that needs no Python worker."""
-    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{ddl}>>")))
+    """A table of a few texts and numbers. Unlike ``createDataFrame`` it starts no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    records = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    parsed = F.from_json(F.lit(records), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def row_as_texts(columns: Iterable[str]) -> Column:
     """A row as a list of texts, so that rows of different tables fit one column. It is lossless."""
-    return F.array(*(F.col(name).cast("string") for name in columns))
+    return F.expr(f"array({', '.join(f'string(`{name}`)' for name in columns)})")
 
 
 def tally(spark: SparkSession, tables: Mapping[str, DataFrame], nulls: bool = False) -> DataFrame:
     """One row per table_name, empty tables included: row_count and, if asked for, null_cells."""
-    ddl = "table_name: string, row_count: bigint, null_cells: bigint"
+    ddl = "table_name string, row_count int, null_cells int"
     zeros = literal_table(spark, [(name, 0, 0) for name in tables], ddl)
+    one, zero = F.lit(1), F.lit(0)
     per_row = (
-        rows.select(
-            F.lit(name).alias("table_name"),
-            F.lit(1).alias("row_count"),
-            (null_cells(rows) if nulls else F.lit(0)).alias("null_cells"),
-        )
+        rows.select(F.lit(name), one, null_cells(rows) if nulls else zero)
         for name, rows in tables.items()
     )
     measures = ("row_count", "null_cells") if nulls else ("row_count",)
     sums = (F.sum(name).alias(name) for name in measures)
-    return stack(zeros, *per_row).groupBy("table_name").agg(*sums)
+    return reduce(DataFrame.union, per_row, zeros).groupBy("table_name").agg(*sums)

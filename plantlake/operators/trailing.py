@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero
+from plantlake.functions.measures import computed_once, or_zero
 from plantlake.functions.times import micros, slice_start
 from plantlake.operators.joins import stack
 
@@ -121,7 +121,7 @@ def trailing_moments(
     merged = (
         edges.join(whole_slices, [key, "_slice"])
         .withColumn("_older", _merge_moments(F.col("_tail"), F.col("_whole")))
-        .withColumn("_all", _merge_moments(F.col("_older"), F.col("_head")))
+        .withColumn("_all", computed_once(_merge_moments(F.col("_older"), F.col("_head"))))
     )
     count = F.col("_all.n")
     return merged.select(

@@ -80,7 +80,7 @@ def extract_payloads_to_raw(
     raw = Lake.at(spark, lake_dir).raw
     extract(payloads, raw)
 
-    nothing = literal_table(spark, [], "version: string, table_name: string")
+    nothing = literal_table(spark, [], "version string, table_name string")
     stored = (
         raw.read_history(table).select("version", F.lit(table).alias("table_name"))
         for table in raw.tables()
@@ -111,7 +111,7 @@ def describe_newest(raw: Layer) -> DataFrame:
     """Size and id range of the newest version of each declared table; older data is not read."""
     versions = {table: raw.versions(table) for table in RAW_TABLES}
     stored = [(table, len(names), names[-1]) for table, names in versions.items() if names]
-    ddl = "table_name: string, version_count: bigint, version: string"
+    ddl = "table_name string, version_count bigint, version string"
     ids = (
         raw.read(table, newest).select(
             F.lit(table).alias("table_name"), F.col(RAW_TABLES[table].id_column).alias("id")
@@ -119,7 +119,7 @@ def describe_newest(raw: Layer) -> DataFrame:
         for table, _, newest in stored
     )
     figures = (
-        stack(literal_table(raw.spark, [], "table_name: string, id: bigint"), *ids)
+        stack(literal_table(raw.spark, [], "table_name string, id bigint"), *ids)
         .groupBy("table_name")
         .agg(
             F.count("*").alias("row_count"),

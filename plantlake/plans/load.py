@@ -26,7 +26,7 @@ def describe_exports(exports: ExportFolder) -> DataFrame:
     """Read each export back, as a reporting tool would: its header, rows and empty fields."""
     tables = concurrently(exports.spark, exports.read, exports.tables())
     headers = [(name, f"{name}.csv", ",".join(rows.columns)) for name, rows in tables.items()]
-    ddl = "table_name: string, export_name: string, header: string"
+    ddl = "table_name string, export_name string, header string"
     counts = tally(exports.spark, tables, nulls=True)
     described = literal_table(exports.spark, headers, ddl).join(counts, "table_name")
     return described.withColumnRenamed("null_cells", "empty_cells")

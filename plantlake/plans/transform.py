@@ -109,7 +109,7 @@ def transform(
 def build_status(spark: SparkSession, gold: Tables) -> DataFrame:
     """Say of each of the 17 gold tables whether it was built, and with how many rows."""
     statuses = [(name, "built" if name in gold else "skipped") for name in GOLD_TABLES]
-    expected = literal_table(spark, statuses, "table_name: string, status: string")
+    expected = literal_table(spark, statuses, "table_name string, status string")
     return expected.join(tally(spark, gold), "table_name", "left")
 
 
@@ -123,7 +123,7 @@ def cleaning_account(spark: SparkSession, raw: Tables, clean: Tables) -> DataFra
         row = F.when(F.isnull(CLEANERS[name].id_column), row_as_texts(raw[name].columns))
         return raw[name].select(F.lit(name).alias("table_name"), row.alias("row"))
 
-    nothing = literal_table(spark, [], "table_name: string, row: array<string>")
+    nothing = literal_table(spark, [], "table_name string, row array<string>")
     before = (
         stack(nothing, *map(unidentified, raw))
         .groupBy("table_name", "row")
@@ -158,6 +158,6 @@ def transform_raw_to_gold(
     widths = [(name, len(rows.columns)) for name, rows in gold.items()]
     return (
         tally(spark, gold, nulls=True)
-        .join(literal_table(spark, widths, "table_name: string, column_count: int"), "table_name")
+        .join(literal_table(spark, widths, "table_name string, column_count int"), "table_name")
         .select("table_name", "row_count", "column_count", "null_cells")
     )

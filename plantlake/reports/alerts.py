@@ -126,28 +126,29 @@ def group_incidents(alerts: DataFrame, machines: DataFrame, gap: timedelta) -> D
     Pairs are never formed: each chain on a machine or line is a session, named after its least
     alert, and the incidents are the connected components of sessions that share an alert.
     """
-    identity = ("alert_id", "machine_id", "triggered_at")
-    rows = alerts.where(present(*identity)).select(*identity, "alert_type")
-    rows = lookup(rows, machine_lines(machines), "machine_id")
-    on_machine = F.struct(F.lit("machine").alias("kind"), F.col("machine_id").alias("id"), F.lit("").alias("type"))
-    on_line = F.struct(F.lit("line").alias("kind"), F.col("line_id").alias("id"), F.col("alert_type").alias("type"))
-    scope = ["kind", "id", "type"]
-    scoped = rows.select("alert_id", "triggered_at", F.inline(F.array(on_machine, on_line)))
-    members = with_session(
-        scoped.where(present(*scope)), scope, "triggered_at", "triggered_at", gap, least="alert_id"
+    identity, scope = ["alert_id", "machine_id", "triggered_at"], ["on_line", "place", "kind"]
+    scopes = """stack(2,
+        false, machine_id, '',
+        true, line_id, alert_type) AS (on_line, place, kind)"""
+    scoped = (
+        lookup(alerts.where(present(*identity)), machine_lines(machines), "machine_id")
+        .selectExpr(*identity, scopes)
+        .where(present(*scope))
     )
-    incidents = connected_components(members, "alert_id", "session_least")
-
-    labelled = lookup(
-        alerts.where(present(*identity)), incidents.withColumnRenamed("node", "alert_id"), "alert_id"
-    ).select(*identity, F.coalesce("component", "alert_id").alias("incident_id"))
-    sizes = labelled.groupBy("incident_id").agg(
+    members = with_session(scoped, scope, "triggered_at", "triggered_at", gap, least="alert_id")
+    members = materialize(members.select(*identity, F.col("session_least").alias("node")), "chains")
+
+    first_sessions = members.groupBy("alert_id").agg(F.min("node").alias("first_node"))
+    links = lookup(members, first_sessions, "alert_id")
+    labelled = lookup(members, connected_components(links, "node", "first_node"), "node")
+    labelled = labelled.withColumn("incident_id", F.coalesce("component", "node"))
+    incidents = labelled.groupBy("incident_id").agg(
         F.count_distinct("alert_id").alias("incident_alerts"),
         F.count_distinct("machine_id").alias("incident_machines"),
         F.min("triggered_at").alias("started_at"),
     )
     assigned = labelled.select("alert_id", "incident_id").distinct()
-    return lookup(assigned, sizes, "incident_id").select("alert_id", *sizes.columns)
+    return lookup(assigned, incidents, "incident_id").select("alert_id", *incidents.columns)
 
 
 def alert_incident_groups(

@@ -64,7 +64,7 @@ def diff_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("version") == new).alias("is_new"),
         )
 
-    ddl = "table_name: string, id: bigint, row: array<string>, is_new: boolean"
+    ddl = "table_name string, id bigint, row array<string>, is_new boolean"
     in_old, in_new, same = F.col("in_old"), F.col("in_new"), F.col("same")
     counts = (
         stack(literal_table(spark, [], ddl), *(records(*pair) for pair in pairs))
@@ -85,7 +85,7 @@ def diff_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(same).alias("unchanged_ids"),
         )
     )
-    compared = literal_table(spark, pairs, "table_name: string, old_version: string, new_version: string")
+    compared = literal_table(spark, pairs, "table_name string, old_version string, new_version string")
     return compared.join(counts, "table_name", "left").fillna(0)
 
 

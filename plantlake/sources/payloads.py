@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.json_values import is_object, typed, whole_json
+from plantlake.functions.measures import present
 from plantlake.schemas import RAW_TABLES
 from plantlake.session import materialize
 
@@ -41,10 +42,10 @@ def untyped_records(lists: DataFrame) -> DataFrame:
 
 
 def _typed_records(lists: DataFrame, records: Column, table: str, *keep: str) -> DataFrame:
-    record = F.col("record")
-    fields = (typed(record[name], kind).alias(name) for name, kind in RAW_TABLES[table].types.items())
+    types = RAW_TABLES[table].types
+    fields = (typed(f"record.{name}", kind).alias(name) for name, kind in types.items())
     exploded = lists.select(*keep, F.explode(records).alias("record"))
-    return exploded.where(record.isNotNull()).select(*keep, *fields)
+    return exploded.where(present("record")).select(*keep, *fields)
 
 
 def _list_type(table: str) -> str:

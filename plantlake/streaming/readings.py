@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import present, ratio
-from plantlake.functions.times import CALENDAR, date_key, readable_time
+from plantlake.functions.times import CALENDAR, readable_time
 from plantlake.operators.cleaning import with_reading_time
 from plantlake.operators.facts import FACTS
 from plantlake.operators.joins import lookup
@@ -59,13 +59,12 @@ def stream_fact_sensor_readings(
     """
     delivery, state_dir = Delivery(spark, data_dir), state_dir or work_folder(spark, "live-fact")
     fact = FACTS["fact_sensor_readings"]
-    day = F.to_date(readable_time(F.col("timestamp")))
     stored = Ledger(
         spark,
         f"{state_dir}/fact_sensor_readings",
         _LIVE_FACT,
         "reading_id",
-        partition=F.when(CALENDAR.covers(day), date_key(day)),
+        partition=CALENDAR.key_for(readable_time("timestamp")),
         partition_by="date_sk",
         stored_as={"reading_id": "sensor_reading_sk", **_SOURCE_COLUMNS},
     )
