@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,21 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under the name that it is mapped from."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def plain(text: Column | str) -> Column:
+    """Text in lower case and without outer blanks, for matching words that people typed."""
+    return F.lower(F.trim(text))
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, or null unless ``whole`` is above zero."""
     return F.when(as_column(whole) > 0, as_column(part) / as_column(whole))

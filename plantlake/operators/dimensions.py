@@ -160,3 +160,15 @@ NUMBERED_DIMENSIONS = {
 # The dimensions that are built from a processed table, and the names of all twelve.
 SOURCED_DIMENSIONS = MASTER_DIMENSIONS | NUMBERED_DIMENSIONS
 DIMENSION_NAMES = ("dim_date", "dim_time", *SOURCED_DIMENSIONS)
+
+
+def build_dimension(
+    spark: SparkSession, name: str, clean: Callable[[str], DataFrame], calendar: Period = CALENDAR
+) -> DataFrame:
+    """Any of the twelve dimensions. ``clean`` returns a processed table by its name."""
+    if name == "dim_date":
+        return date_dimension(spark, calendar)
+    if name == "dim_time":
+        return time_dimension(spark)
+    dimension = SOURCED_DIMENSIONS[name]
+    return dimension.build(clean(dimension.source))

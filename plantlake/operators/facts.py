@@ -10,18 +10,22 @@ dimension side first, so the events are moved at most once per id that they carr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero, present, ratio
+from plantlake.functions.measures import named, or_zero, present, ratio
 from plantlake.functions.times import CALENDAR, Period
 from plantlake.operators.cleaning import with_reading_time
+from plantlake.operators.dimensions import DIMENSION_NAMES
 from plantlake.operators.joins import lookup
 from plantlake.schemas import SHIFT_MINUTES
 
+# Returns a dimension by its name.
+Dimensions = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Link:
@@ -56,27 +60,52 @@ class Fact:
     def foreign_keys(self) -> list[str]:
         return [name for name in self.columns[1:] if name.endswith("_sk")]
 
+    def measured(self, events: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
+        """The events with their date key and measures, before any key is looked up."""
+        return self.measures(events).withColumn("date_sk", calendar.key_for(self.dated_by))
+
     def build(
         self,
         events: DataFrame,
-        dimension: Callable[[str], DataFrame],
+        dimension: Dimensions,
         columns: Sequence[str] = (),
         calendar: Period = CALENDAR,
     ) -> DataFrame:
-        """Build the fact, or some of its columns. ``dimension`` returns a dimension by name.
+        """Build the fact, or some of its columns.
 
         Unless the events bring a key along, it is unique but neither dense nor repeatable.
         """
         columns = columns or self.columns
-        rows = self.measures(events).withColumn("date_sk", calendar.key_for(self.dated_by))
-        for link in self.links:
-            if link.sole_key is None or link.sole_key in columns:
-                rows = lookup(rows, link.members(*map(dimension, link.dimensions)), *link.on)
+        rows = self._keyed(self.measured(events, calendar), dimension, columns)
         own_key = self.columns[0]
         if own_key in columns and own_key not in rows.columns:
             rows = rows.withColumn(own_key, F.monotonically_increasing_id())
         return rows.select(*columns)
 
+    def subtotals(
+        self,
+        measured: DataFrame,
+        dimension: Dimensions,
+        by: Sequence[str],
+        aggregates: Mapping[str, Column],
+    ) -> DataFrame:
+        """Aggregate ``measured`` events first, and look up the keys of the far fewer groups.
+
+        Several ids can lead to one key, so a group of ``by`` may come in several rows.
+        """
+        ids = [name for link in self._links_for(by) for name in link.on]
+        grain = [name for name in dict.fromkeys([*by, *ids]) if name in measured.columns]
+        groups = measured.groupBy(grain).agg(*named(aggregates))
+        return self._keyed(groups, dimension, by).select(*by, *aggregates)
+
+    def _links_for(self, columns: Sequence[str]) -> list[Link]:
+        return [link for link in self.links if link.sole_key in (None, *columns)]
+
+    def _keyed(self, rows: DataFrame, dimension: Dimensions, columns: Sequence[str]) -> DataFrame:
+        for link in self._links_for(columns):
+            rows = lookup(rows, link.members(*map(dimension, link.dimensions)), *link.on)
+        return rows
+
 
 def _direct(dimension: str, natural_key: str, key: str) -> Link:
     return Link((natural_key,), (dimension,), lambda members: members.select(natural_key, key))
@@ -255,3 +284,6 @@ FACTS = {
         ),
     ),
 }
+
+# All seventeen tables of the star schema.
+GOLD_TABLES = (*DIMENSION_NAMES, *FACTS)

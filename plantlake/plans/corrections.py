@@ -15,7 +15,7 @@ from plantlake.sources.delivery import Delivery
 from plantlake.sources.keyed import KeyedTable
 from plantlake.sources.layers import Layer
 from plantlake.sources.partitioned import PartitionedTable
-from plantlake.sources.payloads import newest_records, table_records
+from plantlake.sources.payloads import Runs, newest_records, table_records
 
 # Among the rows of one alert in one delivery, the one whose handling has got furthest wins.
 _ALERT_PROGRESS = ("resolved_at", "acknowledged_at")
@@ -67,16 +67,24 @@ def current_alerts(spark: SparkSession, path: str) -> KeyedTable:
     )
 
 
-def upsert_alerts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Start a table of current alerts from the exported ones and merge every run's alerts into it.
+def merge_runs(table: KeyedTable, payloads: DataFrame, source: str) -> None:
+    """Merge the cleaned ``source`` records of each run that the table has not taken yet.
 
-    The newest version wins whatever the order of merging, so all runs share one rewrite.
+    The newest version wins whatever the order of merging, so all such runs share one rewrite.
     """
-    delivery, clean = Delivery(spark, data_dir), CLEANERS["alerts"]
+    runs, merged = Runs(payloads), set(table.stored.note or ())
+    if pending := set(runs.names) - merged:
+        records = table_records(runs.responses(pending), source).drop("run_at")
+        table.upsert(CLEANERS[source](records), note=sorted(merged | pending))
+
+
+def upsert_alerts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Start a table of current alerts from the exported ones and merge each run into it."""
+    delivery = Delivery(spark, data_dir)
     table = current_alerts(spark, target_dir or work_folder(spark, "alerts"))
     if table.stored.revision == 0:
-        table.upsert(as_initial(clean(delivery.table("alerts"))))
-    table.upsert(clean(table_records(delivery.payloads(), "alerts").drop("run_at")))
+        table.upsert(as_initial(CLEANERS["alerts"](delivery.table("alerts"))))
+    merge_runs(table, delivery.payloads(), "alerts")
     return table.read()
 
 

@@ -12,14 +12,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlake.operators.facts import GOLD_TABLES
 from plantlake.operators.joins import stack
 from plantlake.operators.tallies import tally
-from plantlake.plans.extract import NoRecordsError, extract, run_names
+from plantlake.plans.extract import NoRecordsError, extract_or_fail
 from plantlake.plans.load import load
-from plantlake.plans.transform import GOLD_TABLES, transform
+from plantlake.plans.transform import transform
 from plantlake.schemas import RAW_TABLES
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import Lake
+from plantlake.sources.payloads import Runs
 
 log = logging.getLogger(__name__)
 
@@ -52,17 +54,11 @@ def run_daily(
     A phase starts only after the one before has succeeded. Success is noted under the set of runs
     that the responses hold, so a restart skips finished phases and a new run repeats all three.
     """
-    runs = run_names(payloads)
+    runs = Runs(payloads).names
     digest = hashlib.sha256(",".join(runs).encode()).hexdigest()[:12]
     finished = lake.raw.root / "_finished_phases" / f"{max(runs, default='none')}-{digest}"
-
-    def extract_something() -> None:
-        extract(payloads, lake.raw)
-        if not lake.raw.tables():
-            raise NoRecordsError("No response holds a record of any table.")
-
     phases = {
-        "extract": extract_something,
+        "extract": lambda: extract_or_fail(payloads, lake.raw),
         "transform": lambda: transform(lake, by_date=by_date),
         "load": lambda: load(lake),
     }

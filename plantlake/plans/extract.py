@@ -16,7 +16,7 @@ from plantlake.schemas import RAW_TABLES
 from plantlake.session import concurrently
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import Lake, Layer
-from plantlake.sources.payloads import UnpackedPayloads, table_records, version_name
+from plantlake.sources.payloads import Runs, UnpackedPayloads, table_records, version_name
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +33,6 @@ class Extraction:
     failed_runs: list[str]
 
 
-def run_names(payloads: DataFrame) -> list[str]:
-    """The version names of the runs among the responses, oldest first; about one per day."""
-    runs = payloads.select("run_at").distinct().select(version_name())
-    return sorted({run.version for run in runs.collect()})
-
-
 def extract(payloads: DataFrame, raw: Layer, only: Collection[str] | None = None) -> Extraction:
     """Land each run as a new version of every table it carries, or of ``only`` some tables.
 
@@ -46,18 +40,17 @@ def extract(payloads: DataFrame, raw: Layer, only: Collection[str] | None = None
     and its bodies are never parsed again; an interrupted run gets just the versions it lacks.
     """
     notes = raw.root / "_landed_runs"
-    noted = set(notes.names())
-    runs = [run for run in run_names(payloads) if run not in noted]
-    if not runs:
+    runs = Runs(payloads)
+    pending = sorted(set(runs.names) - set(notes.names()))
+    if not pending:
         return Extraction({}, [])
-
-    since = F.to_timestamp(F.lit(runs[0]), "yyyyMMdd'T'HHmmss")
-    new_payloads = payloads.where((F.col("run_at") >= since) & version_name().isin(runs))
-    unpacked = UnpackedPayloads(new_payloads, only)
+    unpacked = UnpackedPayloads(runs.responses(pending), only)
 
     def land(table: str) -> list[str]:
         missing = [version for version in unpacked.versions[table] if not raw.has(table, version)]
-        if missing:
+        if len(missing) == 1:
+            raw.write(table, unpacked.records(table, missing).drop("version"), missing[0])
+        elif missing:
             raw.write_versions(table, unpacked.records(table, missing))
         return missing
 
@@ -66,12 +59,20 @@ def extract(payloads: DataFrame, raw: Layer, only: Collection[str] | None = None
     if only is None:
         for run in delivering:
             notes.publish_text(run, "")
-    failed = [run for run in runs if run not in delivering]
+    failed = [run for run in pending if run not in delivering]
     for run in failed:
         log.warning("Run %s delivered no records.", run)
     return Extraction({table: versions for table, versions in landed.items() if versions}, failed)
 
 
+def extract_or_fail(payloads: DataFrame, raw: Layer) -> Extraction:
+    """Like ``extract``, but raise ``NoRecordsError`` if that leaves nothing to transform."""
+    extraction = extract(payloads, raw)
+    if not raw.tables():
+        raise NoRecordsError("No response holds a record of any table.")
+    return extraction
+
+
 def extract_payloads_to_raw(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:

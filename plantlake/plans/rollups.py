@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero, present, weighted_mean
+from plantlake.functions.measures import named, present, sums, weighted_mean
 from plantlake.functions.times import key_date
 from plantlake.operators.joins import stack
 from plantlake.plant import open_plant
@@ -22,29 +22,33 @@ def _aggregates(spark: SparkSession, target_dir: str | None) -> Layer:
     return Layer(spark, target_dir or work_folder(spark, "aggregates"))
 
 
+def _sensor_day_figures() -> dict[str, Column]:
+    return {
+        "readings": F.count("*"),
+        "value_count": F.count("value"),
+        "anomalies": F.count_if("is_anomaly"),
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+        "avg_value": F.avg("value"),
+        "avg_quality": F.avg("quality_score"),
+        "quality_count": F.count("quality_score"),
+    }
+
+
 def sensor_days(readings_fact: DataFrame) -> DataFrame:
     """Condense the readings fact to one row per day, sensor, machine and line."""
-    return readings_fact.groupBy(*SENSOR_DAY).agg(
-        F.count("*").alias("readings"),
-        F.count("value").alias("value_count"),
-        F.count_if("is_anomaly").alias("anomalies"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("avg_value"),
-        F.avg("quality_score").alias("avg_quality"),
-        F.count("quality_score").alias("quality_count"),
-    )
+    return readings_fact.groupBy(*SENSOR_DAY).agg(*named(_sensor_day_figures()))
 
 
 def merge_sensor_days(days: DataFrame) -> DataFrame:
     """Combine several rows of ``sensor_days`` per key, as if their readings had come together."""
-    counts = ("readings", "value_count", "anomalies", "quality_count")
     return days.groupBy(*SENSOR_DAY).agg(
-        *(F.sum(name).alias(name) for name in counts),
+        *sums("readings", "value_count", "anomalies"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
         weighted_mean("avg_value", "value_count").alias("avg_value"),
         weighted_mean("avg_quality", "quality_count").alias("avg_quality"),
+        *sums("quality_count"),
     )
 
 
@@ -52,7 +56,10 @@ def rollup_sensor_daily(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store one row per sensor and day, the form in which readings are kept for the long term."""
-    days = sensor_days(open_plant(spark, data_dir).fact("fact_sensor_readings"))
+    plant = open_plant(spark, data_dir)
+    days = merge_sensor_days(
+        plant.subtotals("fact_sensor_readings", SENSOR_DAY, _sensor_day_figures())
+    )
     return _aggregates(spark, target_dir).write("sensor_daily", days).drop("quality_count")
 
 
@@ -64,7 +71,6 @@ def rollup_production_weekly(
     The daily table keeps the count behind each mean, so the weekly mean weighs every shift alike.
     """
     aggregates = _aggregates(spark, target_dir)
-    sums = [F.sum(name).alias(name) for name in _PRODUCTION_SUMS]
     production = open_plant(spark, data_dir).fact(
         "fact_production", "date_sk", *_PRODUCTION_KEYS, *_PRODUCTION_SUMS, "efficiency_percentage"
     )
@@ -73,7 +79,7 @@ def rollup_production_weekly(
         .groupBy("date_sk", *_PRODUCTION_KEYS)
         .agg(
             F.count("*").alias("output_rows"),
-            *sums,
+            *sums(*_PRODUCTION_SUMS),
             F.avg("efficiency_percentage").alias("avg_efficiency"),
             F.count("efficiency_percentage").alias("efficiency_count"),
         )
@@ -84,7 +90,7 @@ def rollup_production_weekly(
         .agg(
             F.sum("output_rows").alias("output_rows"),
             F.count("*").alias("active_days"),
-            *sums,
+            *sums(*_PRODUCTION_SUMS),
             weighted_mean("avg_efficiency", "efficiency_count").alias("avg_efficiency"),
         )
     )
@@ -97,31 +103,20 @@ def line_daily_scorecard(
     """Store one row per line and day with the main figures of all five facts."""
     plant = open_plant(spark, data_dir)
     keys = ("date_sk", "line_sk")
-
-    def contribution(fact: str, reads: list[str], **measures: Column) -> DataFrame:
-        rows = plant.fact(fact, *keys, *reads).where(present(*keys))
-        return rows.select(*keys, *(value.alias(name) for name, value in measures.items()))
-
-    one = F.lit(1)
-    contributions = stack(
-        plant.fact("fact_production", *keys, "units_produced", "units_defective").where(
-            present(*keys)
-        ),
-        contribution(
-            "fact_quality",
-            ["check_passed"],
-            checks=one,
-            failed_checks=F.when(~F.col("check_passed"), one),
-        ),
-        contribution(
-            "fact_sensor_readings",
-            ["is_anomaly"],
-            readings=one,
-            anomalies=F.when(F.col("is_anomaly"), one),
-        ),
-        contribution("fact_alerts", [], alert_count=one),
-        contribution("fact_maintenance", ["cost_amount"], maintenance_cost=F.col("cost_amount")),
-    )
-    totals = (or_zero(F.sum(name)).alias(name) for name in contributions.columns[len(keys) :])
-    scorecard = contributions.groupBy(*keys).agg(*totals)
+    figures = {
+        "fact_production": {
+            "units_produced": F.sum("units_produced"),
+            "units_defective": F.sum("units_defective"),
+        },
+        "fact_quality": {
+            "checks": F.count("*"),
+            "failed_checks": F.count_if(~F.col("check_passed")),
+        },
+        "fact_sensor_readings": {"readings": F.count("*"), "anomalies": F.count_if("is_anomaly")},
+        "fact_alerts": {"alert_count": F.count("*")},
+        "fact_maintenance": {"maintenance_cost": F.sum("cost_amount")},
+    }
+    parts = stack(*(plant.subtotals(fact, keys, figures[fact]) for fact in figures))
+    measures = parts.drop(*keys).columns
+    scorecard = parts.where(present(*keys)).groupBy(*keys).agg(*sums(*measures)).fillna(0)
     return _aggregates(spark, target_dir).write("line_daily_scorecard", scorecard)

@@ -15,13 +15,8 @@ from pyspark.sql import functions as F
 from plantlake.functions.measures import or_zero
 from plantlake.functions.times import CALENDAR, Period
 from plantlake.operators.cleaning import CLEANERS, Cleaner
-from plantlake.operators.dimensions import (
-    DIMENSION_NAMES,
-    SOURCED_DIMENSIONS,
-    date_dimension,
-    time_dimension,
-)
-from plantlake.operators.facts import FACTS
+from plantlake.operators.dimensions import SOURCED_DIMENSIONS, build_dimension
+from plantlake.operators.facts import FACTS, GOLD_TABLES
 from plantlake.operators.joins import stack
 from plantlake.operators.tallies import literal_table, row_as_texts, tally
 from plantlake.session import concurrently
@@ -32,8 +27,6 @@ log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
-GOLD_TABLES = (*DIMENSION_NAMES, *FACTS)
-
 
 def clean_tables(
     raw: Tables, processed: Layer, cleaners: Mapping[str, Cleaner] = CLEANERS
@@ -47,16 +40,13 @@ def clean_tables(
 def build_dimensions(clean: Tables, output: Layer, calendar: Period = CALENDAR) -> Tables:
     """Store a version of each dimension whose source is there."""
 
-    def build(name: str) -> DataFrame:
-        if name == "dim_date":
-            return date_dimension(output.spark, calendar)
-        if name == "dim_time":
-            return time_dimension(output.spark)
-        return SOURCED_DIMENSIONS[name].build(clean[SOURCED_DIMENSIONS[name].source])
+    def store_dimension(name: str) -> DataFrame:
+        return output.write(name, build_dimension(output.spark, name, clean.__getitem__, calendar))
 
     sourced = [name for name, dimension in SOURCED_DIMENSIONS.items() if dimension.source in clean]
+    # The numbered dimensions come last in the registry and take longest, so they start first.
     names = [*reversed(sourced), "dim_date", "dim_time"]
-    return concurrently(output.spark, lambda name: output.write(name, build(name)), names)
+    return concurrently(output.spark, store_dimension, names)
 
 
 def build_facts(

@@ -8,13 +8,15 @@ inside the plan of the query that asks for them.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from plantlake.functions.measures import named, sums
 from plantlake.functions.times import Period
 from plantlake.operators.cleaning import CLEANERS
-from plantlake.operators.dimensions import SOURCED_DIMENSIONS
-from plantlake.operators.facts import FACTS
+from plantlake.operators.dimensions import build_dimension
+from plantlake.operators.facts import FACTS, GOLD_TABLES
 from plantlake.schemas import RAW_TABLES
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import Lake
@@ -34,12 +36,48 @@ class Plant(ABC):
 
     @abstractmethod
     def dimension(self, name: str) -> DataFrame:
-        """A dimension that is built from a source table."""
+        """One of the twelve dimensions."""
 
     @abstractmethod
     def fact(self, name: str, *columns: str, period: Period | None = None) -> DataFrame:
         """The named columns of a fact, or all; with a period, only the rows dated in it."""
 
+    @abstractmethod
+    def subtotals(
+        self,
+        name: str,
+        by: Sequence[str],
+        aggregates: Mapping[str, Column],
+        where: Column | str = "true",
+        period: Period | None = None,
+    ) -> DataFrame:
+        """Aggregates of a fact, in one or more rows per group of ``by``.
+
+        ``where`` and the aggregates may use the measures and the keys of date and time.
+        """
+
+    def totals(
+        self,
+        name: str,
+        by: Sequence[str],
+        where: Column | str = "true",
+        period: Period | None = None,
+        **counts_and_sums: Column,
+    ) -> DataFrame:
+        """Like ``subtotals``, for aggregates that add up, and with exactly one row per group."""
+        parts = self.subtotals(name, by, counts_and_sums, where, period)
+        return parts.groupBy(*by).agg(*sums(*counts_and_sums))
+
+    def create_views(self, tables: Iterable[str] = GOLD_TABLES) -> None:
+        """Make dimensions and facts known to ``spark.sql`` under their own names."""
+        for name in tables:
+            rows = self.fact(name) if name in FACTS else self.dimension(name)
+            rows.createOrReplaceTempView(name)
+
+
+def _dated_in(rows: DataFrame, period: Period | None) -> DataFrame:
+    return rows.where(period.covers_key()) if period else rows
+
 
 class DeliveredPlant(Plant):
     """Derives every table from a raw delivery."""
@@ -56,22 +94,37 @@ class DeliveredPlant(Plant):
 
     def dimension(self, name: str) -> DataFrame:
         if name not in self._dimensions:
-            dimension = SOURCED_DIMENSIONS[name]
-            self._dimensions[name] = dimension.build(self.clean(dimension.source))
+            self._dimensions[name] = build_dimension(self.delivery.spark, name, self.clean)
         return self._dimensions[name]
 
     def fact(self, name: str, *columns: str, period: Period | None = None) -> DataFrame:
+        fact = FACTS[name]
+        columns = columns or fact.columns
+        dated = list(dict.fromkeys([*columns, "date_sk"]))
+        rows = fact.build(self._events(name, period), self.dimension, dated)
+        return _dated_in(rows, period).select(*columns)
+
+    def subtotals(
+        self,
+        name: str,
+        by: Sequence[str],
+        aggregates: Mapping[str, Column],
+        where: Column | str = "true",
+        period: Period | None = None,
+    ) -> DataFrame:
+        fact = FACTS[name]
+        measured = _dated_in(fact.measured(self._events(name, period)), period).where(where)
+        return fact.subtotals(measured, self.dimension, by, aggregates)
+
+    def _events(self, name: str, period: Period | None) -> DataFrame:
+        """Filtering on the source's own time column lets the scan skip the other days."""
         fact = FACTS[name]
         events = self.clean(fact.source)
         if period is None:
-            return fact.build(events, self.dimension, columns)
-        # Filtering on the source's own time column lets the scan skip the other days.
+            return events
         is_text = RAW_TABLES[fact.source].types[fact.dated_by] == "string"
         covers = period.covers_text if is_text else period.covers
-        columns = columns or fact.columns
-        dated = list(dict.fromkeys([*columns, "date_sk"]))
-        rows = fact.build(events.where(covers(fact.dated_by)), self.dimension, dated)
-        return rows.where(period.covers_key()).select(*columns)
+        return events.where(covers(fact.dated_by))
 
 
 class StoredPlant(Plant):
@@ -91,11 +144,19 @@ class StoredPlant(Plant):
         return self.lake.output.read(name)
 
     def fact(self, name: str, *columns: str, period: Period | None = None) -> DataFrame:
-        rows = self.lake.output.read(name)
-        if period:
-            rows = rows.where(period.covers_key())
+        rows = _dated_in(self.lake.output.read(name), period)
         return rows.select(*columns) if columns else rows
 
+    def subtotals(
+        self,
+        name: str,
+        by: Sequence[str],
+        aggregates: Mapping[str, Column],
+        where: Column | str = "true",
+        period: Period | None = None,
+    ) -> DataFrame:
+        return self.fact(name, period=period).where(where).groupBy(*by).agg(*named(aggregates))
+
 
 def open_plant(spark: SparkSession, data_dir: str) -> Plant:
     """Open the root of a lake, known by its ``output`` layer, or else a delivery."""

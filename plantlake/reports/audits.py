@@ -38,13 +38,25 @@ def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def orphans(name: str) -> DataFrame:
         keys = FACTS[name].foreign_keys
-        counts = plant.fact(name, *keys).agg(
-            F.count("*").alias("fact_rows"), *(F.count_if(F.isnull(key)).alias(key) for key in keys)
+        computed = [key for key in keys if key in ("date_sk", "time_sk")]
+        looked_up = [key for key in keys if key not in computed]
+        counts = {"rows": F.count("*"), **{key: F.count_if(F.isnull(key)) for key in computed}}
+        return (
+            plant.subtotals(name, looked_up, counts)
+            .withColumns({key: F.when(F.isnull(key), F.col("rows")) for key in looked_up})
+            .agg(*sums("rows", *keys))
+            .fillna(0)
+            .unpivot("rows", keys, "key_column", "orphan_rows")
+            .withColumn("fact_name", F.lit(name))
         )
-        per_key = counts.unpivot("fact_rows", keys, "key_column", "orphan_rows")
-        return per_key.select(F.lit(name).alias("fact_name"), "key_column", "fact_rows", "orphan_rows")
 
-    return stack(*map(orphans, FACTS)).withColumn("orphan_share", ratio("orphan_rows", "fact_rows"))
+    return stack(*map(orphans, FACTS)).select(
+        "fact_name",
+        "key_column",
+        F.col("rows").alias("fact_rows"),
+        "orphan_rows",
+        ratio("orphan_rows", "rows").alias("orphan_share"),
+    )
 
 
 def diff_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:

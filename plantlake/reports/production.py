@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero, present, ratio
+from plantlake.functions.measures import or_zero, present, ratio, sums
 from plantlake.functions.times import Period, fiscal_period, key_date
 from plantlake.operators.dimensions import is_weekend
 from plantlake.operators.joins import lookup
@@ -17,10 +17,6 @@ from plantlake.session import materialize
 _UNITS = ("units_produced", "units_defective")
 
 
-def _sums(*names: str) -> list:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def production_kpis_by_line(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """A year's units, defects and mean efficiency per factory name and line."""
     plant = open_plant(spark, data_dir)
@@ -64,7 +60,7 @@ def line_oee(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             (F.count("*") * SHIFT_MINUTES).alias("planned_minutes"),
             F.sum(SHIFT_MINUTES - F.col("downtime_minutes")).alias("run_minutes"),
-            *_sums(*_UNITS),
+            *sums(*_UNITS),
         )
     )
     capacities = (
@@ -96,7 +92,7 @@ def shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("factory_sk", "shift_sk", is_weekend(key_date()).alias("is_weekend"))
         .agg(
             F.count("*").alias("output_rows"),
-            *_sums("units_produced", "downtime_minutes"),
+            *sums("units_produced", "downtime_minutes"),
             F.sum("efficiency_percentage").alias("efficiency"),
             F.count("efficiency_percentage").alias("rated"),
             F.avg("cycle_time_avg").alias("avg_cycle_time"),
@@ -161,7 +157,7 @@ def product_yield_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
         plant.fact("fact_production", "date_sk", "product_sk", *_UNITS)
         .where(present("date_sk", "product_sk", "units_defective") & (F.col("units_produced") > 0))
         .groupBy(F.trunc(key_date(), "quarter").alias("quarter"), "product_sk")
-        .agg(*_sums(*_UNITS))
+        .agg(*sums(*_UNITS))
         .withColumn("yield_rate", F.expr("(units_produced - units_defective) / units_produced"))
     )
     history = Window.partitionBy("product_sk").orderBy("quarter")
@@ -193,7 +189,7 @@ def plant_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.trunc(key_date(), "month").alias("month_start"), "factory_sk", "line_sk", "order_sk"
     ).agg(
         F.count("*").alias("output_rows"),
-        *_sums(*_UNITS, "efficiency_percentage"),
+        *sums(*_UNITS, "efficiency_percentage"),
         F.count("efficiency_percentage").alias("rated"),
     )
     regions = plant.dimension("dim_factory").groupBy("factory_sk").agg(F.min("region").alias("region"))
@@ -204,9 +200,9 @@ def plant_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupingSets([hierarchy[:depth] for depth in (4, 3, 2, 1)], *hierarchy)
         .agg(
             level.alias("level"),
-            *_sums("output_rows"),
+            *sums("output_rows"),
             F.count_distinct("order_sk").alias("order_count"),
-            *_sums(*_UNITS),
+            *sums(*_UNITS),
             ratio(F.sum("efficiency_percentage"), F.sum("rated")).alias("avg_efficiency"),
         )
     )

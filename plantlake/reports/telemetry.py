@@ -10,11 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import present, ratio, weighted_mean
+from plantlake.functions.measures import present, ratio, sums, weighted_mean
 from plantlake.functions.times import Period, key_date
-from plantlake.operators.dimensions import time_dimension
 from plantlake.operators.joins import lookup, stack
-from plantlake.operators.readings import flagged
 from plantlake.plant import Plant, open_plant
 
 FIRST_WEEK = Period.starting(date(2025, 1, 1), days=7)
@@ -26,23 +24,25 @@ _NOISE = 1e-9
 def _machine_hours_with_line_days(plant: Plant, period: Period) -> DataFrame:
     """Readings per machine and hour, with the output rows and defects of that line and day."""
     keys = ("date_sk", "time_sk", "machine_sk", "line_sk")
-    hours = (
-        plant.fact("fact_sensor_readings", *keys, "value", period=period)
-        .where(present("machine_sk"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("readings"),
-            F.count("value").alias("values"),
-            F.avg("value").alias("avg_sensor"),
-        )
-    )
+    hours = plant.totals(
+        "fact_sensor_readings",
+        keys,
+        period=period,
+        readings=F.count("*"),
+        values=F.count("value"),
+        value_total=F.sum("value"),
+    ).where(present("machine_sk"))
     line_days = (
         plant.fact("fact_production", "date_sk", "line_sk", "units_defective", period=period)
         .groupBy("date_sk", "line_sk")
         .agg(F.count("*").alias("output_rows"), F.sum("units_defective").alias("line_day_defects"))
     )
     return lookup(hours, line_days, "date_sk", "line_sk").withColumns(
-        {"date_actual": key_date(), "hour_of_day": F.col("time_sk").cast("bigint")}
+        {
+            "date_actual": key_date(),
+            "hour_of_day": F.col("time_sk").cast("bigint"),
+            "avg_sensor": ratio("value_total", "values"),
+        }
     )
 
 
@@ -59,7 +59,7 @@ def sensor_defects_hourly(
     names = plant.dimension("dim_machine").groupBy("machine_sk", "machine_name").count()
     hours = lookup(_machine_hours_with_line_days(plant, period), names, "machine_sk", how="inner")
     master_rows = F.col("count")
-    valued_pairs = master_rows * F.col("values") * F.coalesce("output_rows", F.lit(1)).cast("double")
+    valued_pairs = F.coalesce("output_rows", F.lit(1.0)) * master_rows * F.col("values")
     return hours.groupBy("date_actual", "hour_of_day", "machine_name").agg(
         weighted_mean("avg_sensor", valued_pairs).alias("avg_sensor"),
         F.sum(master_rows * F.col("readings") * F.col("line_day_defects")).alias("defects"),
@@ -89,23 +89,19 @@ def top_anomalous_sensors(
     Like a join to both dimensions, it counts an anomaly once per master row of sensor and machine.
     """
     plant = open_plant(spark, data_dir)
-    columns = ("sensor_sk", "machine_sk", "is_anomaly", "quality_score")
-    anomalies = (
-        plant.fact("fact_sensor_readings", *columns, period=Period.of_year(year))
-        .where("is_anomaly")
-        .groupBy("sensor_sk", "machine_sk")
-        .agg(
-            F.count("*").alias("anomalies"),
-            F.sum("quality_score").alias("score_total"),
-            F.count("quality_score").alias("scored"),
-        )
-    )
-    placed = lookup(
-        anomalies,
-        plant.dimension("dim_sensor").select("sensor_sk", "sensor_id"),
-        "sensor_sk",
-        how="inner",
+    anomalies = plant.subtotals(
+        "fact_sensor_readings",
+        ("sensor_sk", "machine_sk"),
+        {
+            "anomalies": F.count("*"),
+            "score_total": F.sum("quality_score"),
+            "scored": F.count("quality_score"),
+        },
+        where="is_anomaly",
+        period=Period.of_year(year),
     )
+    sensors = plant.dimension("dim_sensor").select("sensor_sk", "sensor_id")
+    placed = lookup(anomalies, sensors, "sensor_sk", how="inner")
     place = ("sensor_id", "line_id", "machine_name")
     return (
         lookup(placed, plant.dimension("dim_machine"), "machine_sk", how="inner")
@@ -132,11 +128,16 @@ def anomaly_defect_correlation(spark: SparkSession, data_dir: str, min_days: int
     """How closely each sensor's daily mean and anomaly share follow the defect rate of its line."""
     plant = open_plant(spark, data_dir)
     keys = ("sensor_sk", "line_sk", "date_sk")
-    sensor_days = (
-        plant.fact("fact_sensor_readings", *keys, "value", "is_anomaly")
-        .where(present(*keys, "value"))
-        .groupBy(*keys)
-        .agg(F.avg("value").alias("mean_value"), F.avg(flagged().cast("int")).alias("anomaly_share"))
+    sensor_days = plant.totals(
+        "fact_sensor_readings",
+        keys,
+        where=present("date_sk", "value"),
+        readings=F.count("*"),
+        value_total=F.sum("value"),
+        anomalies=F.count_if("is_anomaly"),
+    )
+    sensor_days = sensor_days.where(present(*keys)).selectExpr(
+        *keys, "value_total / readings AS mean_value", "anomalies / readings AS anomaly_share"
     )
     line_days = (
         plant.fact("fact_production", "line_sk", "date_sk", "units_produced", "units_defective")
@@ -159,22 +160,21 @@ def anomaly_defect_correlation(spark: SparkSession, data_dir: str, min_days: int
 def peak_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each line's readings, anomalies and alerts spread over times of day and peak hours."""
     plant = open_plant(spark, data_dir)
-    keys = ("date_sk", "line_sk", "time_sk")
-    events = stack(
-        plant.fact("fact_sensor_readings", *keys, "is_anomaly").withColumn("reading", F.lit(True)),
-        plant.fact("fact_alerts", *keys).withColumn("alert", F.lit(True)),
+    keys, dated = ("line_sk", "time_sk"), present("date_sk")
+    of_readings = {"readings": F.count("*"), "anomalies": F.count_if("is_anomaly")}
+    of_alerts = {"alert_count": F.count("*")}
+    line_hours = stack(
+        plant.subtotals("fact_sensor_readings", keys, of_readings, dated),
+        plant.subtotals("fact_alerts", keys, of_alerts, dated),
     )
     # The hour dimension has 24 rows.
-    hours = F.broadcast(time_dimension(spark))
+    hours = F.broadcast(plant.dimension("dim_time"))
     bands = (
-        events.where(present(*keys))
+        line_hours.where(present(*keys))
         .join(hours, "time_sk")
         .groupBy("line_sk", "time_of_day", "is_peak_hour")
-        .agg(
-            F.count("reading").alias("readings"),
-            F.count_if("is_anomaly").alias("anomalies"),
-            F.count("alert").alias("alert_count"),
-        )
+        .agg(*sums(*of_readings, *of_alerts))
+        .fillna(0)
     )
     line_alerts = F.sum("alert_count").over(Window.partitionBy("line_sk"))
     return bands.withColumns(

@@ -32,6 +32,17 @@ PREFERRED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    # Jobs run unattended; their history is in the event log.
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The daily job has many small plans, whose generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 CONCURRENT_JOBS = 8
 
 
@@ -39,12 +50,8 @@ def build_session(
     name: str = "plantlake", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; master and resources normally come from ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config(map=settings or {})
-    )
+    settings = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=settings)
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())

@@ -26,8 +26,11 @@ class Delivery:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = prepare(spark)
         self.root = Location(spark, path)
+        if not self.root.exists():
+            raise FileNotFoundError(f"There is no delivery at {path}.")
 
     def payloads(self) -> DataFrame:
+        """The API's responses: payload_id, run_at and the body as text."""
         return self._read(PAYLOADS)
 
     def table(self, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlake.session import prepare, store, work_folder
-from plantlake.sources.csv_files import ExportFolder
+from plantlake.sources.csv_files import CsvFormat, ExportFolder
 from plantlake.sources.locations import Location, OwnFolder
 
 VERSION_FORMAT = "%Y%m%dT%H%M%S"
@@ -166,6 +166,7 @@ class Lake:
         processed: str | None = None,
         output: str | None = None,
         exports: str | None = None,
+        csv: CsvFormat = CsvFormat(),
     ) -> Lake:
         """A lake under ``root``, or in new scratch space. Any layer can be placed elsewhere."""
         root = root or work_folder(spark, "lake")
@@ -173,7 +174,7 @@ class Lake:
             Layer(spark, raw or f"{root}/raw"),
             Layer(spark, processed or f"{root}/processed"),
             Layer(spark, output or f"{root}/output"),
-            ExportFolder(spark, exports or f"{root}/exports"),
+            ExportFolder(spark, exports or f"{root}/exports", csv),
         )
 
     @property

@@ -138,6 +138,12 @@ class PartitionedTable:
             written.keep_only(in_force[written.name])
         self._written = [written for written in self._written if in_force[written.name]]
 
+    def retired_folders(self) -> list[str]:
+        """The paths that the table no longer reads, for whoever manages the storage to purge."""
+        writes = (self.root / write for write in self.root.names())
+        stored = {(write / name).path for write in writes for name in write.names()}
+        return sorted(stored - {(self.root / folder).path for folder in self._folders})
+
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if folders:

@@ -8,6 +8,7 @@ in there holds the *records* of the table so named. The records of one table in
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,36 @@ from plantlake.functions.measures import present
 from plantlake.schemas import RAW_TABLES
 from plantlake.session import materialize
 
+# How the start of a run is written in the name of a version.
+RUN_NAME_PATTERN = "yyyyMMdd'T'HHmmss"
+
 _UNDECLARED = "undeclared"
 
 
 def version_name() -> Column:
     """The name that a response's run gives to the versions it delivers."""
-    return F.date_format("run_at", "yyyyMMdd'T'HHmmss").alias("version")
+    return F.date_format("run_at", RUN_NAME_PATTERN).alias("version")
+
+
+class Runs:
+    """The runs among some responses. There is about one per day, so their list is small."""
+
+    def __init__(self, payloads: DataFrame) -> None:
+        self.payloads = payloads
+        starts = payloads.select("run_at").distinct()
+        self._names = dict(starts.select(F.unix_micros("run_at"), version_name()).collect())
+
+    @property
+    def names(self) -> list[str]:
+        """The version names that the runs give, oldest first."""
+        return sorted(set(self._names.values()))
+
+    def responses(self, names: Collection[str]) -> DataFrame:
+        """The responses of some runs. The filter reaches the scan, which skips other bodies."""
+        epoch = datetime.fromtimestamp(0, UTC)
+        starts = [start for start, name in self._names.items() if name in names]
+        moments = [epoch + timedelta(microseconds=start) for start in starts]
+        return self.payloads.where(F.col("run_at").isin(moments))
 
 
 def _holds_records(records: Column) -> Column:
@@ -68,17 +93,12 @@ def newest_records(payloads: DataFrame, table: str) -> DataFrame | None:
 
     The last run nearly always has it, and then the bodies of earlier runs are not read.
     """
-    last_run = payloads.agg(F.unix_micros(F.max("run_at"))).first()[0]
+    runs = Runs(payloads)
     delivers = _holds_records(whole_json(F.col("body"), f"tables.{table}", "variant"))
-
-    def run(start_micros: int | None) -> DataFrame:
-        return payloads.where(F.col("run_at") == F.timestamp_micros(F.lit(start_micros)))
-
-    if last_run is not None and run(last_run).where(delivers).isEmpty():
-        last_run = payloads.where(delivers).agg(F.unix_micros(F.max("run_at"))).first()[0]
-    if last_run is None:
-        return None
-    return table_records(run(last_run), table).drop("run_at")
+    newest = runs.names[-1:]
+    if runs.responses(newest).where(delivers).isEmpty():
+        newest = Runs(runs.responses(runs.names[:-1]).where(delivers)).names[-1:]
+    return table_records(runs.responses(newest), table).drop("run_at") if newest else None
 
 
 class UnpackedPayloads:
