@@ -25,6 +25,16 @@ def readable_date(text: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{DATE_PATTERN}', try_cast({text} AS date), NULL)")
 
 
+def utc_day(moment: str) -> Column:
+    """The date of a timestamp. Plain arithmetic is several times faster than zone rules."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds(`{moment}`) / 86400)))")
+
+
+def utc_hour(moment: str) -> Column:
+    """The hour of a timestamp, from 0 to 23."""
+    return F.expr(f"int(pmod(unix_seconds(`{moment}`), 86400) div 3600)")
+
+
 def date_key(day: Column | str) -> Column:
     """A date as the number yyyyMMdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

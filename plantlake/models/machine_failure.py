@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import clamp, or_zero, present
-from plantlake.functions.times import CALENDAR, Period
+from plantlake.functions.times import CALENDAR, Period, utc_day
 from plantlake.models.logistic import chance, fit_logistic
 from plantlake.models.sensor_profiles import sensor_profiles, standard_score
 from plantlake.operators.breakdowns import days_before_breakdowns, is_repair
@@ -38,7 +38,7 @@ def machine_days(plant: Plant, profiles: DataFrame, period: Period) -> DataFrame
     known = Period(CALENDAR.first_day, period.last_day)
     readings = lookup(timed(plant.clean("sensor_readings"), known), profiles, "sensor_id").select(
         "machine_id",
-        F.to_date("reading_time").alias("day"),
+        utc_day("reading_time").alias("day"),
         F.lit(1).alias("readings"),
         F.col("is_anomaly").cast("int").alias("anomalies"),
         clamp(standard_score(), -4, 4).alias("drift"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import or_zero, present, ratio
-from plantlake.functions.times import CALENDAR
+from plantlake.functions.times import CALENDAR, utc_day
 from plantlake.operators.breakdowns import is_repair
 from plantlake.operators.joins import lookup, stack
 from plantlake.operators.readings import machine_lines, timed
@@ -84,7 +84,7 @@ def _as_suspects(**causes: str) -> Column:
 def _equipment_evidence(plant: Plant, rise_days: DataFrame) -> DataFrame:
     readings = (
         timed(plant.clean("sensor_readings"))
-        .groupBy("machine_id", "sensor_id", F.to_date("reading_time").alias("day"))
+        .groupBy("machine_id", "sensor_id", utc_day("reading_time").alias("day"))
         .agg(F.count("*").alias("signals"), F.count_if("is_anomaly").alias("observed"))
     )
     alerts = plant.clean("alerts").selectExpr(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.measures import computed_once, present
 from plantlake.functions.times import readable_time
+from plantlake.operators.repeats import drop_repeats
 from plantlake.schemas import RAW_TABLES
 
 Rule = Callable[[DataFrame], DataFrame]
@@ -32,16 +33,19 @@ class Cleaner:
     """How one table is cleaned: repeats and null ids, then placeholders, types and rules.
 
     Repeats go first, so rows that become equal through a later step both stay. A value that
-    cannot be converted to its entry in ``types`` becomes null.
+    cannot be converted to its entry in ``types`` becomes null. With ``ids_first``, an extra pass
+    over the ids spares most rows the shuffle, which pays for a large table that is read whole.
     """
 
     id_column: str
     placeholders: Mapping[str, str] = field(default_factory=dict)
     types: Mapping[str, str] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
+    ids_first: bool = False
 
     def __call__(self, raw: DataFrame) -> DataFrame:
-        rows = raw.where(present(self.id_column)).distinct()
+        rows = raw.where(present(self.id_column))
+        rows = drop_repeats(rows, self.id_column) if self.ids_first else rows.distinct()
         if self.placeholders:
             rows = rows.fillna(dict(self.placeholders))
         for name, column_type in self.types.items():
@@ -70,7 +74,12 @@ def settle_alert_handling(alerts: DataFrame) -> DataFrame:
 _RULES = {"alerts": (settle_alert_handling,)}
 
 CLEANERS: Mapping[str, Cleaner] = {
-    name: Cleaner(table.id_column, PLACEHOLDERS.get(name, {}), rules=_RULES.get(name, ()))
+    name: Cleaner(
+        table.id_column,
+        PLACEHOLDERS.get(name, {}),
+        rules=_RULES.get(name, ()),
+        ids_first=name == "sensor_readings",
+    )
     for name, table in RAW_TABLES.items()
 }
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import named, or_zero, present, ratio
-from plantlake.functions.times import CALENDAR, Period
+from plantlake.functions.times import CALENDAR, Period, utc_day, utc_hour
 from plantlake.operators.cleaning import with_reading_time
 from plantlake.operators.dimensions import DIMENSION_NAMES
 from plantlake.operators.joins import lookup
@@ -62,7 +62,10 @@ class Fact:
 
     def measured(self, events: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
         """The events with their date key and measures, before any key is looked up."""
-        return self.measures(events).withColumn("date_sk", calendar.key_for(self.dated_by))
+        rows = self.measures(events)
+        is_time = (self.dated_by, "timestamp") in rows.dtypes
+        day = utc_day(self.dated_by) if is_time else F.col(self.dated_by)
+        return rows.withColumn("date_sk", calendar.key_for(day))
 
     def build(
         self,
@@ -192,7 +195,7 @@ def _reading_measures(readings: DataFrame) -> DataFrame:
     return with_reading_time(readings, "timestamp").withColumns(
         {
             "sensor_reading_sk": F.col("reading_id"),
-            "time_sk": F.hour("timestamp"),
+            "time_sk": utc_hour("timestamp"),
             "quality_score": F.col("quality_score").try_cast("int"),
         }
     )
@@ -219,7 +222,7 @@ def _alert_measures(alerts: DataFrame) -> DataFrame:
     seconds = F.unix_seconds("resolved_at") - F.unix_seconds("triggered_at")
     return alerts.withColumns(
         {
-            "time_sk": F.hour("triggered_at"),
+            "time_sk": utc_hour("triggered_at"),
             "resolution_time_min": seconds / 60,
             "acknowledged_flag": present("acknowledged_at") | present("resolved_at"),
             "severity_level": F.col("severity"),

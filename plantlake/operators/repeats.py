@@ -1,0 +1,63 @@
+"""Finding the exact repeats in a large table without shuffling it.
+
+A repeat has the id of its original, and few ids occur twice. One pass over the id column finds
+those, as a bit mask per block of 64 ids. Only their rows need to be compared. All others stay where
+they are, in order of arrival, and a later step reads no more of their columns than it uses.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plantlake.functions.measures import or_zero
+from plantlake.session import materialize
+
+# The masks are broadcast only up to this number, which comes to 32 MB.
+MAX_MASKS = 2_000_000
+
+
+def _block(id_column: str) -> Column:
+    return F.shiftright(id_column, 6).alias("_block")
+
+
+def _bit(id_column: str) -> Column:
+    return F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
+
+
+def _masks(rows: DataFrame, id_column: str) -> DataFrame:
+    """Per block that has any, a mask that covers every id with more than one row.
+
+    An id whose bit cancels out has an even number of rows. If those ids, taken twice each, account
+    for all rows of the block, the mask is exact; otherwise it covers the whole block.
+    """
+    seen, odd = F.bit_or(_bit(id_column)), F.bit_xor(_bit(id_column))
+    blocks = rows.groupBy(_block(id_column)).agg(
+        seen.alias("seen"),
+        seen.bitwiseXOR(odd).alias("even"),
+        (F.count("*") - F.bit_count(seen)).alias("surplus"),
+    )
+    mask = "if(surplus = bit_count(even), even, seen) AS _mask"
+    return blocks.where("surplus > 0").selectExpr("_block", mask)
+
+
+def split_off_suspects(
+    rows: DataFrame, id_column: str, max_masks: int = MAX_MASKS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those that are surely no repeats and those that may be.
+
+    The id is a whole number; rows without one are suspects. With more than ``max_masks`` blocks
+    of repeated ids nothing is broadcast, and every row is a suspect.
+    """
+    masks = materialize(_masks(rows, id_column), "repeated-ids")
+    if masks.count() > max_masks:
+        return rows.limit(0), rows
+    marked = rows.select("*", _block(id_column)).join(F.broadcast(masks), "_block", "left")
+    alone = or_zero("_mask").bitwiseAND(_bit(id_column)).eqNullSafe(0)
+    return marked.where(alone).select(rows.columns), marked.where(~alone).select(rows.columns)
+
+
+def drop_repeats(rows: DataFrame, id_column: str, max_masks: int = MAX_MASKS) -> DataFrame:
+    """The same rows as ``rows.distinct()``."""
+    singles, suspects = split_off_suspects(rows, id_column, max_masks)
+    return singles.union(suspects.distinct())

@@ -1,93 +1,53 @@
-"""Running totals, numbering and as-of lookups over groups of any size.
+"""Running totals and numbering over groups of any size, in any order.
 
-A window sorts each group in one task, which fails for a sensor that sends a third of all rows.
-Here the rows are cut into ranges of equal size along group and order, the window runs inside each
-range, and one summary row per range carries the result over to the next.
+A window sorts each group in one task, which fails for a group that holds a third of all rows. Here
+the rows are cut into ranges of equal size along group and order, the window runs inside each range,
+and one summary row per range carries the result over to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero
-from plantlake.operators.joins import join_null_safe, stack
+from plantlake.functions.measures import or_zero, present
+from plantlake.operators.joins import join_null_safe
 from plantlake.session import materialize
 
 _RANGE = "_range"
 _CARRY = "_carry"
 
 
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    value: Column,
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[str, str], Column],
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column
 ) -> DataFrame:
+    """Add the sum of a non-null ``value`` over the rows of the group up to and including this one.
+
+    Order is ascending with nulls first. Rows that tie in it share a task, so aggregate ties first.
+    """
     # The bounds come from a random sample, so the cut is stored: both passes must see the same.
     ranges = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
     ranges = materialize(ranges, "ranges")
     so_far = Window.partitionBy(*keys, _RANGE).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranges.withColumn(name, aggregate(value).over(so_far))
+    within = ranges.withColumn(name, F.sum(value).over(so_far))
     if len(ranges.inputFiles()) <= 1:
         return within.drop(_RANGE)
 
     earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         ranges.groupBy(*keys, _RANGE)
-        .agg(aggregate(value).alias(_CARRY))
-        .withColumn(_CARRY, aggregate(_CARRY).over(earlier))
-        .where(F.col(_CARRY).isNotNull())
+        .agg(F.sum(value).alias(_CARRY))
+        .withColumn(_CARRY, F.sum(_CARRY).over(earlier))
+        .where(present(_CARRY))
     )
     # Only the first group of a range can have begun earlier: at most one carry per range.
     carried = join_null_safe(within, F.broadcast(carries), [*keys, _RANGE], "left")
-    return carried.withColumn(name, combine(_CARRY, name)).drop(_RANGE, _CARRY)
-
-
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column
-) -> DataFrame:
-    """Add the sum of a non-null ``value`` over the rows of the group up to and including this one.
-
-    Order is ascending with nulls first. Rows that tie in it share a task, so aggregate ties first.
-    """
-    return _running(
-        rows, keys, order, name, value, F.sum, lambda carry, own: or_zero(carry) + F.col(own)
-    )
-
-
-def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column
-) -> DataFrame:
-    """Like ``running_sum``, for the greatest non-null ``value``."""
-    return _running(rows, keys, order, name, value, F.max, F.greatest)
+    return carried.withColumn(name, or_zero(_CARRY) + F.col(name)).drop(_RANGE, _CARRY)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group 1, 2, 3 in the given order. No keys means one group."""
     return running_sum(rows, keys, order, name, F.lit(1))
-
-
-def as_of_join(
-    probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str
-) -> DataFrame:
-    """Give each probe the columns of its key's latest event at or before it, or nulls.
-
-    Among events of one instant the greatest by the remaining columns, in order, wins. Both sides
-    are merged along the time axis, so no probe is ever paired with more than one event.
-    """
-    details = [name for name in events.columns if name not in (key, event_time)]
-    instants = events.groupBy(key, F.col(event_time).alias(probe_time)).agg(
-        F.max(F.struct(event_time, *details)).alias("_event")
-    )
-    timeline = stack(probes.withColumn("_is_probe", F.lit(True)), instants)
-    identity = [name for name in probes.columns if name not in (key, probe_time)]
-    order = [probe_time, "_is_probe", *identity]
-    matched = running_max(timeline, [key], order, "_latest", F.col("_event"))
-    return matched.where("_is_probe").select(*probes.columns, "_latest.*")

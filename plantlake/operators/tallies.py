@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from plantlake.functions.measures import null_cells
-from plantlake.operators.joins import stack
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantlake.functions.times import CALENDAR
 from plantlake.operators.cleaning import with_reading_time
 from plantlake.operators.joins import lookup, stack
+from plantlake.operators.repeats import split_off_suspects
 from plantlake.plant import open_plant
 from plantlake.session import store, work_folder
 
@@ -31,8 +32,12 @@ def with_verdicts(readings: DataFrame, sensors: DataFrame, machines: DataFrame)
     def known(master: DataFrame, key: str) -> DataFrame:
         return master.select(key, F.lit(True).alias(f"known_{key}")).distinct()
 
-    counted = readings.groupBy(readings.columns).count()
-    checked = lookup(with_reading_time(counted), known(sensors, "sensor_id"), "sensor_id")
+    singles, suspects = split_off_suspects(readings, "reading_id")
+    counted = suspects.groupBy(suspects.columns).count()
+    # Originals and repeats both use the count, so they share the shuffle that compares whole rows.
+    originals = singles.union(counted.where(F.col("count") > 0).drop("count"))
+    surplus = counted.where(F.col("count") > 1).withColumn("count", F.col("count") - 1)
+    checked = lookup(with_reading_time(originals), known(sensors, "sensor_id"), "sensor_id")
     checked = lookup(checked, known(machines, "machine_id"), "machine_id")
     verdict = (
         F.when(F.isnull("reading_id"), "null_id")
@@ -42,10 +47,10 @@ def with_verdicts(readings: DataFrame, sensors: DataFrame, machines: DataFrame)
         .when(F.isnull("known_machine_id"), "unknown_machine")
         .otherwise("ok")
     )
-    # Both halves use the count, which lets them share the shuffle that compares whole rows.
-    originals = checked.where(F.col("count") > 0).select(*readings.columns, verdict.alias("verdict"))
-    surplus = counted.where(F.col("count") > 1).withColumn("count", F.col("count") - 1)
-    return stack(originals, _expand(surplus, "count").withColumn("verdict", F.lit("repeat")))
+    return stack(
+        checked.select(*readings.columns, verdict.alias("verdict")),
+        _expand(surplus, "count").withColumn("verdict", F.lit("repeat")),
+    )
 
 
 def validate_readings(

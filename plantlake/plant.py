@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -84,13 +85,16 @@ class DeliveredPlant(Plant):
 
     def __init__(self, delivery: Delivery) -> None:
         self.delivery = delivery
+        self._cleaned: dict[str, DataFrame] = {}
         self._dimensions: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         return self.delivery.table(table)
 
     def clean(self, table: str) -> DataFrame:
-        return CLEANERS[table](self.raw(table))
+        if table not in self._cleaned:
+            self._cleaned[table] = CLEANERS[table](self.raw(table))
+        return self._cleaned[table]
 
     def dimension(self, name: str) -> DataFrame:
         if name not in self._dimensions:
@@ -119,12 +123,12 @@ class DeliveredPlant(Plant):
     def _events(self, name: str, period: Period | None) -> DataFrame:
         """Filtering on the source's own time column lets the scan skip the other days."""
         fact = FACTS[name]
-        events = self.clean(fact.source)
         if period is None:
-            return events
+            return self.clean(fact.source)
         is_text = RAW_TABLES[fact.source].types[fact.dated_by] == "string"
         covers = period.covers_text if is_text else period.covers
-        return events.where(covers(fact.dated_by))
+        clean = replace(CLEANERS[fact.source], ids_first=False)
+        return clean(self.raw(fact.source).where(covers(fact.dated_by)))
 
 
 class StoredPlant(Plant):

@@ -13,8 +13,9 @@ from plantlake.operators.components import connected_components
 from plantlake.operators.dimensions import requires_ack
 from plantlake.operators.joins import join_null_safe, lookup, stack
 from plantlake.operators.readings import machine_lines, timed
-from plantlake.operators.running import as_of_join, running_sum
+from plantlake.operators.running import running_sum
 from plantlake.operators.sessions import with_session
+from plantlake.operators.timelines import Timelines
 from plantlake.plant import open_plant
 from plantlake.session import materialize
 
@@ -111,10 +112,11 @@ def alert_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     plant = open_plant(spark, data_dir)
     identity = ("alert_id", "sensor_id", "triggered_at")
     alerts = plant.raw("alerts").where(present(*identity)).select(*identity).distinct()
-    readings = timed(plant.raw("sensor_readings").where(present("reading_id", "sensor_id", "value")))
+    readings = timed(plant.clean("sensor_readings").where(present("sensor_id", "value")))
     readings = readings.select("sensor_id", "reading_time", "reading_id", "value")
+    sensors = Timelines(stack(plant.raw("sensor_readings"), plant.raw("alerts")), "sensor_id")
     age = elapsed("reading_time", "triggered_at", timedelta(seconds=1))
-    return as_of_join(alerts, readings, "sensor_id", "triggered_at", "reading_time").select(
+    return sensors.as_of_join(alerts, readings, "triggered_at", "reading_time").select(
         *identity, "reading_id", "reading_time", "value", age.alias("age_seconds")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import or_zero, present, ratio, weighted_mean
-from plantlake.functions.times import CALENDAR, Period
+from plantlake.functions.times import CALENDAR, Period, utc_day
 from plantlake.operators.breakdowns import days_before_breakdowns, is_repair
 from plantlake.operators.joins import lookup, stack
 from plantlake.operators.readings import timed
@@ -84,7 +84,7 @@ def maintenance_effectiveness(spark: SparkSession, data_dir: str, days: int = 7)
     visits = plant.raw("maintenance_logs").where(present("log_id", *place))
     readings = plant.clean("sensor_readings").where(present("machine_id"))
     readings = timed(readings, period=None).select(
-        "machine_id", F.to_date("reading_time").alias("performed_date"), "reading_id", "is_anomaly"
+        "machine_id", utc_day("reading_time").alias("performed_date"), "reading_id", "is_anomaly"
     )
     # Days of a visit join the machine's days even without readings, to get a window of their own.
     machine_days = (

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import present, ratio
-from plantlake.functions.times import elapsed, slice_start
+from plantlake.functions.times import elapsed, slice_start, utc_day
 from plantlake.operators.clipping import sigma_clip
 from plantlake.operators.joins import lookup
 from plantlake.operators.readings import breached_side, flagged, sensor_limits, timed
-from plantlake.operators.running import number_rows, running_sum
+from plantlake.operators.running import number_rows
+from plantlake.operators.timelines import Timelines
 from plantlake.operators.trailing import trailing_moments
 from plantlake.plant import open_plant
 from plantlake.session import materialize
@@ -42,7 +43,7 @@ def anomaly_threshold_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("false_positive_share", ratio("flagged_inside", all_flagged))
 
 
-def find_episodes(readings: DataFrame, min_readings: int = 3) -> DataFrame:
+def find_episodes(readings: DataFrame, sensors: Timelines, min_readings: int = 3) -> DataFrame:
     """The unbroken runs of flagged readings per sensor, numbered in time order.
 
     Flagged readings are in one run exactly if equally many unflagged ones precede them.
@@ -55,9 +56,9 @@ def find_episodes(readings: DataFrame, min_readings: int = 3) -> DataFrame:
         F.when(flagged(), F.col("value")).alias("value"),
     )
     order = ["reading_time", "reading_id", "flagged"]
-    runs = running_sum(steps, ["sensor_id"], order, "run", (~F.col("flagged")).cast("int"))
+    is_flagged = F.col("flagged")
     episodes = (
-        runs.where("flagged")
+        sensors.running_sum(steps, order, "run", (~is_flagged).cast("int"), keep=is_flagged)
         .groupBy("sensor_id", "run")
         .agg(
             F.min("reading_time").alias("started_at"),
@@ -74,8 +75,10 @@ def find_episodes(readings: DataFrame, min_readings: int = 3) -> DataFrame:
 
 def anomaly_episodes(spark: SparkSession, data_dir: str, min_readings: int = 3) -> DataFrame:
     """Sustained anomalies: runs of flagged readings on one sensor with no normal one between."""
-    readings = open_plant(spark, data_dir).clean("sensor_readings").where(present("sensor_id"))
-    return find_episodes(timed(readings), min_readings)
+    plant = open_plant(spark, data_dir)
+    readings = timed(plant.clean("sensor_readings").where(present("sensor_id")))
+    sensors = Timelines(plant.raw("sensor_readings"), "sensor_id")
+    return find_episodes(readings, sensors, min_readings)
 
 
 def rolling_outlier_readings(
@@ -149,7 +152,7 @@ def approx_reporting_sensors(spark: SparkSession, data_dir: str, sketch_bits: in
     readings = open_plant(spark, data_dir).raw("sensor_readings")
     days = (
         timed(readings.where(present("reading_id", "sensor_id")))
-        .groupBy(F.to_date("reading_time").alias("day"))
+        .groupBy(utc_day("reading_time").alias("day"))
         .agg(
             F.hll_sketch_agg("sensor_id", sketch_bits).alias("all"),
             F.hll_sketch_agg(F.when(flagged(), F.col("sensor_id")), sketch_bits).alias("anomalous"),

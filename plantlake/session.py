@@ -28,6 +28,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Readings and JSON shrink tenfold in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Variants are only stored to be read back whole, and shredding them takes longer than parsing.
+    "spark.sql.variant.inferShreddingSchema": "false",
     # Listing a year of daily folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }

@@ -15,7 +15,6 @@ from datetime import UTC, datetime, timedelta
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlake.session import prepare, store, work_folder
