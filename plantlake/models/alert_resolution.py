@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero, weighted_mean
+from plantlake.functions.measures import or_zero, plain, weighted_mean
 from plantlake.functions.times import CALENDAR, elapsed
 from plantlake.operators.joins import lookup
 from plantlake.plant import open_plant
@@ -29,13 +29,9 @@ def resolution_minutes() -> Column:
 
 def _circumstances() -> dict[str, Column]:
     """Variants in case and blanks count as one, and a missing text as a value of its own."""
-
-    def plain(name: str) -> Column:
-        return F.lower(F.trim(F.coalesce(name, F.lit(""))))
-
     return {
-        "urgency": plain("severity"),
-        "kind": plain("alert_type"),
+        "urgency": F.coalesce(plain("severity"), F.lit("")),
+        "kind": F.coalesce(plain("alert_type"), F.lit("")),
         "part_of_day": F.floor(F.hour("triggered_at") / 3),
     }
 
@@ -92,6 +88,6 @@ def predict_alert_resolution(
     model = ResolutionModel.train(
         alerts.where((raised >= CALENDAR.first_day) & (resolved < predict_from))
     )
-    return model.predict(alerts.where(raised >= predict_from)).select(
-        "alert_id", "alert_type", "severity", resolution_minutes().alias("actual_min"), "predicted_min"
-    )
+    actual = resolution_minutes().alias("actual_min")
+    predicted = model.predict(alerts.where(raised >= predict_from))
+    return predicted.select("alert_id", "alert_type", "severity", actual, "predicted_min")

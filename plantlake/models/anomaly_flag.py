@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from plantlake.functions.measures import clamp, or_zero, present
 from plantlake.functions.times import CALENDAR, Period
 from plantlake.models.logistic import chance, fit_logistic
-from plantlake.models.sensor_profiles import is_measurement, sensor_profiles, standard_score
+from plantlake.models.sensor_profiles import sensor_profiles, standard_score
 from plantlake.operators.joins import lookup
-from plantlake.operators.readings import breached_side, timed
+from plantlake.operators.readings import breached_side, is_measurement, timed
 from plantlake.plant import open_plant
 from plantlake.session import store, work_folder
 
@@ -74,7 +74,8 @@ class AnomalyModel:
     def score(self, readings: DataFrame) -> DataFrame:
         """Add ``score``, the chance that the source would flag the reading."""
         described = lookup(readings, self.profiles, "sensor_id").withColumns(_traits())
-        return described.select(*readings.columns, chance(self.regression, _features()).alias("score"))
+        score = chance(self.regression, _features())
+        return described.select(*readings.columns, score.alias("score"))
 
 
 def learn_anomaly_flag(

@@ -75,7 +75,8 @@ def forecast_line_output(
     )
     line_days = materialize(line_days, "line-days")
     its_days = F.filter(F.lit(period.days), lambda day: F.weekday(day) == F.col("weekday"))
-    forecasts = weekday_forecasts(line_days, period.first_day).withColumn("day", F.explode(its_days))
+    forecasts = weekday_forecasts(line_days, period.first_day)
+    forecasts = forecasts.withColumn("day", F.explode(its_days))
     return forecasts.join(line_days, ["line_id", "day"], "left").select(
         "line_id",
         F.col("day").alias("forecast_date"),

@@ -39,5 +39,6 @@ def fit_logistic(
 
 def chance(model: LogisticRegressionModel, features: Mapping[str, Column]) -> Column:
     """The model's probability as plain arithmetic, which stays inside generated code."""
-    terms = (value.cast("double") * float(w) for value, w in zip(features.values(), model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    terms = (value.cast("double") * weight for value, weight in zip(features.values(), weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

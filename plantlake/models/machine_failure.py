@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import clamp, or_zero, present
+from plantlake.functions.measures import clamp, or_zero, present, sums
 from plantlake.functions.times import CALENDAR, Period, utc_day
 from plantlake.models.logistic import chance, fit_logistic
 from plantlake.models.sensor_profiles import sensor_profiles, standard_score
@@ -17,7 +17,7 @@ from plantlake.operators.breakdowns import days_before_breakdowns, is_repair
 from plantlake.operators.joins import lookup, stack
 from plantlake.operators.readings import timed
 from plantlake.plant import Plant, open_plant
-from plantlake.session import materialize, store, work_folder
+from plantlake.session import materialize, spread, store, work_folder
 
 HORIZON_DAYS = 7
 
@@ -53,14 +53,14 @@ def machine_days(plant: Plant, profiles: DataFrame, period: Period) -> DataFrame
         stack(readings, alerts, repairs)
         .where(present("machine_id") & known.covers("day"))
         .groupBy("machine_id", "day")
-        .agg(*(F.sum(name).alias(name) for name in figures))
+        .agg(*sums(*figures))
     )
     events = materialize(events, "machine-days")
 
     machines = plant.raw("machines").where(present("machine_id")).select("machine_id").distinct()
     first_events = events.groupBy("machine_id").agg(F.min("day").alias("first_event"))
     days = F.sequence(F.least("first_event", F.lit(period.first_day)), F.lit(period.last_day))
-    grid = machines.join(first_events, "machine_id", "left")
+    grid = spread(machines.join(first_events, "machine_id", "left"), "machine_id")
     grid = grid.select("machine_id", F.explode(days).alias("day"))
     return grid.join(events, ["machine_id", "day"], "left").fillna(0, figures)
 

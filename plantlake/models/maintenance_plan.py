@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero, present
+from plantlake.functions.measures import or_zero, plain, present
 from plantlake.functions.times import Period
 from plantlake.operators.breakdowns import is_repair
 from plantlake.operators.joins import lookup, stack
 from plantlake.operators.running import number_rows
-from plantlake.operators.versions import as_initial, newest_per_id
-from plantlake.schemas import RAW_TABLES
+from plantlake.schemas import LEEWAY_DAYS
 from plantlake.session import materialize
+from plantlake.sources.current import CurrentTables
 from plantlake.sources.delivery import Delivery
-from plantlake.sources.payloads import UnpackedPayloads
-
-# Scheduled work may move this many days either way at no cost.
-LEEWAY_DAYS = 3
 
 # A machine is at risk if it had this many alerts in the last week, and this many times its usual.
 RISK_ALERTS = 3
@@ -51,10 +47,6 @@ _PLANNING_TABLES = (
 )
 
 
-def _plain(name: str) -> Column:
-    return F.lower(F.trim(name))
-
-
 def machines_to_visit(
     machines: DataFrame, schedules: DataFrame, logs: DataFrame, alerts: DataFrame, period: Period
 ) -> DataFrame:
@@ -64,10 +56,11 @@ def machines_to_visit(
     to the last repair are settled by it.
     """
     start = F.lit(period.first_day)
-    logs = logs.where(F.col("performed_date") <= start).withColumn("work", _plain("maintenance_type"))
+    logs = logs.where(F.col("performed_date") <= start)
+    logs = logs.withColumn("work", plain("maintenance_type"))
     last_done = logs.groupBy("machine_id", "work").agg(F.max("performed_date").alias("last_done"))
     schedules = schedules.where(F.col("scheduled_date") <= period.last_day)
-    schedules = schedules.withColumn("work", _plain("maintenance_type"))
+    schedules = schedules.withColumn("work", plain("maintenance_type"))
     done = F.col("last_done") >= F.date_sub("scheduled_date", LEEWAY_DAYS)
     due = (
         lookup(schedules, last_done, "machine_id", "work")
@@ -75,9 +68,10 @@ def machines_to_visit(
         .groupBy("machine_id")
         .agg(F.min(F.struct("scheduled_date", "work")).alias("next"), F.count("*").alias("tasks"))
     )
+    planned_stop = ~is_repair() & (F.col("downtime_hours") > 0)
     history = logs.groupBy("machine_id").agg(
         F.max(F.when(is_repair(), F.col("performed_date"))).alias("last_repair"),
-        F.avg(F.when(~is_repair() & (F.col("downtime_hours") > 0), F.col("downtime_hours"))).alias("usual_hours"),
+        F.avg(F.when(planned_stop, F.col("downtime_hours"))).alias("usual_hours"),
     )
     age = F.datediff(start, "triggered_at")
     settled = (F.to_date("triggered_at") <= F.col("last_repair")).eqNullSafe(True)
@@ -113,17 +107,19 @@ def line_loads(output: DataFrame, orders: DataFrame, period: Period) -> DataFram
 
     A line is expected to make what it lately made on that weekday, or else its mean.
     """
-    open_orders = orders.where(~_plain("status").isin(*FINISHED_ORDER_STATUSES))
+    open_orders = orders.where(~plain("status").isin(*FINISHED_ORDER_STATUSES))
+    age = F.datediff(F.lit(period.first_day), "production_date")
     line_days = (
         lookup(output, open_orders.select("order_id", "target_end_date"), "order_id")
-        .where(present("line_id") & F.datediff(F.lit(period.first_day), "production_date").between(0, 7 * USUAL_WEEKS))
+        .where(present("line_id") & age.between(0, 7 * USUAL_WEEKS))
         .groupBy("line_id", "production_date")
         .agg(
             (F.greatest(F.sum("units_produced"), F.lit(0)) / 24).alias("pace"),
             F.max("target_end_date").alias("booked_until"),
         )
     )
-    by_weekday = (F.avg(F.when(F.weekday("production_date") == day, F.col("pace"))) for day in range(7))
+    weekday = F.weekday("production_date")
+    by_weekday = (F.avg(F.when(weekday == day, F.col("pace"))) for day in range(7))
     lines = line_days.groupBy("line_id").agg(
         F.array(*by_weekday).alias("by_weekday"),
         F.avg("pace").alias("mean_pace"),
@@ -173,15 +169,16 @@ def book_days(options: DataFrame, visits_per_day: int) -> DataFrame:
             break
         taken |= demand
         full = [day for day, count in taken.items() if count >= visits_per_day]
-        waiting = options.join(asked.where(~has_room).select("machine_id"), "machine_id", "left_semi")
+        waiting = options.join(asked.where(~has_room), "machine_id", "left_semi")
         options = materialize(waiting.where(~F.col("day").isin(full)), "options")
     return stack(*booked)
 
 
 def rank_technicians(operators: DataFrame) -> DataFrame:
     """The technicians with their ``turn`` from 0, the best certified first."""
-    level = F.array_position(F.lit(list(reversed(CERTIFICATION_LEVELS))), _plain("certification_level"))
-    technicians = operators.where(_plain("role_type") == TECHNICIAN_ROLE).select(
+    lowest_first = F.lit(list(reversed(CERTIFICATION_LEVELS)))
+    level = F.array_position(lowest_first, plain("certification_level"))
+    technicians = operators.where(plain("role_type") == TECHNICIAN_ROLE).select(
         F.col("operator_id").alias("technician_id"), (-or_zero(level)).alias("minus_level")
     )
     numbered = number_rows(technicians, [], ["minus_level", "technician_id"], "number")
@@ -189,7 +186,11 @@ def rank_technicians(operators: DataFrame) -> DataFrame:
 
 
 def assign_visits(
-    visits: DataFrame, loads: DataFrame, operators: DataFrame, period: Period, visits_per_technician: int
+    visits: DataFrame,
+    loads: DataFrame,
+    operators: DataFrame,
+    period: Period,
+    visits_per_technician: int,
 ) -> DataFrame:
     """Add planned_date, technician_id and lost_units. They are null where no day has room."""
     visits = materialize(visits, "visits")
@@ -215,22 +216,15 @@ def plan_maintenance_work(
     Exported tables are first brought up to date from the API's responses. A technician makes at
     most ``visits_per_technician`` a day, and a visit does all open work on its machine.
     """
-    delivery = Delivery(spark, data_dir)
-    payloads = delivery.payloads()
-    first_day = first_day or payloads.agg(F.to_date(F.max("run_at"))).first()[0] or date.today()
-    period = Period.starting(first_day, days)
-    unpacked = UnpackedPayloads(payloads, only=_PLANNING_TABLES)
-
-    def current(name: str, exported: bool = True, last_versions: int = 0) -> DataFrame:
-        rows = unpacked.records(name, unpacked.versions.get(name, [])[-last_versions:])
-        if exported:
-            rows = stack(rows, as_initial(delivery.table(name)))
-        key = RAW_TABLES[name].id_column
-        return newest_per_id(rows.where(present(key)), key)
-
-    schedules = current("maintenance_schedules", exported=False, last_versions=1)
+    current = CurrentTables(Delivery(spark, data_dir), _PLANNING_TABLES)
+    period = Period.starting(first_day or current.last_run_day(), days)
     visits = machines_to_visit(
-        current("machines"), schedules, current("maintenance_logs"), current("alerts"), period
+        current.updated("machines"),
+        current.last_delivered("maintenance_schedules"),
+        current.updated("maintenance_logs"),
+        current.updated("alerts"),
+        period,
     )
-    loads = line_loads(current("production_output", exported=False), current("production_orders"), period)
-    return assign_visits(visits, loads, current("operators"), period, visits_per_technician)
+    orders, operators = current.updated("production_orders"), current.updated("operators")
+    loads = line_loads(current.delivered("production_output"), orders, period)
+    return assign_visits(visits, loads, operators, period, visits_per_technician)

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero, present, ratio
+from plantlake.functions.measures import or_zero, present, ratio, sums
 from plantlake.functions.times import CALENDAR, utc_day
 from plantlake.operators.breakdowns import is_repair
 from plantlake.operators.joins import lookup, stack
-from plantlake.operators.readings import machine_lines, timed
+from plantlake.operators.masters import machine_lines, order_products
+from plantlake.operators.readings import timed
 from plantlake.plant import Plant, open_plant
 from plantlake.session import materialize
 
@@ -45,7 +46,7 @@ def defect_rises(output: DataFrame, checks: DataFrame) -> DataFrame:
     days = (
         stack(output, checks.where(sound).withColumnRenamed("check_date", "day"))
         .groupBy("line_id", "day")
-        .agg(*(F.sum(name).alias(name) for name in figures))
+        .agg(*sums(*figures))
         .where(present("units_produced"))
     )
     in_order = Window.partitionBy("line_id").orderBy(F.unix_date("day"))
@@ -53,10 +54,11 @@ def defect_rises(output: DataFrame, checks: DataFrame) -> DataFrame:
     usual = ratio(F.sum("units_defective").over(before), F.sum("units_produced").over(before))
     usual = F.when(F.count("*").over(before) >= MIN_BASELINE_DAYS, usual)
     defects, expected = F.col("units_defective"), F.col("expected")
+    beyond_chance = defects - expected > 3 * F.sqrt(expected + 1)
     continues = F.datediff("day", F.lag("day").over(in_order)) <= MAX_PAUSE_DAYS
     return (
         days.withColumn("expected", usual * F.col("units_produced"))
-        .where((defects >= RISE_FACTOR * expected) & (defects - expected > 3 * F.sqrt(expected + 1)))
+        .where((defects >= RISE_FACTOR * expected) & beyond_chance)
         .withColumn("opens", F.when(continues, None).otherwise(F.col("day")))
         .withColumn("rise_start", F.max("opens").over(in_order))
         .groupBy(*_RISE)
@@ -115,16 +117,14 @@ def _equipment_evidence(plant: Plant, rise_days: DataFrame) -> DataFrame:
 
 
 def _work_evidence(plant: Plant, output: DataFrame, rise_days: DataFrame) -> DataFrame:
-    products = (
-        plant.raw("production_orders").groupBy("order_id").agg(F.min("product_code").alias("product"))
-    )
+    products = order_products(plant.raw("production_orders"))
     during = lookup(output, rise_days, "line_id", "day", how="inner")
     rise_totals = during.groupBy(*_RISE).agg(
         F.sum("units_produced").alias("all_units"), F.sum("units_defective").alias("all_defects")
     )
     totals = (
         lookup(during, products, "order_id")
-        .select("*", _as_suspects(product="product", shift="shift_id"))
+        .select("*", _as_suspects(product="product_code", shift="shift_id"))
         .where(present("cause"))
         .groupBy(*_RISE, *_SUSPECT)
         .agg(F.sum("units_produced").alias("units"), F.sum("units_defective").alias("observed"))
@@ -148,7 +148,9 @@ def defect_root_causes(spark: SparkSession, data_dir: str, top_per_type: int = 3
     )
     rises = materialize(defect_rises(output, plant.clean("quality_checks")), "rises")
     rise_days = rises.select(*_RISE, F.explode(F.sequence("rise_start", "rise_end")).alias("day"))
-    evidence = stack(_equipment_evidence(plant, rise_days), _work_evidence(plant, output, rise_days))
+    evidence = stack(
+        _equipment_evidence(plant, rise_days), _work_evidence(plant, output, rise_days)
+    )
 
     surplus = F.greatest(F.col("observed") - F.col("expected"), F.lit(0.0))
     doubt = 1 - surplus / (F.col("observed") + PRIOR_EVENTS)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import present, ratio
-from plantlake.operators.readings import flagged, sensor_limits
-from plantlake.schemas import BROKEN_PROBE_VALUE
+from plantlake.operators.masters import sensor_limits
+from plantlake.operators.readings import flagged, is_measurement
 
 # With fewer normal readings than this, a sensor's thresholds describe it better than they do.
 MIN_READINGS = 10
@@ -16,11 +16,6 @@ MIN_READINGS = 10
 DEVIATIONS_IN_RANGE = 7
 
 
-def is_measurement() -> Column:
-    """Whether a reading has a value, and one that is not the code of a broken probe."""
-    return present("value") & (F.col("value") != BROKEN_PROBE_VALUE)
-
-
 def sensor_profiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per sensor_id: centre and spread of its unflagged readings, and its limits."""
     observed = (

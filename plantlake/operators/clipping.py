@@ -47,7 +47,9 @@ def _clip_in_tasks(histogram: DataFrame, key: str, sigmas: float) -> DataFrame:
     )
 
 
-def _clip_across_tasks(histogram: DataFrame, groups: DataFrame, key: str, sigmas: float) -> DataFrame:
+def _clip_across_tasks(
+    histogram: DataFrame, groups: DataFrame, key: str, sigmas: float
+) -> DataFrame:
     """The kept values always form an interval, so its two ends are all the state of a group."""
     state = groups.select(
         key,

@@ -19,7 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     sides come straight from a shuffle, which a table just grouped by the key would not. Passing
     the key through a function hides that grouping, at no cost to a broadcast.
     """
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
+    ungrouped = table.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(ungrouped, list(keys), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Selections and master-data summaries that many sensor jobs share."""
+"""Selections and tests of readings that many sensor jobs share."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantlake.functions.measures import present
 from plantlake.functions.times import CALENDAR, Period
 from plantlake.operators.cleaning import with_reading_time
+from plantlake.schemas import BROKEN_PROBE_VALUE
 
 
 def timed(readings: DataFrame, period: Period | None = CALENDAR) -> DataFrame:
@@ -22,25 +23,12 @@ def flagged() -> Column:
     return F.col("is_anomaly").eqNullSafe(True)
 
 
-def sensor_limits(sensors: DataFrame) -> DataFrame:
-    """One row per sensor_id with the widest lower_limit and upper_limit among its master rows."""
-    return (
-        sensors.where(present("sensor_id"))
-        .groupBy("sensor_id")
-        .agg(
-            F.min("min_threshold").alias("lower_limit"),
-            F.max("max_threshold").alias("upper_limit"),
-        )
-    )
+def is_measurement() -> Column:
+    """Whether a reading has a value, and one that is not the code of a broken probe."""
+    return present("value") & (F.col("value") != BROKEN_PROBE_VALUE)
 
 
 def breached_side() -> Column:
     """'high' or 'low' for a value strictly beyond a limit, else null. A missing limit holds."""
     value = F.col("value")
     return F.when(value > F.col("upper_limit"), "high").when(value < F.col("lower_limit"), "low")
-
-
-def machine_lines(machines: DataFrame) -> DataFrame:
-    """One row per machine_id with the least line_id among its master rows."""
-    known = machines.where(present("machine_id"))
-    return known.groupBy("machine_id").agg(F.min("line_id").alias("line_id"))

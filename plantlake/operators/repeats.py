@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import or_zero
-from plantlake.session import materialize
+from plantlake.session import is_small, materialize
 
 # The masks are broadcast only up to this number, which comes to 32 MB.
 MAX_MASKS = 2_000_000
@@ -46,9 +46,11 @@ def split_off_suspects(
 ) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those that are surely no repeats and those that may be.
 
-    The id is a whole number; rows without one are suspects. With more than ``max_masks`` blocks
-    of repeated ids nothing is broadcast, and every row is a suspect.
+    The id is a whole number; rows without one are suspects. So are all rows of a small table, and
+    of one with more than ``max_masks`` blocks of repeated ids.
     """
+    if is_small(rows):
+        return rows.limit(0), rows
     masks = materialize(_masks(rows, id_column), "repeated-ids")
     if masks.count() > max_masks:
         return rows.limit(0), rows

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.measures import or_zero, present
 from plantlake.operators.joins import join_null_safe
-from plantlake.session import materialize
+from plantlake.session import is_small, materialize
 
 _RANGE = "_range"
 _CARRY = "_carry"
@@ -50,4 +50,7 @@ def running_sum(
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group 1, 2, 3 in the given order. No keys means one group."""
+    if is_small(rows):
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, number.cast("bigint"))
     return running_sum(rows, keys, order, name, F.lit(1))

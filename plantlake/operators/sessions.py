@@ -39,10 +39,11 @@ def with_session(
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.unix_micros("_first") - F.unix_micros(reached) <= micros(gap)
     session = Window.partitionBy(*keys, "session_start")
+    of_session = {name: aggregate(name).over(session) for name, (aggregate, _) in figures.items()}
     sessions = (
         slices.withColumn("_opens", F.when(continues, None).otherwise(F.col("_first")))
         .withColumn("session_start", F.max("_opens").over(in_order))
-        .withColumns({name: aggregate(name).over(session) for name, (aggregate, _) in figures.items()})
+        .withColumns(of_session)
         .drop("_first", "_opens")
     )
     return lookup(sliced, sessions, *keys, "_slice").drop("_slice")

@@ -45,8 +45,7 @@ class Timelines:
 
     def __init__(self, traffic: DataFrame, key: str, busy_above: int = BUSY_ABOVE) -> None:
         self.key = key
-        busy = traffic.groupBy(key).count().where(F.col("count") > busy_above)
-        self._widths = busy.select(key, F.ceil(micros(_YEAR) / F.sqrt("count")).alias("_width"))
+        self.busy = traffic.groupBy(key).count().where(F.col("count") > busy_above)
 
     def running_sum(
         self, rows: DataFrame, order: Sequence[str], name: str, value: Column, keep: Column
@@ -84,7 +83,8 @@ class Timelines:
         fold: _Fold,
         keep: Column,
     ) -> DataFrame:
-        sliced = lookup(rows, self._widths, self.key)
+        width = F.ceil(micros(_YEAR) / F.sqrt("count"))
+        sliced = lookup(rows, self.busy.select(self.key, width.alias("_width")), self.key)
         sliced = sliced.withColumn("_slice", F.expr(f"unix_micros(`{order[0]}`) div _width"))
         in_slice = Window.partitionBy(self.key, "_slice").orderBy(*order)
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

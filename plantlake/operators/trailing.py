@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.measures import computed_once, or_zero
 from plantlake.functions.times import micros, slice_start
-from plantlake.operators.joins import stack
+from plantlake.operators.joins import lookup, stack
+from plantlake.operators.timelines import Timelines
 
 
 def _now_and_one_span_later(rows: DataFrame, time: str, span: timedelta) -> DataFrame:
@@ -37,7 +38,12 @@ def _head(key: str, include_now: bool) -> WindowSpec:
 
 
 def trailing_events(
-    probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str, span: timedelta
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    probe_time: str,
+    event_time: str,
+    span: timedelta,
 ) -> DataFrame:
     """Count the events of each probe's key within ``span`` before it, both ends included.
 
@@ -73,6 +79,10 @@ def _moments(value: Column, frame: WindowSpec | None = None) -> Column:
     )
 
 
+def _no_moments() -> Column:
+    return F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)")
+
+
 def _merge_moments(one: Column, other: Column) -> Column:
     """The moments of two sets together (Chan, Golub and LeVeque, 1979).
 
@@ -88,38 +98,44 @@ def _merge_moments(one: Column, other: Column) -> Column:
     )
 
 
-def trailing_moments(
-    rows: DataFrame, key: str, time: str, value: str, span: timedelta, slices: int = 24
+def _whole_slices(
+    rows: DataFrame, key: str, time: str, value: str, span: timedelta, width: timedelta
 ) -> DataFrame:
-    """Describe the values of each row's key from ``span`` before it up to its time, exclusive.
-
-    Adds ``baseline_count``, ``baseline_mean`` and the sample ``baseline_deviation``. More
-    ``slices`` per span spread a hot key over more tasks.
-    """
-    if micros(span) % slices:
-        raise ValueError(f"{span} cannot be cut into {slices} equal slices.")
-    width = span / slices
-    timeline = _now_and_one_span_later(rows, time, span)
-    timeline = timeline.withColumn("_slice", slice_start(F.col("_at"), width))
-    echo = F.col("_echo")
-    edges = timeline.withColumns(
-        {
-            "_tail": _moments(F.when(echo, F.col(value)), _tail(key)),
-            "_head": _moments(F.when(~echo, F.col(value)), _head(key, include_now=False)),
-        }
-    ).where(~echo)
-
-    nothing = F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)")
+    """Per key and ``_slice``, the moments of the earlier slices that all its spans cover."""
     in_between = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - micros(span), -1)
-    whole = F.aggregate(F.collect_list("_moments").over(in_between), nothing, _merge_moments)
-    whole_slices = (
+    whole = F.aggregate(F.collect_list("_moments").over(in_between), _no_moments(), _merge_moments)
+    return (
         rows.groupBy(key, slice_start(F.unix_micros(time), width).alias("_slice"))
         .agg(_moments(F.col(value)).alias("_moments"))
         .select(key, "_slice", whole.alias("_whole"))
     )
 
+
+def trailing_moments(
+    rows: DataFrame, timelines: Timelines, time: str, value: str, span: timedelta, slices: int = 24
+) -> DataFrame:
+    """Describe the values of each row's key from ``span`` before it up to its time, exclusive.
+
+    Adds ``baseline_count``, ``baseline_mean`` and the sample ``baseline_deviation``. A busy key has
+    ``slices`` per span, which spreads it over more tasks; any other key has one.
+    """
+    if micros(span) % slices:
+        raise ValueError(f"{span} cannot be cut into {slices} equal slices.")
+    key, width, at, echo = timelines.key, span / slices, F.col("_at"), F.col("_echo")
+    marked = lookup(rows, timelines.busy.select(key, F.lit(True).alias("_busy")), key)
+    own_slice = F.when(F.col("_busy"), slice_start(at, width)).otherwise(slice_start(at, span))
+    edges = {
+        "_tail": _moments(F.when(echo, F.col(value)), _tail(key)),
+        "_head": _moments(F.when(~echo, F.col(value)), _head(key, include_now=False)),
+    }
+    whole_slices = _whole_slices(marked.where("_busy"), key, time, value, span, width)
     merged = (
-        edges.join(whole_slices, [key, "_slice"])
+        _now_and_one_span_later(marked, time, span)
+        .withColumn("_slice", own_slice)
+        .withColumns(edges)
+        .where(~echo)
+        .join(whole_slices, [key, "_slice"], "left")
+        .withColumn("_whole", F.coalesce("_whole", _no_moments()))
         .withColumn("_older", _merge_moments(F.col("_tail"), F.col("_whole")))
         .withColumn("_all", computed_once(_merge_moments(F.col("_older"), F.col("_head"))))
     )

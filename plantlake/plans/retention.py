@@ -76,7 +76,7 @@ def retain_recent_readings(
     as_of: date = date(2025, 3, 31),
     keep_days: int = 90,
 ) -> DataFrame:
-    """Apply the retention rule to a stored copy of the readings fact and list both tiers by date."""
+    """Apply the retention rule to a stored copy of the readings fact; list both tiers by date."""
     root = target_dir or work_folder(spark, "readings")
     detail = store_readings_by_date(spark, data_dir, f"{root}/detail")
     history_schema = sensor_days(detail.read(())).schema

@@ -10,7 +10,7 @@ from plantlake.operators.cleaning import with_reading_time
 from plantlake.operators.joins import lookup, stack
 from plantlake.operators.repeats import split_off_suspects
 from plantlake.plant import open_plant
-from plantlake.session import store, work_folder
+from plantlake.session import spread, store, work_folder
 
 # The most copies of one row that a task expands in one piece.
 COPIES_PER_PIECE = 10_000
@@ -19,8 +19,7 @@ COPIES_PER_PIECE = 10_000
 def _expand(counted: DataFrame, copies: str) -> DataFrame:
     """Repeat each row ``copies`` times; the copies of a hot row are made by many tasks."""
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_PIECE))
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = counted.withColumn("_start", F.explode(starts)).repartition(tasks)
+    pieces = spread(counted.withColumn("_start", F.explode(starts)))
     size = F.least(F.col(copies) - F.col("_start"), F.lit(COPIES_PER_PIECE)).cast("int")
     expanded = pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
     return expanded.drop(copies, "_start", "_copy")

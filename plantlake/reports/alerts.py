@@ -7,18 +7,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import present
+from plantlake.functions.measures import plain, present, ratio
 from plantlake.functions.times import CALENDAR, Period, elapsed, key_date
 from plantlake.operators.components import connected_components
 from plantlake.operators.dimensions import requires_ack
 from plantlake.operators.joins import join_null_safe, lookup, stack
-from plantlake.operators.readings import machine_lines, timed
+from plantlake.operators.masters import machine_lines
+from plantlake.operators.readings import timed
 from plantlake.operators.running import running_sum
 from plantlake.operators.sessions import with_session
+from plantlake.operators.tallies import literal_table
 from plantlake.operators.timelines import Timelines
 from plantlake.plant import open_plant
 from plantlake.session import materialize
 
+# The minutes within which an alert of each severity should be acknowledged, and resolved.
+RESPONSE_TARGETS = {"critical": (5, 60), "high": (15, 240), "medium": (60, 480), "low": (240, 1440)}
+
 
 def alert_sla_by_type(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """A year's alerts and their mean minutes to resolution per type and severity, slowest first."""
@@ -52,6 +57,39 @@ def unacknowledged_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_target_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of alerts acknowledged and resolved within target, per month, line and severity.
+
+    Unlike a mean time to resolution, this counts an alert that is still open as a miss. Severities
+    are read ignoring case and outer blanks; those without a target are left out.
+    """
+    plant = open_plant(spark, data_dir)
+    targets = [(severity, *minutes) for severity, minutes in RESPONSE_TARGETS.items()]
+    targets = literal_table(spark, targets, "severity string, to_acknowledge int, to_resolve int")
+    alerts = (
+        plant.clean("alerts")
+        .where(CALENDAR.covers("triggered_at"))
+        .withColumn("severity", plain("severity"))
+        .join(F.broadcast(targets), "severity")
+    )
+
+    def in_time(moment: str, target: str) -> Column:
+        minutes = elapsed("triggered_at", moment, timedelta(minutes=1))
+        return F.count_if(minutes.between(0, F.col(target)))
+
+    return (
+        lookup(alerts, machine_lines(plant.raw("machines")), "machine_id")
+        .groupBy(F.trunc("triggered_at", "month").alias("month_start"), "line_id", "severity")
+        .agg(
+            F.count("*").alias("alert_count"),
+            in_time("acknowledged_at", "to_acknowledge").alias("acknowledged_in_time"),
+            in_time("resolved_at", "to_resolve").alias("resolved_in_time"),
+        )
+        .withColumn("acknowledged_share", ratio("acknowledged_in_time", "alert_count"))
+        .withColumn("resolved_share", ratio("resolved_in_time", "alert_count"))
+    )
+
+
 def alert_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail minutes to resolution per month and severity, by nearest rank."""
     alerts = open_plant(spark, data_dir).fact(

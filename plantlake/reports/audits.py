@@ -97,8 +97,8 @@ def diff_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(same).alias("unchanged_ids"),
         )
     )
-    compared = literal_table(spark, pairs, "table_name string, old_version string, new_version string")
-    return compared.join(counts, "table_name", "left").fillna(0)
+    compared = "table_name string, old_version string, new_version string"
+    return literal_table(spark, pairs, compared).join(counts, "table_name", "left").fillna(0)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

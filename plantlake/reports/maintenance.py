@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero, present, ratio, weighted_mean
+from plantlake.functions.measures import or_zero, plain, present, ratio, weighted_mean
 from plantlake.functions.times import CALENDAR, Period, utc_day
 from plantlake.operators.breakdowns import days_before_breakdowns, is_repair
+from plantlake.operators.cleaning import PLACEHOLDERS
 from plantlake.operators.joins import lookup, stack
+from plantlake.operators.masters import per_id
 from plantlake.operators.readings import timed
 from plantlake.plant import open_plant
+from plantlake.schemas import LEEWAY_DAYS
+from plantlake.sources.current import CurrentTables
+from plantlake.sources.delivery import Delivery
 
 
 def maintenance_cost_by_machine(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
@@ -41,19 +48,20 @@ def maintenance_cost_per_hour(spark: SparkSession, data_dir: str, year: int = 20
         .groupBy("machine_id")
         .agg(F.count("*").alias("events"), F.sum("cost").alias("total_cost"))
     )
-    hours = (
-        plant.raw("machines")
-        .groupBy("machine_id")
-        .agg(F.max("operating_hours").alias("operating_hours"))
-    )
+    hours = per_id(plant.raw("machines"), "machine_id", operating_hours=F.max("operating_hours"))
     machines = costs.join(hours, "machine_id")
     return machines.withColumn("cost_per_hour", ratio("total_cost", "operating_hours"))
 
 
+def _days_since_previous(*keys: str) -> Column:
+    """For rows with one performed_date each per key, of which the calendar has few."""
+    in_order = Window.partitionBy(*keys).orderBy("performed_date")
+    return F.datediff("performed_date", F.lag("performed_date").over(in_order))
+
+
 def machine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean days between failures and mean hours to repair, for every machine."""
     plant = open_plant(spark, data_dir)
-    previous = F.lag("performed_date").over(Window.partitionBy("machine_id").orderBy("performed_date"))
     failure_days = (
         plant.clean("maintenance_logs")
         .where(is_repair() & present("machine_id") & CALENDAR.covers("performed_date"))
@@ -63,7 +71,7 @@ def machine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("downtime_hours").alias("hours"),
             F.count("downtime_hours").alias("timed"),
         )
-        .withColumn("gap", F.datediff("performed_date", previous))
+        .withColumn("gap", _days_since_previous("machine_id"))
     )
     histories = failure_days.groupBy("machine_id").agg(
         F.sum("repairs").alias("repairs"),
@@ -78,7 +86,7 @@ def machine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintenance_effectiveness(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Whether a machine's share of anomalies fell from the week before a visit to the week after."""
+    """Whether a machine had a lower share of anomalies in the week after a visit than before."""
     plant = open_plant(spark, data_dir)
     place = ("machine_id", "performed_date")
     visits = plant.raw("maintenance_logs").where(present("log_id", *place))
@@ -131,3 +139,80 @@ def alerts_before_failures(spark: SparkSession, data_dir: str, days: int = 7) ->
             weighted_mean("lead_days", "count").alias("mean_lead_days"),
         )
     )
+
+
+def spare_part_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine type and part: how often it was replaced and how long it lasted, for stocking.
+
+    Parts are read from the comma list of each log, ignoring case and outer blanks. A life is the
+    days between two replacements of one part on one machine.
+    """
+    plant = open_plant(spark, data_dir)
+    listed = F.col("parts_replaced") != PLACEHOLDERS["maintenance_logs"]["parts_replaced"]
+    of_machine = (
+        plant.clean("maintenance_logs")
+        .where(listed & present("machine_id") & CALENDAR.covers("performed_date"))
+        .withColumn("part", F.explode(F.split("parts_replaced", ",")))
+        .select("machine_id", plain("part").alias("part"), "performed_date")
+        .where(F.col("part") != "")
+        .distinct()
+        .withColumn("life", _days_since_previous("machine_id", "part"))
+    )
+    types = per_id(plant.raw("machines"), "machine_id", machine_type=F.min("machine_type"))
+    return (
+        lookup(of_machine, types, "machine_id")
+        .groupBy("machine_type", "part")
+        .agg(
+            F.count("*").alias("replacements"),
+            # Each machine has exactly one replacement that ends no known life: its first.
+            F.count_if(F.isnull("life")).alias("machines"),
+            F.avg("life").alias("mean_life_days"),
+            F.min("life").alias("shortest_life_days"),
+        )
+    )
+
+
+def match_schedules(schedules: DataFrame, logs: DataFrame, as_of: date) -> DataFrame:
+    """Give each schedule the first work of its type on its machine from the start of its leeway.
+
+    Both sides are first reduced to days, so the window sees at most the calendar of one machine.
+    """
+    kind = plain("maintenance_type").alias("maintenance_type")
+    job = ("machine_id", "maintenance_type")
+    due = schedules.where(present(*job) & CALENDAR.covers("scheduled_date"))
+    due = due.select("schedule_id", "machine_id", kind, "scheduled_date")
+    due = due.withColumn("day", F.date_sub("scheduled_date", LEEWAY_DAYS))
+    known = CALENDAR.covers("performed_date") & (F.col("performed_date") <= as_of)
+    done = logs.where(present(*job) & known).select("machine_id", kind, "performed_date")
+    from_then_on = Window.partitionBy(*job).orderBy(F.desc("day"))
+    next_work = (
+        stack(due.select(*job, "day"), done.withColumn("day", F.col("performed_date")))
+        .groupBy(*job, "day")
+        .agg(F.min("performed_date").alias("performed_date"))
+        .withColumn("performed_date", F.min("performed_date").over(from_then_on))
+    )
+    status = (
+        F.when(F.col("days_late") <= LEEWAY_DAYS, "on_time")
+        .when(present("performed_date"), "late")
+        .when(F.date_add("scheduled_date", LEEWAY_DAYS) < as_of, "overdue")
+        .otherwise("open")
+    )
+    matched = lookup(due, next_work, *job, "day").select(*due.drop("day").columns, "performed_date")
+    matched = matched.withColumn("days_late", F.datediff("performed_date", "scheduled_date"))
+    return matched.withColumn("status", status)
+
+
+def maintenance_schedule_adherence(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Whether each scheduled job was done on time or late, or is overdue or still open.
+
+    ``as_of`` is by default the day of the last run. Logs that only the API has brought count too.
+    """
+    tables = ("maintenance_schedules", "maintenance_logs")
+    current = CurrentTables(Delivery(spark, data_dir), tables)
+    return match_schedules(
+        current.last_delivered("maintenance_schedules"),
+        current.updated("maintenance_logs"),
+        as_of or current.last_run_day(),
+    )

@@ -9,6 +9,7 @@ from plantlake.functions.measures import or_zero, present, ratio, sums
 from plantlake.functions.times import Period, fiscal_period, key_date
 from plantlake.operators.dimensions import is_weekend
 from plantlake.operators.joins import lookup
+from plantlake.operators.masters import per_id
 from plantlake.operators.running import running_sum
 from plantlake.plant import open_plant
 from plantlake.schemas import SHIFT_MINUTES
@@ -63,11 +64,8 @@ def line_oee(spark: SparkSession, data_dir: str) -> DataFrame:
             *sums(*_UNITS),
         )
     )
-    capacities = (
-        plant.raw("production_lines")
-        .groupBy("line_id")
-        .agg(F.max("capacity_units_hour").alias("capacity"))
-    )
+    lines = plant.raw("production_lines")
+    capacities = per_id(lines, "line_id", capacity=F.max("capacity_units_hour"))
     produced, capacity, minutes = F.col("units_produced"), F.col("capacity"), F.col("run_minutes")
     factors = lookup(months, capacities, "line_id").select(
         "line_id",
@@ -78,7 +76,7 @@ def line_oee(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(capacity > 0, ratio(produced, capacity * minutes / 60)).alias("performance"),
         ratio(produced - F.col("units_defective"), produced).alias("quality"),
     )
-    return factors.withColumn("oee", F.col("availability") * F.col("performance") * F.col("quality"))
+    return factors.withColumn("oee", F.expr("availability * performance * quality"))
 
 
 def shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +96,14 @@ def shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("cycle_time_avg").alias("avg_cycle_time"),
         )
     )
-    names = plant.dimension("dim_shift").groupBy("shift_sk").agg(F.min("shift_name").alias("name"))
+    names = per_id(plant.dimension("dim_shift"), "shift_sk", shift_name=F.min("shift_name"))
     factory = Window.partitionBy("factory_sk")
     factory_mean = ratio(F.sum("efficiency").over(factory), F.sum("rated").over(factory))
     return lookup(shifts, names, "shift_sk").select(
         "factory_sk",
         "shift_sk",
         "is_weekend",
-        F.col("name").alias("shift_name"),
+        "shift_name",
         "output_rows",
         "units_produced",
         "downtime_minutes",
@@ -118,13 +116,8 @@ def shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each order is filled with good units, on which day it was completed and how late."""
     plant = open_plant(spark, data_dir)
-    terms = ("quantity_ordered", "target_end_date")
-    orders = (
-        plant.raw("production_orders")
-        .where(present("order_id"))
-        .groupBy("order_id")
-        .agg(*(F.max(name).alias(name) for name in terms))
-    )
+    terms = {name: F.max(name) for name in ("quantity_ordered", "target_end_date")}
+    orders = per_id(plant.raw("production_orders"), "order_id", **terms)
     days = (
         plant.clean("production_output")
         .where(present("order_id"))
@@ -192,7 +185,7 @@ def plant_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         *sums(*_UNITS, "efficiency_percentage"),
         F.count("efficiency_percentage").alias("rated"),
     )
-    regions = plant.dimension("dim_factory").groupBy("factory_sk").agg(F.min("region").alias("region"))
+    regions = per_id(plant.dimension("dim_factory"), "factory_sk", region=F.min("region"))
     hierarchy = ["month_start", "region", "factory_sk", "line_sk"]
     level = F.lit(["line", "factory", "region", "all"])[F.bit_count(F.grouping_id())]
     totals = (

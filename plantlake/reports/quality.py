@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import present, ratio
+from plantlake.functions.measures import plain, present, ratio
 from plantlake.functions.times import Period
-from plantlake.operators.joins import lookup, stack
+from plantlake.operators.cleaning import PLACEHOLDERS
+from plantlake.operators.joins import join_null_safe, lookup, stack
+from plantlake.operators.masters import order_products
+from plantlake.operators.running import running_sum
 from plantlake.plant import open_plant
+from plantlake.session import materialize
 
 
 def _failed_checks() -> Column:
@@ -36,7 +40,8 @@ def quality_problem_orders(
         .where(F.round("avg_defect_rate", 9) > above_pct)
     )
     orders = plant.dimension("dim_order").groupBy("order_sk", "order_id").count()
-    named = lookup(lookup(problems, orders, "order_sk"), plant.dimension("dim_product"), "product_sk")
+    problems = lookup(problems, orders, "order_sk")
+    named = lookup(problems, plant.dimension("dim_product"), "product_sk")
     return named.select(
         "order_id",
         "product_code",
@@ -117,3 +122,27 @@ def operator_work_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("maintenance_jobs").alias("maintenance_jobs"),
         F.sum("labor_hours").alias("labor_hours"),
     )
+
+
+def defect_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's kinds of defect with their shares, accumulated from the most frequent down.
+
+    The few kinds that make up most defects are where to start. ``uncorrected`` counts the defects
+    for which no action is on record. Those of unknown orders are listed under a null product.
+    """
+    plant = open_plant(spark, data_dir)
+    products = order_products(plant.raw("production_orders"))
+    no_action = F.col("corrective_action") == PLACEHOLDERS["defects"]["corrective_action"]
+    kinds = (
+        lookup(plant.clean("defects"), products, "order_id")
+        .groupBy("product_code", plain("defect_type").alias("defect_type"))
+        .agg(F.count("*").alias("defects"), F.count_if(no_action).alias("uncorrected"))
+    )
+    kinds = materialize(kinds, "defect-kinds")
+    totals = kinds.groupBy("product_code").agg(F.sum("defects").alias("total"))
+    defects, order = F.col("defects"), ["fewer", "defect_type"]
+    ranked = kinds.withColumn("fewer", -defects)
+    ranked = running_sum(ranked, ["product_code"], order, "so_far", defects)
+    return join_null_safe(ranked, totals, ["product_code"], "left").selectExpr(
+        *kinds.columns, "defects / total AS share", "so_far / total AS cumulative_share"
+    )

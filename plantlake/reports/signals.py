@@ -14,7 +14,8 @@ from plantlake.functions.measures import present, ratio
 from plantlake.functions.times import elapsed, slice_start, utc_day
 from plantlake.operators.clipping import sigma_clip
 from plantlake.operators.joins import lookup
-from plantlake.operators.readings import breached_side, flagged, sensor_limits, timed
+from plantlake.operators.masters import sensor_limits
+from plantlake.operators.readings import breached_side, flagged, is_measurement, timed
 from plantlake.operators.running import number_rows
 from plantlake.operators.timelines import Timelines
 from plantlake.operators.trailing import trailing_moments
@@ -89,11 +90,12 @@ def rolling_outlier_readings(
     min_baseline: int = 10,
     slices: int = 24,
 ) -> DataFrame:
-    """Readings that stray from their own sensor's last 24 hours, whatever the source's flag says."""
-    readings = open_plant(spark, data_dir).clean("sensor_readings")
-    readings = timed(readings.where(present("sensor_id", "value")))
+    """Readings that stray from their own sensor's last 24 hours, whether flagged or not."""
+    plant = open_plant(spark, data_dir)
+    readings = timed(plant.clean("sensor_readings").where(present("sensor_id", "value")))
     readings = readings.select("reading_id", "sensor_id", "reading_time", "value")
-    baselines = trailing_moments(readings, "sensor_id", "reading_time", "value", span, slices)
+    sensors = Timelines(plant.raw("sensor_readings"), "sensor_id")
+    baselines = trailing_moments(readings, sensors, "reading_time", "value", span, slices)
     deviation = F.col("baseline_deviation")
     trusted = (F.col("baseline_count") >= min_baseline) & (deviation > 1e-6)
     z_score = F.when(trusted, (F.col("value") - F.col("baseline_mean")) / deviation)
@@ -143,7 +145,9 @@ def approx_sensor_percentiles(
     return sensors.select("sensor_id", "value_count", *estimates)
 
 
-def approx_reporting_sensors(spark: SparkSession, data_dir: str, sketch_bits: int = 14) -> DataFrame:
+def approx_reporting_sensors(
+    spark: SparkSession, data_dir: str, sketch_bits: int = 14
+) -> DataFrame:
     """Estimate how many sensors reported each day and in the week up to it, and how many of those
     showed anomalies.
 
@@ -174,7 +178,8 @@ def approx_reporting_sensors(spark: SparkSession, data_dir: str, sketch_bits: in
 def sensor_baseline_limits(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
     """Each sensor's normal range, found by dropping outliers again and again until none is left."""
     readings = open_plant(spark, data_dir).clean("sensor_readings")
-    clipped = sigma_clip(readings.where(present("sensor_id", "value")), "sensor_id", "value", sigmas)
+    readings = readings.where(present("sensor_id", "value"))
+    clipped = sigma_clip(readings, "sensor_id", "value", sigmas)
     reach = sigmas * F.col("deviation")
     return clipped.select(
         "sensor_id",
@@ -185,3 +190,40 @@ def sensor_baseline_limits(spark: SparkSession, data_dir: str, sigmas: float = 3
         (F.col("centre") - reach).alias("lower_limit"),
         (F.col("centre") + reach).alias("upper_limit"),
     )
+
+
+def sensor_drift_trends(
+    spark: SparkSession, data_dir: str, min_days: int = 7, horizon_days: int = 365
+) -> DataFrame:
+    """How fast each sensor's normal level moves, and when it would reach a limit at that pace.
+
+    The trend is the least-squares line through the daily means of the unflagged measurements.
+    ``days_to_limit`` counts from the sensor's last day, and is null beyond the horizon. Sensors
+    with few days left are the ones to recalibrate before they raise alarms.
+    """
+    plant = open_plant(spark, data_dir)
+    normal = present("sensor_id") & is_measurement() & ~flagged()
+    day = F.unix_date("day")
+    slope = F.regr_slope("level", day)
+    trends = (
+        timed(plant.clean("sensor_readings").where(normal))
+        .groupBy("sensor_id", utc_day("reading_time").alias("day"))
+        .agg(F.avg("value").alias("level"))
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.max("day").alias("last_day"),
+            (F.avg("level") + slope * (F.max(day) - F.avg(day))).alias("last_level"),
+            slope.alias("drift_per_day"),
+        )
+        .where(F.col("day_count") >= min_days)
+    )
+    level, drift = F.col("last_level"), F.col("drift_per_day")
+    lower, upper, later = F.col("lower_limit"), F.col("upper_limit"), level + drift * horizon_days
+    days_left = (
+        F.when((level > upper) | (level < lower), 0.0)
+        .when(later > upper, (upper - level) / drift)
+        .when(later < lower, (lower - level) / drift)
+    )
+    limited = lookup(trends, sensor_limits(plant.raw("sensors")), "sensor_id")
+    return limited.select(*trends.columns, days_left.alias("days_to_limit"))

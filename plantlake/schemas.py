@@ -71,3 +71,6 @@ API_ONLY_TABLES = ("defects", "maintenance_schedules", "shifts")
 SHIFT_MINUTES = 480
 BREAKDOWN_REPAIR = "corrective"
 BROKEN_PROBE_VALUE = -9999.0
+
+# Scheduled maintenance is on time this many days either side of its date.
+LEEWAY_DAYS = 3

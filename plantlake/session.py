@@ -28,6 +28,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Readings and JSON shrink tenfold in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A little data can be much work, such as a file to write for each of a hundred days.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Variants are only stored to be read back whole, and shredding them takes longer than parsing.
     "spark.sql.variant.inferShreddingSchema": "false",
     # Listing a year of daily folders directly is quicker than starting a job for it.
@@ -47,6 +49,10 @@ STARTUP_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+# Up to this many stored bytes, a table is not worth the extra jobs that make a large one cheap.
+SMALL_BYTES_SETTING = "plantlake.smallTableBytes"
+SMALL_BYTES = 16 << 20
+
 
 def build_session(
     name: str = "plantlake", master: str | None = None, settings: dict[str, str] | None = None
@@ -93,6 +99,18 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     return store(rows, work_folder(rows.sparkSession, purpose), partition_by)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are small, by the estimate that Spark plans joins with."""
+    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < limit
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Adaptive execution would judge them by size."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -176,5 +176,6 @@ def stream_confirmed_alerts(
     alerts = delivery.stream(RAW_TABLES["alerts"], pace.files_per_batch)
     alerts = alerts.where(present(*_ALERT_COLUMNS)).select(*_ALERT_COLUMNS)
     confirmed = ConfirmedAlerts(spark, state_dir, lead)
-    run_stream(stack(alerts, _anomaly_stream(delivery, pace)), confirmed.take_batch, state_dir, pace)
+    both = stack(alerts, _anomaly_stream(delivery, pace))
+    run_stream(both, confirmed.take_batch, state_dir, pace)
     return confirmed.table.read().drop("day")

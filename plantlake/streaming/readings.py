@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import present, ratio
+from plantlake.functions.measures import present, ratio, sums
 from plantlake.functions.times import CALENDAR, readable_time
 from plantlake.operators.cleaning import with_reading_time
 from plantlake.operators.facts import FACTS
 from plantlake.operators.joins import lookup
-from plantlake.operators.readings import breached_side, sensor_limits, timed
+from plantlake.operators.masters import sensor_limits
+from plantlake.operators.readings import breached_side, timed
 from plantlake.plant import DeliveredPlant
 from plantlake.schemas import RAW_TABLES
 from plantlake.session import work_folder
@@ -82,9 +83,8 @@ def stream_fact_sensor_readings(
 
 
 def _merge_hours(hours: DataFrame) -> DataFrame:
-    sums = ("readings", "anomalies", "value_total", "value_count")
     return hours.groupBy("sensor_id", "hour_start", "day").agg(
-        *(F.sum(name).alias(name) for name in sums),
+        *sums("readings", "anomalies", "value_total", "value_count"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     )
@@ -134,11 +134,12 @@ def stream_threshold_alarms(
     alarms = readings_ledger(spark, f"{state_dir}/alarms", *details)
 
     def breaches(readings: DataFrame) -> DataFrame:
-        limited = lookup(readings, sensor_limits(delivery.table("sensors")), "sensor_id", how="inner")
+        limits = sensor_limits(delivery.table("sensors"))
+        limited = lookup(readings, limits, "sensor_id", how="inner")
         return limited.withColumn("side", breached_side()).where(present("side"))
 
     def to_alarms(readings: DataFrame) -> DataFrame:
-        limit = F.when(F.col("side") == "high", F.col("upper_limit")).otherwise(F.col("lower_limit"))
+        limit = F.expr("if(side = 'high', upper_limit, lower_limit)")
         return with_reading_time(breaches(readings)).withColumn("limit_value", limit)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:

@@ -67,7 +67,7 @@ def assert_matches_twin(result: DataFrame, name: str, data_dir: str) -> int:
     """Check names, types and rows against the SQL twin, and return the number of rows."""
     answer = connect(data_dir).execute(twin_sql(name))
     types = [(column, str(kind)) for column, kind, *_ in answer.description]
-    assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind.lower())) for column, kind in types]
+    assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind in types]
     actual, expected = rows_of(result), answer.fetchall()
     if name in FREELY_KEYED:
         assert len({row[0] for row in actual} - {None}) == len(actual)

@@ -56,7 +56,25 @@ def reading(reading_id: int | None, at: object, **more: object) -> dict:
     return dict(usual, reading_id=reading_id, timestamp=str(at), **more)
 
 
-AWKWARD_TEXTS = ["", " x ", 'say "hi"', "a,b;c", "two\nlines", "cr\r\nlf", "back\\", "Ünï", "😀", "～"]
+AWKWARD_TEXTS = ["", " x ", 'say "hi"', "a,b;c", "two\nlines", "cr\r\nlf", "back\\", "Ü", "😀", "～"]
+
+# The values of columns whose exact spelling or size matters to some job.
+CHOICES = {
+    "quality_score": [0, 90, 100, 255, 2**31],
+    "min_threshold": [8.5, 9.0, 13.0],
+    "max_threshold": [7.0, 11.0, 11.5],
+    "alert_type": ["quality_threshold", "machine_offline", "Offline", "quality", ""],
+    "severity": ["high", "critical", "HIGH", "low"],
+    "resolved_by": ["unknown", "", "crew"],
+    "result": ["pass", "PASS", "pass ", "fail", ""],
+    "maintenance_type": ["corrective", "corrective", "Corrective", "preventive"],
+    "performed_by": ["Tech 1", "007", "-2 and 3", "crew", "٣", "9" * 25, "0" * 30 + "4"],
+    "role_type": ["technician", "inspector"],
+    "units_produced": [-5, 0, 100, 100, 400],
+    "quantity_ordered": [0, 100, 1000, 10**6],
+    "downtime_minutes": [0, 30, 480, 900],
+    "sample_size": [-1, 0, 2, 20, 200],
+}
 
 UNREADABLE_TIMES = [
     "",
@@ -93,10 +111,10 @@ class AwkwardPlant:
         return {**tables, "api_payloads": self.payloads()}
 
     def rows(self, table: str, count: int) -> list[dict]:
-        rows = []
+        rows, types = [], RAW_TABLES[table].types
         for number in range(1, count + 1):
             for _ in range(2 if self.random.random() < 0.15 else 1):
-                row = {name: self.value(name, kind) for name, kind in RAW_TABLES[table].types.items()}
+                row = {name: self.value(name, kind) for name, kind in types.items()}
                 row[RAW_TABLES[table].id_column] = number
                 if table == "alerts":
                     row["resolved_at"] = row["triggered_at"] + self.handling_time()
@@ -122,7 +140,11 @@ class AwkwardPlant:
         unusable += [repeated[:-9], repeated + " trailing", repeated + repeated, f"[{repeated}]"]
         return responses(
             {
-                datetime(2025, 4, 5, 0, 0, 6): [full("operators", "defects"), repeated[:-1], body(defects=[])],
+                datetime(2025, 4, 5, 0, 0, 6): [
+                    full("operators", "defects"),
+                    repeated[:-1],
+                    body(defects=[]),
+                ],
                 datetime(2025, 4, 2, 0, 0, 7): [repeated, repeated, body(sensor_readings=mistyped)],
                 datetime(2025, 4, 3): [*unusable, body(alerts=[], sensors=None, shifts={"a": 1})],
                 datetime(2025, 4, 4, 0, 0, 9): [
@@ -152,26 +174,12 @@ class AwkwardPlant:
 
     def value(self, name: str, kind: str) -> object:
         pick, between = self.random.choice, self.random.randint
-        special = {
-            "timestamp": self.time_text,
-            "value": lambda: pick([-9999.0, 80.0] + [between(16, 24) / 2 for _ in range(60)]),
-            "quality_score": lambda: pick([0, 90, 100, 255, 2**31]),
-            "min_threshold": lambda: pick([8.5, 9.0, 13.0]),
-            "max_threshold": lambda: pick([7.0, 11.0, 11.5]),
-            "alert_type": lambda: pick(["quality_threshold", "machine_offline", "Offline", "quality", ""]),
-            "severity": lambda: pick(["high", "critical", "HIGH", "low"]),
-            "resolved_by": lambda: pick(["unknown", "", "crew"]),
-            "result": lambda: pick(["pass", "PASS", "pass ", "fail", ""]),
-            "maintenance_type": lambda: pick(["corrective", "corrective", "Corrective", "preventive"]),
-            "performed_by": lambda: pick(["Tech 1", "007", "-2 and 3", "crew", "٣", "9" * 25, "0" * 30 + "4"]),
-            "role_type": lambda: pick(["technician", "inspector"]),
-            "units_produced": lambda: pick([-5, 0, 100, 100, 400]),
-            "quantity_ordered": lambda: pick([0, 100, 1000, 10**6]),
-            "downtime_minutes": lambda: pick([0, 30, 480, 900]),
-            "sample_size": lambda: pick([-1, 0, 2, 20, 200]),
-        }
-        if name in special:
-            return special[name]()
+        if name in CHOICES:
+            return pick(CHOICES[name])
+        if name == "timestamp":
+            return self.time_text()
+        if name == "value":
+            return pick([-9999.0, 80.0] + [between(16, 24) / 2 for _ in range(60)])
         if name.endswith("_id"):
             return pick([1, 1, 1, 2, 3, 4, between(5, 14), 2**40])
         return {
