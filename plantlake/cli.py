@@ -43,7 +43,7 @@ def period(text: str) -> Period:
 
 
 # How the value of a job's option is read, by the name of its type.
-_READERS: dict[str, Callable[[str], object]] = {
+OPTION_READERS: dict[str, Callable[[str], object]] = {
     "str": str,
     "int": int,
     "float": float,
@@ -126,7 +126,7 @@ def _run(arguments: Namespace) -> None:
             known = ", ".join(kinds) or "none"
             raise SystemExit(f"{arguments.job} has no option {name!r}; it has {known}.")
         try:
-            values[name] = _READERS[kinds[name]](text)
+            values[name] = OPTION_READERS[kinds[name]](text)
         except ValueError as error:
             raise SystemExit(f"Option {name} must be a {kinds[name]}: {error}") from error
     _hand_over(job(build_session(), arguments.data_dir, **values), arguments)

@@ -74,3 +74,12 @@ def assert_matches_twin(result: DataFrame, name: str, data_dir: str) -> int:
         actual, expected = [row[1:] for row in actual], [row[1:] for row in expected]
     assert_same_rows(actual, expected)
     return len(actual)
+
+
+def least_linked(links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node, the least node that a chain of links leads to."""
+    groups: dict[int, set[int]] = {}
+    for one, other in links:
+        united = groups.get(one, {one}) | groups.get(other, {other})
+        groups |= dict.fromkeys(united, united)
+    return {node: min(group) for node, group in groups.items()}

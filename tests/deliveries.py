@@ -10,8 +10,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from plantlake.schemas import API_ONLY_TABLES, PAYLOADS, RAW_TABLES
+from plantlake.schemas import API_ONLY_TABLES, PAYLOADS, RAW_TABLES, RawTable
 
 TABLES = {**RAW_TABLES, PAYLOADS.name: PAYLOADS}
 
@@ -25,13 +26,29 @@ _ARROW_TYPES = {
 }
 
 
+def _as_arrow(types: dict[str, str], rows: Iterable[dict]) -> pa.Table:
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()})
+    return pa.Table.from_pylist(list(rows), schema)
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """Rows of a declared table, or of the columns that ``table`` lists. Left out means null."""
+    declared = TABLES.get(table) or RawTable("rows", table)
+    named = (row if isinstance(row, dict) else dict(zip(declared.columns, row)) for row in rows)
+    return spark.createDataFrame(_as_arrow(declared.types, named), declared.ddl)
+
+
 def add_file(folder: Path | str, table: str, rows: Iterable[dict]) -> None:
     """Let one more file of a table arrive. Columns that a row leaves out are null."""
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].types.items()})
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(files.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), files / name)
+    pq.write_table(_as_arrow(TABLES[table].types, rows), files / name)
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every data file with the time of its last change, to show that nothing was touched."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
 
 
 def deliver(folder: Path, **tables: Iterable[dict]) -> str:
