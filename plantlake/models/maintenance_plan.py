@@ -153,7 +153,7 @@ def book_days(options: DataFrame, visits_per_day: int) -> DataFrame:
     others ask again among the days left. Each pass fills a day or is the last.
     """
     taken: dict[date, int] = {}
-    booked = [options.limit(0).withColumn("slot", F.lit(0).cast("bigint"))]
+    booked = [options.where("false").withColumn("slot", F.lit(0).cast("bigint"))]
     pressing = ["minus_alert_factor", "due_date", "machine_id"]
     while visits_per_day > 0:
         wish = F.min_by(F.struct(*options.columns), F.struct("cost", "day"))

@@ -4,14 +4,14 @@ A fact is its cleaned events, some derived measures and a list of links to dimen
 lookup gives a null key and loses no event. An id with several rows in a master dimension matches
 each of them and so multiplies the event.
 
-Date and hour keys are computed, not joined. Chains such as machine to line are joined on the
-dimension side first, so the events are moved at most once per id that they carry.
+Date and hour keys are computed, not joined, and the events are moved at most once per id that they
+carry.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from plantlake.operators.cleaning import with_reading_time
 from plantlake.operators.dimensions import DIMENSION_NAMES
 from plantlake.operators.joins import lookup
 from plantlake.schemas import SHIFT_MINUTES
+from plantlake.session import is_small
 
 # Returns a dimension by its name.
 Dimensions = Callable[[str], DataFrame]
@@ -29,16 +30,32 @@ Dimensions = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class Link:
-    """How events reach dimension keys: ``members`` turns the dimensions into a lookup table.
+    """How events reach a dimension: by the columns ``on``, to get those in ``gives``.
 
-    ``sole_key`` marks a link that adds just that column and never multiplies an event, so that a
-    reader who does not want the column can do without the link.
+    ``members`` fits the dimension to these names, and ``then`` leads on to its parent. An
+    ``optional`` link never multiplies an event, so a reader who wants none of its columns skips it.
     """
 
+    dimension: str
     on: tuple[str, ...]
-    dimensions: tuple[str, ...]
-    members: Callable[..., DataFrame]
-    sole_key: str | None = None
+    gives: tuple[str, ...]
+    members: Callable[[DataFrame], DataFrame] = lambda members: members
+    then: Link | None = None
+    optional: bool = False
+
+    @property
+    def dimensions(self) -> set[str]:
+        return {self.dimension, *(self.then.dimensions if self.then else ())}
+
+    def follow(self, rows: DataFrame, dimension: Dimensions) -> DataFrame:
+        members = self.members(dimension(self.dimension)).select(*self.on, *self.gives)
+        if self.then is None:
+            return lookup(rows, members, *self.on)
+        # Joining the two dimensions first saves a shuffle of the events if the parent is large.
+        # If it is small that would cause one, as Spark cannot tell the size of a join beforehand.
+        if is_small(dimension(self.then.dimension)):
+            return self.then.follow(lookup(rows, members, *self.on), dimension)
+        return lookup(rows, self.then.follow(members, dimension), *self.on)
 
 
 @dataclass(frozen=True)
@@ -102,73 +119,53 @@ class Fact:
         return self._keyed(groups, dimension, by).select(*by, *aggregates)
 
     def _links_for(self, columns: Sequence[str]) -> list[Link]:
-        return [link for link in self.links if link.sole_key in (None, *columns)]
+        return [link for link in self.links if not link.optional or set(link.gives) & set(columns)]
 
     def _keyed(self, rows: DataFrame, dimension: Dimensions, columns: Sequence[str]) -> DataFrame:
         for link in self._links_for(columns):
-            rows = lookup(rows, link.members(*map(dimension, link.dimensions)), *link.on)
+            rows = link.follow(rows, dimension)
         return rows
 
 
-def _direct(dimension: str, natural_key: str, key: str) -> Link:
-    return Link((natural_key,), (dimension,), lambda members: members.select(natural_key, key))
-
-
-def _machines_with_lines(machines: DataFrame, lines: DataFrame) -> DataFrame:
-    placed = lookup(machines, lines.select("line_id", "line_sk"), "line_id")
-    return placed.select("machine_id", "machine_sk", "line_sk")
-
+def _renaming(**names: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda members: members.withColumnsRenamed(names)
 
-def _lines_with_factories(lines: DataFrame, factories: DataFrame) -> DataFrame:
-    placed = lookup(lines, factories.select("factory_id", "factory_sk"), "factory_id")
-    return placed.select("line_id", "line_sk", "factory_sk")
 
-
-def _order_variants(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("order_id", "product_code", "quantity_ordered AS target_units")
-
-
-SENSOR = _direct("dim_sensor", "sensor_id", "sensor_sk")
-LINE = _direct("dim_production_line", "line_id", "line_sk")
-OPERATOR = _direct("dim_operator", "operator_id", "operator_sk")
-ORDER = _direct("dim_order", "order_id", "order_sk")
-ORDER_TARGET = Link(("order_id",), ("dim_order",), _order_variants)
-ORDER_AND_CODE = Link(
+SENSOR = Link("dim_sensor", ("sensor_id",), ("sensor_sk",))
+OPERATOR = Link("dim_operator", ("operator_id",), ("operator_sk",))
+FACTORY = Link("dim_factory", ("factory_id",), ("factory_sk",))
+LINE = Link("dim_production_line", ("line_id",), ("line_sk",))
+LINE_AND_FACTORY = replace(LINE, gives=("line_sk", "factory_id"), then=FACTORY)
+MACHINE_AND_LINE = Link("dim_machine", ("machine_id",), ("machine_sk", "line_id"), then=LINE)
+ORDER = Link("dim_order", ("order_id",), ("order_sk",))
+ORDER_AND_CODE = replace(ORDER, gives=("order_sk", "product_code"))
+ORDER_TARGET = Link(
+    "dim_order",
     ("order_id",),
-    ("dim_order",),
-    lambda orders: orders.select("order_id", "order_sk", "product_code"),
-)
-MACHINE_AND_LINE = Link(
-    ("machine_id",), ("dim_machine", "dim_production_line"), _machines_with_lines
+    ("product_code", "target_units"),
+    _renaming(quantity_ordered="target_units"),
 )
-LINE_AND_FACTORY = Link(("line_id",), ("dim_production_line", "dim_factory"), _lines_with_factories)
+PRODUCT = Link("dim_product", ("product_code",), ("product_sk",), optional=True)
 SHIFT = Link(
+    "dim_shift",
     ("shift_id",),
-    ("dim_shift",),
+    ("shift_sk",),
     lambda shifts: shifts.select("shift_id", "shift_sk").distinct(),
-    sole_key="shift_sk",
-)
-PRODUCT = Link(
-    ("product_code",),
-    ("dim_product",),
-    lambda products: products.select("product_code", "product_sk"),
-    sole_key="product_sk",
+    optional=True,
 )
 ALERT_TYPE = Link(
+    "dim_alert_type",
     ("alert_type", "severity_level"),
-    ("dim_alert_type",),
-    lambda types: types.selectExpr(
-        "alert_type_name AS alert_type", "severity_level", "alert_type_sk"
-    ),
-    sole_key="alert_type_sk",
+    ("alert_type_sk",),
+    _renaming(alert_type_name="alert_type"),
+    optional=True,
 )
 MAINTENANCE_TYPE = Link(
+    "dim_maintenance_type",
     ("maintenance_type",),
-    ("dim_maintenance_type",),
-    lambda types: types.selectExpr(
-        "maint_type_name AS maintenance_type", "maint_type_sk AS maintenance_type_sk"
-    ),
-    sole_key="maintenance_type_sk",
+    ("maintenance_type_sk",),
+    _renaming(maint_type_name="maintenance_type", maint_type_sk="maintenance_type_sk"),
+    optional=True,
 )
 
 

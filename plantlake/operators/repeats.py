@@ -50,10 +50,10 @@ def split_off_suspects(
     of one with more than ``max_masks`` blocks of repeated ids.
     """
     if is_small(rows):
-        return rows.limit(0), rows
+        return rows.where("false"), rows
     masks = materialize(_masks(rows, id_column), "repeated-ids")
     if masks.count() > max_masks:
-        return rows.limit(0), rows
+        return rows.where("false"), rows
     marked = rows.select("*", _block(id_column)).join(F.broadcast(masks), "_block", "left")
     alone = or_zero("_mask").bitwiseAND(_bit(id_column)).eqNullSafe(0)
     return marked.where(alone).select(rows.columns), marked.where(~alone).select(rows.columns)

@@ -44,6 +44,6 @@ def with_session(
         slices.withColumn("_opens", F.when(continues, None).otherwise(F.col("_first")))
         .withColumn("session_start", F.max("_opens").over(in_order))
         .withColumns(of_session)
-        .drop("_first", "_opens")
+        .select(*keys, "_slice", "session_start", *figures)
     )
     return lookup(sliced, sessions, *keys, "_slice").drop("_slice")

@@ -45,7 +45,8 @@ class Timelines:
 
     def __init__(self, traffic: DataFrame, key: str, busy_above: int = BUSY_ABOVE) -> None:
         self.key = key
-        self.busy = traffic.groupBy(key).count().where(F.col("count") > busy_above)
+        busy = traffic.groupBy(key).count().where(F.col("count") > busy_above)
+        self.busy = materialize(busy, "busy-keys")
 
     def running_sum(
         self, rows: DataFrame, order: Sequence[str], name: str, value: Column, keep: Column

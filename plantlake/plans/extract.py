@@ -105,7 +105,7 @@ def land_typed_readings(
     raw = Lake.at(spark, lake_dir).raw
     records = table_records(Delivery(spark, data_dir).payloads(), table.name).drop("run_at")
     raw.write_versions(table.name, records.where(~F.col("version").isin(raw.versions(table.name))))
-    return raw.read_history(table.name) if raw.newest(table.name) else records.limit(0)
+    return raw.read_history(table.name) if raw.newest(table.name) else records.where("false")
 
 
 def describe_newest(raw: Layer) -> DataFrame:

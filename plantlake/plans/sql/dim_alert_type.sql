@@ -1,5 +1,6 @@
 SELECT
-    (row_number() OVER (ORDER BY alert_type NULLS FIRST, severity NULLS FIRST))::INT AS alert_type_sk,
+    (row_number() OVER (ORDER BY alert_type NULLS FIRST, severity NULLS FIRST))::INT
+        AS alert_type_sk,
     alert_type AS alert_type_name,
     severity AS severity_level,
     CASE

@@ -17,6 +17,7 @@ levels AS (
     FROM with_midnights
 )
 SELECT severity, moment::DATE AS alert_date, sum(opened)::BIGINT AS opened,
-    sum(closed)::BIGINT AS closed, arg_max(backlog, moment) AS open_at_end, max(backlog) AS peak_open
+    sum(closed)::BIGINT AS closed, arg_max(backlog, moment) AS open_at_end,
+    max(backlog) AS peak_open
 FROM levels
 GROUP BY ALL

@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from plantlake.sources.locations import Location, OwnFolder
+
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
@@ -75,8 +77,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``."""
+def _shared_space(spark: SparkSession) -> Location:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -84,7 +85,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="plantlake-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/plantlake-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return Location(spark, root) / f"plantlake-{context.applicationId}"
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``."""
+    return (_shared_space(spark) / f"{purpose}-{uuid.uuid4().hex}").path
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -95,8 +101,14 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
-    return store(rows, work_folder(rows.sparkSession, purpose), partition_by)
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Spark then also knows their size. The files go when the application ends.
+    """
+    folder = OwnFolder(_shared_space(rows.sparkSession), f"{purpose}-")
+    stored = store(rows, folder.path, partition_by)
+    folder.remove_at_exit()
+    return stored
 
 
 def is_small(rows: DataFrame) -> bool:

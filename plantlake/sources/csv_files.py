@@ -69,16 +69,14 @@ class ExportFolder:
     def write(self, table: str, rows: DataFrame) -> str:
         """Export a table and return its path.
 
-        An earlier export stays in place until the new one is complete, and is then archived
-        under ``_earlier``.
+        An export appears only once it is complete. An earlier one stays in place until then, and
+        is archived under ``_earlier``.
         """
         target = self.folder(table)
-        if not target.exists():
-            self.csv.write(rows, target.path)
-            return target.path
         attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         incoming = self.root / f"_incoming-{attempt}"
         self.csv.write(rows, incoming.path)
-        target.move_to(self.root / "_earlier" / f"{table}.csv" / attempt)
+        if target.exists():
+            target.move_to(self.root / "_earlier" / f"{table}.csv" / attempt)
         incoming.move_to(target)
         return target.path

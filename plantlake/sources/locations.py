@@ -73,6 +73,10 @@ class OwnFolder(Location):
         self.name = f"{prefix}{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
     def keep_only(self, names: set[str]) -> None:
         """Remove what this run wrote here, except ``names``; without any, the folder goes too."""
         unwanted = [self / name for name in self.names() if name not in names] if names else [self]

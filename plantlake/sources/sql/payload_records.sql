@@ -1,5 +1,6 @@
 WITH usable AS (
-    SELECT payload_id, run_at, CASE WHEN json_valid(body) THEN body::JSON -> '$.tables' END AS tables
+    SELECT payload_id, run_at,
+        CASE WHEN json_valid(body) THEN body::JSON -> '$.tables' END AS tables
     FROM api_payloads
 ),
 lists AS (

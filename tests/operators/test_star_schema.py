@@ -34,7 +34,7 @@ def build_fact(spark, name: str, events: list[dict], **masters: list[dict]):
     def clean(table: str):
         return frame(spark, table, tables[table])
 
-    return fact.build(clean(fact.source), lambda dimension: build_dimension(spark, dimension, clean))
+    return fact.build(clean(fact.source), lambda wanted: build_dimension(spark, wanted, clean))
 
 
 def test_the_calendar_has_every_day_of_eleven_years(spark):

@@ -91,5 +91,5 @@ def test_saved_response_files_read_like_the_table_of_responses(spark, tmp_path):
     for run, text in {"20250407T000007": '{\n"tables": {}\n}', "20250408T000007": "busy"}.items():
         (tmp_path / f"run={run}").mkdir()
         (tmp_path / f"run={run}" / "page-1.json").write_text(text)
-    payloads = read_response_files(spark, str(tmp_path))
-    assert_same_rows(payloads.drop("payload_id"), [(MONDAY, '{\n"tables": {}\n}'), (TUESDAY, "busy")])
+    payloads = read_response_files(spark, str(tmp_path)).drop("payload_id")
+    assert_same_rows(payloads, [(MONDAY, '{\n"tables": {}\n}'), (TUESDAY, "busy")])

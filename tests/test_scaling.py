@@ -33,7 +33,8 @@ def test_the_filters_of_a_report_reach_the_scan_of_the_readings(at_scale, sample
 
 
 def test_only_the_newest_run_is_read_for_the_shifts(spark, sample_dir, plan_of):
-    assert re.search(r"PushedFilters: .*run_at,", plan_of(Delivery(spark, sample_dir).table("shifts")))
+    shifts = Delivery(spark, sample_dir).table("shifts")
+    assert re.search(r"PushedFilters: .*run_at,", plan_of(shifts))
 
 
 def test_rows_that_are_no_suspects_are_read_by_the_columns_in_use(at_scale, sample_dir, plan_of):
