@@ -15,7 +15,7 @@ from plantlake.plant import open_plant
 from plantlake.schemas import RAW_TABLES
 from plantlake.session import concurrently, materialize
 from plantlake.sources.delivery import Delivery
-from plantlake.sources.payloads import UnpackedPayloads, record_lists
+from plantlake.sources.payloads import Runs, UnpackedPayloads, record_lists
 
 
 def dim_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,28 +59,35 @@ def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _last_two_versions(payloads: DataFrame) -> tuple[dict[str, list[str]], DataFrame]:
+    """The names of each declared table's last two versions, older first, and their records."""
+    names: dict[str, list[str]] = {table: [] for table in RAW_TABLES}
+    ddl = "table_name string, id bigint, row array<string>, is_new boolean"
+    parts = [literal_table(payloads.sparkSession, [], ddl)]
+    for responses in Runs(payloads).backwards(first=7):
+        lacking = [table for table in names if len(names[table]) < 2]
+        if not lacking:
+            break
+        unpacked = UnpackedPayloads(responses, only=lacking)
+        for table, versions in unpacked.versions.items():
+            names[table] = (versions + names[table])[-2:]
+            records = unpacked.records(table, names[table]).select(
+                F.lit(table).alias("table_name"),
+                F.col(RAW_TABLES[table].id_column).alias("id"),
+                row_as_texts(RAW_TABLES[table].columns).alias("row"),
+                (F.col("version") == names[table][-1]).alias("is_new"),
+            )
+            parts.append(records)
+    return names, stack(*parts)
+
+
 def diff_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids that were added, removed and changed between each table's last two versions."""
-    unpacked = UnpackedPayloads(Delivery(spark, data_dir).payloads())
-    pairs = [
-        (table, *versions[-2:])
-        for table, versions in unpacked.versions.items()
-        if table in RAW_TABLES and len(versions) > 1
-    ]
-
-    def records(table: str, old: str, new: str) -> DataFrame:
-        return unpacked.records(table, [old, new]).select(
-            F.lit(table).alias("table_name"),
-            F.col(RAW_TABLES[table].id_column).alias("id"),
-            row_as_texts(RAW_TABLES[table].columns).alias("row"),
-            (F.col("version") == new).alias("is_new"),
-        )
-
-    ddl = "table_name string, id bigint, row array<string>, is_new boolean"
+    names, records = _last_two_versions(Delivery(spark, data_dir).payloads())
+    pairs = [(table, *versions) for table, versions in names.items() if len(versions) == 2]
     in_old, in_new, same = F.col("in_old"), F.col("in_new"), F.col("same")
     counts = (
-        stack(literal_table(spark, [], ddl), *(records(*pair) for pair in pairs))
-        .where(present("id"))
+        records.where(present("id"))
         .groupBy("table_name", "id", "row")
         .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
         .groupBy("table_name", "id")

@@ -7,7 +7,7 @@ in there holds the *records* of the table so named. The records of one table in
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,16 @@ class Runs:
         moments = [epoch + timedelta(microseconds=start) for start in starts]
         return self.payloads.where(F.col("run_at").isin(moments))
 
+    def backwards(self, first: int = 1) -> Iterator[DataFrame]:
+        """The responses of the last ``first`` runs, then of as many again, and so on, doubling.
+
+        A search for something recent thus reads little of a long history, in few steps.
+        """
+        names, done = self.names[::-1], 0
+        while batch := names[done : done + max(done, first)]:
+            yield self.responses(batch)
+            done += len(batch)
+
 
 def _holds_records(records: Column) -> Column:
     return F.exists(records.try_cast("array<struct<any_field: boolean>>"), F.isnotnull)
@@ -89,16 +99,12 @@ def table_records(payloads: DataFrame, table: str) -> DataFrame:
 
 
 def newest_records(payloads: DataFrame, table: str) -> DataFrame | None:
-    """The newest version of a declared table with its name, or None if no run has delivered it.
-
-    The last run nearly always has it, and then the bodies of earlier runs are not read.
-    """
-    runs = Runs(payloads)
-    delivers = _holds_records(whole_json(F.col("body"), f"tables.{table}", "variant"))
-    newest = runs.names[-1:]
-    if runs.responses(newest).where(delivers).isEmpty():
-        newest = Runs(runs.responses(runs.names[:-1]).where(delivers)).names[-1:]
-    return table_records(runs.responses(newest), table).drop("run_at") if newest else None
+    """The newest version of a declared table with its name, or None if no run has delivered it."""
+    for responses in Runs(payloads).backwards():
+        records = materialize(table_records(responses, table).drop("run_at"), table)
+        if newest := records.select("version").orderBy(F.desc("version")).first():
+            return records.where(F.col("version") == newest.version)
+    return None
 
 
 class UnpackedPayloads:

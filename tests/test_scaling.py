@@ -14,6 +14,7 @@ from plantlake.reports.signals import sensor_silence_gaps
 from plantlake.reports.telemetry import top_anomalous_sensors
 from plantlake.session import concurrently, materialize, work_folder
 from plantlake.sources.delivery import Delivery
+from plantlake.sources.payloads import Runs
 
 
 @pytest.fixture
@@ -32,9 +33,10 @@ def test_the_filters_of_a_report_reach_the_scan_of_the_readings(at_scale, sample
     assert "GreaterThanOrEqual(timestamp,2025-01-01)" in pushed
 
 
-def test_only_the_newest_run_is_read_for_the_shifts(spark, sample_dir, plan_of):
-    shifts = Delivery(spark, sample_dir).table("shifts")
-    assert re.search(r"PushedFilters: .*run_at,", plan_of(shifts))
+def test_a_search_through_the_runs_reads_the_last_one_first(spark, sample_dir, plan_of):
+    batches = list(Runs(Delivery(spark, sample_dir).payloads()).backwards())
+    assert [batch.select("run_at").distinct().count() for batch in batches] == [1, 1, 2, 1]
+    assert re.search(r"PushedFilters: .*EqualTo\(run_at,2025-04-05", plan_of(batches[0]))
 
 
 def test_rows_that_are_no_suspects_are_read_by_the_columns_in_use(at_scale, sample_dir, plan_of):
