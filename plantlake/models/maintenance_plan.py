@@ -1,4 +1,9 @@
-"""A maintenance plan: a day and a technician for each machine that is due or at risk."""
+"""A maintenance plan: a day and a technician for each machine that is due or at risk.
+
+A visit stops the machine's line. The plan therefore prefers days on which the line makes little,
+and days on which other machines of the line can share the stop. It is a greedy plan, not a proven
+optimum.
+"""
 
 from __future__ import annotations
 
@@ -17,10 +22,11 @@ from plantlake.session import materialize
 from plantlake.sources.current import CurrentTables
 from plantlake.sources.delivery import Delivery
 
-# A machine is at risk if it had this many alerts in the last week, and this many times its usual.
+# A machine is at risk if it lately had this many alerts, and this many times its usual number.
 RISK_ALERTS = 3
 RISK_FACTOR = 2.0
-USUAL_WEEKS = 12
+RECENT_DAYS = 3
+USUAL_DAYS = 42
 
 # Each day that work waits beyond its time is taken to cost this share of an average stop.
 DELAY_COST = 0.25
@@ -76,10 +82,10 @@ def machines_to_visit(
     age = F.datediff(start, "triggered_at")
     settled = (F.to_date("triggered_at") <= F.col("last_repair")).eqNullSafe(True)
     alarming = (
-        lookup(alerts.where(age.between(0, 7 * USUAL_WEEKS)), history, "machine_id")
+        lookup(alerts.where(age.between(0, USUAL_DAYS)), history, "machine_id")
         .groupBy("machine_id")
-        .agg(F.count_if((age <= 7) & ~settled).alias("recent"), F.count("*").alias("in_all"))
-        .withColumn("alert_factor", F.col("recent") * USUAL_WEEKS / F.col("in_all"))
+        .agg(F.count_if((age <= RECENT_DAYS) & ~settled).alias("recent"), F.count("*").alias("in_all"))
+        .withColumn("alert_factor", F.col("recent") / F.col("in_all") * (USUAL_DAYS / RECENT_DAYS))
         .where((F.col("recent") >= RISK_ALERTS) & (F.col("alert_factor") >= RISK_FACTOR))
     )
 
@@ -111,7 +117,7 @@ def line_loads(output: DataFrame, orders: DataFrame, period: Period) -> DataFram
     age = F.datediff(F.lit(period.first_day), "production_date")
     line_days = (
         lookup(output, open_orders.select("order_id", "target_end_date"), "order_id")
-        .where(present("line_id") & age.between(0, 7 * USUAL_WEEKS))
+        .where(present("line_id") & age.between(0, USUAL_DAYS))
         .groupBy("line_id", "production_date")
         .agg(
             (F.greatest(F.sum("units_produced"), F.lit(0)) / 24).alias("pace"),
@@ -135,15 +141,29 @@ def line_loads(output: DataFrame, orders: DataFrame, period: Period) -> DataFram
 
 
 def price_days(visits: DataFrame, loads: DataFrame, period: Period) -> DataFrame:
-    """Each visit on each day that it may take place, with the units lost and its whole cost."""
-    days = visits.withColumn("day", period.each_day())
-    days = days.where(F.col("day") >= F.date_sub("due_date", LEEWAY_DAYS))
-    lost = F.col("stop_hours") * or_zero("units_per_hour")
+    """Each visit on each day that it may take place, with its ``cost`` in units of output."""
     leeway = F.when(F.col("reason") == "at_risk", 0).otherwise(LEEWAY_DAYS)
-    delay = F.greatest(F.datediff("day", "due_date") - leeway, F.lit(0))
-    cost = lost * F.when(F.col("order_waits"), 1 + OPEN_ORDER_SURCHARGE).otherwise(1.0)
-    cost += delay * DELAY_COST * F.col("stop_hours") * or_zero("mean_pace")
-    return lookup(days, loads, "line_id", "day").withColumns({"lost_units": lost, "cost": cost})
+    days = (
+        visits.withColumn("day", period.each_day())
+        .where(F.col("day") >= F.date_sub("due_date", LEEWAY_DAYS))
+        .withColumn("delay", F.greatest(F.datediff("day", "due_date") - leeway, F.lit(0)))
+    )
+    timely = F.datediff("day", F.greatest("due_date", F.lit(period.first_day))) <= LEEWAY_DAYS
+    stops = days.groupBy("line_id", "day").agg(F.count_if(timely).alias("sharing"))
+    surcharge = F.when(F.col("order_waits"), 1 + OPEN_ORDER_SURCHARGE).otherwise(1.0)
+    lost_per_hour = or_zero("units_per_hour") * surcharge / F.greatest("sharing", F.lit(1))
+    waiting = F.col("delay") * DELAY_COST * or_zero("mean_pace")
+    described = lookup(lookup(days, loads, "line_id", "day"), stops, "line_id", "day")
+    return described.withColumn("cost", F.col("stop_hours") * (lost_per_hour + waiting))
+
+
+def with_lost_units(booked: DataFrame) -> DataFrame:
+    """A line stops for the longest visit of the day. Each visit bears a share of the loss."""
+    stops = booked.groupBy("line_id", "day").agg(
+        (F.max("stop_hours") / F.sum("stop_hours")).alias("borne")
+    )
+    lost = or_zero(F.expr("units_per_hour * stop_hours * borne"))
+    return lookup(booked, stops, "line_id", "day").withColumn("lost_units", lost)
 
 
 def book_days(options: DataFrame, visits_per_day: int) -> DataFrame:
@@ -192,13 +212,17 @@ def assign_visits(
     period: Period,
     visits_per_technician: int,
 ) -> DataFrame:
-    """Add planned_date, technician_id and lost_units. They are null where no day has room."""
+    """Add planned_date, technician_id and lost_units. They are null where no day has room.
+
+    Technicians take turns through the whole plan, so all get about the same number of visits.
+    """
     visits = materialize(visits, "visits")
-    technicians = rank_technicians(operators)
+    technicians = materialize(rank_technicians(operators), "technicians")
     staff = technicians.count()
     booked = book_days(price_days(visits, loads, period), staff * visits_per_technician)
-    booked = booked.withColumn("turn", F.col("slot") % max(staff, 1))
-    planned = lookup(booked, technicians, "turn").select(
+    in_order = number_rows(booked, [], ["day", "slot"], "number")
+    in_order = in_order.withColumn("turn", (F.col("number") - 1) % max(staff, 1))
+    planned = lookup(with_lost_units(in_order), technicians, "turn").select(
         "machine_id", F.col("day").alias("planned_date"), "technician_id", "lost_units"
     )
     return visits.join(planned, "machine_id", "left")

@@ -1,10 +1,10 @@
 """Finding rises in a line's defects and ranking what may have caused them.
 
 Every suspect is judged by one measure: of its bad events during the rise, the share that goes
-beyond what was to be expected of it. For a sensor those are anomalies, and for a machine anomalies
-and alerts, expected at their own rate outside rises. For a product or shift they are defective
-units, expected at the rate of the rest of the line in the same rise. The ranking points at what to
-inspect; it proves no cause.
+beyond what was to be expected of it, plus one standard deviation for chance. For a sensor those are
+anomalies, and for a machine anomalies and alerts, expected at their own rate outside rises. For a
+product or shift they are defective units, expected at the rate of the rest of the line in the same
+rise. The ranking points at what to inspect; it proves no cause.
 """
 
 from __future__ import annotations
@@ -152,7 +152,7 @@ def defect_root_causes(spark: SparkSession, data_dir: str, top_per_type: int = 3
         _equipment_evidence(plant, rise_days), _work_evidence(plant, output, rise_days)
     )
 
-    surplus = F.greatest(F.col("observed") - F.col("expected"), F.lit(0.0))
+    surplus = F.expr("greatest(observed - expected - sqrt(expected), 0)")
     doubt = 1 - surplus / (F.col("observed") + PRIOR_EVENTS)
     score = 1 - doubt * F.when(F.col("broke_down"), 1 - BREAKDOWN_WEIGHT).otherwise(1.0)
 

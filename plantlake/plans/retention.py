@@ -13,6 +13,7 @@ from plantlake.operators.readings import flagged
 from plantlake.plans.rollups import merge_sensor_days, sensor_days
 from plantlake.plant import open_plant
 from plantlake.session import work_folder
+from plantlake.sources.layers import Lake
 from plantlake.sources.partitioned import PartitionedTable
 
 
@@ -28,14 +29,15 @@ def store_readings_by_date(spark: SparkSession, data_dir: str, path: str) -> Par
 def partitioned_fact_scan(
     spark: SparkSession,
     data_dir: str,
-    target_dir: str | None = None,
+    lake_dir: str | None = None,
     period: Period = Period.starting(date(2025, 1, 1), days=7),
 ) -> DataFrame:
     """Store the readings fact by date and sum up a few days per line from their files alone."""
-    root = target_dir or work_folder(spark, "readings")
-    detail = store_readings_by_date(spark, data_dir, f"{root}/detail")
+    fact = open_plant(spark, data_dir).fact("fact_sensor_readings")
+    output = Lake.at(spark, lake_dir).output
     return (
-        detail.read({str(key_of(day)) for day in period.days})
+        output.write("fact_sensor_readings", fact, partition_by="date_sk")
+        .where(period.covers_key())
         .groupBy("date_sk", "line_sk")
         .agg(
             F.count("*").alias("readings"),

@@ -89,8 +89,10 @@ def transform(
     """
     raw = lake.raw.read_all(cleaners) if raw is None else raw
     clean = clean_tables(raw, lake.processed, cleaners)
-    dimensions = build_dimensions(clean, lake.output, calendar)
-    gold = {**dimensions, **build_facts(clean, dimensions, lake.output, calendar, by_date)}
+    # Numbered keys change from run to run, so facts only fit the dimensions of their own run.
+    with lake.output.together():
+        dimensions = build_dimensions(clean, lake.output, calendar)
+        gold = {**dimensions, **build_facts(clean, dimensions, lake.output, calendar, by_date)}
     if skipped := [name for name in GOLD_TABLES if name not in gold]:
         log.warning("Skipped for lack of a source: %s.", ", ".join(skipped))
     return gold

@@ -20,7 +20,7 @@ from plantlake.operators.dimensions import build_dimension
 from plantlake.operators.facts import FACTS, GOLD_TABLES
 from plantlake.schemas import RAW_TABLES
 from plantlake.sources.delivery import Delivery
-from plantlake.sources.layers import Lake
+from plantlake.sources.layers import Lake, NoVersionError
 from plantlake.sources.locations import Location
 
 
@@ -132,10 +132,11 @@ class DeliveredPlant(Plant):
 
 
 class StoredPlant(Plant):
-    """Reads every table from the newest version in a lake."""
+    """Reads the newest versions in a lake, of the star schema those of a complete transform."""
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
+        self._star = lake.output.settled()
 
     def raw(self, table: str) -> DataFrame:
         """The raw version, or the processed one if the table was transformed from a delivery."""
@@ -145,10 +146,10 @@ class StoredPlant(Plant):
         return self.lake.processed.read(table)
 
     def dimension(self, name: str) -> DataFrame:
-        return self.lake.output.read(name)
+        return self._gold(name)
 
     def fact(self, name: str, *columns: str, period: Period | None = None) -> DataFrame:
-        rows = _dated_in(self.lake.output.read(name), period)
+        rows = _dated_in(self._gold(name), period)
         return rows.select(*columns) if columns else rows
 
     def subtotals(
@@ -161,6 +162,11 @@ class StoredPlant(Plant):
     ) -> DataFrame:
         return self.fact(name, period=period).where(where).groupBy(*by).agg(*named(aggregates))
 
+    def _gold(self, name: str) -> DataFrame:
+        if name not in self._star:
+            raise NoVersionError(f"No transform has completed {name!r} in this lake.")
+        return self.lake.output.read(name, self._star[name])
+
 
 def open_plant(spark: SparkSession, data_dir: str) -> Plant:
     """Open the root of a lake, known by its ``output`` layer, or else a delivery."""

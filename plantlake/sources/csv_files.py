@@ -29,6 +29,7 @@ class CsvFormat:
             "header": self.header,
             "encoding": "UTF-8",
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "lineSep": "\n",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,

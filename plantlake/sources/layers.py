@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from urllib.parse import quote, unquote
@@ -24,6 +25,7 @@ from plantlake.sources.locations import Location, OwnFolder
 VERSION_FORMAT = "%Y%m%dT%H%M%S"
 _VERSION_FOLDER = re.compile(r"version=(\d{8}T\d{6})")
 _MARKER = "_FINISHED"
+_HOLDS = "_holds"
 
 
 class VersionExistsError(FileExistsError):
@@ -113,6 +115,26 @@ class Layer:
             folder.publish_text(_MARKER, schema)
         incoming.keep_only(set())
 
+    def settled(self) -> dict[str, str]:
+        """Each table's newest version, leaving out those of a ``together`` that has not ended."""
+        held = (self.root / _HOLDS).names()
+        versions = json.loads((self.root / _HOLDS / held[-1]).read_text()) if held else None
+        if versions is None:
+            versions = {table: self.newest(table) for table in self.tables()}
+        return {table: version for table, version in versions.items() if version}
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Write tables that only fit each other: ``settled`` shows all their versions or none."""
+        self._hold(self.settled())
+        yield
+        self._hold(None)
+
+    def _hold(self, versions: dict[str, str] | None) -> None:
+        holds = self.root / _HOLDS
+        number = int(max(holds.names(), default="0").removesuffix(".json")) + 1
+        holds.publish_text(f"{number:012d}.json", json.dumps(versions))
+
     def _table(self, table: str) -> Location:
         return self.root / _folder_name(table)
 

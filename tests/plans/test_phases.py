@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,6 +15,7 @@ from plantlake.plans.extract import NoRecordsError, extract
 from plantlake.plans.load import load
 from plantlake.plans.tables import dim_sensor
 from plantlake.plans.transform import transform
+from plantlake.reports.alerts import alert_sla_by_type
 from plantlake.schemas import API_ONLY_TABLES, RAW_TABLES
 from plantlake.sources.layers import Lake, NoVersionError
 from plantlake.twin_sql import with_twins
@@ -74,6 +76,26 @@ def test_transform_skips_what_lacks_a_source_and_takes_options(spark, lake):
     assert gold["dim_date"].first().date_actual == date(2019, 1, 1)
 
 
+def test_reports_never_mix_the_keys_of_two_transforms(spark, lake, tmp_path, monkeypatch):
+    def transform_alerts(*kinds: str) -> None:
+        alert = dict(severity="low", triggered_at=MONDAY)
+        alerts = [dict(alert, alert_id=i, alert_type=kind) for i, kind in enumerate(kinds)]
+        tables = dict(alerts=alerts, sensors=[], machines=[], production_lines=[])
+        transform(lake, {name: frame(spark, name, rows) for name, rows in tables.items()})
+
+    def reported() -> set[str]:
+        return {row[0] for row in rows_of(alert_sla_by_type(spark, str(tmp_path / "lake")))}
+
+    transform_alerts("overheat")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("plantlake.plans.transform.build_facts", Mock(side_effect=OSError))
+        transform_alerts("jam", "overheat")
+    assert lake.output.read("dim_alert_type").count() == 2
+    assert reported() == {"overheat"}
+    transform_alerts("jam", "overheat")
+    assert reported() == {"jam", "overheat"}
+
+
 def test_a_dimension_leaves_out_a_column_that_was_not_delivered(spark, tmp_path):
     sensors = frame(spark, "sensor_id bigint, unit string", [(1, "rpm")])
     sensors.write.parquet(str(tmp_path / "sensors.parquet"))
@@ -106,17 +128,12 @@ def test_a_new_run_adds_versions_and_a_restart_repeats_nothing(spark, lake):
 
 
 def test_a_phase_is_tried_three_times_and_holds_back_the_next(spark, lake, monkeypatch):
-    attempts = []
-
-    def failing(*_, **__):
-        attempts.append("transform")
-        raise OSError("storage is down")
-
+    failing = Mock(side_effect=OSError("storage is down"))
     payloads = shift_runs(spark, MONDAY)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(daily, "transform", failing)
         run_daily(payloads, lake, AT_ONCE)
-    assert len(attempts) == 3
+    assert failing.call_count == 3
     assert lake.exports.tables() == []
     assert run_daily(payloads, lake, AT_ONCE) == ["transform", "load"]
 

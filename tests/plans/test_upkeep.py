@@ -18,7 +18,7 @@ from plantlake.plant import open_plant
 from plantlake.sources.layers import Layer
 from plantlake.sources.partitioned import PartitionedTable
 from tests.comparing import assert_matches_twin, assert_same_rows, rows_of
-from tests.deliveries import add_file, deliver, frame, reading
+from tests.deliveries import add_file, deliver, files_under, frame, reading
 
 READINGS = [
     reading(1, "2024-12-31 23:59:59", is_anomaly=True),
@@ -58,8 +58,14 @@ def test_alerts_can_be_merged_run_by_run_in_any_order(spark, awkward_tables, tmp
 
 
 def test_a_week_is_answered_from_its_own_files(spark, tmp_path):
-    week = partitioned_fact_scan(spark, deliver(tmp_path, sensor_readings=READINGS))
-    assert ["date_sk=20250101" in file for file in week.inputFiles()] == [True]
+    data_dir, lake_dir = deliver(tmp_path / "in", sensor_readings=READINGS), str(tmp_path / "lake")
+    week = partitioned_fact_scan(spark, data_dir, lake_dir)
+    assert Layer(spark, f"{lake_dir}/output").read("fact_sensor_readings").count() == len(READINGS)
+    other_days = [file for file in files_under(lake_dir) if "date_sk=20250101" not in str(file)]
+    assert len(other_days) == 3
+    for file in other_days:
+        file.write_text("Ruined on purpose: reading this would fail.")
+    assert_same_rows(week, [(20250101, None, 1, 0, 95.0)])
 
 
 def test_retention_completes_an_interrupted_run_and_takes_late_readings(

@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows
 from tests.deliveries import AWKWARD_TEXTS, frame
 
 TEXTS = [*AWKWARD_TEXTS, '"', '""', '\\"', "lone\rreturn", "\n", "\t", "#1", "null", "x" * 20_000]
+TEXTS += ["a\0b", 'a\0"b', "\u2028", "\x85"]
 
 
 def written_text(path: str) -> str:

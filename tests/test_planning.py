@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, datetime, time, timedelta
 from itertools import count, product
+from statistics import mean
 
 from plantlake.functions.times import Period
-from plantlake.models.maintenance_plan import plan_maintenance_work
+from plantlake.models.maintenance_plan import machines_to_visit, plan_maintenance_work
 from plantlake.models.root_causes import defect_root_causes
-from tests.deliveries import body, deliver, reading, responses
+from plantlake.plant import open_plant
+from tests.comparing import ask
+from tests.deliveries import body, deliver, frame, reading, responses
 
 MONDAY = date(2025, 4, 7)
 
@@ -91,6 +94,32 @@ def test_due_and_alarming_machines_are_visited_when_it_costs_least(spark, tmp_pa
     assert plan[4].planned_date <= day(3)
 
 
+def test_machines_of_one_line_share_a_stop_and_technicians_take_turns(spark, tmp_path):
+    """From Friday to Wednesday, the leeways of the two visits first overlap on Sunday."""
+    data_dir = small_plant(tmp_path, {1: day(4), 2: day(9)}, technicians=2)
+    plan = plan_maintenance_work(spark, data_dir, first_day=day(4), days=6).collect()
+    assert {(row.planned_date, row.technician_id) for row in plan} == {(day(6), 0), (day(6), 1)}
+    assert sum(row.lost_units for row in plan) == 2 * 100
+
+
+def test_machines_judged_at_risk_do_break_down_more_often(spark, learning_dir):
+    plant = open_plant(spark, learning_dir)
+    machines = plant.clean("machines").dropDuplicates(["machine_id"])
+    known = (machines, frame(spark, "maintenance_schedules", []))
+    events = (plant.clean("maintenance_logs"), plant.clean("alerts"))
+    outcomes = {True: [], False: []}
+    for start in Period(date(2025, 1, 15), date(2025, 3, 24)).days[::4]:
+        visits = machines_to_visit(*known, *events, Period.starting(start, 7))
+        at_risk = {row.machine_id for row in visits.collect()}
+        next_week = f"""SELECT machine_id, count(*) FILTER (maintenance_type = 'corrective'
+                AND performed_date - DATE '{start}' BETWEEN 1 AND 7) > 0
+            FROM dim_machine LEFT JOIN clean_maintenance_logs USING (machine_id) GROUP BY 1"""
+        for machine, failed in ask(learning_dir, next_week):
+            outcomes[machine in at_risk].append(failed)
+    assert len(outcomes[True]) >= 30
+    assert mean(outcomes[True]) >= 2 * mean(outcomes[False])
+
+
 def test_no_technician_is_overbooked_and_the_most_overdue_come_first(spark, tmp_path):
     data_dir = small_plant(tmp_path, {i: day(-i) for i in range(8)}, technicians=2)
     plan = plan_maintenance_work(spark, data_dir, days=3, visits_per_technician=1).collect()
