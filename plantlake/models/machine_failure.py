@@ -33,31 +33,36 @@ _FEATURES = (
 _PRIOR_READINGS = 5
 
 
-def machine_days(plant: Plant, profiles: DataFrame, period: Period) -> DataFrame:
-    """What happened on each machine on each day, from its first event to the end of ``period``."""
-    known = Period(CALENDAR.first_day, period.last_day)
-    readings = lookup(timed(plant.clean("sensor_readings"), known), profiles, "sensor_id").select(
+def logged_signs(alerts: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each alert and repair as a sign of the state of its machine on its day."""
+    signs = stack(
+        alerts.selectExpr("machine_id", "to_date(triggered_at) AS day", "1 AS alerts"),
+        logs.where(is_repair()).selectExpr("machine_id", "performed_date AS day", "1 AS repairs"),
+    )
+    return signs.withColumns(dict.fromkeys(("readings", "anomalies", "drift"), F.lit(0)))
+
+
+def all_signs(plant: Plant, profiles: DataFrame, last_day: date) -> DataFrame:
+    """The logged signs, and those of the readings up to ``last_day``."""
+    readings = timed(plant.clean("sensor_readings"), Period(CALENDAR.first_day, last_day))
+    measured = lookup(readings, profiles, "sensor_id").select(
         "machine_id",
         utc_day("reading_time").alias("day"),
         F.lit(1).alias("readings"),
         F.col("is_anomaly").cast("int").alias("anomalies"),
         clamp(standard_score(), -4, 4).alias("drift"),
     )
-    alerts = plant.clean("alerts").select(
-        "machine_id", F.to_date("triggered_at").alias("day"), F.lit(1).alias("alerts")
-    )
-    repairs = plant.clean("maintenance_logs").where(is_repair())
-    repairs = repairs.selectExpr("machine_id", "performed_date AS day", "1 AS repairs")
+    return stack(measured, logged_signs(plant.clean("alerts"), plant.clean("maintenance_logs")))
+
+
+def machine_days(signs: DataFrame, machines: DataFrame, period: Period) -> DataFrame:
+    """What happened on each machine on each day, from its first sign to the end of ``period``."""
     figures = ("readings", "anomalies", "drift", "alerts", "repairs")
-    events = (
-        stack(readings, alerts, repairs)
-        .where(present("machine_id") & known.covers("day"))
-        .groupBy("machine_id", "day")
-        .agg(*sums(*figures))
-    )
+    known = present("machine_id") & Period(CALENDAR.first_day, period.last_day).covers("day")
+    events = signs.where(known).groupBy("machine_id", "day").agg(*sums(*figures))
     events = materialize(events, "machine-days")
 
-    machines = plant.raw("machines").where(present("machine_id")).select("machine_id").distinct()
+    machines = machines.where(present("machine_id")).select("machine_id").distinct()
     first_events = events.groupBy("machine_id").agg(F.min("day").alias("first_event"))
     days = F.sequence(F.least("first_event", F.lit(period.first_day)), F.lit(period.last_day))
     grid = spread(machines.join(first_events, "machine_id", "left"), "machine_id")
@@ -102,17 +107,34 @@ def wear_features(days: DataFrame) -> DataFrame:
     return histories.withColumns(features).select("machine_id", "day", *_FEATURES)
 
 
-def with_outcome(features: DataFrame, plant: Plant) -> DataFrame:
-    """Add ``failed``: whether a breakdown followed the day within the horizon."""
-    warnings = days_before_breakdowns(plant.raw("maintenance_logs"), HORIZON_DAYS)
-    followed = features.join(warnings, ["machine_id", "day"], "left")
-    return followed.withColumn("failed", present("lead_days")).drop("lead_days")
-
-
 def _inputs() -> dict[str, Column]:
     return {name: F.col(name) for name in _FEATURES}
 
 
+def _with_risk(days: DataFrame, regression: LogisticRegressionModel, period: Period) -> DataFrame:
+    scored = days.where(period.covers("day")).withColumn("risk", chance(regression, _inputs()))
+    return scored.drop(*_FEATURES).withColumnRenamed("day", "score_date")
+
+
+def train_and_score(
+    signs: DataFrame, machines: DataFrame, logs: DataFrame, period: Period
+) -> tuple[LogisticRegressionModel, DataFrame]:
+    """Learn from the days before ``period``. Its own days get their ``risk``, and ``failed`` says
+    whether a breakdown did follow.
+
+    A day is an example only if its whole week of outcome also lies before the period.
+    """
+    days = (
+        wear_features(machine_days(signs, machines, period))
+        .join(days_before_breakdowns(logs, HORIZON_DAYS), ["machine_id", "day"], "left")
+        .withColumn("failed", present("lead_days"))
+    )
+    days = materialize(days.drop("lead_days"), "wear")
+    examples = days.where(F.date_add("day", HORIZON_DAYS) < period.first_day)
+    regression = fit_logistic(examples, _inputs(), "failed", F.lit(1), ridge=0.01)
+    return regression, _with_risk(days, regression, period)
+
+
 @dataclass(frozen=True)
 class FailureModel:
     """A saved model: sensor profiles, and a regression on signs of wear and past failures."""
@@ -127,13 +149,9 @@ class FailureModel:
 
     def score(self, plant: Plant, period: Period) -> DataFrame:
         """The ``risk`` of every machine_id on every score_date of ``period``."""
-        features = wear_features(machine_days(plant, self.profiles, period))
-        return self.with_risk(features, period).select("machine_id", "score_date", "risk")
-
-    def with_risk(self, features: DataFrame, period: Period) -> DataFrame:
-        return features.where(period.covers("day")).withColumns(
-            {"score_date": F.col("day"), "risk": chance(self.regression, _inputs())}
-        )
+        signs = all_signs(plant, self.profiles, period.last_day)
+        days = wear_features(machine_days(signs, plant.raw("machines"), period))
+        return _with_risk(days, self.regression, period)
 
 
 def predict_machine_failure(
@@ -142,19 +160,12 @@ def predict_machine_failure(
     model_dir: str | None = None,
     period: Period = Period(date(2025, 3, 1), date(2025, 3, 24)),
 ) -> DataFrame:
-    """Train on what was known before ``period``, save the model and score each day of the period.
-
-    A day is an example only if its whole week of outcome also lies before the period.
-    """
+    """Train on what was known before ``period``, save the model and score each day of it."""
     plant, model_dir = open_plant(spark, data_dir), model_dir or work_folder(spark, "failure-model")
     before = Period(CALENDAR.first_day, period.first_day - timedelta(days=1))
     profiles = sensor_profiles(timed(plant.clean("sensor_readings"), before), plant.raw("sensors"))
     profiles = store(profiles, f"{model_dir}/profiles")
-    days = with_outcome(wear_features(machine_days(plant, profiles, period)), plant)
-    days = materialize(days, "wear")
-
-    examples = days.where(F.date_add("day", HORIZON_DAYS) <= before.last_day)
-    regression = fit_logistic(examples, _inputs(), "failed", F.lit(1), ridge=0.01)
+    signs, logs = all_signs(plant, profiles, period.last_day), plant.raw("maintenance_logs")
+    regression, scored = train_and_score(signs, plant.raw("machines"), logs, period)
     regression.save(f"{model_dir}/regression")
-    scored = FailureModel(profiles, regression).with_risk(days, period)
-    return scored.select("machine_id", "score_date", "failed", "risk")
+    return scored

@@ -7,13 +7,14 @@ optimum.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import or_zero, plain, present
 from plantlake.functions.times import Period
+from plantlake.models.machine_failure import HORIZON_DAYS, logged_signs, train_and_score
 from plantlake.operators.breakdowns import is_repair
 from plantlake.operators.joins import lookup, stack
 from plantlake.operators.running import number_rows
@@ -22,20 +23,21 @@ from plantlake.session import materialize
 from plantlake.sources.current import CurrentTables
 from plantlake.sources.delivery import Delivery
 
-# A machine is at risk if it lately had this many alerts, and this many times its usual number.
-RISK_ALERTS = 3
+# A machine is at risk if its chance of a breakdown is this many times the mean of all machines.
 RISK_FACTOR = 2.0
-RECENT_DAYS = 3
+
+# A line's output is expected to be like that of this many days before the plan.
 USUAL_DAYS = 42
 
-# Each day that work waits beyond its time is taken to cost this share of an average stop.
+# Each day that scheduled work waits beyond its leeway is taken to cost this share of its stop.
 DELAY_COST = 0.25
 
 # Output that an open order is waiting for counts this much more.
 OPEN_ORDER_SURCHARGE = 0.5
 
-# The length of a stop for a machine without any logged maintenance.
+# The length of a planned stop and of a repair, for a machine without any on record.
 DEFAULT_STOP_HOURS = 2.0
+DEFAULT_REPAIR_HOURS = 6.0
 
 # Words of the source system. Certification levels run from the highest down.
 TECHNICIAN_ROLE = "technician"
@@ -53,57 +55,65 @@ _PLANNING_TABLES = (
 )
 
 
-def machines_to_visit(
-    machines: DataFrame, schedules: DataFrame, logs: DataFrame, alerts: DataFrame, period: Period
+def breakdown_risks(
+    machines: DataFrame, alerts: DataFrame, logs: DataFrame, period: Period
 ) -> DataFrame:
-    """One visit per active machine that has open scheduled work or an unusual run of alerts.
+    """Each machine's daily ``risk``, learned from alerts and repairs, and if it is ``at_risk``."""
+    _, risks = train_and_score(logged_signs(alerts, logs), machines, logs, period)
+    usual = risks.agg(F.avg("risk")).scalar()
+    return risks.withColumn("at_risk", F.col("risk") >= RISK_FACTOR * usual)
 
-    A schedule is done once work of its type has been logged within the leeway or later. Alerts up
-    to the last repair are settled by it.
+
+def open_work(schedules: DataFrame, logs: DataFrame, until: date) -> DataFrame:
+    """Per machine: its open_schedules up to a day, and the scheduled_date and work of the first.
+
+    A schedule is done once work of its type has been logged within the leeway or later.
     """
-    start = F.lit(period.first_day)
-    logs = logs.where(F.col("performed_date") <= start)
-    logs = logs.withColumn("work", plain("maintenance_type"))
-    last_done = logs.groupBy("machine_id", "work").agg(F.max("performed_date").alias("last_done"))
-    schedules = schedules.where(F.col("scheduled_date") <= period.last_day)
-    schedules = schedules.withColumn("work", plain("maintenance_type"))
+    work = plain("maintenance_type").alias("work")
+    last_done = logs.groupBy("machine_id", work).agg(F.max("performed_date").alias("last_done"))
+    schedules = schedules.where(F.col("scheduled_date") <= until).select("*", work)
     done = F.col("last_done") >= F.date_sub("scheduled_date", LEEWAY_DAYS)
-    due = (
+    return (
         lookup(schedules, last_done, "machine_id", "work")
         .where(~done.eqNullSafe(True))
         .groupBy("machine_id")
-        .agg(F.min(F.struct("scheduled_date", "work")).alias("next"), F.count("*").alias("tasks"))
-    )
-    planned_stop = ~is_repair() & (F.col("downtime_hours") > 0)
-    history = logs.groupBy("machine_id").agg(
-        F.max(F.when(is_repair(), F.col("performed_date"))).alias("last_repair"),
-        F.avg(F.when(planned_stop, F.col("downtime_hours"))).alias("usual_hours"),
-    )
-    age = F.datediff(start, "triggered_at")
-    settled = (F.to_date("triggered_at") <= F.col("last_repair")).eqNullSafe(True)
-    alarming = (
-        lookup(alerts.where(age.between(0, USUAL_DAYS)), history, "machine_id")
-        .groupBy("machine_id")
-        .agg(F.count_if((age <= RECENT_DAYS) & ~settled).alias("recent"), F.count("*").alias("in_all"))
-        .withColumn("alert_factor", F.col("recent") / F.col("in_all") * (USUAL_DAYS / RECENT_DAYS))
-        .where((F.col("recent") >= RISK_ALERTS) & (F.col("alert_factor") >= RISK_FACTOR))
+        .agg(
+            F.count("*").alias("open_schedules"),
+            F.min(F.struct("scheduled_date", "work")).alias("first"),
+        )
+        .select("machine_id", "open_schedules", "first.*")
     )
 
-    at_risk, scheduled = present("alert_factor"), F.col("next.scheduled_date")
+
+def machines_to_visit(
+    machines: DataFrame, schedules: DataFrame, logs: DataFrame, alerts: DataFrame, period: Period
+) -> DataFrame:
+    """One visit per active machine that has open scheduled work or is at risk on the eve."""
+    start, eve = F.lit(period.first_day), Period.starting(period.first_day - timedelta(days=1), 1)
+    logs = logs.where(F.col("performed_date") <= start)
+    hours = F.when(F.col("downtime_hours") > 0, F.col("downtime_hours"))
+    durations = logs.groupBy("machine_id").agg(
+        F.avg(F.when(~is_repair(), hours)).alias("stop_hours"),
+        F.avg(F.when(is_repair(), hours)).alias("repair_hours"),
+    )
+    at_risk, scheduled = F.col("at_risk"), F.col("scheduled_date")
     reason = F.when(at_risk, "at_risk").when(scheduled < start, "overdue").otherwise("scheduled")
     return (
-        due.join(alarming, "machine_id", "full")
-        .join(machines.where(~F.col("is_active").eqNullSafe(False)), "machine_id")
-        .join(history, "machine_id", "left")
+        machines.where(~F.col("is_active").eqNullSafe(False))
+        .join(breakdown_risks(machines, alerts, logs, eve), "machine_id")
+        .join(open_work(schedules, logs, period.last_day), "machine_id", "left")
+        .where(at_risk | present("open_schedules"))
+        .join(durations, "machine_id", "left")
         .select(
             "machine_id",
             "line_id",
             reason.alias("reason"),
-            F.when(at_risk, "predictive").otherwise(F.col("next.work")).alias("maintenance_type"),
-            or_zero("tasks").alias("open_schedules"),
-            "alert_factor",
+            F.when(at_risk, "predictive").otherwise(F.col("work")).alias("maintenance_type"),
+            or_zero("open_schedules").alias("open_schedules"),
+            "risk",
             F.when(at_risk, F.least(start, scheduled)).otherwise(scheduled).alias("due_date"),
-            F.coalesce("usual_hours", F.lit(DEFAULT_STOP_HOURS)).alias("stop_hours"),
+            F.coalesce("stop_hours", F.lit(DEFAULT_STOP_HOURS)).alias("stop_hours"),
+            F.coalesce("repair_hours", F.lit(DEFAULT_REPAIR_HOURS)).alias("repair_hours"),
         )
     )
 
@@ -141,20 +151,26 @@ def line_loads(output: DataFrame, orders: DataFrame, period: Period) -> DataFram
 
 
 def price_days(visits: DataFrame, loads: DataFrame, period: Period) -> DataFrame:
-    """Each visit on each day that it may take place, with its ``cost`` in units of output."""
-    leeway = F.when(F.col("reason") == "at_risk", 0).otherwise(LEEWAY_DAYS)
-    days = (
-        visits.withColumn("day", period.each_day())
-        .where(F.col("day") >= F.date_sub("due_date", LEEWAY_DAYS))
-        .withColumn("delay", F.greatest(F.datediff("day", "due_date") - leeway, F.lit(0)))
-    )
-    timely = F.datediff("day", F.greatest("due_date", F.lit(period.first_day))) <= LEEWAY_DAYS
-    stops = days.groupBy("line_id", "day").agg(F.count_if(timely).alias("sharing"))
+    """Each visit on each day that it may take place, with its ``cost`` in units of output.
+
+    The cost is the visit's share of the line's stop, plus the price of having waited: for a machine
+    at risk the repair hours to be expected until then, and otherwise a charge per day overdue.
+    """
+    days = visits.withColumn("day", period.each_day())
+    days = days.where(F.col("day") >= F.date_sub("due_date", LEEWAY_DAYS))
+    waited = F.datediff("day", F.greatest("due_date", F.lit(period.first_day)))
+    stops = days.groupBy("line_id", "day").agg(F.count_if(waited <= LEEWAY_DAYS).alias("sharing"))
     surcharge = F.when(F.col("order_waits"), 1 + OPEN_ORDER_SURCHARGE).otherwise(1.0)
-    lost_per_hour = or_zero("units_per_hour") * surcharge / F.greatest("sharing", F.lit(1))
-    waiting = F.col("delay") * DELAY_COST * or_zero("mean_pace")
+    stopping = F.col("stop_hours") * surcharge / F.greatest("sharing", F.lit(1))
+
+    overdue = F.greatest(F.datediff("day", "due_date") - LEEWAY_DAYS, F.lit(0))
+    repairing = waited * F.col("risk") / HORIZON_DAYS * F.col("repair_hours")
+    waiting = F.when(F.col("reason") == "at_risk", repairing).otherwise(
+        overdue * DELAY_COST * F.col("stop_hours")
+    )
+    cost = stopping * or_zero("units_per_hour") + waiting * or_zero("mean_pace")
     described = lookup(lookup(days, loads, "line_id", "day"), stops, "line_id", "day")
-    return described.withColumn("cost", F.col("stop_hours") * (lost_per_hour + waiting))
+    return described.withColumn("cost", cost)
 
 
 def with_lost_units(booked: DataFrame) -> DataFrame:
@@ -174,13 +190,13 @@ def book_days(options: DataFrame, visits_per_day: int) -> DataFrame:
     """
     taken: dict[date, int] = {}
     booked = [options.where("false").withColumn("slot", F.lit(0).cast("bigint"))]
-    pressing = ["minus_alert_factor", "due_date", "machine_id"]
+    pressing = ["minus_risk", "due_date", "machine_id"]
     while visits_per_day > 0:
         wish = F.min_by(F.struct(*options.columns), F.struct("cost", "day"))
         wishes = options.groupBy("machine_id").agg(wish.alias("wish")).select("wish.*")
-        wishes = wishes.withColumn("minus_alert_factor", -or_zero("alert_factor"))
+        wishes = wishes.withColumn("minus_risk", F.expr("if(reason = 'at_risk', -risk, 0)"))
         before = F.coalesce(*(F.when(F.col("day") == day, n) for day, n in taken.items()), F.lit(0))
-        asked = number_rows(wishes, ["day"], pressing, "slot").drop("minus_alert_factor")
+        asked = number_rows(wishes, ["day"], pressing, "slot").drop("minus_risk")
         asked = materialize(asked.withColumn("slot", before + F.col("slot") - 1), "bookings")
         has_room = F.col("slot") < visits_per_day
         booked.append(asked.where(has_room))
@@ -243,9 +259,9 @@ def plan_maintenance_work(
     current = CurrentTables(Delivery(spark, data_dir), _PLANNING_TABLES)
     period = Period.starting(first_day or current.last_run_day(), days)
     visits = machines_to_visit(
-        current.updated("machines"),
+        materialize(current.updated("machines"), "machines"),
         current.last_delivered("maintenance_schedules"),
-        current.updated("maintenance_logs"),
+        materialize(current.updated("maintenance_logs"), "logs"),
         current.updated("alerts"),
         period,
     )

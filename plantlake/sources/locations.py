@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder. Only names and small marker files pass through here, never table data."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, within: Location | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._within = within
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", within=self)
 
     @cached_property
     def _hadoop_path(self):
@@ -24,6 +25,8 @@ class Location:
 
     @cached_property
     def _file_system(self):
+        if self._within:
+            return self._within._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -71,7 +74,7 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, prefix: str) -> None:
         self.name = f"{prefix}{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{self.name}", within=parent)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""

@@ -16,10 +16,11 @@ from plantlake.schemas import RAW_TABLES
 from plantlake.session import work_folder
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.partitioned import PartitionedTable
-from plantlake.streaming.ledger import Ledger, filing_day
-from plantlake.streaming.readings import READINGS, reading_stream, readings_ledger
+from plantlake.streaming.ledger import Ledger, filing_week
+from plantlake.streaming.readings import READINGS, rare_readings_ledger, reading_stream
 from plantlake.streaming.runner import Pace, run_stream
 
+_WEEK = timedelta(weeks=1)
 _BURST = "machine_id bigint, started_at timestamp, ended_at timestamp, anomalies bigint"
 _ALERT = "alert_id bigint, machine_id bigint, triggered_at timestamp"
 _ALERT_COLUMNS = ("alert_id", "machine_id", "triggered_at")
@@ -30,8 +31,12 @@ def _anomaly_stream(delivery: Delivery, pace: Pace) -> DataFrame:
     return reading_stream(delivery, pace).where(F.col("is_anomaly") & present("machine_id"))
 
 
+def _by_week(spark: SparkSession, path: str, ddl: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, f"{ddl}, week date", "week")
+
+
 class Bursts:
-    """The bursts of every machine, stored under the day on which they end.
+    """The bursts of every machine, stored under the week in which they end.
 
     New anomalies are merged with the stored bursts as intervals, so a burst's earlier readings are
     never read again. A second table splits each burst by sensor; that keeps the count of distinct
@@ -40,24 +45,20 @@ class Bursts:
 
     def __init__(self, spark: SparkSession, state_dir: str, gap: timedelta) -> None:
         self.gap = gap
-        self.seen = readings_ledger(spark, f"{state_dir}/seen_anomalies")
-        self.by_sensor = PartitionedTable(
-            spark, f"{state_dir}/bursts_by_sensor", f"{_BURST}, sensor_id bigint, day date", "day"
-        )
-        self.table = PartitionedTable(
-            spark, f"{state_dir}/bursts", f"{_BURST}, sensor_count bigint, day date", "day"
-        )
+        self.seen = rare_readings_ledger(spark, f"{state_dir}/seen_anomalies")
+        self.by_sensor = _by_week(spark, f"{state_dir}/by_sensor", f"{_BURST}, sensor_id bigint")
+        self.table = _by_week(spark, f"{state_dir}/bursts", f"{_BURST}, sensor_count bigint")
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.note == batch_id:
             return
         new = timed(self.seen.admit(batch, batch_id))
-        first_day = new.agg(F.min(filing_day(F.col("reading_time") - self.gap))).first()[0]
-        if first_day is None:
+        first_week = new.agg(F.min(filing_week(F.col("reading_time") - self.gap))).first()[0]
+        if first_week is None:
             return
 
         def within_reach(table: PartitionedTable) -> set[str]:
-            return {day for day in table.partitions if day >= first_day.isoformat()}
+            return {week for week in table.partitions if week >= first_week.isoformat()}
 
         if self.by_sensor.note != batch_id:
             time = F.col("reading_time")
@@ -66,7 +67,7 @@ class Bursts:
             self.by_sensor.rewrite(within_reach(self.by_sensor), singles, self._unite, batch_id)
         bursts = (
             self.by_sensor.read(within_reach(self.by_sensor))
-            .groupBy("machine_id", "started_at", "ended_at", "day")
+            .groupBy("machine_id", "started_at", "ended_at", "week")
             .agg(F.sum("anomalies").alias("anomalies"), F.count("sensor_id").alias("sensor_count"))
         )
         self.table.free_retired()
@@ -82,7 +83,7 @@ class Bursts:
                 F.col("session_end").alias("ended_at"),
             )
             .agg(F.sum("anomalies").alias("anomalies"))
-            .withColumn("day", filing_day("ended_at"))
+            .withColumn("week", filing_week("ended_at"))
         )
 
 
@@ -100,43 +101,42 @@ def stream_anomaly_bursts(
     delivery, state_dir = Delivery(spark, data_dir), state_dir or work_folder(spark, "live-bursts")
     bursts = Bursts(spark, state_dir, gap)
     run_stream(_anomaly_stream(delivery, pace), bursts.take_batch, state_dir, pace)
-    return bursts.table.read().drop("day")
+    return bursts.table.read().drop("week")
 
 
 class ConfirmedAlerts:
-    """The alerts that anomalies of their machine led up to, stored by the day of the alert.
+    """The alerts that anomalies of their machine led up to, stored by the week of the alert.
 
-    Both sides are kept by day. Whichever arrives, the days that it can affect are matched anew.
+    Both sides are kept by week. Whichever arrives, the weeks that it can affect are matched anew.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, lead: timedelta) -> None:
         self.lead = lead
-        self.anomalies = readings_ledger(spark, f"{state_dir}/seen_anomalies")
+        self.anomalies = rare_readings_ledger(spark, f"{state_dir}/seen_anomalies")
         self.alerts = Ledger(
             spark,
             f"{state_dir}/seen_alerts",
-            f"{_ALERT}, day date",
+            f"{_ALERT}, week date",
             "alert_id",
-            filing_day("triggered_at"),
-        )
-        self.table = PartitionedTable(
-            spark, f"{state_dir}/confirmed_alerts", f"{_ALERT}, {_EVIDENCE}, day date", "day"
+            filing_week("triggered_at"),
+            "week",
         )
+        self.table = _by_week(spark, f"{state_dir}/confirmed_alerts", f"{_ALERT}, {_EVIDENCE}")
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.note == batch_id:
             return
         alerts = batch.where(present("alert_id")).select(*_ALERT_COLUMNS)
         anomalies = batch.where(present("reading_id")).select(READINGS.columns)
-        days = self._days_affected(
+        weeks = self._weeks_affected(
             self.alerts.admit(alerts, batch_id), self.anomalies.admit(anomalies, batch_id)
         )
-        look_back = range(self.lead.days + 2)
-        evidence_days = {str(day - timedelta(days=back)) for day in days for back in look_back}
-        alert_days = set(map(str, days))
+        look_back = range(self.lead // _WEEK + 2)
+        evidence_weeks = {str(week - back * _WEEK) for week in weeks for back in look_back}
+        alert_weeks = set(map(str, weeks))
         matched = trailing_events(
-            self.alerts.table.read(alert_days).select(*_ALERT_COLUMNS, "day"),
-            timed(self.anomalies.table.read(evidence_days), period=None),
+            self.alerts.table.read(alert_weeks).select(*_ALERT_COLUMNS, "week"),
+            timed(self.anomalies.table.read(evidence_weeks), period=None),
             "machine_id",
             "triggered_at",
             "reading_time",
@@ -150,15 +150,15 @@ class ConfirmedAlerts:
             }
         )
         self.table.free_retired()
-        self.table.commit(confirmed, self.table.folders(alert_days), batch_id)
+        self.table.commit(confirmed, self.table.folders(alert_weeks), batch_id)
 
-    def _days_affected(self, new_alerts: DataFrame, new_anomalies: DataFrame) -> set[date]:
-        """At most the days of the calendar."""
-        last_served = filing_day(F.col("reading_time") + self.lead)
+    def _weeks_affected(self, new_alerts: DataFrame, new_anomalies: DataFrame) -> set[date]:
+        """At most the Mondays of the calendar."""
+        last_served = filing_week(F.col("reading_time") + self.lead)
         served = timed(new_anomalies, period=None).select(
-            F.explode(F.sequence("day", last_served)).alias("day")
+            F.explode(F.sequence("week", last_served, F.expr("INTERVAL 7 DAYS"))).alias("week")
         )
-        return {day for (day,) in stack(new_alerts.select("day"), served).distinct().collect()}
+        return {week for (week,) in stack(new_alerts.select("week"), served).distinct().collect()}
 
 
 def stream_confirmed_alerts(
@@ -178,4 +178,4 @@ def stream_confirmed_alerts(
     confirmed = ConfirmedAlerts(spark, state_dir, lead)
     both = stack(alerts, _anomaly_stream(delivery, pace))
     run_stream(both, confirmed.take_batch, state_dir, pace)
-    return confirmed.table.read().drop("day")
+    return confirmed.table.read().drop("week")

@@ -18,9 +18,14 @@ def filing_day(moment: Column | str) -> Column:
     return clamp(F.to_date(moment), CALENDAR.first_day, CALENDAR.last_day)
 
 
-def reading_day() -> Column:
-    """The filing day of a raw reading, from the date that its time starts with."""
-    return filing_day(F.substring("timestamp", 1, 10).try_cast("date"))
+def filing_week(moment: Column | str) -> Column:
+    """The Monday that a row is stored under, where a day would make too small a file."""
+    return F.trunc(filing_day(moment), "week")
+
+
+def reading_date() -> Column:
+    """The date that the time of a raw reading starts with, whether or not the rest is readable."""
+    return F.substring("timestamp", 1, 10).try_cast("date")
 
 
 class Ledger:
@@ -28,7 +33,7 @@ class Ledger:
 
     A streaming ``dropDuplicates`` without a watermark would keep every row ever seen in executor
     state. A repeat has the time and the id of its original, so it is enough to compare a batch with
-    the stored files of its own days and range of ids.
+    the stored files of its own dates and range of ids.
 
     ``partition`` computes the ``partition_by`` column from a row of the stream. The table may hold
     more than the stream's columns; ``stored_as`` names those that it keeps under another name.
@@ -41,7 +46,7 @@ class Ledger:
         ddl: str,
         id_column: str,
         partition: Column,
-        partition_by: str = "day",
+        partition_by: str,
         stored_as: Mapping[str, str] | None = None,
     ) -> None:
         self.table = PartitionedTable(spark, path, f"{ddl}, batch_id bigint", partition_by)

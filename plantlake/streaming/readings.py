@@ -18,7 +18,7 @@ from plantlake.session import work_folder
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.keyed import KeyedTable
 from plantlake.sources.partitioned import PartitionedTable
-from plantlake.streaming.ledger import Ledger, reading_day
+from plantlake.streaming.ledger import Ledger, filing_day, filing_week, reading_date
 from plantlake.streaming.runner import Pace, run_stream
 
 READINGS = RAW_TABLES["sensor_readings"]
@@ -45,10 +45,10 @@ def reading_stream(delivery: Delivery, pace: Pace) -> DataFrame:
     return delivery.stream(READINGS, pace.files_per_batch).where(present("reading_id"))
 
 
-def readings_ledger(spark: SparkSession, path: str, *more_columns: str) -> Ledger:
-    """A ledger of raw readings by day."""
-    ddl = ", ".join([READINGS.ddl, *more_columns, "day date"])
-    return Ledger(spark, path, ddl, "reading_id", reading_day())
+def rare_readings_ledger(spark: SparkSession, path: str, *more_columns: str) -> Ledger:
+    """A ledger for a small share of the raw readings, such as the anomalies, filed by week."""
+    ddl = ", ".join([READINGS.ddl, *more_columns, "week date"])
+    return Ledger(spark, path, ddl, "reading_id", filing_week(reading_date()), "week")
 
 
 def stream_fact_sensor_readings(
@@ -110,7 +110,8 @@ def stream_hourly_sensor_stats(
 ) -> DataFrame:
     """Keep statistics per sensor and clock hour. A late reading still counts in its own hour."""
     delivery, state_dir = Delivery(spark, data_dir), state_dir or work_folder(spark, "live-hours")
-    seen = readings_ledger(spark, f"{state_dir}/seen_readings")
+    ddl, day = f"{READINGS.ddl}, day date", filing_day(reading_date())
+    seen = Ledger(spark, f"{state_dir}/seen_readings", ddl, "reading_id", day, "day")
     hours = PartitionedTable(spark, f"{state_dir}/sensor_hours", _SENSOR_HOURS, "day")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
@@ -131,7 +132,7 @@ def stream_threshold_alarms(
     """Append one alarm for each reading beyond its sensor's limits, and return all alarms."""
     delivery, state_dir = Delivery(spark, data_dir), state_dir or work_folder(spark, "live-alarms")
     details = ("reading_time timestamp", "side string", "limit_value double")
-    alarms = readings_ledger(spark, f"{state_dir}/alarms", *details)
+    alarms = rare_readings_ledger(spark, f"{state_dir}/alarms", *details)
 
     def breaches(readings: DataFrame) -> DataFrame:
         limits = sensor_limits(delivery.table("sensors"))

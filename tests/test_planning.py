@@ -8,11 +8,10 @@ from itertools import count, product
 from statistics import mean
 
 from plantlake.functions.times import Period
-from plantlake.models.maintenance_plan import machines_to_visit, plan_maintenance_work
+from plantlake.models.maintenance_plan import breakdown_risks, plan_maintenance_work
 from plantlake.models.root_causes import defect_root_causes
 from plantlake.plant import open_plant
-from tests.comparing import ask
-from tests.deliveries import body, deliver, frame, reading, responses
+from tests.deliveries import body, deliver, reading, responses
 
 MONDAY = date(2025, 4, 7)
 
@@ -79,15 +78,20 @@ def small_plant(folder, due: dict[int, date], technicians: int = 1, **tables: li
 
 
 def test_due_and_alarming_machines_are_visited_when_it_costs_least(spark, tmp_path):
-    noon = datetime.combine(day(-1), time(12))
-    data_dir = small_plant(
-        tmp_path,
-        {1: day(5), 2: day(-2), 3: day(60), 9: day(5)},
-        alerts=[dict(alert_id=i, machine_id=4, triggered_at=noon) for i in range(5)],
-        maintenance_logs=[
-            dict(log_id=1, machine_id=2, maintenance_type="inspection", performed_date=day(-3))
-        ],
-    )
+    """Each burst of alerts on machine 9 was followed by a breakdown. Now machine 4 has one."""
+    bursts = [(9, offset) for offset in range(-200, -20, 30)] + [(4, -1)]
+    ids = count()
+    alerts = [
+        dict(alert_id=next(ids), machine_id=machine, triggered_at=datetime.combine(day(at), time()))
+        for machine, at in bursts * 5 + [(machine, -300) for machine in range(10)]
+    ]
+    work = [(9, "corrective", at + 2) for _, at in bursts[:-1]] + [(2, "inspection", -3)]
+    logs = [
+        dict(log_id=next(ids), machine_id=machine, maintenance_type=kind, performed_date=day(at))
+        for machine, kind, at in work
+    ]
+    due = {1: day(5), 2: day(-2), 3: day(60), 9: day(5)}
+    data_dir = small_plant(tmp_path, due, alerts=alerts, maintenance_logs=logs)
     plan = {row.machine_id: row for row in plan_maintenance_work(spark, data_dir).collect()}
     assert {machine: row.reason for machine, row in plan.items()} == {1: "scheduled", 4: "at_risk"}
     assert (plan[1].planned_date, plan[1].technician_id, plan[1].lost_units) == (day(3), 0, 0.0)
@@ -104,18 +108,10 @@ def test_machines_of_one_line_share_a_stop_and_technicians_take_turns(spark, tmp
 
 def test_machines_judged_at_risk_do_break_down_more_often(spark, learning_dir):
     plant = open_plant(spark, learning_dir)
-    machines = plant.clean("machines").dropDuplicates(["machine_id"])
-    known = (machines, frame(spark, "maintenance_schedules", []))
-    events = (plant.clean("maintenance_logs"), plant.clean("alerts"))
+    tables = map(plant.clean, ("machines", "alerts", "maintenance_logs"))
     outcomes = {True: [], False: []}
-    for start in Period(date(2025, 1, 15), date(2025, 3, 24)).days[::4]:
-        visits = machines_to_visit(*known, *events, Period.starting(start, 7))
-        at_risk = {row.machine_id for row in visits.collect()}
-        next_week = f"""SELECT machine_id, count(*) FILTER (maintenance_type = 'corrective'
-                AND performed_date - DATE '{start}' BETWEEN 1 AND 7) > 0
-            FROM dim_machine LEFT JOIN clean_maintenance_logs USING (machine_id) GROUP BY 1"""
-        for machine, failed in ask(learning_dir, next_week):
-            outcomes[machine in at_risk].append(failed)
+    for row in breakdown_risks(*tables, Period(date(2025, 1, 15), date(2025, 3, 24))).collect():
+        outcomes[row.at_risk].append(row.failed)
     assert len(outcomes[True]) >= 30
     assert mean(outcomes[True]) >= 2 * mean(outcomes[False])
 

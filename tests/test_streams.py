@@ -18,7 +18,10 @@ from tests.deliveries import add_file, deliver, reading
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 ARRIVING = ("sensor_readings", "alerts", "api_payloads")
 FILE_BY_FILE = Pace(files_per_batch=1)
-MIDNIGHT, MINUTE = datetime(2025, 1, 2), timedelta(minutes=1)
+MINUTE = timedelta(minutes=1)
+
+# The start of a Monday, so the rows on either side are stored apart.
+MIDNIGHT = datetime(2025, 1, 6)
 
 
 @pytest.mark.parametrize("name", STREAMS)
