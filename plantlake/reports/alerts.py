@@ -66,6 +66,7 @@ def alert_target_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     plant = open_plant(spark, data_dir)
     targets = [(severity, *minutes) for severity, minutes in RESPONSE_TARGETS.items()]
     targets = literal_table(spark, targets, "severity string, to_acknowledge int, to_resolve int")
+    # There are four targets.
     alerts = (
         plant.clean("alerts")
         .where(CALENDAR.covers("triggered_at"))

@@ -52,7 +52,7 @@ STARTUP_SETTINGS = {
 CONCURRENT_JOBS = 8
 
 # Up to this many stored bytes, a table is not worth the extra jobs that make a large one cheap.
-SMALL_BYTES_SETTING = "plantlake.smallTableBytes"
+SMALL_BYTES_SETTING = "spark.plantlake.smallTableBytes"
 SMALL_BYTES = 16 << 20
 
 

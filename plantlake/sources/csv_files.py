@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plantlake.sources.locations import Location
+from plantlake.sources.locations import Location, OwnFolder
 
 # A file with quoted line breaks can only be read by one task, so no file grows past this.
 ROWS_PER_FILE = 2_000_000
@@ -74,10 +73,11 @@ class ExportFolder:
         is archived under ``_earlier``.
         """
         target = self.folder(table)
-        attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        incoming = self.root / f"_incoming-{attempt}"
+        attempt = OwnFolder(self.root / "_incoming", f"{datetime.now(UTC):%Y%m%dT%H%M%S}-")
+        incoming = attempt / f"{table}.csv"
         self.csv.write(rows, incoming.path)
         if target.exists():
-            target.move_to(self.root / "_earlier" / f"{table}.csv" / attempt)
+            target.move_to(self.root / "_earlier" / f"{table}.csv" / attempt.name)
         incoming.move_to(target)
+        attempt.keep_only(set())
         return target.path

@@ -106,7 +106,7 @@ class Layer:
 
     def write_versions(self, table: str, rows: DataFrame) -> None:
         """Store with one job every version that the ``version`` column of ``rows`` names."""
-        incoming = OwnFolder(self.root, "_incoming-")
+        incoming = OwnFolder(self.root / "_incoming" / _folder_name(table), "")
         rows.write.partitionBy("version").parquet(incoming.path)
         schema = rows.drop("version").schema.json()
         for name in incoming.names():
