@@ -124,16 +124,13 @@ def trailing_moments(
     key, width, at, echo = timelines.key, span / slices, F.col("_at"), F.col("_echo")
     marked = lookup(rows, timelines.busy.select(key, F.lit(True).alias("_busy")), key)
     own_slice = F.when(F.col("_busy"), slice_start(at, width)).otherwise(slice_start(at, span))
-    edges = {
-        "_tail": _moments(F.when(echo, F.col(value)), _tail(key)),
-        "_head": _moments(F.when(~echo, F.col(value)), _head(key, include_now=False)),
-    }
     whole_slices = _whole_slices(marked.where("_busy"), key, time, value, span, width)
     merged = (
         _now_and_one_span_later(marked, time, span)
         .withColumn("_slice", own_slice)
-        .withColumns(edges)
+        .withColumn("_tail", _moments(F.when(echo, F.col(value)), _tail(key)))
         .where(~echo)
+        .withColumn("_head", _moments(F.col(value), _head(key, include_now=False)))
         .join(whole_slices, [key, "_slice"], "left")
         .withColumn("_whole", F.coalesce("_whole", _no_moments()))
         .withColumn("_older", _merge_moments(F.col("_tail"), F.col("_whole")))

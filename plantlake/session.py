@@ -118,7 +118,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that are about to multiply. Adaptive execution would judge them by size."""
+    """Deal out rows that are about to multiply. Adaptive execution would go by their size."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *keys)
 

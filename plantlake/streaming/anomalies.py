@@ -35,6 +35,12 @@ def _by_week(spark: SparkSession, path: str, ddl: str) -> PartitionedTable:
     return PartitionedTable(spark, path, f"{ddl}, week date", "week")
 
 
+def _weeks_between(rows: DataFrame, start: Column, end: Column) -> set[date]:
+    """The Mondays of the weeks that any row's span touches: at most those of the calendar."""
+    weeks = F.sequence(filing_week(start), filing_week(end), F.expr("INTERVAL 7 DAYS"))
+    return {week for (week,) in rows.select(F.explode(weeks)).distinct().collect()}
+
+
 class Bursts:
     """The bursts of every machine, stored under the week in which they end.
 
@@ -53,25 +59,35 @@ class Bursts:
         if self.table.note == batch_id:
             return
         new = timed(self.seen.admit(batch, batch_id))
-        first_week = new.agg(F.min(filing_week(F.col("reading_time") - self.gap))).first()[0]
-        if first_week is None:
+        weeks = self._weeks_affected(new)
+        if not weeks:
             return
-
-        def within_reach(table: PartitionedTable) -> set[str]:
-            return {week for week in table.partitions if week >= first_week.isoformat()}
-
         if self.by_sensor.note != batch_id:
             time = F.col("reading_time")
             singles = new.withColumns({"started_at": time, "ended_at": time, "anomalies": F.lit(1)})
             self.by_sensor.free_retired()
-            self.by_sensor.rewrite(within_reach(self.by_sensor), singles, self._unite, batch_id)
+            self.by_sensor.rewrite(weeks, singles, self._unite, batch_id)
         bursts = (
-            self.by_sensor.read(within_reach(self.by_sensor))
+            self.by_sensor.read(weeks)
             .groupBy("machine_id", "started_at", "ended_at", "week")
             .agg(F.sum("anomalies").alias("anomalies"), F.count("sensor_id").alias("sensor_count"))
         )
         self.table.free_retired()
-        self.table.commit(bursts, self.table.folders(within_reach(self.table)), batch_id)
+        self.table.commit(bursts, self.table.folders(weeks), batch_id)
+
+    def _weeks_affected(self, new: DataFrame) -> set[str]:
+        """The weeks that new anomalies reach into, and later ones with a burst begun by then."""
+        time = F.col("reading_time")
+        reached = _weeks_between(new, time - self.gap, time + self.gap)
+        if reached and (later := {w for w in self.table.partitions if w > str(min(reached))}):
+            spans = self.table.read(later).groupBy("week").agg(F.min(filing_week("started_at")))
+            spanning = (
+                last
+                for last, first in spans.collect()
+                if any(first <= week <= last for week in reached)
+            )
+            reached = reached.union(spanning)
+        return set(map(str, reached))
 
     def _unite(self, parts: DataFrame) -> DataFrame:
         return (
@@ -128,9 +144,12 @@ class ConfirmedAlerts:
             return
         alerts = batch.where(present("alert_id")).select(*_ALERT_COLUMNS)
         anomalies = batch.where(present("reading_id")).select(READINGS.columns)
-        weeks = self._weeks_affected(
-            self.alerts.admit(alerts, batch_id), self.anomalies.admit(anomalies, batch_id)
+        new = stack(
+            self.alerts.admit(alerts, batch_id),
+            timed(self.anomalies.admit(anomalies, batch_id), period=None),
         )
+        last_served = F.coalesce("triggered_at", F.col("reading_time") + self.lead)
+        weeks = _weeks_between(new, F.col("week"), last_served)
         look_back = range(self.lead // _WEEK + 2)
         evidence_weeks = {str(week - back * _WEEK) for week in weeks for back in look_back}
         alert_weeks = set(map(str, weeks))
@@ -152,14 +171,6 @@ class ConfirmedAlerts:
         self.table.free_retired()
         self.table.commit(confirmed, self.table.folders(alert_weeks), batch_id)
 
-    def _weeks_affected(self, new_alerts: DataFrame, new_anomalies: DataFrame) -> set[date]:
-        """At most the Mondays of the calendar."""
-        last_served = filing_week(F.col("reading_time") + self.lead)
-        served = timed(new_anomalies, period=None).select(
-            F.explode(F.sequence("week", last_served, F.expr("INTERVAL 7 DAYS"))).alias("week")
-        )
-        return {week for (week,) in stack(new_alerts.select("week"), served).distinct().collect()}
-
 
 def stream_confirmed_alerts(
     spark: SparkSession,

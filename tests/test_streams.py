@@ -71,6 +71,21 @@ def test_a_late_anomaly_unites_two_bursts_across_midnight(spark, tmp_path):
     assert_same_rows(stream_anomaly_bursts(spark, data_dir, state_dir), [(1, start, end, 3, 2)])
 
 
+def test_a_very_late_anomaly_joins_a_long_burst_and_leaves_other_weeks_alone(spark, tmp_path):
+    def anomalies(*days: int) -> list[dict]:
+        return [reading(day, MIDNIGHT + timedelta(days=day), is_anomaly=True) for day in days]
+
+    def bursts():
+        return stream_anomaly_bursts(spark, data_dir, str(tmp_path / "state"), gap=timedelta(6))
+
+    data_dir = deliver(tmp_path / "in", sensor_readings=anomalies(0, 6, 12, 18, 24, 30, 70))
+    before = set(bursts().inputFiles())
+    add_file(data_dir, "sensor_readings", anomalies(-6))
+    after = bursts()
+    assert_same_rows(after.select("anomalies"), [(7,), (1,)])
+    assert len(before & set(after.inputFiles())) == 1
+
+
 def test_a_late_anomaly_of_the_day_before_confirms_an_alert(spark, tmp_path):
     alerts = [dict(alert_id=7, machine_id=1, triggered_at=MIDNIGHT)]
     data_dir, state_dir = deliver(tmp_path / "in", alerts=alerts), str(tmp_path / "state")
