@@ -1,57 +1,103 @@
-"""Strict reading of JSON text through Spark's variant type."""
+"""Strict reading of JSON text, one level at a time, so that a bad value spoils nothing else.
+
+``from_json`` hands over any value as a string, which makes 5 and "5" look alike. Where that could
+matter, the text is parsed again as a variant to learn the kind. Values are never taken from a
+variant, because it garbles text unless the JVM's default charset happens to be UTF-8.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.measures import computed_once
 from plantlake.functions.times import readable_date, readable_time
 
-_END_MARK = "plantlake: end of text"
+_FAULT = "_fault"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+}
+
+# What a list, an object, a number or a truth value looks like once it is handed over as a string.
+_LITERAL_PATTERN = r"^(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*)\z)"
 
 _READ_FROM_TEXT = {"date": readable_date, "timestamp": readable_time}
 
-# Which kinds of variant each column type takes. 5.0 is a decimal without places, so a whole number.
-_FITTING_KINDS = {
-    "bigint": "{kind} = 'BIGINT' OR endswith({kind}, ',0)')",
-    "double": "{kind} NOT IN ('STRING', 'BOOLEAN')",
-    "string": "{kind} = 'STRING'",
-    "boolean": "{kind} = 'BOOLEAN'",
-}
+
+def parse(text: Column | str, ddl: str) -> Column:
+    """JSON text as a value of the given type, without the extensions that Spark allows."""
+    return F.from_json(text, ddl, _STRICT)
+
+
+def is_text(variant: Column) -> Column:
+    """Whether a variant holds a JSON string."""
+    return F.schema_of_variant(variant).eqNullSafe("STRING")
 
 
-def whole_json(text: Column, path: str, result_type: str) -> Column:
-    """The value at ``path``, or null unless all of ``text`` is one valid JSON value.
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value bound to a variable so that it is computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _may_quote(text: Column, bracket: str) -> Column:
+    """False unless some string in the JSON text starts with the bracket, plain or escaped."""
+    return text.contains(f'"{bracket}') | text.contains(f'"\\u{ord(bracket):04x}'[:-1])
+
+
+def _whole(text: Column, member: str, ddl: str) -> Column:
+    """A member of an object, or null unless it fits and all of ``text`` is that one object.
 
     Spark's parser stops after the first value and overlooks whatever follows. The text is
     therefore parsed as the first element of a list whose second must be an end mark.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    framed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_end_of_text":true}]}'))
+    schema = f"pair array<struct<{member}: {ddl}, _end_of_text: boolean>>, {_FAULT} string"
 
-    def checked(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(pair, f"$[0].{path}", result_type))
+    def checked(frame: Column) -> Column:
+        complete = frame[_FAULT].isNull() & F.get(frame["pair"], 1)["_end_of_text"]
+        return F.when(complete, frame["pair"][0][member])
 
-    # Binding the parsed value to a lambda variable keeps the optimizer from parsing twice.
-    return F.transform(F.array(parsed), checked)[0]
+    return _using(parse(framed, schema), checked)
 
 
-def is_text(value: Column) -> Column:
-    """Whether a variant holds a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def _unless_text(value: Column, variant: Column) -> Column:
+    return F.when(~is_text(variant), value)
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant holds a JSON object: nothing else can be cast to a struct."""
-    return value.try_cast("struct<any_field: boolean>").isNotNull()
+def lists_under(text: Column, member: str) -> Column:
+    """The lists in an object's ``member`` object, each as its ``key`` and its JSON ``value``."""
+    entries = F.map_entries(_whole(text, member, "map<string, string>"))
+    kinds = F.map_values(parse(text, f"{member} map<string, variant>")[member])
+    told_apart = F.when(_may_quote(text, "["), F.zip_with(entries, kinds, _unless_text))
+    return F.filter(F.coalesce(told_apart, entries), lambda entry: entry["value"].startswith("["))
 
 
-def typed(variant: str, column_type: str) -> Column:
-    """A variant column or field as ``column_type``, or null where its JSON type does not fit.
+def objects_in(text: Column) -> Column:
+    """The JSON text of each object in a list."""
+    elements, kinds = parse(text, "array<string>"), parse(text, "array<variant>")
+    told_apart = F.when(_may_quote(text, "{"), F.zip_with(elements, kinds, _unless_text))
+    return F.filter(F.coalesce(told_apart, elements), lambda element: element.startswith("{"))
 
-    A plain cast would turn 1.5 into 1, true into 1 and the text "NaN" into a number.
-    """
-    if column_type in _READ_FROM_TEXT:
-        return _READ_FROM_TEXT[column_type](f"try_cast({variant} AS string)")
-    fits = _FITTING_KINDS[column_type].format(kind=f"schema_of_variant({variant})")
-    return F.expr(f"if({fits}, try_cast({variant} AS {column_type}), NULL)")
+
+def unfold(rows: DataFrame, column: str, types: Mapping[str, str]) -> DataFrame:
+    """Replace a column of JSON objects by their fields. One that does not fit its type is null."""
+
+    def field(name: str, column_type: str) -> Column:
+        value = f"_fields.{name}"
+        if column_type in _READ_FROM_TEXT:
+            return _READ_FROM_TEXT[column_type](value)
+        if column_type != "string":
+            return F.col(value)
+        kind = f"schema_of_variant(from_json({column}, '{name} variant').{name})"
+        other_kind = f"{value} RLIKE r'{_LITERAL_PATTERN}' AND NOT {kind} <=> 'STRING'"
+        return F.expr(f"if({value} IS NULL OR {other_kind}, NULL, {value})")
+
+    as_sent = {name: "string" if kind in _READ_FROM_TEXT else kind for name, kind in types.items()}
+    fields = parse(column, ", ".join(f"{name} {kind}" for name, kind in as_sent.items()))
+    return rows.withColumn("_fields", computed_once(fields)).select(
+        *rows.drop(column).columns, *(field(name, kind).alias(name) for name, kind in types.items())
+    )

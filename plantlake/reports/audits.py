@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.json_values import is_text
+from plantlake.functions.json_values import is_text, parse
 from plantlake.functions.measures import or_zero, present, ratio, sums
 from plantlake.operators.dimensions import MASTER_DIMENSIONS
 from plantlake.operators.facts import FACTS
@@ -112,11 +112,10 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the fields of every delivered version, to spot new, sparse or mistyped ones early."""
     lists = record_lists(Delivery(spark, data_dir).payloads())
     version = ["version", "table_name"]
-    record = F.explode(F.col("records").try_cast("array<map<string, variant>>"))
+    each_field = F.posexplode_outer(parse("record", "map<string, variant>"))
     fields = (
-        lists.select(*version, record.alias("record"))
-        .where(present("record"))
-        .select(*version, F.posexplode_outer("record").alias("position", "field_name", "value"))
+        lists.select(*version, F.explode("records").alias("record"))
+        .select(*version, each_field.alias("position", "field_name", "value"))
         .groupBy(*version, "field_name")
         .agg(
             F.count("*").alias("present"),

@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 # Results depend on these, so they are set on every session the library is given.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.json.enablePartialResults": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -32,8 +33,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A little data can be much work, such as a file to write for each of a hundred days.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Variants are only stored to be read back whole, and shredding them takes longer than parsing.
-    "spark.sql.variant.inferShreddingSchema": "false",
     # Listing a year of daily folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }

@@ -13,8 +13,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.functions.json_values import is_object, typed, whole_json
-from plantlake.functions.measures import present
+from plantlake.functions.json_values import lists_under, objects_in, unfold
+from plantlake.functions.measures import computed_once
 from plantlake.schemas import RAW_TABLES
 from plantlake.session import materialize
 
@@ -60,32 +60,15 @@ class Runs:
             done += len(batch)
 
 
-def _holds_records(records: Column) -> Column:
-    return F.exists(records.try_cast("array<struct<any_field: boolean>>"), F.isnotnull)
-
-
-def record_lists(payloads: DataFrame) -> DataFrame:
-    """One row per usable body and table: version, table_name and the records as a variant."""
-    tables = whole_json(F.col("body"), "tables", "map<string, variant>")
-    return payloads.select(version_name(), F.explode(tables).alias("table_name", "records"))
-
-
-def untyped_records(lists: DataFrame) -> DataFrame:
-    """Replace each list by one row per ``record``, still a variant."""
-    records = F.explode(F.col("records").try_cast("array<variant>"))
-    return lists.withColumn("record", records).where(is_object(F.col("record"))).drop("records")
-
-
-def _typed_records(lists: DataFrame, records: Column, table: str, *keep: str) -> DataFrame:
-    types = RAW_TABLES[table].types
-    fields = (typed(f"record.{name}", kind).alias(name) for name, kind in types.items())
-    exploded = lists.select(*keep, F.explode(records).alias("record"))
-    return exploded.where(present("record")).select(*keep, *fields)
-
-
-def _list_type(table: str) -> str:
-    fields = ", ".join(f"{name}: variant" for name in RAW_TABLES[table].columns)
-    return f"array<struct<{fields}>>"
+def record_lists(payloads: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """Per usable body and table: run_at, version, table_name and its ``records`` as JSON texts."""
+    tables = lists_under(F.col("body"), "tables")
+    lists = payloads.withColumn("version", version_name()).select("*", F.inline(tables))
+    if only is not None:
+        lists = lists.where(F.col("key").isin(*only))
+    records = computed_once(objects_in(F.col("value"))).alias("records")
+    lists = lists.select("run_at", "version", F.col("key").alias("table_name"), records)
+    return lists.where(F.size("records") > 0)
 
 
 def table_records(payloads: DataFrame, table: str) -> DataFrame:
@@ -93,9 +76,9 @@ def table_records(payloads: DataFrame, table: str) -> DataFrame:
 
     A field that is missing or does not fit its column is null; extra fields are ignored.
     """
-    records = whole_json(F.col("body"), f"tables.{table}", _list_type(table))
-    named = payloads.withColumn("version", version_name())
-    return _typed_records(named, records, table, "run_at", "version")
+    lists = record_lists(payloads, only=[table])
+    records = lists.select("run_at", "version", F.explode("records").alias("record"))
+    return unfold(records, "record", RAW_TABLES[table].types)
 
 
 def newest_records(payloads: DataFrame, table: str) -> DataFrame | None:
@@ -111,9 +94,7 @@ class UnpackedPayloads:
     """Responses parsed once and stored by table, for jobs that need many tables out of them."""
 
     def __init__(self, payloads: DataFrame, only: Collection[str] | None = None) -> None:
-        name = F.col("table_name")
-        wanted = F.lit(True) if only is None else name.isin(*only)
-        lists = record_lists(payloads).where(wanted & _holds_records(F.col("records")))
+        lists, name = record_lists(payloads, only), F.col("table_name")
         shelf = F.when(name.isin(*RAW_TABLES), name).otherwise(_UNDECLARED)
         self._lists = materialize(lists.withColumn("shelf", shelf), "unpacked", "shelf")
         catalogue = self._lists.groupBy("table_name").agg(F.sort_array(F.collect_set("version")))
@@ -121,9 +102,12 @@ class UnpackedPayloads:
 
     def records(self, table: str, versions: list[str]) -> DataFrame:
         """Some versions of a table. An undeclared table has one column of JSON text, ``record``."""
-        lists = self._lists.where(F.col("version").isin(versions))
-        if table in RAW_TABLES:
-            records = F.col("records").try_cast(_list_type(table))
-            return _typed_records(lists.where(F.col("shelf") == table), records, table, "version")
-        lists = lists.where((F.col("shelf") == _UNDECLARED) & (F.col("table_name") == table))
-        return untyped_records(lists).select("version", F.to_json("record").alias("record"))
+        shelf = table if table in RAW_TABLES else _UNDECLARED
+        records = (
+            self._lists.where((F.col("shelf") == shelf) & (F.col("table_name") == table))
+            .where(F.col("version").isin(versions))
+            .select("version", F.explode("records").alias("record"))
+        )
+        if shelf == _UNDECLARED:
+            return records
+        return unfold(records, "record", RAW_TABLES[table].types)

@@ -12,7 +12,7 @@ SELECT payload_id, run_at, version, table_name, position,
     if(kind = 'VARCHAR', entry.value ->> '$', NULL) AS as_text,
     if(kind = 'BOOLEAN', (entry.value ->> '$') = 'true', NULL) AS as_flag,
     if(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(entry.value AS DOUBLE), NULL) AS as_number,
-    if(as_number = floor(as_number), try_cast(entry.value AS BIGINT), NULL) AS as_integer,
+    if(kind IN ('BIGINT', 'UBIGINT'), try_cast(entry.value AS BIGINT), NULL) AS as_integer,
     if(regexp_full_match(as_text, '\d{4}-\d\d-\d\d'), try_cast(as_text AS DATE), NULL) AS as_date,
     if(
         regexp_full_match(as_text, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?Z?'),

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from plantlake.session import SMALL_BYTES_SETTING, build_session, prepare
 from tests.deliveries import AwkwardPlant, deliver
 
+# Executors often run without a locale, so nothing may depend on the default charset.
+JAVA_OPTIONS = "-Dfile.encoding=US-ASCII -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),

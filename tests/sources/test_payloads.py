@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import json
+from datetime import date, datetime, timedelta
+from itertools import product
 
 from plantlake.functions.times import readable_time
 from plantlake.sources.current import CurrentTables
@@ -27,6 +29,24 @@ def test_only_a_body_that_is_one_whole_object_gives_records(spark):
     assert records(spark, "shifts", f"\n {good}\n", *broken).count() == 1
 
 
+def test_a_body_damaged_anywhere_is_read_as_a_strict_parser_reads_it(spark):
+    whole = '{"a": [1.5, "x"], "tables": {"b": [true], "shifts": [{"shift_id": 1}, {}]}, "c": null}'
+    damaged = [whole[:at] for at in range(len(whole))]
+    for at, noise in product(range(len(whole)), ["", *'"{}[],:0x\\\n']):
+        damaged += [whole[:at] + noise + whole[at + 1 :], whole[:at] + noise + whole[at:]]
+
+    def count(text: str) -> int:
+        try:
+            return sum(isinstance(record, dict) for record in json.loads(text)["tables"]["shifts"])
+        except (ValueError, KeyError, TypeError):
+            return 0
+
+    runs = {MONDAY + timedelta(seconds=i): [text] for i, text in enumerate(damaged)}
+    found = table_records(frame(spark, "api_payloads", responses(runs)), "shifts")
+    counts = {runs[start][0]: n for start, n in rows_of(found.groupBy("run_at").count())}
+    assert counts == {text: count(text) for text in damaged if count(text)}
+
+
 def test_a_field_that_does_not_fit_is_null_and_spoils_nothing_else(spark):
     readings = [
         {"reading_id": 1, "value": "overrange", "unit": 5, "is_anomaly": 1, "quality_score": 9},
@@ -40,6 +60,20 @@ def test_a_field_that_does_not_fit_is_null_and_spoils_nothing_else(spark):
     )
 
 
+def test_text_stays_text_whatever_it_looks_like(spark):
+    names = ["5", "-1.5e3", "true", "null", "[1]", '{"a": 1}', "Mañana 😀", "", 'a"\\']
+    shifts = [{"shift_name": name} for name in names]
+    unescaped = json.dumps({"tables": {"shifts": shifts}}, ensure_ascii=False)
+    found = records(spark, "shifts", body(shifts=shifts), unescaped).select("shift_name")
+    assert_same_rows(found, [(name,) for name in names] * 2)
+
+
+def test_json_inside_a_string_is_neither_a_list_nor_a_record(spark):
+    quoted = [body(shifts='[{"shift_id": 1}]'), body(shifts=['{"shift_id": 2}', {"shift_id": 3}])]
+    escaped = [text.replace('"[', r'"\u005B').replace('"{', r'"\u007b') for text in quoted]
+    assert_same_rows(records(spark, "shifts", *quoted, *escaped).select("shift_id"), [(3,), (3,)])
+
+
 def test_dates_must_be_real_and_written_in_full(spark):
     days = ["2025-01-02", "2025-1-2", "2025-02-30", "2025-01-02 10:00:00", "2025", 20250102]
     typed = records(spark, "operators", body(operators=[{"hire_date": day} for day in days]))
