@@ -7,7 +7,7 @@ variant, because it garbles text unless the JVM's default charset happens to be
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +38,6 @@ def is_text(variant: Column) -> Column:
     return F.schema_of_variant(variant).eqNullSafe("STRING")
 
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value bound to a variable so that it is computed only once."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _may_quote(text: Column, bracket: str) -> Column:
-    """False unless some string in the JSON text starts with the bracket, plain or escaped."""
-    return text.contains(f'"{bracket}') | text.contains(f'"\\u{ord(bracket):04x}'[:-1])
-
-
 def _whole(text: Column, member: str, ddl: str) -> Column:
     """A member of an object, or null unless it fits and all of ``text`` is that one object.
 
@@ -61,26 +51,50 @@ def _whole(text: Column, member: str, ddl: str) -> Column:
         complete = frame[_FAULT].isNull() & F.get(frame["pair"], 1)["_end_of_text"]
         return F.when(complete, frame["pair"][0][member])
 
-    return _using(parse(framed, schema), checked)
+    # Binding the parsed value to a lambda variable keeps the optimizer from parsing twice.
+    return F.transform(F.array(parse(framed, schema)), checked)[0]
+
+
+def _may_quote_an_object(text: Column) -> Column:
+    """False unless some string in the JSON text starts with a brace, plain or escaped."""
+    return text.contains('"{') | text.contains(r'"\u007')
+
+
+def _unless_text(value: Column, kind: Column) -> Column:
+    return F.when(~is_text(kind), value)
 
 
-def _unless_text(value: Column, variant: Column) -> Column:
-    return F.when(~is_text(variant), value)
+def list_under(text: Column, member: str, name: str) -> Column:
+    """The elements of the list at ``member.name`` as text, or null if there is no such list."""
+    elements = _whole(text, member, f"struct<{name}: array<string>>")[name]
+    kinds = parse(text, f"{member} struct<{name}: array<variant>>")[member][name]
+    with_care = F.zip_with(elements, kinds, _unless_text)
+    return F.when(_may_quote_an_object(text), with_care).otherwise(elements)
 
 
 def lists_under(text: Column, member: str) -> Column:
-    """The lists in an object's ``member`` object, each as its ``key`` and its JSON ``value``."""
-    entries = F.map_entries(_whole(text, member, "map<string, string>"))
-    kinds = F.map_values(parse(text, f"{member} map<string, variant>")[member])
-    told_apart = F.when(_may_quote(text, "["), F.zip_with(entries, kinds, _unless_text))
-    return F.filter(F.coalesce(told_apart, entries), lambda entry: entry["value"].startswith("["))
-
-
-def objects_in(text: Column) -> Column:
-    """The JSON text of each object in a list."""
-    elements, kinds = parse(text, "array<string>"), parse(text, "array<variant>")
-    told_apart = F.when(_may_quote(text, "{"), F.zip_with(elements, kinds, _unless_text))
-    return F.filter(F.coalesce(told_apart, elements), lambda element: element.startswith("{"))
+    """Like ``list_under``, for all lists there: each one's ``key`` and its elements as ``value``.
+
+    Kinds are only looked at if something there is no list, or if a string could pass for an object.
+    """
+
+    def split(entry: Column, kind: Column) -> Column:
+        elements = parse(_unless_text(entry["value"], kind), "array<string>")
+        kinds = kind.try_cast("array<variant>")
+        return entry.withField("value", F.zip_with(elements, kinds, _unless_text))
+
+    at_once = F.map_entries(_whole(text, member, "map<string, array<string>>"))
+    with_care = F.zip_with(
+        F.map_entries(_whole(text, member, "map<string, string>")),
+        F.map_values(parse(text, f"{member} map<string, variant>")[member]),
+        split,
+    )
+    return F.coalesce(F.when(~_may_quote_an_object(text), at_once), with_care)
+
+
+def is_object(element: Column) -> Column:
+    """Whether an element from ``list_under`` or ``lists_under`` is a JSON object."""
+    return element.startswith("{")
 
 
 def unfold(rows: DataFrame, column: str, types: Mapping[str, str]) -> DataFrame:

@@ -65,7 +65,7 @@ def machine_days(signs: DataFrame, machines: DataFrame, period: Period) -> DataF
     machines = machines.where(present("machine_id")).select("machine_id").distinct()
     first_events = events.groupBy("machine_id").agg(F.min("day").alias("first_event"))
     days = F.sequence(F.least("first_event", F.lit(period.first_day)), F.lit(period.last_day))
-    grid = spread(machines.join(first_events, "machine_id", "left"), "machine_id")
+    grid = spread(machines.join(first_events, "machine_id", "left"))
     grid = grid.select("machine_id", F.explode(days).alias("day"))
     return grid.join(events, ["machine_id", "day"], "left").fillna(0, figures)
 

@@ -19,7 +19,7 @@ from plantlake.operators.breakdowns import is_repair
 from plantlake.operators.joins import lookup, stack
 from plantlake.operators.running import number_rows
 from plantlake.schemas import LEEWAY_DAYS
-from plantlake.session import materialize
+from plantlake.session import concurrently, materialize
 from plantlake.sources.current import CurrentTables
 from plantlake.sources.delivery import Delivery
 
@@ -44,15 +44,16 @@ TECHNICIAN_ROLE = "technician"
 CERTIFICATION_LEVELS = ("master", "senior", "qualified", "trainee")
 FINISHED_ORDER_STATUSES = ("closed", "cancelled")
 
-_PLANNING_TABLES = (
-    "alerts",
-    "machines",
-    "maintenance_logs",
-    "maintenance_schedules",
-    "operators",
-    "production_orders",
-    "production_output",
-)
+# The tables that a plan needs, and which of their rows.
+_INPUTS = {
+    "alerts": CurrentTables.updated,
+    "machines": CurrentTables.updated,
+    "maintenance_logs": CurrentTables.updated,
+    "maintenance_schedules": CurrentTables.last_delivered,
+    "operators": CurrentTables.updated,
+    "production_orders": CurrentTables.updated,
+    "production_output": CurrentTables.delivered,
+}
 
 
 def breakdown_risks(
@@ -190,11 +191,12 @@ def book_days(options: DataFrame, visits_per_day: int) -> DataFrame:
     """
     taken: dict[date, int] = {}
     booked = [options.where("false").withColumn("slot", F.lit(0).cast("bigint"))]
+    minus_risk = F.expr("if(reason = 'at_risk', -risk, 0)")
     pressing = ["minus_risk", "due_date", "machine_id"]
     while visits_per_day > 0:
         wish = F.min_by(F.struct(*options.columns), F.struct("cost", "day"))
         wishes = options.groupBy("machine_id").agg(wish.alias("wish")).select("wish.*")
-        wishes = wishes.withColumn("minus_risk", F.expr("if(reason = 'at_risk', -risk, 0)"))
+        wishes = materialize(wishes.withColumn("minus_risk", minus_risk), "wishes")
         before = F.coalesce(*(F.when(F.col("day") == day, n) for day, n in taken.items()), F.lit(0))
         asked = number_rows(wishes, ["day"], pressing, "slot").drop("minus_risk")
         asked = materialize(asked.withColumn("slot", before + F.col("slot") - 1), "bookings")
@@ -256,15 +258,17 @@ def plan_maintenance_work(
     Exported tables are first brought up to date from the API's responses. A technician makes at
     most ``visits_per_technician`` a day, and a visit does all open work on its machine.
     """
-    current = CurrentTables(Delivery(spark, data_dir), _PLANNING_TABLES)
+    current = CurrentTables(Delivery(spark, data_dir), _INPUTS)
     period = Period.starting(first_day or current.last_run_day(), days)
+    tables = concurrently(
+        spark, lambda name: materialize(_INPUTS[name](current, name), name), _INPUTS
+    )
     visits = machines_to_visit(
-        materialize(current.updated("machines"), "machines"),
-        current.last_delivered("maintenance_schedules"),
-        materialize(current.updated("maintenance_logs"), "logs"),
-        current.updated("alerts"),
+        tables["machines"],
+        tables["maintenance_schedules"],
+        tables["maintenance_logs"],
+        tables["alerts"],
         period,
     )
-    orders, operators = current.updated("production_orders"), current.updated("operators")
-    loads = line_loads(current.delivered("production_output"), orders, period)
-    return assign_visits(visits, loads, operators, period, visits_per_technician)
+    loads = line_loads(tables["production_output"], tables["production_orders"], period)
+    return assign_visits(visits, loads, tables["operators"], period, visits_per_technician)

@@ -13,7 +13,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.functions.json_values import lists_under, objects_in, unfold
+from plantlake.functions.json_values import is_object, list_under, lists_under, unfold
 from plantlake.functions.measures import computed_once
 from plantlake.schemas import RAW_TABLES
 from plantlake.session import materialize
@@ -61,13 +61,12 @@ class Runs:
 
 
 def record_lists(payloads: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """Per usable body and table: run_at, version, table_name and its ``records`` as JSON texts."""
-    tables = lists_under(F.col("body"), "tables")
-    lists = payloads.withColumn("version", version_name()).select("*", F.inline(tables))
+    """Per usable body and table that has any: version, table_name and ``records`` as texts."""
+    lists = payloads.select(version_name(), F.inline(lists_under(F.col("body"), "tables")))
     if only is not None:
         lists = lists.where(F.col("key").isin(*only))
-    records = computed_once(objects_in(F.col("value"))).alias("records")
-    lists = lists.select("run_at", "version", F.col("key").alias("table_name"), records)
+    records = computed_once(F.filter("value", is_object)).alias("records")
+    lists = lists.select("version", F.col("key").alias("table_name"), records)
     return lists.where(F.size("records") > 0)
 
 
@@ -76,9 +75,9 @@ def table_records(payloads: DataFrame, table: str) -> DataFrame:
 
     A field that is missing or does not fit its column is null; extra fields are ignored.
     """
-    lists = record_lists(payloads, only=[table])
-    records = lists.select("run_at", "version", F.explode("records").alias("record"))
-    return unfold(records, "record", RAW_TABLES[table].types)
+    element = F.explode(list_under(F.col("body"), "tables", table)).alias("record")
+    elements = payloads.withColumn("version", version_name()).select("run_at", "version", element)
+    return unfold(elements.where(is_object(F.col("record"))), "record", RAW_TABLES[table].types)
 
 
 def newest_records(payloads: DataFrame, table: str) -> DataFrame | None:

@@ -6,10 +6,12 @@ import json
 from datetime import date, datetime, timedelta
 from itertools import product
 
+import pytest
+
 from plantlake.functions.times import readable_time
 from plantlake.sources.current import CurrentTables
 from plantlake.sources.delivery import Delivery
-from plantlake.sources.payloads import newest_records, table_records
+from plantlake.sources.payloads import UnpackedPayloads, newest_records, table_records
 from plantlake.sources.response_files import read_response_files
 from tests.comparing import assert_same_rows, rows_of
 from tests.deliveries import UNREADABLE_TIMES, body, deliver, frame, responses
@@ -17,19 +19,30 @@ from tests.deliveries import UNREADABLE_TIMES, body, deliver, frame, responses
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 4, day, 0, 0, 7) for day in (7, 8, 9))
 
 
-def records(spark, table: str, *bodies: str | None):
-    payloads = frame(spark, "api_payloads", responses({MONDAY: list(bodies)}))
-    return table_records(payloads, table)
+def unpacked_records(payloads, table: str):
+    unpacked = UnpackedPayloads(payloads)
+    return unpacked.records(table, unpacked.versions[table])
+
+
+@pytest.fixture(params=[table_records, unpacked_records])
+def records(spark, request):
+    """Reads a table from bodies, each a run of its own, alone or along with all other tables."""
 
+    def read(table: str, *bodies: str | None):
+        runs = {MONDAY + timedelta(seconds=i): [text] for i, text in enumerate(bodies)}
+        return request.param(frame(spark, "api_payloads", responses(runs)), table)
 
-def test_only_a_body_that_is_one_whole_object_gives_records(spark):
+    return read
+
+
+def test_only_a_body_that_is_one_whole_object_gives_records(records):
     good = body(shifts=[{"shift_id": 1}])
     broken = [None, "", good[:-1], good + "x", good + good, f"[{good}]", good.replace('"', "'")]
     broken += [good + "]", good + ",1", '{"tables": [{"shifts": [{"shift_id": 1}]}]}']
-    assert records(spark, "shifts", f"\n {good}\n", *broken).count() == 1
+    assert records("shifts", f"\n {good}\n", *broken).count() == 1
 
 
-def test_a_body_damaged_anywhere_is_read_as_a_strict_parser_reads_it(spark):
+def test_a_body_damaged_anywhere_is_read_as_a_strict_parser_reads_it(records):
     whole = '{"a": [1.5, "x"], "tables": {"b": [true], "shifts": [{"shift_id": 1}, {}]}, "c": null}'
     damaged = [whole[:at] for at in range(len(whole))]
     for at, noise in product(range(len(whole)), ["", *'"{}[],:0x\\\n']):
@@ -41,42 +54,44 @@ def test_a_body_damaged_anywhere_is_read_as_a_strict_parser_reads_it(spark):
         except (ValueError, KeyError, TypeError):
             return 0
 
-    runs = {MONDAY + timedelta(seconds=i): [text] for i, text in enumerate(damaged)}
-    found = table_records(frame(spark, "api_payloads", responses(runs)), "shifts")
-    counts = {runs[start][0]: n for start, n in rows_of(found.groupBy("run_at").count())}
+    def body_of(version: str) -> str:
+        return damaged[(datetime.fromisoformat(version) - MONDAY).seconds]
+
+    found = rows_of(records("shifts", *damaged).groupBy("version").count())
+    counts = {body_of(version): number for version, number in found}
     assert counts == {text: count(text) for text in damaged if count(text)}
 
 
-def test_a_field_that_does_not_fit_is_null_and_spoils_nothing_else(spark):
+def test_a_field_that_does_not_fit_is_null_and_spoils_nothing_else(records):
     readings = [
         {"reading_id": 1, "value": "overrange", "unit": 5, "is_anomaly": 1, "quality_score": 9},
         {"reading_id": 2, "value": 3, "unit": "rpm", "is_anomaly": True, "quality_score": 1.5},
         {"reading_id": 2**63, "value": "NaN", "unit": {}, "is_anomaly": "true", "extra": 1},
     ]
-    typed = records(spark, "sensor_readings", body(sensor_readings=[*readings, 7, None, []]))
+    typed = records("sensor_readings", body(sensor_readings=[*readings, 7, None, []]))
     assert_same_rows(
         typed.select("reading_id", "value", "unit", "is_anomaly", "quality_score"),
         [(1, None, None, None, 9), (2, 3.0, "rpm", True, None), (None,) * 5],
     )
 
 
-def test_text_stays_text_whatever_it_looks_like(spark):
+def test_text_stays_text_whatever_it_looks_like(records):
     names = ["5", "-1.5e3", "true", "null", "[1]", '{"a": 1}', "Mañana 😀", "", 'a"\\']
     shifts = [{"shift_name": name} for name in names]
     unescaped = json.dumps({"tables": {"shifts": shifts}}, ensure_ascii=False)
-    found = records(spark, "shifts", body(shifts=shifts), unescaped).select("shift_name")
+    found = records("shifts", body(shifts=shifts), unescaped).select("shift_name")
     assert_same_rows(found, [(name,) for name in names] * 2)
 
 
-def test_json_inside_a_string_is_neither_a_list_nor_a_record(spark):
+def test_json_inside_a_string_is_neither_a_list_nor_a_record(records):
     quoted = [body(shifts='[{"shift_id": 1}]'), body(shifts=['{"shift_id": 2}', {"shift_id": 3}])]
     escaped = [text.replace('"[', r'"\u005B').replace('"{', r'"\u007b') for text in quoted]
-    assert_same_rows(records(spark, "shifts", *quoted, *escaped).select("shift_id"), [(3,), (3,)])
+    assert_same_rows(records("shifts", *quoted, *escaped).select("shift_id"), [(3,), (3,)])
 
 
-def test_dates_must_be_real_and_written_in_full(spark):
+def test_dates_must_be_real_and_written_in_full(records):
     days = ["2025-01-02", "2025-1-2", "2025-02-30", "2025-01-02 10:00:00", "2025", 20250102]
-    typed = records(spark, "operators", body(operators=[{"hire_date": day} for day in days]))
+    typed = records("operators", body(operators=[{"hire_date": day} for day in days]))
     assert_same_rows(typed.select("hire_date"), [(date(2025, 1, 2),)] + [(None,)] * 5)
 
 
