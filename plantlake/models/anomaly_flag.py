@@ -16,7 +16,7 @@ from plantlake.models.sensor_profiles import sensor_profiles, standard_score
 from plantlake.operators.joins import lookup
 from plantlake.operators.readings import breached_side, is_measurement, timed
 from plantlake.plant import open_plant
-from plantlake.session import store, work_folder
+from plantlake.session import materialize, store, work_folder
 
 # The distances from normal, in spreads, at which the fitted curve may bend.
 _KNOTS = (0, 2, 3, 4)
@@ -55,9 +55,10 @@ class AnomalyModel:
     def train(cls, readings: DataFrame, sensors: DataFrame, model_dir: str) -> AnomalyModel:
         """Learn from the readings that have a flag, and save the model in a new folder.
 
-        The regression iterates over counts of traits, so the readings are read just twice.
+        The readings are derived once, and the regression iterates over counts of their traits.
         """
-        labelled = readings.where(present("is_anomaly"))
+        needed = readings.select("sensor_id", "value", "quality_score", "is_anomaly")
+        labelled = materialize(needed.where(present("is_anomaly")), "labelled")
         profiles = store(sensor_profiles(labelled, sensors), f"{model_dir}/profiles")
         traits = _traits()
         counts = lookup(labelled, profiles, "sensor_id").withColumns(traits)

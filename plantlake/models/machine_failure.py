@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,12 +42,18 @@ def logged_signs(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     return signs.withColumns(dict.fromkeys(("readings", "anomalies", "drift"), F.lit(0)))
 
 
-def all_signs(plant: Plant, profiles: DataFrame, last_day: date) -> DataFrame:
-    """The logged signs, and those of the readings up to ``last_day``."""
+def dated_readings(plant: Plant, last_day: date) -> DataFrame:
+    """What the model needs of each reading up to ``last_day``."""
     readings = timed(plant.clean("sensor_readings"), Period(CALENDAR.first_day, last_day))
+    day = utc_day("reading_time").alias("day")
+    return readings.select("machine_id", "sensor_id", day, "value", "is_anomaly")
+
+
+def all_signs(plant: Plant, readings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The logged signs, and those of the readings."""
     measured = lookup(readings, profiles, "sensor_id").select(
         "machine_id",
-        utc_day("reading_time").alias("day"),
+        "day",
         F.lit(1).alias("readings"),
         F.col("is_anomaly").cast("int").alias("anomalies"),
         clamp(standard_score(), -4, 4).alias("drift"),
@@ -149,7 +155,7 @@ class FailureModel:
 
     def score(self, plant: Plant, period: Period) -> DataFrame:
         """The ``risk`` of every machine_id on every score_date of ``period``."""
-        signs = all_signs(plant, self.profiles, period.last_day)
+        signs = all_signs(plant, dated_readings(plant, period.last_day), self.profiles)
         days = wear_features(machine_days(signs, plant.raw("machines"), period))
         return _with_risk(days, self.regression, period)
 
@@ -162,10 +168,11 @@ def predict_machine_failure(
 ) -> DataFrame:
     """Train on what was known before ``period``, save the model and score each day of it."""
     plant, model_dir = open_plant(spark, data_dir), model_dir or work_folder(spark, "failure-model")
-    before = Period(CALENDAR.first_day, period.first_day - timedelta(days=1))
-    profiles = sensor_profiles(timed(plant.clean("sensor_readings"), before), plant.raw("sensors"))
+    readings = materialize(dated_readings(plant, period.last_day), "readings")
+    past = readings.where(F.col("day") < period.first_day)
+    profiles = sensor_profiles(past, plant.raw("sensors"))
     profiles = store(profiles, f"{model_dir}/profiles")
-    signs, logs = all_signs(plant, profiles, period.last_day), plant.raw("maintenance_logs")
+    signs, logs = all_signs(plant, readings, profiles), plant.raw("maintenance_logs")
     regression, scored = train_and_score(signs, plant.raw("machines"), logs, period)
     regression.save(f"{model_dir}/regression")
     return scored
