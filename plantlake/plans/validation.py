@@ -57,7 +57,8 @@ def validate_readings(
 ) -> DataFrame:
     """Split raw readings into accepted and quarantined rows, and count the verdicts per sensor.
 
-    One pass writes both tables, as the folders ``outcome=accepted`` and ``outcome=quarantine``.
+    One pass writes both tables, as ``outcome=accepted`` and ``outcome=quarantine`` in the new
+    folder ``target_dir``.
     """
     plant = open_plant(spark, data_dir)
     rows = with_verdicts(plant.raw("sensor_readings"), plant.raw("sensors"), plant.raw("machines"))
