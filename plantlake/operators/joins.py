@@ -6,9 +6,13 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.session import fits_broadcast, materialize, shuffle_partitions
+
+_SALT = "_salt"
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key.
@@ -23,6 +27,25 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(ungrouped, list(keys), how)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, salt: Column | str, how: str = "left"
+) -> DataFrame:
+    """A lookup that splits a hot key itself, for narrow rows whose skew in bytes is too slight
+    for adaptive execution to act on. ``salt`` must vary among the rows of one key.
+
+    ``table`` is stored, and broadcast if its files are within the broadcast threshold. Otherwise
+    its rows are copied once for each salt that occurs with their key, so that only frequent keys
+    are copied often. ``rows`` are then read twice.
+    """
+    table = materialize(table, "lookup")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(salt), F.lit(shuffle_partitions(rows))))
+    copies = salted.select(*keys, _SALT).distinct().join(table, list(keys))
+    # Both sides would otherwise be allowed to stay partitioned by the keys alone.
+    return salted.join(copies.repartition(*keys, _SALT), [*keys, _SALT], how).drop(_SALT)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The result has the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}

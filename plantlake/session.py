@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.sources.locations import Location, OwnFolder
@@ -35,6 +40,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Listing a year of daily folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # These can only be chosen when a session starts.
@@ -54,6 +61,9 @@ CONCURRENT_JOBS = 8
 SMALL_BYTES_SETTING = "spark.plantlake.smallTableBytes"
 SMALL_BYTES = 16 << 20
 
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(
     name: str = "plantlake", master: str | None = None, settings: dict[str, str] | None = None
@@ -92,6 +102,24 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return (_shared_space(spark) / f"{purpose}-{uuid.uuid4().hex}").path
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    package = Path(__file__).parent
+    with _shipping:
+        # A package that was imported from an archive came with --py-files and is there already.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = OwnFolder(_shared_space(spark), "library-")
+        folder.publish_bytes(f"{folder.name}.zip", content.getvalue())
+        folder.remove_at_exit()
+        spark.sparkContext.addPyFile(f"{folder.path}/{folder.name}.zip")
+        _shipped_to.add(spark.sparkContext)
+
+
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table at ``path`` and return them as read back."""
     rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
@@ -110,15 +138,29 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     return stored
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are small, by the estimate that Spark plans joins with."""
     limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < limit
+    return _stored_bytes(rows) < limit
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are within the session's broadcast threshold."""
+    settings = stored.sparkSession._jsparkSession.sessionState().conf()
+    return _stored_bytes(stored) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to multiply. Adaptive execution would go by their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def concurrently(

@@ -52,11 +52,14 @@ class Location:
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create the file ``name`` in this folder so that readers see all of it or nothing."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)
