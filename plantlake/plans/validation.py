@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from plantlake.functions.times import CALENDAR
 from plantlake.operators.cleaning import with_reading_time
 from plantlake.operators.joins import lookup, stack
-from plantlake.operators.repeats import split_off_suspects
 from plantlake.plant import open_plant
 from plantlake.session import spread, store, work_folder
 
@@ -31,10 +30,9 @@ def with_verdicts(readings: DataFrame, sensors: DataFrame, machines: DataFrame)
     def known(master: DataFrame, key: str) -> DataFrame:
         return master.select(key, F.lit(True).alias(f"known_{key}")).distinct()
 
-    singles, suspects = split_off_suspects(readings, "reading_id")
-    counted = suspects.groupBy(suspects.columns).count()
+    counted = readings.groupBy(readings.columns).count()
     # Originals and repeats both use the count, so they share the shuffle that compares whole rows.
-    originals = singles.union(counted.where(F.col("count") > 0).drop("count"))
+    originals = counted.where(F.col("count") > 0).drop("count")
     surplus = counted.where(F.col("count") > 1).withColumn("count", F.col("count") - 1)
     checked = lookup(with_reading_time(originals), known(sensors, "sensor_id"), "sensor_id")
     checked = lookup(checked, known(machines, "machine_id"), "machine_id")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -127,8 +126,7 @@ class DeliveredPlant(Plant):
             return self.clean(fact.source)
         is_text = RAW_TABLES[fact.source].types[fact.dated_by] == "string"
         covers = period.covers_text if is_text else period.covers
-        clean = replace(CLEANERS[fact.source], ids_first=False)
-        return clean(self.raw(fact.source).where(covers(fact.dated_by)))
+        return CLEANERS[fact.source](self.raw(fact.source).where(covers(fact.dated_by)))
 
 
 class StoredPlant(Plant):

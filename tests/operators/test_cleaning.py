@@ -1,4 +1,4 @@
-"""The rules of the processed layer, and the search for repeats that avoids a shuffle."""
+"""The rules of the processed layer."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantlake.operators.cleaning import CLEANERS, Cleaner
-from plantlake.operators.repeats import drop_repeats, split_off_suspects
 from tests.comparing import assert_same_rows
 from tests.deliveries import frame
 
@@ -67,17 +66,10 @@ def test_a_table_can_add_types_and_rules_of_its_own(spark):
     assert_same_rows(cleaner(raw), [(1, 7), (2, None)])
 
 
-@pytest.mark.parametrize("max_masks", [0, 1000])
-def test_dropping_repeats_by_id_equals_distinct(at_scale, max_masks):
+def test_a_hot_row_and_extreme_ids_stay_once(at_scale):
     pick = random.Random(0).choice
     ids = [*range(-70, 600), 2**63 - 1, -(2**63), None]
     rows = [(i, pick(["a", None])) for i in ids for _ in range(pick([1] * 60 + [2] * 9 + [3, 4]))]
     rows += [(63, "hot")] * 500 + [(None, "a"), (2**63 - 1, "a"), (-(2**63), "a")] * 2
-    assert_same_rows(drop_repeats(frame(at_scale, DDL, rows), "id", max_masks), set(rows))
-
-
-def test_only_the_rows_of_repeated_ids_are_suspects(at_scale):
-    rows = frame(at_scale, DDL, [(i, "a") for i in [*range(1000), 0, 63, 700]])
-    singles, suspects = split_off_suspects(rows, "id")
-    assert_same_rows(suspects, [(0, "a"), (63, "a"), (700, "a")] * 2)
-    assert singles.count() == 997
+    identified = {row for row in rows if row[0] is not None}
+    assert_same_rows(Cleaner("id")(frame(at_scale, DDL, rows)), identified)

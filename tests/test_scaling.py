@@ -39,9 +39,10 @@ def test_a_search_through_the_runs_reads_the_last_one_first(spark, sample_dir, p
     assert re.search(r"PushedFilters: .*EqualTo\(run_at,2025-04-05", plan_of(batches[0]))
 
 
-def test_rows_that_are_no_suspects_are_read_by_the_columns_in_use(at_scale, sample_dir, plan_of):
-    values = open_plant(at_scale, sample_dir).clean("sensor_readings").select("value")
-    assert "ReadSchema: struct<reading_id:bigint,value:double>" in plan_of(values)
+def test_cleaning_is_one_scan_and_one_shuffle_at_any_size(spark, at_scale, sample_dir, plan_of):
+    for session in (spark, at_scale):
+        plan = plan_of(open_plant(session, sample_dir).clean("sensor_readings"), "simple")
+        assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
 @pytest.mark.parametrize("name", ["fact_alerts", "fact_production", "fact_quality"])
