@@ -16,13 +16,11 @@ from plantlake.operators.masters import machine_lines
 from plantlake.operators.readings import timed
 from plantlake.operators.running import running_sum
 from plantlake.operators.sessions import with_session
-from plantlake.operators.tallies import literal_table
 from plantlake.operators.timelines import Timelines
 from plantlake.plant import open_plant
+from plantlake.schemas import ALERT_TARGETS
 from plantlake.session import materialize
-
-# The minutes within which an alert of each severity should be acknowledged, and resolved.
-RESPONSE_TARGETS = {"critical": (5, 60), "high": (15, 240), "medium": (60, 480), "low": (240, 1440)}
+from plantlake.sources.delivery import Delivery
 
 
 def alert_sla_by_type(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
@@ -61,22 +59,21 @@ def alert_target_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of alerts acknowledged and resolved within target, per month, line and severity.
 
     Unlike a mean time to resolution, this counts an alert that is still open as a miss. Severities
-    are read ignoring case and outer blanks; those without a target are left out.
+    are read ignoring case and outer blanks. The strictest of a severity's ``alert_targets`` holds;
+    without one, its alerts are counted and its other figures are null.
     """
     plant = open_plant(spark, data_dir)
-    targets = [(severity, *minutes) for severity, minutes in RESPONSE_TARGETS.items()]
-    targets = literal_table(spark, targets, "severity string, to_acknowledge int, to_resolve int")
-    # There are four targets.
-    alerts = (
-        plant.clean("alerts")
-        .where(CALENDAR.covers("triggered_at"))
-        .withColumn("severity", plain("severity"))
-        .join(F.broadcast(targets), "severity")
+    targets = Delivery(spark, data_dir).planning(ALERT_TARGETS)
+    targets = targets.groupBy(plain("severity").alias("severity")).agg(
+        F.min("ack_target_min").alias("to_acknowledge"),
+        F.min("resolve_target_min").alias("to_resolve"),
     )
+    alerts = plant.clean("alerts").where(CALENDAR.covers("triggered_at"))
+    alerts = lookup(alerts.withColumn("severity", plain("severity")), targets, "severity")
 
     def in_time(moment: str, target: str) -> Column:
         minutes = elapsed("triggered_at", moment, timedelta(minutes=1))
-        return F.count_if(minutes.between(0, F.col(target)))
+        return F.when(F.count(target) > 0, F.count_if(minutes.between(0, F.col(target))))
 
     return (
         lookup(alerts, machine_lines(plant.raw("machines")), "machine_id")

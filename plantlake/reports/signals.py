@@ -199,12 +199,13 @@ def sensor_drift_trends(
 
     The trend is the least-squares line through the daily means of the unflagged measurements.
     ``days_to_limit`` counts from the sensor's last day, and is null beyond the horizon. Sensors
-    with few days left are the ones to recalibrate before they raise alarms.
+    with few days left are the ones to recalibrate before they raise alarms. A sensor with fewer
+    than ``min_days`` days has its row, but no trend yet.
     """
     plant = open_plant(spark, data_dir)
     normal = present("sensor_id") & is_measurement() & ~flagged()
     day = F.unix_date("day")
-    slope = F.regr_slope("level", day)
+    slope = F.when(F.count("*") >= min_days, F.regr_slope("level", day))
     trends = (
         timed(plant.clean("sensor_readings").where(normal))
         .groupBy("sensor_id", utc_day("reading_time").alias("day"))
@@ -216,7 +217,6 @@ def sensor_drift_trends(
             (F.avg("level") + slope * (F.max(day) - F.avg(day))).alias("last_level"),
             slope.alias("drift_per_day"),
         )
-        .where(F.col("day_count") >= min_days)
     )
     level, drift = F.col("last_level"), F.col("drift_per_day")
     lower, upper, later = F.col("lower_limit"), F.col("upper_limit"), level + drift * horizon_days

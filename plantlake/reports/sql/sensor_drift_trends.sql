@@ -6,12 +6,11 @@ WITH days AS (
 ),
 trends AS (
     SELECT sensor_id, count(*) AS day_count, max(day) AS last_day,
-        regr_slope(level, day - DATE '2020-01-01') AS slope,
+        if(count(*) >= 7, regr_slope(level, day - DATE '2020-01-01'), NULL) AS slope,
         avg(level) + slope * (last_day - DATE '2020-01-01' - avg(day - DATE '2020-01-01'))
             AS last_level
     FROM days
     GROUP BY sensor_id
-    HAVING count(*) >= 7
 )
 SELECT sensor_id, day_count, last_day, last_level, slope AS drift_per_day,
     CASE

@@ -61,6 +61,16 @@ _DECLARED = {
 
 RAW_TABLES = {name: RawTable(name, ddl) for name, ddl in _DECLARED.items()}
 
+# Tables that planners keep by hand. No response carries them.
+ALERT_TARGETS = RawTable(
+    "alert_targets",
+    "target_id bigint, severity string, ack_target_min bigint, resolve_target_min bigint",
+)
+TECHNICIAN_ROSTER = RawTable(
+    "technician_roster",
+    "roster_id bigint, operator_id bigint, factory_id bigint, work_date date, job_slots bigint",
+)
+
 # One response of the source's API per row; a run is all responses with one run_at.
 PAYLOADS = RawTable("api_payloads", "payload_id bigint, run_at timestamp, body string")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantlake.functions.measures import present
 from plantlake.schemas import API_ONLY_TABLES, PAYLOADS, RAW_TABLES, RawTable
 from plantlake.session import concurrently, prepare
 from plantlake.sources.locations import Location
@@ -40,6 +41,12 @@ class Delivery:
         records = self._newest(name)
         return self.spark.createDataFrame([], RAW_TABLES[name].ddl) if records is None else records
 
+    def planning(self, table: RawTable) -> DataFrame:
+        """The rows with an id of a table that planners keep; none if they have not put it here."""
+        if not self._location(table).exists():
+            return self.spark.createDataFrame([], table.ddl)
+        return self._read(table).where(present(table.id_column))
+
     def find(self, name: str) -> DataFrame | None:
         """A raw table as far as it was delivered, or None if it never was."""
         if name in API_ONLY_TABLES:

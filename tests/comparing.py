@@ -10,8 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plantlake.schemas import PAYLOADS, RAW_TABLES
 from plantlake.twin_sql import twin_sql, with_twins
+from tests.deliveries import TABLES
 
 # The first column of these is any unique number.
 FREELY_KEYED = ("fact_alerts", "fact_maintenance", "fact_production", "fact_quality")
@@ -31,7 +31,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of a delivery as a view."""
     database = duckdb.connect()
-    for name in (*RAW_TABLES, PAYLOADS.name):
+    for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

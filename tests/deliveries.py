@@ -12,9 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlake.schemas import API_ONLY_TABLES, PAYLOADS, RAW_TABLES, RawTable
+from plantlake.schemas import (
+    ALERT_TARGETS,
+    API_ONLY_TABLES,
+    PAYLOADS,
+    RAW_TABLES,
+    TECHNICIAN_ROSTER,
+    RawTable,
+)
 
-TABLES = {**RAW_TABLES, PAYLOADS.name: PAYLOADS}
+TABLES = RAW_TABLES | {table.name: table for table in (PAYLOADS, ALERT_TARGETS, TECHNICIAN_ROSTER)}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -93,6 +100,14 @@ CHOICES = {
     "sample_size": [-1, 0, 2, 20, 200],
 }
 
+AWKWARD_TARGETS = [
+    (1, "high", 15, 240),
+    (2, " HIGH", 30, 5),
+    (3, "critical", None, 60),
+    (4, None, 1, 1),
+    (None, "low", 240, 1440),
+]
+
 UNREADABLE_TIMES = [
     "",
     "n/a",
@@ -125,14 +140,17 @@ class AwkwardPlant:
         sizes |= dict(maintenance_logs=120, production_orders=14)
         exported = [name for name in RAW_TABLES if name not in API_ONLY_TABLES]
         tables = {name: self.rows(name, sizes.get(name, 7)) for name in exported}
-        return {**tables, "api_payloads": self.payloads()}
+        tables["api_payloads"] = self.payloads()
+        targets = [dict(zip(ALERT_TARGETS.columns, target)) for target in AWKWARD_TARGETS]
+        roster = self.rows(TECHNICIAN_ROSTER.name, 60)
+        return tables | dict(alert_targets=targets, technician_roster=roster)
 
     def rows(self, table: str, count: int) -> list[dict]:
-        rows, types = [], RAW_TABLES[table].types
+        rows, types = [], TABLES[table].types
         for number in range(1, count + 1):
             for _ in range(2 if self.random.random() < 0.15 else 1):
                 row = {name: self.value(name, kind) for name, kind in types.items()}
-                row[RAW_TABLES[table].id_column] = number
+                row[TABLES[table].id_column] = number
                 if table == "alerts":
                     row["resolved_at"] = row["triggered_at"] + self.handling_time()
                 row = {name: None if self.random.random() < 0.06 else v for name, v in row.items()}
