@@ -1,9 +1,9 @@
 """Aggregates over the span of time that ends at each row, in linear time.
 
 A sliding window frame, like a range join, costs rows times rows per span. With the time axis cut
-into slices that divide the span, a span is the tail of one slice, some whole slices and the head of
+into the same slices every span, a span is the tail of one slice, some whole slices and the head of
 the row's own slice. Heads and tails are running aggregates, and no task sorts more than two slices
-of one key.
+of one key. The more rows a key has, the finer it is cut.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import computed_once, or_zero
+from plantlake.functions.measures import computed_once, or_zero, present
 from plantlake.functions.times import micros, slice_start
 from plantlake.operators.joins import lookup, stack
 from plantlake.operators.timelines import Timelines
 
+# Even if all n rows of a key fall into one span, a slice has only about this many times sqrt(n).
+_ROWS_PER_SLICE_ROOT = 4
+
 
 def _now_and_one_span_later(rows: DataFrame, time: str, span: timedelta) -> DataFrame:
     """Each row at its own instant ``_at``, and as an ``_echo`` at the instant that it expires."""
@@ -26,10 +29,10 @@ def _now_and_one_span_later(rows: DataFrame, time: str, span: timedelta) -> Data
     return echoed.withColumn("_at", F.unix_micros(time) + delay)
 
 
-def _tail(key: str) -> WindowSpec:
+def _tail(key: str, include_now: bool = True) -> WindowSpec:
     """The rest of a row's slice from its own instant on: echoes there have not expired yet."""
     backwards = Window.partitionBy(key, "_slice").orderBy(F.desc("_at"))
-    return backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return backwards.rangeBetween(Window.unboundedPreceding, 0 if include_now else -1)
 
 
 def _head(key: str, include_now: bool) -> WindowSpec:
@@ -98,36 +101,63 @@ def _merge_moments(one: Column, other: Column) -> Column:
     )
 
 
-def _whole_slices(
-    rows: DataFrame, key: str, time: str, value: str, span: timedelta, width: timedelta
-) -> DataFrame:
-    """Per key and ``_slice``, the moments of the earlier slices that all its spans cover."""
-    in_between = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - micros(span), -1)
-    whole = F.aggregate(F.collect_list("_moments").over(in_between), _no_moments(), _merge_moments)
+def _with_pooled(rows: DataFrame, name: str, moments: Column, frame: WindowSpec) -> DataFrame:
+    """Add the moments of all sets in a running frame. Deviations are taken from the mean of the
+    frame's first set, which every longer frame has too, so that they stay small."""
+    based = rows.withColumn(name, F.first(moments["mean"], ignorenulls=True).over(frame))
+    step = moments["mean"] - F.col(name)
+    count = F.sum(moments["n"]).over(frame)
+    shift = F.sum(moments["n"] * step).over(frame) / count
+    squares = F.sum(moments["squares"] + moments["n"] * step * step).over(frame)
+    pooled = F.struct(
+        or_zero(count).alias("n"),
+        or_zero(F.col(name) + shift).alias("mean"),
+        F.greatest(squares - count * shift * shift, F.lit(0.0)).alias("squares"),
+    )
+    return based.withColumn(name, pooled)
+
+
+def _own_slice(at: Column, span: timedelta) -> Column:
+    """The start of an instant's slice. Without a ``_width``, that is the whole span."""
+    into_span = at - slice_start(at, span)
+    return at - F.coalesce(into_span % F.col("_width"), into_span)
+
+
+def _whole_slices(rows: DataFrame, key: str, time: str, value: str, span: timedelta) -> DataFrame:
+    """Per key and ``_slice``, the moments of the earlier slices that all its spans cover.
+
+    They are a tail and a head again, of slices instead of rows.
+    """
+    start = F.timestamp_micros(_own_slice(F.unix_micros(time), span)).alias("_start")
+    slices = rows.groupBy(key, start).agg(_moments(F.col(value)).alias("_moments"))
+    echo, moments = F.col("_echo"), F.col("_moments")
     return (
-        rows.groupBy(key, slice_start(F.unix_micros(time), width).alias("_slice"))
-        .agg(_moments(F.col(value)).alias("_moments"))
-        .select(key, "_slice", whole.alias("_whole"))
+        _now_and_one_span_later(slices, "_start", span)
+        .withColumn("_slice", slice_start(F.col("_at"), span))
+        .transform(_with_pooled, "_tail", F.when(echo, moments), _tail(key, include_now=False))
+        .where(~echo)
+        .transform(_with_pooled, "_head", moments, _head(key, include_now=False))
+        .withColumn("_whole", _merge_moments(F.col("_tail"), F.col("_head")))
+        .select(key, F.col("_at").alias("_slice"), "_whole")
     )
 
 
 def trailing_moments(
-    rows: DataFrame, timelines: Timelines, time: str, value: str, span: timedelta, slices: int = 24
+    rows: DataFrame, timelines: Timelines, time: str, value: str, span: timedelta
 ) -> DataFrame:
     """Describe the values of each row's key from ``span`` before it up to its time, exclusive.
 
-    Adds ``baseline_count``, ``baseline_mean`` and the sample ``baseline_deviation``. A busy key has
-    ``slices`` per span, which spreads it over more tasks; any other key has one.
+    Adds ``baseline_count``, ``baseline_mean`` and the sample ``baseline_deviation``. A busy key
+    has slices in proportion to the square root of its rows; any other has one per span. ``rows``
+    are read twice.
     """
-    if micros(span) % slices:
-        raise ValueError(f"{span} cannot be cut into {slices} equal slices.")
-    key, width, at, echo = timelines.key, span / slices, F.col("_at"), F.col("_echo")
-    marked = lookup(rows, timelines.busy.select(key, F.lit(True).alias("_busy")), key)
-    own_slice = F.when(F.col("_busy"), slice_start(at, width)).otherwise(slice_start(at, span))
-    whole_slices = _whole_slices(marked.where("_busy"), key, time, value, span, width)
+    key, echo = timelines.key, F.col("_echo")
+    width = F.ceil(micros(span) / F.ceil(F.sqrt("count") / _ROWS_PER_SLICE_ROOT))
+    marked = lookup(rows, timelines.busy.select(key, width.alias("_width")), key)
+    whole_slices = _whole_slices(marked.where(present("_width")), key, time, value, span)
     merged = (
         _now_and_one_span_later(marked, time, span)
-        .withColumn("_slice", own_slice)
+        .withColumn("_slice", _own_slice(F.col("_at"), span))
         .withColumn("_tail", _moments(F.when(echo, F.col(value)), _tail(key)))
         .where(~echo)
         .withColumn("_head", _moments(F.col(value), _head(key, include_now=False)))

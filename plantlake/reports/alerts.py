@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import plain, present, ratio
+from plantlake.functions.measures import plain, present, ratio, sums
 from plantlake.functions.times import CALENDAR, Period, elapsed, key_date
 from plantlake.operators.components import connected_components
 from plantlake.operators.dimensions import requires_ack
@@ -41,17 +41,17 @@ def alert_sla_by_type(spark: SparkSession, data_dir: str, year: int = 2025) -> D
 
 def unacknowledged_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where alerts go unattended: their number, share and oldest date per line and severity."""
-    alerts = open_plant(spark, data_dir).fact(
-        "fact_alerts", "line_sk", "severity_level", "acknowledged_flag", "date_sk"
-    )
-    unattended = ~F.col("acknowledged_flag")
-    return alerts.groupBy(
-        "line_sk", "severity_level", requires_ack("severity_level").alias("requires_ack")
-    ).agg(
-        F.count("*").alias("alert_count"),
-        F.count_if(unattended).alias("unacknowledged"),
-        (F.count_if(unattended) / F.count("*")).alias("unacknowledged_share"),
-        F.min(F.when(unattended, F.col("date_sk"))).alias("oldest_date_sk"),
+    unattended, by = ~F.col("acknowledged_flag"), ["line_sk", "severity_level"]
+    figures = {
+        "alert_count": F.count("*"),
+        "unacknowledged": F.count_if(unattended),
+        "oldest_date_sk": F.min(F.when(unattended, F.col("date_sk"))),
+    }
+    parts = open_plant(spark, data_dir).subtotals("fact_alerts", by, figures)
+    return parts.groupBy(*by, requires_ack("severity_level").alias("requires_ack")).agg(
+        *sums("alert_count", "unacknowledged"),
+        (F.sum("unacknowledged") / F.sum("alert_count")).alias("unacknowledged_share"),
+        F.min("oldest_date_sk").alias("oldest_date_sk"),
     )
 
 
@@ -168,8 +168,9 @@ def group_incidents(alerts: DataFrame, machines: DataFrame, gap: timedelta) -> D
     scopes = """stack(2,
         false, machine_id, '',
         true, line_id, alert_type) AS (on_line, place, kind)"""
+    alerts = alerts.where(present(*identity)).select(*identity, "alert_type").distinct()
     scoped = (
-        lookup(alerts.where(present(*identity)), machine_lines(machines), "machine_id")
+        lookup(alerts, machine_lines(machines), "machine_id")
         .selectExpr(*identity, scopes)
         .where(present(*scope))
     )

@@ -88,14 +88,14 @@ def rolling_outlier_readings(
     span: timedelta = 24 * HOUR,
     sigmas: float = 3.0,
     min_baseline: int = 10,
-    slices: int = 24,
 ) -> DataFrame:
     """Readings that stray from their own sensor's last 24 hours, whether flagged or not."""
     plant = open_plant(spark, data_dir)
     readings = timed(plant.clean("sensor_readings").where(present("sensor_id", "value")))
-    readings = readings.select("reading_id", "sensor_id", "reading_time", "value")
-    sensors = Timelines(plant.raw("sensor_readings"), "sensor_id")
-    baselines = trailing_moments(readings, sensors, "reading_time", "value", span, slices)
+    values = readings.select("reading_id", "sensor_id", "reading_time", "value")
+    values = materialize(values, "values")
+    sensors = Timelines(values, "sensor_id")
+    baselines = trailing_moments(values, sensors, "reading_time", "value", span)
     deviation = F.col("baseline_deviation")
     trusted = (F.col("baseline_count") >= min_baseline) & (deviation > 1e-6)
     z_score = F.when(trusted, (F.col("value") - F.col("baseline_mean")) / deviation)

@@ -94,8 +94,8 @@ def test_trailing_events_include_both_ends_of_the_span(spark):
     assert_same_rows(found, [(*probe, *evidence(*probe[:2])) for probe in probes])
 
 
-@pytest.mark.parametrize("busy_above, slices", [(0, 24), (200, 5), (10_000, 24)])
-def test_trailing_moments_forget_an_extreme_value_completely(spark, busy_above, slices):
+@pytest.mark.parametrize("busy_above", [0, 200, 10_000])
+def test_trailing_moments_forget_an_extreme_value_completely(spark, busy_above):
     events = random_events(500, seed=7, days=10)
 
     def baseline(key: int, now: datetime) -> tuple:
@@ -104,7 +104,7 @@ def test_trailing_moments_forget_an_extreme_value_completely(spark, busy_above,
         return len(values), mean, statistics.stdev(values) if len(values) > 1 else None
 
     table = frame(spark, EVENTS, events)
-    found = trailing_moments(table, Timelines(table, "key", busy_above), "at", "value", DAY, slices)
+    found = trailing_moments(table, Timelines(table, "key", busy_above), "at", "value", DAY)
     assert_same_rows(found, [(*event, *baseline(*event[:2])) for event in events])
 
 

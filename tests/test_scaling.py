@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plantlake.operators.joins import lookup
 from plantlake.plant import open_plant
-from plantlake.reports.signals import sensor_silence_gaps
+from plantlake.reports.signals import rolling_outlier_readings, sensor_silence_gaps
 from plantlake.reports.telemetry import top_anomalous_sensors
 from plantlake.session import concurrently, materialize, work_folder
 from plantlake.sources.delivery import Delivery
@@ -45,6 +45,12 @@ def test_cleaning_is_one_scan_and_one_shuffle_at_any_size(spark, at_scale, sampl
         assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_rolling_outliers_read_their_narrow_rows_twice(at_scale, sample_dir, plan_of):
+    outliers = rolling_outlier_readings(at_scale, sample_dir)
+    assert not any("sensor_readings" in file for file in outliers.inputFiles())
+    assert len(re.findall("ReadSchema: .*value:double", plan_of(outliers))) == 2
+
+
 @pytest.mark.parametrize("name", ["fact_alerts", "fact_production", "fact_quality"])
 def test_no_dimension_is_broadcast_whatever_its_size(at_scale, sample_dir, plan_of, name):
     plan = plan_of(open_plant(at_scale, sample_dir).fact(name, "line_sk"))
