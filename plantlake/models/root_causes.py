@@ -4,7 +4,8 @@ Every suspect is judged by one measure: of its bad events during the rise, the s
 beyond what was to be expected of it, plus one standard deviation for chance. For a sensor those are
 anomalies, and for a machine anomalies and alerts, expected at their own rate outside rises. For a
 product or shift they are defective units, expected at the rate of the rest of the line in the same
-rise. The ranking points at what to inspect; it proves no cause.
+rise. As far as it is new to the line, or has a greater share of it than before, no more than the
+line's earlier rate is expected of it. The ranking points at what to inspect; it proves no cause.
 """
 
 from __future__ import annotations
@@ -116,28 +117,41 @@ def _equipment_evidence(plant: Plant, rise_days: DataFrame) -> DataFrame:
     return totals.withColumn("expected", usual * F.col("signals")).where(present("rise_start"))
 
 
-def _work_evidence(plant: Plant, output: DataFrame, rise_days: DataFrame) -> DataFrame:
+def _work_evidence(plant: Plant, output: DataFrame, rises: DataFrame) -> DataFrame:
     products = order_products(plant.raw("production_orders"))
-    during = lookup(output, rise_days, "line_id", "day", how="inner")
-    rise_totals = during.groupBy(*_RISE).agg(
-        F.sum("units_produced").alias("all_units"), F.sum("units_defective").alias("all_defects")
+    days = F.explode(F.sequence(F.date_sub("rise_start", BASELINE_DAYS), "rise_end")).alias("day")
+    work = (
+        lookup(output, products, "order_id")
+        .select("*", _as_suspects(product="product_code", shift="shift_id"))
+        .groupBy("line_id", "day", *_SUSPECT)
+        .agg(*sums("units_produced", "units_defective"))
     )
+    during = F.col("day") >= F.col("rise_start")
     totals = (
-        lookup(during, products, "order_id")
-        .select("*", _as_suspects(product="product_code", shift="shift_id"))
-        .where(present("cause"))
-        .groupBy(*_RISE, *_SUSPECT)
-        .agg(F.sum("units_produced").alias("units"), F.sum("units_defective").alias("observed"))
+        lookup(work, rises.select(*_RISE, "baseline_rate", days), "line_id", "day", how="inner")
+        .groupBy(*_RISE, "baseline_rate", *_SUSPECT)
+        .agg(
+            F.sum(F.when(during, F.col("units_produced"))).alias("units"),
+            F.sum(F.when(during, F.col("units_defective"))).alias("observed"),
+            or_zero(F.sum(F.when(~during, F.col("units_produced")))).alias("units_before"),
+        )
     )
-    rest = ratio(F.col("all_defects") - F.col("observed"), F.col("all_units") - F.col("units"))
-    return lookup(totals, rise_totals, *_RISE).withColumn("expected", rest * F.col("units"))
+    line_totals = totals.groupBy(*_RISE, "cause_type").agg(
+        *(F.sum(name).alias(f"all_{name}") for name in ("units", "observed", "units_before"))
+    )
+    share_before, share = ratio("units_before", "all_units_before"), ratio("units", "all_units")
+    familiar = F.least(share_before / share, F.lit(1.0))
+    by_novelty = familiar * ratio("observed", "units") + (1 - familiar) * F.col("baseline_rate")
+    rest = ratio(F.col("all_observed") - F.col("observed"), F.col("all_units") - F.col("units"))
+    suspects = lookup(totals.where(present("cause", "units")), line_totals, *_RISE, "cause_type")
+    return suspects.withColumn("expected", F.least(rest, by_novelty) * F.col("units"))
 
 
-def defect_root_causes(spark: SparkSession, data_dir: str, top_per_type: int = 3) -> DataFrame:
-    """For each rise in a line's defects, the likeliest machines, sensors, products and shifts.
+def defect_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rise in a line's defects, every suspect machine, sensor, product and shift.
 
-    ``score`` runs from 0 to 1 and ``cause_rank`` from 1 per rise. A rise without any suspect has
-    one row without a cause.
+    A suspect is whatever has a ``score`` above 0, which runs up to 1. ``cause_rank`` counts from 1
+    per rise. A rise without any suspect has one row without a cause.
     """
     plant = open_plant(spark, data_dir)
     output = (
@@ -148,22 +162,12 @@ def defect_root_causes(spark: SparkSession, data_dir: str, top_per_type: int = 3
     )
     rises = materialize(defect_rises(output, plant.clean("quality_checks")), "rises")
     rise_days = rises.select(*_RISE, F.explode(F.sequence("rise_start", "rise_end")).alias("day"))
-    evidence = stack(
-        _equipment_evidence(plant, rise_days), _work_evidence(plant, output, rise_days)
-    )
+    evidence = stack(_equipment_evidence(plant, rise_days), _work_evidence(plant, output, rises))
 
     surplus = F.expr("greatest(observed - expected - sqrt(expected), 0)")
     doubt = 1 - surplus / (F.col("observed") + PRIOR_EVENTS)
     score = 1 - doubt * F.when(F.col("broke_down"), 1 - BREAKDOWN_WEIGHT).otherwise(1.0)
-
-    def rank(*within: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), *_SUSPECT))
-
-    suspects = (
-        evidence.select(*_RISE, *_SUSPECT, "observed", "expected", score.alias("score"))
-        .where(F.col("score") > 0)
-        .withColumn("cause_rank", rank(*_RISE, "cause_type"))
-        .where(F.col("cause_rank") <= top_per_type)
-        .withColumn("cause_rank", rank(*_RISE))
-    )
+    rank = F.row_number().over(Window.partitionBy(*_RISE).orderBy(F.desc("score"), *_SUSPECT))
+    scored = evidence.select(*_RISE, *_SUSPECT, "observed", "expected", score.alias("score"))
+    suspects = scored.where(F.col("score") > 0).withColumn("cause_rank", rank)
     return rises.join(suspects, list(_RISE), "left")

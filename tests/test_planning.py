@@ -7,10 +7,13 @@ from datetime import date, datetime, time, timedelta
 from itertools import count, product
 from statistics import mean
 
+import pytest
+
 from plantlake.functions.times import Period
 from plantlake.models.maintenance_plan import breakdown_risks, plan_maintenance_work
 from plantlake.models.root_causes import defect_root_causes
 from plantlake.plant import open_plant
+from tests.comparing import rows_of
 from tests.deliveries import body, deliver, reading, responses
 
 MONDAY = date(2025, 4, 7)
@@ -46,6 +49,31 @@ def test_the_planted_causes_of_a_rise_rank_first(spark, tmp_path):
     assert causes == {"machine": "2", "sensor": "2", "product": "B", "shift": "2"}
 
 
+def rise_on_one_line(folder, changed: dict, **tables: list[dict]) -> str:
+    """Order 1 in shift 1 has 1% of defects; for three days, with some change, it has 12%."""
+    calm = dict(line_id=1, shift_id=1, order_id=1, units_produced=1000, units_defective=10)
+    days = [calm] * 20 + [calm | changed | dict(units_defective=120)] * 3 + [calm] * 5
+    output = [dict(made, output_id=i, production_date=day(i)) for i, made in enumerate(days)]
+    orders = [dict(order_id=1, product_code="A"), dict(order_id=2, product_code="B")]
+    return deliver(folder, production_output=output, production_orders=orders, **tables)
+
+
+@pytest.mark.parametrize(
+    "changed, cause", [(dict(order_id=2), ("product", "B")), (dict(shift_id=2), ("shift", "2"))]
+)
+def test_of_what_fills_a_rise_alone_only_the_newcomer_is_blamed(spark, tmp_path, changed, cause):
+    found = defect_root_causes(spark, rise_on_one_line(tmp_path, changed))
+    assert rows_of(found.select("cause_type", "cause", "cause_rank")) == [(*cause, 1)]
+
+
+def test_all_suspects_are_ranked(spark, tmp_path):
+    at = datetime.combine(day(21), time())
+    readings = [reading(i, at, sensor_id=i % 8, is_anomaly=True) for i in range(80)]
+    machines = [dict(machine_id=1, line_id=1)]
+    data_dir = rise_on_one_line(tmp_path, {}, sensor_readings=readings, machines=machines)
+    assert defect_root_causes(spark, data_dir).where("cause_type = 'sensor'").count() == 8
+
+
 def test_causes_are_ranked_by_score_within_each_rise(spark, learning_dir, awkward_dir):
     for data_dir in (learning_dir, awkward_dir):
         found = defect_root_causes(spark, data_dir).toPandas()
