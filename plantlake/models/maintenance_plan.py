@@ -1,274 +1,153 @@
 """A maintenance plan: a day and a technician for each machine that is due or at risk.
 
-A visit stops the machine's line. The plan therefore prefers days on which the line makes little,
-and days on which other machines of the line can share the stop. It is a greedy plan, not a proven
-optimum.
+A visit stops the machine's line, so it loses what the line usually makes in that time on that
+weekday. Within each factory's roster, the plan serves as many machines at risk as possible, then as
+many due ones, and among all such plans it is the one that loses the least output.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import or_zero, plain, present
+from plantlake.functions.measures import or_zero, present
 from plantlake.functions.times import Period
-from plantlake.models.machine_failure import HORIZON_DAYS, logged_signs, train_and_score
-from plantlake.operators.breakdowns import is_repair
-from plantlake.operators.joins import lookup, stack
-from plantlake.operators.running import number_rows
-from plantlake.schemas import LEEWAY_DAYS
-from plantlake.session import concurrently, materialize
-from plantlake.sources.current import CurrentTables
+from plantlake.operators.assignment import SHARD_ITEMS, assign
+from plantlake.operators.joins import lookup
+from plantlake.operators.masters import machine_lines, per_id
+from plantlake.operators.running import number_rows, running_sum
+from plantlake.plant import Plant, open_plant
+from plantlake.schemas import LEEWAY_DAYS, TECHNICIAN_ROSTER
+from plantlake.session import materialize
 from plantlake.sources.delivery import Delivery
 
-# A machine is at risk if its chance of a breakdown is this many times the mean of all machines.
-RISK_FACTOR = 2.0
+# A machine is at risk after an alert of this severity in so many days before the plan, and must
+# then be served within as many days.
+RISK_SEVERITY = "critical"
+RISK_DAYS = 7
 
-# A line's output is expected to be like that of this many days before the plan.
-USUAL_DAYS = 42
+# A line's output is expected to be like that of this many weeks before the plan.
+USUAL_WEEKS = 4
 
-# Each day that scheduled work waits beyond its leeway is taken to cost this share of its stop.
-DELAY_COST = 0.25
-
-# Output that an open order is waiting for counts this much more.
-OPEN_ORDER_SURCHARGE = 0.5
-
-# The length of a planned stop and of a repair, for a machine without any on record.
+# The length of a visit to a machine that has none on record.
 DEFAULT_STOP_HOURS = 2.0
-DEFAULT_REPAIR_HOURS = 6.0
-
-# Words of the source system. Certification levels run from the highest down.
-TECHNICIAN_ROLE = "technician"
-CERTIFICATION_LEVELS = ("master", "senior", "qualified", "trainee")
-FINISHED_ORDER_STATUSES = ("closed", "cancelled")
-
-# The tables that a plan needs, and which of their rows.
-_INPUTS = {
-    "alerts": CurrentTables.updated,
-    "machines": CurrentTables.updated,
-    "maintenance_logs": CurrentTables.updated,
-    "maintenance_schedules": CurrentTables.last_delivered,
-    "operators": CurrentTables.updated,
-    "production_orders": CurrentTables.updated,
-    "production_output": CurrentTables.delivered,
-}
-
-
-def breakdown_risks(
-    machines: DataFrame, alerts: DataFrame, logs: DataFrame, period: Period
-) -> DataFrame:
-    """Each machine's daily ``risk``, learned from alerts and repairs, and if it is ``at_risk``."""
-    _, risks = train_and_score(logged_signs(alerts, logs), machines, logs, period)
-    usual = risks.agg(F.avg("risk")).scalar()
-    return risks.withColumn("at_risk", F.col("risk") >= RISK_FACTOR * usual)
-
-
-def open_work(schedules: DataFrame, logs: DataFrame, until: date) -> DataFrame:
-    """Per machine: its open_schedules up to a day, and the scheduled_date and work of the first.
-
-    A schedule is done once work of its type has been logged within the leeway or later.
-    """
-    work = plain("maintenance_type").alias("work")
-    last_done = logs.groupBy("machine_id", work).agg(F.max("performed_date").alias("last_done"))
-    schedules = schedules.where(F.col("scheduled_date") <= until).select("*", work)
-    done = F.col("last_done") >= F.date_sub("scheduled_date", LEEWAY_DAYS)
-    return (
-        lookup(schedules, last_done, "machine_id", "work")
-        .where(~done.eqNullSafe(True))
-        .groupBy("machine_id")
-        .agg(
-            F.count("*").alias("open_schedules"),
-            F.min(F.struct("scheduled_date", "work")).alias("first"),
-        )
-        .select("machine_id", "open_schedules", "first.*")
-    )
-
-
-def machines_to_visit(
-    machines: DataFrame, schedules: DataFrame, logs: DataFrame, alerts: DataFrame, period: Period
-) -> DataFrame:
-    """One visit per active machine that has open scheduled work or is at risk on the eve."""
-    start, eve = F.lit(period.first_day), Period.starting(period.first_day - timedelta(days=1), 1)
-    logs = logs.where(F.col("performed_date") <= start)
-    hours = F.when(F.col("downtime_hours") > 0, F.col("downtime_hours"))
-    durations = logs.groupBy("machine_id").agg(
-        F.avg(F.when(~is_repair(), hours)).alias("stop_hours"),
-        F.avg(F.when(is_repair(), hours)).alias("repair_hours"),
-    )
-    at_risk, scheduled = F.col("at_risk"), F.col("scheduled_date")
-    reason = F.when(at_risk, "at_risk").when(scheduled < start, "overdue").otherwise("scheduled")
-    return (
-        machines.where(~F.col("is_active").eqNullSafe(False))
-        .join(breakdown_risks(machines, alerts, logs, eve), "machine_id")
-        .join(open_work(schedules, logs, period.last_day), "machine_id", "left")
-        .where(at_risk | present("open_schedules"))
-        .join(durations, "machine_id", "left")
-        .select(
-            "machine_id",
-            "line_id",
-            reason.alias("reason"),
-            F.when(at_risk, "predictive").otherwise(F.col("work")).alias("maintenance_type"),
-            or_zero("open_schedules").alias("open_schedules"),
-            "risk",
-            F.when(at_risk, F.least(start, scheduled)).otherwise(scheduled).alias("due_date"),
-            F.coalesce("stop_hours", F.lit(DEFAULT_STOP_HOURS)).alias("stop_hours"),
-            F.coalesce("repair_hours", F.lit(DEFAULT_REPAIR_HOURS)).alias("repair_hours"),
-        )
-    )
-
-
-def line_loads(output: DataFrame, orders: DataFrame, period: Period) -> DataFrame:
-    """Per line_id and day of the period: the expected units_per_hour, and whether an order waits.
 
-    A line is expected to make what it lately made on that weekday, or else its mean.
-    """
-    open_orders = orders.where(~plain("status").isin(*FINISHED_ORDER_STATUSES))
-    age = F.datediff(F.lit(period.first_day), "production_date")
-    line_days = (
-        lookup(output, open_orders.select("order_id", "target_end_date"), "order_id")
-        .where(present("line_id") & age.between(0, USUAL_DAYS))
-        .groupBy("line_id", "production_date")
-        .agg(
-            (F.greatest(F.sum("units_produced"), F.lit(0)) / 24).alias("pace"),
-            F.max("target_end_date").alias("booked_until"),
-        )
-    )
-    weekday = F.weekday("production_date")
-    by_weekday = (F.avg(F.when(weekday == day, F.col("pace"))) for day in range(7))
-    lines = line_days.groupBy("line_id").agg(
-        F.array(*by_weekday).alias("by_weekday"),
-        F.avg("pace").alias("mean_pace"),
-        F.max("booked_until").alias("booked_until"),
+# The price of a factory's greatest loss on every day of the plan. Whole prices avoid rounding.
+_TOP_PRICE = 1 << 44
+_UNLIMITED = 1 << 40
+
+
+def _days_before(period: Period, days: int) -> Period:
+    return Period.starting(period.first_day - timedelta(days=days), days)
+
+
+def _hourly_output(plant: Plant, period: Period) -> DataFrame:
+    """Per line_id, the units that it makes in an hour of each weekday, as ``pace``."""
+    usual = _days_before(period, 7 * USUAL_WEEKS).covers("production_date")
+    weekday, units = F.weekday("production_date"), F.col("units_produced").cast("double")
+    totals = (F.sum(F.when(weekday == day, units)) / (24 * USUAL_WEEKS) for day in range(7))
+    output = plant.clean("production_output").where(usual & (units > 0))
+    return per_id(output, "line_id", pace=F.array(*totals))
+
+
+def machines_to_visit(plant: Plant, period: Period) -> DataFrame:
+    """Each machine with a ``reason``, its factory, and its ``losses`` on each day of the period;
+    null on the days that are too early or too late for it."""
+    alarming = present("alert_id") & (F.col("severity") == RISK_SEVERITY)
+    alerts = plant.raw("alerts").where(_days_before(period, RISK_DAYS).covers("triggered_at"))
+    schedules = plant.clean("maintenance_schedules").where(period.covers("scheduled_date"))
+    stops = plant.clean("maintenance_logs").where(F.col("downtime_hours") > 0)
+    machines = (
+        machine_lines(plant.raw("machines"))
+        .join(per_id(alerts.where(alarming), "machine_id", risk=F.lit(True)), "machine_id", "left")
+        .join(per_id(schedules, "machine_id", due=F.min("scheduled_date")), "machine_id", "left")
+        .where(present("risk") | present("due"))
+        .join(per_id(stops, "machine_id", hours=F.avg("downtime_hours")), "machine_id", "left")
     )
-    return lines.withColumn("day", period.each_day()).select(
-        "line_id",
-        "day",
-        "mean_pace",
-        F.coalesce(F.col("by_weekday")[F.weekday("day")], "mean_pace").alias("units_per_hour"),
-        (F.col("day") <= F.col("booked_until")).alias("order_waits"),
-    )
-
+    lines = per_id(plant.raw("production_lines"), "line_id", factory_id=F.min("factory_id"))
+    machines = lookup(lookup(machines, lines, "line_id"), _hourly_output(plant, period), "line_id")
 
-def price_days(visits: DataFrame, loads: DataFrame, period: Period) -> DataFrame:
-    """Each visit on each day that it may take place, with its ``cost`` in units of output.
-
-    The cost is the visit's share of the line's stop, plus the price of having waited: for a machine
-    at risk the repair hours to be expected until then, and otherwise a charge per day overdue.
-    """
-    days = visits.withColumn("day", period.each_day())
-    days = days.where(F.col("day") >= F.date_sub("due_date", LEEWAY_DAYS))
-    waited = F.datediff("day", F.greatest("due_date", F.lit(period.first_day)))
-    stops = days.groupBy("line_id", "day").agg(F.count_if(waited <= LEEWAY_DAYS).alias("sharing"))
-    surcharge = F.when(F.col("order_waits"), 1 + OPEN_ORDER_SURCHARGE).otherwise(1.0)
-    stopping = F.col("stop_hours") * surcharge / F.greatest("sharing", F.lit(1))
+    def loss(day: Column) -> Column:
+        soon = F.datediff(day, F.lit(period.first_day)) < RISK_DAYS
+        on_time = F.abs(F.datediff(day, "due")) <= LEEWAY_DAYS
+        allowed = F.when(F.col("risk"), soon).otherwise(on_time)
+        hours = F.coalesce("hours", F.lit(DEFAULT_STOP_HOURS))
+        return F.when(allowed, hours * or_zero(F.col("pace")[F.weekday(day)]))
 
-    overdue = F.greatest(F.datediff("day", "due_date") - LEEWAY_DAYS, F.lit(0))
-    repairing = waited * F.col("risk") / HORIZON_DAYS * F.col("repair_hours")
-    waiting = F.when(F.col("reason") == "at_risk", repairing).otherwise(
-        overdue * DELAY_COST * F.col("stop_hours")
-    )
-    cost = stopping * or_zero("units_per_hour") + waiting * or_zero("mean_pace")
-    described = lookup(lookup(days, loads, "line_id", "day"), stops, "line_id", "day")
-    return described.withColumn("cost", cost)
+    reason = F.when(F.col("risk"), "at_risk").otherwise("due").alias("reason")
+    losses = F.transform(F.lit(period.days), loss).alias("losses")
+    return machines.select("machine_id", reason, "factory_id", losses)
 
 
-def with_lost_units(booked: DataFrame) -> DataFrame:
-    """A line stops for the longest visit of the day. Each visit bears a share of the loss."""
-    stops = booked.groupBy("line_id", "day").agg(
-        (F.max("stop_hours") / F.sum("stop_hours")).alias("borne")
+def working_days(roster: DataFrame, operators: DataFrame, period: Period) -> DataFrame:
+    """The ``slots`` of each known operator per factory and ``day`` of the period, from 0."""
+    staffed = present("factory_id") & period.covers("work_date") & (F.col("job_slots") > 0)
+    day = F.datediff("work_date", F.lit(period.first_day)).alias("day")
+    return (
+        roster.where(staffed)
+        .groupBy("factory_id", day, "operator_id")
+        .agg(F.least(F.max("job_slots"), F.lit(_UNLIMITED)).alias("slots"))
+        .join(operators, "operator_id", "left_semi")
     )
-    lost = or_zero(F.expr("units_per_hour * stop_hours * borne"))
-    return lookup(booked, stops, "line_id", "day").withColumn("lost_units", lost)
 
 
-def book_days(options: DataFrame, visits_per_day: int) -> DataFrame:
-    """Give each machine its cheapest day that has room, and its ``slot`` (from 0) on that day.
+def choose_days(visits: DataFrame, shifts: DataFrame, days: int, shard_machines: int) -> DataFrame:
+    """The ``day`` of each machine_id that is served.
 
-    All waiting machines ask at once. A day takes the most pressing ones until it is full, and the
-    others ask again among the days left. Each pass fills a day or is the last.
+    Going unserved is one more place, which has room for all. It costs more than any chain of moves
+    between the days could save, and twice that for a machine at risk.
     """
-    taken: dict[date, int] = {}
-    booked = [options.where("false").withColumn("slot", F.lit(0).cast("bigint"))]
-    minus_risk = F.expr("if(reason = 'at_risk', -risk, 0)")
-    pressing = ["minus_risk", "due_date", "machine_id"]
-    while visits_per_day > 0:
-        wish = F.min_by(F.struct(*options.columns), F.struct("cost", "day"))
-        wishes = options.groupBy("machine_id").agg(wish.alias("wish")).select("wish.*")
-        wishes = materialize(wishes.withColumn("minus_risk", minus_risk), "wishes")
-        before = F.coalesce(*(F.when(F.col("day") == day, n) for day, n in taken.items()), F.lit(0))
-        asked = number_rows(wishes, ["day"], pressing, "slot").drop("minus_risk")
-        asked = materialize(asked.withColumn("slot", before + F.col("slot") - 1), "bookings")
-        has_room = F.col("slot") < visits_per_day
-        booked.append(asked.where(has_room))
-        demand = dict(asked.groupBy("day").agg(F.max("slot") + 1).collect())
-        if all(count <= visits_per_day for count in demand.values()):
-            break
-        taken |= demand
-        full = [day for day, count in taken.items() if count >= visits_per_day]
-        waiting = options.join(asked.where(~has_room), "machine_id", "left_semi")
-        options = materialize(waiting.where(~F.col("day").isin(full)), "options")
-    return stack(*booked)
-
-
-def rank_technicians(operators: DataFrame) -> DataFrame:
-    """The technicians with their ``turn`` from 0, the best certified first."""
-    lowest_first = F.lit(list(reversed(CERTIFICATION_LEVELS)))
-    level = F.array_position(lowest_first, plain("certification_level"))
-    technicians = operators.where(plain("role_type") == TECHNICIAN_ROLE).select(
-        F.col("operator_id").alias("technician_id"), (-or_zero(level)).alias("minus_level")
+    tops = per_id(visits, "factory_id", top=F.max(F.array_max("losses")))
+    unit = F.when(F.col("top") > 0, F.col("top")).otherwise(1.0) / (_TOP_PRICE // days)
+    prices = F.transform("losses", lambda loss: F.ceil(loss / unit))
+    unserved = F.when(F.col("reason") == "at_risk", 4 * _TOP_PRICE).otherwise(2 * _TOP_PRICE)
+    items = lookup(visits, tops, "factory_id", how="inner").select(
+        F.col("factory_id").alias("group"),
+        F.col("machine_id").alias("item"),
+        F.array_append(prices, unserved).alias("prices"),
     )
-    numbered = number_rows(technicians, [], ["minus_level", "technician_id"], "number")
-    return numbered.select("technician_id", (F.col("number") - 1).alias("turn"))
+    slots = (or_zero(F.sum(F.when(F.col("day") == day, F.col("slots")))) for day in range(days))
+    room = F.array(*slots, F.lit(_UNLIMITED)).alias("room")
+    rooms = shifts.groupBy(F.col("factory_id").alias("group")).agg(room)
+    served = assign(items, rooms, shard_machines).where(F.col("place") < days)
+    return served.selectExpr("item AS machine_id", "int(place) AS day")
 
 
-def assign_visits(
-    visits: DataFrame,
-    loads: DataFrame,
-    operators: DataFrame,
-    period: Period,
-    visits_per_technician: int,
-) -> DataFrame:
-    """Add planned_date, technician_id and lost_units. They are null where no day has room.
-
-    Technicians take turns through the whole plan, so all get about the same number of visits.
-    """
-    visits = materialize(visits, "visits")
-    technicians = materialize(rank_technicians(operators), "technicians")
-    staff = technicians.count()
-    booked = book_days(price_days(visits, loads, period), staff * visits_per_technician)
-    in_order = number_rows(booked, [], ["day", "slot"], "number")
-    in_order = in_order.withColumn("turn", (F.col("number") - 1) % max(staff, 1))
-    planned = lookup(with_lost_units(in_order), technicians, "turn").select(
-        "machine_id", F.col("day").alias("planned_date"), "technician_id", "lost_units"
-    )
-    return visits.join(planned, "machine_id", "left")
+def choose_technicians(booked: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Add the ``operator_id``: a factory's visits of a day fill its technicians' slots in turn."""
+    site_day = ["factory_id", "day"]
+    demand = booked.groupBy(site_day).agg(F.count("*").alias("visits"))
+    ends = running_sum(shifts, site_day, ["operator_id"], "last", F.col("slots"))
+    first, last = F.col("last") - F.col("slots") + 1, F.least("last", "visits")
+    needed = lookup(ends, demand, *site_day, how="inner").where(first <= last)
+    turns = needed.withColumn("turn", F.explode(F.sequence(first, last)))
+    return number_rows(booked, site_day, ["machine_id"], "turn").join(turns, [*site_day, "turn"])
 
 
 def plan_maintenance_work(
     spark: SparkSession,
     data_dir: str,
-    first_day: date | None = None,
-    days: int = 21,
-    visits_per_technician: int = 2,
+    period: Period = Period.starting(date(2025, 4, 1), days=14),
+    shard_machines: int = SHARD_ITEMS,
 ) -> DataFrame:
-    """Plan the weeks from ``first_day``, by default the day of the last run, losing little output.
+    """Give due and at-risk machines a date and a technician, losing as little output as possible.
 
-    Exported tables are first brought up to date from the API's responses. A technician makes at
-    most ``visits_per_technician`` a day, and a visit does all open work on its machine.
+    A machine at risk is served in the first week, and a due one within the leeway of its earliest
+    schedule in the period. Technicians work where and as much as ``technician_roster`` says. A
+    machine that cannot be served has no date, operator or loss.
     """
-    current = CurrentTables(Delivery(spark, data_dir), _INPUTS)
-    period = Period.starting(first_day or current.last_run_day(), days)
-    tables = concurrently(
-        spark, lambda name: materialize(_INPUTS[name](current, name), name), _INPUTS
-    )
-    visits = machines_to_visit(
-        tables["machines"],
-        tables["maintenance_schedules"],
-        tables["maintenance_logs"],
-        tables["alerts"],
-        period,
+    plant = open_plant(spark, data_dir)
+    roster = Delivery(spark, data_dir).planning(TECHNICIAN_ROSTER)
+    visits = materialize(machines_to_visit(plant, period), "visits")
+    shifts = materialize(working_days(roster, plant.raw("operators"), period), "working-days")
+    days = choose_days(visits, shifts, len(period.days), shard_machines)
+    planned = choose_technicians(materialize(visits.join(days, "machine_id"), "booked"), shifts)
+    planned = planned.select(
+        "machine_id",
+        F.date_add(F.lit(period.first_day), "day").alias("planned_date"),
+        "operator_id",
+        F.col("losses")[F.col("day")].alias("lost_units"),
     )
-    loads = line_loads(tables["production_output"], tables["production_orders"], period)
-    return assign_visits(visits, loads, tables["operators"], period, visits_per_technician)
+    return visits.drop("losses").join(planned, "machine_id", "left")

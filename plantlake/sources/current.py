@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import present
+from plantlake.functions.times import CALENDAR
 from plantlake.operators.joins import stack
 from plantlake.operators.versions import as_initial, newest_per_id
 from plantlake.schemas import RAW_TABLES
@@ -29,18 +30,15 @@ class CurrentTables:
         self._unpacked = UnpackedPayloads(delivery.payloads(), only=tables)
 
     def last_run_day(self) -> date:
-        """The day that the tables are current on; today if there has been no run."""
-        return self._delivery.payloads().agg(F.to_date(F.max("run_at"))).first()[0] or date.today()
+        """The day that the tables are current on; the calendar's first if there has been no run."""
+        (day,) = self._delivery.payloads().agg(F.to_date(F.max("run_at"))).first()
+        return day or CALENDAR.first_day
 
     def updated(self, table: str) -> DataFrame:
         """The exported table with every run applied to it."""
         exported = as_initial(self._delivery.table(table))
         return _one_per_id(table, stack(self._records(table, slice(None)), exported))
 
-    def delivered(self, table: str) -> DataFrame:
-        """What the runs have brought of a table, which for events is the last few weeks."""
-        return _one_per_id(table, self._records(table, slice(None)))
-
     def last_delivered(self, table: str) -> DataFrame:
         """The newest version alone, for a table that each run delivers in full."""
         return _one_per_id(table, self._records(table, slice(-1, None)))

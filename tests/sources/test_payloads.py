@@ -131,7 +131,6 @@ def test_current_tables_apply_the_runs_to_the_export(spark, tmp_path):
         return dict(rows_of(machines.select("machine_id", "line_id")))
 
     assert lines(current.updated("machines")) == {1: 10, 2: 20, 3: 5}
-    assert lines(current.delivered("machines")) == {2: 20, 3: 5}
     assert lines(current.last_delivered("machines")) == {3: 5}
     assert current.last_run_day() == TUESDAY.date()
 

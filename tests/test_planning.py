@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+import random
+from collections import Counter, defaultdict
 from datetime import date, datetime, time, timedelta
 from itertools import count, product
-from statistics import mean
 
 import pytest
 
 from plantlake.functions.times import Period
-from plantlake.models.maintenance_plan import breakdown_risks, plan_maintenance_work
+from plantlake.models.maintenance_plan import plan_maintenance_work
 from plantlake.models.root_causes import defect_root_causes
-from plantlake.plant import open_plant
-from tests.comparing import rows_of
+from tests.comparing import ask, assert_same_rows, rows_of
 from tests.deliveries import body, deliver, reading, responses
 
 MONDAY = date(2025, 4, 7)
+SEVERITIES = ["critical", "Critical"]
 
 
 def day(offset: int) -> date:
@@ -84,80 +85,95 @@ def test_causes_are_ranked_by_score_within_each_rise(spark, learning_dir, awkwar
             assert rise.score.is_monotonic_decreasing and rise.score.between(0, 1).all()
 
 
-def small_plant(folder, due: dict[int, date], technicians: int = 1, **tables: list[dict]) -> str:
-    """One line that rests on Thursdays, with inspections due. Machine 9 is out of service."""
-    schedules = [
-        dict(schedule_id=i, machine_id=i, maintenance_type="inspection", scheduled_date=on)
-        for i, on in due.items()
-    ]
-    output = [
-        dict(output_id=i, line_id=1, production_date=on, units_produced=2400 * (on.weekday() != 3))
-        for i, on in enumerate(Period.starting(day(-14), 14).days)
-    ]
-    run = body(maintenance_schedules=schedules, production_output=output)
-    staff = [dict(operator_id=i, role_type="technician") for i in range(technicians)]
+def day_losses(data_dir: str) -> dict[tuple, dict[date, float]]:
+    """For each machine_id, reason and factory_id, the loss on each day that it may be served."""
+    losses = defaultdict(dict)
+    for *visit, planned_date, lost_units in ask(data_dir, "FROM maintenance_options"):
+        losses[tuple(visit)][planned_date] = lost_units
+    return losses
+
+
+def can_be_improved(plan: dict[tuple, date | None], losses: dict, room: Counter) -> bool:
+    """Whether one factory's machines can move in a cycle that serves more or loses less."""
+
+    def price(visit: tuple, on: date | None) -> float:
+        return losses[visit][on] if on else {"due": 1e8, "at_risk": 1e9}[visit[1]]
+
+    places = ["spare", None, *Period.starting(date(2025, 4, 1), 14).days]
+    taken, change = Counter(plan.values()), defaultdict(lambda: math.inf)
+    for place in places[1:]:
+        change["spare", place] = 0
+        change[place, "spare"] = 0 if place is None or taken[place] < room[place] else math.inf
+    for visit, now in plan.items():
+        for other in (None, *losses[visit]):
+            change[now, other] = min(change[now, other], price(visit, other) - price(visit, now))
+    for via, one, other in product(places, repeat=3):
+        change[one, other] = min(change[one, other], change[one, via] + change[via, other] + 1e-4)
+    return any(change[place, place] < 0 for place in places)
+
+
+def assert_best_plan(result, data_dir: str) -> list[tuple]:
+    rows, losses = rows_of(result), day_losses(data_dir)
+    assert_same_rows([row[:3] for row in rows], losses)
+    slots = {row[:3]: row[3] for row in ask(data_dir, "FROM technician_slots")}
+    assert Counter(row[2:5] for row in rows if row[3]) <= Counter(slots)
+    for *visit, on, operator_id, lost_units in rows:
+        assert lost_units == (pytest.approx(losses[tuple(visit)][on]) if on else None)
+        assert (operator_id is None) == (on is None)
+    for factory_id in {row[2] for row in rows}:
+        room = Counter()
+        for (factory, on, _), jobs in slots.items():
+            room[on] += jobs * (factory == factory_id)
+        plan = {row[:3]: row[3] for row in rows if row[2] == factory_id}
+        assert not can_be_improved(plan, losses, room)
+    return rows
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory) -> str:
+    """One factory has most of 90 machines and too few slots. Some lines and staff are unknown."""
+    draw, ids = random.Random(4), count()
+
+    def rows(size: int, id_column: str, **choices: list) -> list[dict]:
+        made = [{name: draw.choice(own) for name, own in choices.items()} for _ in range(size)]
+        made = [row | {id_column: next(ids) if draw.random() < 0.95 else None} for row in made]
+        return made + made[:5]
+
+    machines, lines, days = list(range(90)), list(range(9)), [day(n) for n in range(-8, 10)]
+    past = [day(n) for n in range(-36, -4)]
+    schedules = rows(150, "schedule_id", machine_id=machines, scheduled_date=days)
+    raised = [datetime.combine(on, time(hour)) for on in past[-10:] for hour in (0, 23)]
+    staff = dict(operator_id=[1, 2, 3, None], factory_id=[0, 0, 0, 1], job_slots=[-1, 0, 1, 2, 3])
     return deliver(
-        folder,
-        api_payloads=responses({datetime.combine(MONDAY, time()): [run]}),
-        machines=[dict(machine_id=i, line_id=1, is_active=i != 9) for i in range(10)],
-        operators=[*staff, dict(operator_id=99, role_type="inspector")],
-        **tables,
+        tmp_path_factory.mktemp("crowded"),
+        api_payloads=responses({datetime(2025, 4, 2): [body(maintenance_schedules=schedules)]}),
+        machines=[dict(machine_id=i, line_id=draw.choice(lines)) for i in machines + machines[:9]],
+        production_lines=[dict(line_id=i, factory_id=i // 7) for i in lines[:-1]],
+        operators=[dict(operator_id=1), dict(operator_id=2)],
+        alerts=rows(70, "alert_id", machine_id=machines, severity=SEVERITIES, triggered_at=raised),
+        maintenance_logs=rows(99, "log_id", machine_id=machines, downtime_hours=[-1.0, 0.5, 7.0]),
+        production_output=rows(
+            300, "output_id", line_id=lines, production_date=past, units_produced=[-9, 70, 900]
+        ),
+        technician_roster=rows(120, "roster_id", work_date=days, **staff),
     )
 
 
-def test_due_and_alarming_machines_are_visited_when_it_costs_least(spark, tmp_path):
-    """Each burst of alerts on machine 9 was followed by a breakdown. Now machine 4 has one."""
-    bursts = [(9, offset) for offset in range(-200, -20, 30)] + [(4, -1)]
-    ids = count()
-    alerts = [
-        dict(alert_id=next(ids), machine_id=machine, triggered_at=datetime.combine(day(at), time()))
-        for machine, at in bursts * 5 + [(machine, -300) for machine in range(10)]
-    ]
-    work = [(9, "corrective", at + 2) for _, at in bursts[:-1]] + [(2, "inspection", -3)]
-    logs = [
-        dict(log_id=next(ids), machine_id=machine, maintenance_type=kind, performed_date=day(at))
-        for machine, kind, at in work
-    ]
-    due = {1: day(5), 2: day(-2), 3: day(60), 9: day(5)}
-    data_dir = small_plant(tmp_path, due, alerts=alerts, maintenance_logs=logs)
-    plan = {row.machine_id: row for row in plan_maintenance_work(spark, data_dir).collect()}
-    assert {machine: row.reason for machine, row in plan.items()} == {1: "scheduled", 4: "at_risk"}
-    assert (plan[1].planned_date, plan[1].technician_id, plan[1].lost_units) == (day(3), 0, 0.0)
-    assert plan[4].planned_date <= day(3)
-
-
-def test_machines_of_one_line_share_a_stop_and_technicians_take_turns(spark, tmp_path):
-    """From Friday to Wednesday, the leeways of the two visits first overlap on Sunday."""
-    data_dir = small_plant(tmp_path, {1: day(4), 2: day(9)}, technicians=2)
-    plan = plan_maintenance_work(spark, data_dir, first_day=day(4), days=6).collect()
-    assert {(row.planned_date, row.technician_id) for row in plan} == {(day(6), 0), (day(6), 1)}
-    assert sum(row.lost_units for row in plan) == 2 * 100
-
-
-def test_machines_judged_at_risk_do_break_down_more_often(spark, learning_dir):
-    plant = open_plant(spark, learning_dir)
-    tables = map(plant.clean, ("machines", "alerts", "maintenance_logs"))
-    outcomes = {True: [], False: []}
-    for row in breakdown_risks(*tables, Period(date(2025, 1, 15), date(2025, 3, 24))).collect():
-        outcomes[row.at_risk].append(row.failed)
-    assert len(outcomes[True]) >= 30
-    assert mean(outcomes[True]) >= 2 * mean(outcomes[False])
-
-
-def test_no_technician_is_overbooked_and_the_most_overdue_come_first(spark, tmp_path):
-    data_dir = small_plant(tmp_path, {i: day(-i) for i in range(8)}, technicians=2)
-    plan = plan_maintenance_work(spark, data_dir, days=3, visits_per_technician=1).collect()
-    booked = Counter((row.planned_date, row.technician_id) for row in plan if row.planned_date)
-    assert booked == Counter(product(map(day, range(3)), (0, 1)))
-    assert {row.machine_id for row in plan if row.planned_date is None} == {0, 1}
-
-
-def test_without_technicians_the_visits_are_listed_unplanned(spark, tmp_path):
-    data_dir = small_plant(tmp_path, {1: day(1)}, technicians=0)
-    (visit,) = plan_maintenance_work(spark, data_dir).collect()
-    assert (visit.machine_id, visit.planned_date, visit.technician_id) == (1, None, None)
+@pytest.mark.parametrize("shard_machines", [2000, 12])
+def test_no_plan_serves_more_or_loses_less(spark, crowded_dir, shard_machines):
+    plan = plan_maintenance_work(spark, crowded_dir, shard_machines=shard_machines)
+    served = [row for row in assert_best_plan(plan, crowded_dir) if row[3]]
+    assert 20 < len(served) < plan.where("factory_id IS NOT NULL").count()
+
+
+def test_the_plan_loses_less_than_visits_in_the_middle_of_their_leeway(spark, learning_dir):
+    plan = assert_best_plan(plan_maintenance_work(spark, learning_dir), learning_dir)
+    losses = day_losses(learning_dir)
+    served = [(row[5], sorted(losses[row[:3]].items())) for row in plan if row[3]]
+    assert sum(lost for lost, _ in served) < sum(days[len(days) // 2][1] for _, days in served)
 
 
 def test_odd_rows_give_each_machine_one_visit_at_most(spark, awkward_dir):
-    plan = plan_maintenance_work(spark, awkward_dir, first_day=date(2025, 1, 2)).toPandas()
+    period = Period.starting(date(2025, 1, 2), 21)
+    plan = plan_maintenance_work(spark, awkward_dir, period).toPandas()
     assert len(plan) > 0 and plan.machine_id.is_unique and plan.machine_id.notna().all()
