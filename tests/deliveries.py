@@ -94,6 +94,8 @@ CHOICES = {
     "maintenance_type": ["corrective", "corrective", "Corrective", "preventive"],
     "performed_by": ["Tech 1", "007", "-2 and 3", "crew", "٣", "9" * 25, "0" * 30 + "4"],
     "role_type": ["technician", "inspector"],
+    "start_time": ["00:00", "06:00", "06:00", "09:55", "22:00", "23:59", "6:00", "24:00", "", "😀"],
+    "end_time": ["00:00", "06:00", "06:00", "10:00", "17:05", "17:05", "22:00", "09:60", "x", " "],
     "units_produced": [-5, 0, 100, 100, 400],
     "quantity_ordered": [0, 100, 1000, 10**6],
     "downtime_minutes": [0, 30, 480, 900],
