@@ -19,7 +19,7 @@ def load(lake: Lake) -> dict[str, str]:
     A table without finished data raises ``NoVersionError`` before any export is replaced.
     """
     newest = {table: lake.output.read(table) for table in lake.output.tables()}
-    return concurrently(lake.spark, lambda table: lake.exports.write(table, newest[table]), newest)
+    return lake.exports.write_all(newest)
 
 
 def describe_exports(exports: ExportFolder) -> DataFrame:

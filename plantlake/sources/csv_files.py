@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plantlake.sources.locations import Location, OwnFolder
+from plantlake.session import concurrently
+from plantlake.sources.locations import Journal, Location, OwnFolder
 
 # A file with quoted line breaks can only be read by one task, so no file grows past this.
 ROWS_PER_FILE = 2_000_000
@@ -48,36 +50,40 @@ class CsvFormat:
 
 
 class ExportFolder:
-    """The folder in which reporting tools find each table as ``<table>.csv``."""
+    """The folder in which reporting tools find each table, as ``<edition>/<table>.csv``.
+
+    Tasks write an edition straight to its final place, where it never moves or changes. The last
+    file in ``_current`` names the edition in force of each table.
+    """
 
     def __init__(self, spark: SparkSession, path: str, csv: CsvFormat = CsvFormat()) -> None:
         self.spark = spark
         self.root = Location(spark, path)
         self.csv = csv
+        self._current = Journal(self.root / "_current")
 
     def tables(self) -> list[str]:
-        return [name.removesuffix(".csv") for name in self.root.names() if name.endswith(".csv")]
+        return sorted(self._editions())
 
     def folder(self, table: str) -> Location:
-        if "/" in table:
-            raise ValueError(f"{table!r} cannot name an export.")
-        return self.root / f"{table}.csv"
+        return self.root / self._editions()[table] / f"{table}.csv"
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         return self.csv.read(self.spark, self.folder(table).path, schema)
 
     def write(self, table: str, rows: DataFrame) -> str:
-        """Export a table and return its path.
-
-        An export appears only once it is complete. An earlier one stays in place until then, and
-        is archived under ``_earlier``.
-        """
-        target = self.folder(table)
-        attempt = OwnFolder(self.root / "_incoming", f"{datetime.now(UTC):%Y%m%dT%H%M%S}-")
-        incoming = attempt / f"{table}.csv"
-        self.csv.write(rows, incoming.path)
-        if target.exists():
-            target.move_to(self.root / "_earlier" / f"{table}.csv" / attempt.name)
-        incoming.move_to(target)
-        attempt.keep_only(set())
-        return target.path
+        return self.write_all({table: rows})[table]
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Export tables and return their paths. They replace earlier exports all at once, and only
+        when all are complete."""
+        if unfit := [table for table in tables if "/" in table]:
+            raise ValueError(f"{unfit[0]!r} cannot name an export.")
+        edition = OwnFolder(self.root, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-")
+        paths = {table: (edition / f"{table}.csv").path for table in tables}
+        concurrently(self.spark, lambda table: self.csv.write(tables[table], paths[table]), tables)
+        self._current.append(self._editions() | dict.fromkeys(tables, edition.name))
+        return paths
+
+    def _editions(self) -> dict[str, str]:
+        return self._current.latest() or {}

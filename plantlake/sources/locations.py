@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +45,10 @@ class Location:
         names = (entry.getPath().getName() for entry in listed)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def move_to(self, target: Location) -> None:
         """Rename this path. An existing target is never replaced."""
         if target.exists():
@@ -72,6 +78,22 @@ class Location:
             stream.close()
 
 
+class Journal:
+    """A small JSON value that changes in one step. Each state is a new, numbered file."""
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
+
+    def latest(self) -> Any:
+        """The present state, or None if there is none yet."""
+        entries = self._folder.names()
+        return json.loads((self._folder / entries[-1]).read_text()) if entries else None
+
+    def append(self, state: Any) -> None:
+        number = int(max(self._folder.names(), default="0").removesuffix(".json")) + 1
+        self._folder.publish_text(f"{number:012d}.json", json.dumps(state))
+
+
 class OwnFolder(Location):
     """A new folder with a random name. It is the only kind that the library removes files from."""
 

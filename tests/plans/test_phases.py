@@ -105,7 +105,7 @@ def test_a_dimension_leaves_out_a_column_that_was_not_delivered(spark, tmp_path)
 def test_load_exports_the_newest_version_of_whatever_is_stored(spark, lake):
     lake.output.write("fact_sales", spark.range(5))
     lake.output.write("fact_sales", spark.range(2))
-    assert load(lake) == {"fact_sales": f"{lake.exports.root.path}/fact_sales.csv"}
+    assert load(lake) == {"fact_sales": lake.exports.folder("fact_sales").path}
     assert lake.exports.read("fact_sales").count() == 2
 
 

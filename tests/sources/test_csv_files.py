@@ -24,11 +24,11 @@ def written_text(path: str) -> str:
 def test_any_text_survives_a_round_trip(spark, tmp_path, dialect):
     rows = frame(spark, "text string, id bigint", [(text, i) for i, text in enumerate(TEXTS)])
     exports = ExportFolder(spark, str(tmp_path), dialect)
-    exports.write("t", rows.coalesce(1))
+    path = exports.write("t", rows.coalesce(1))
     expected = [(text or None, i) for i, text in enumerate(TEXTS)]
     assert_same_rows(exports.read("t", rows.schema), expected)
 
-    (file,) = (tmp_path / "t.csv").glob("part-*")
+    (file,) = Path(path).glob("part-*")
     with file.open(newline="", encoding="utf-8") as lines:
         read = [row[0] for row in csv.reader(lines, delimiter=dialect.separator)]
     assert read == ["text"] * dialect.header + TEXTS

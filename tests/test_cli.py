@@ -34,7 +34,8 @@ def test_the_phases_run_one_by_one(spark, run, responses_dir, tmp_path):
     assert run("extract", lake, "--responses", responses_dir) == "landed shifts: 20250407T000000\n"
     assert "built dim_shift" in run("transform", lake, "--calendar", "2025-01-01..2025-01-31")
     run("load", lake, "--exports", exports, "--separator", ";", "--no-header")
-    shifts = CsvFormat(";", header=False).read(spark, str(exports / "dim_shift.csv"))
+    (export,) = exports.glob("*/dim_shift.csv")
+    shifts = CsvFormat(";", header=False).read(spark, str(export))
     assert rows_of(shifts) == [("1", "1", "early", None, None, None)]
     assert "|31 " in run("sql", lake, "SELECT count(*) FROM dim_date")
 
