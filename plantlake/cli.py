@@ -85,6 +85,8 @@ def _extract(arguments: Namespace) -> None:
     extraction = extract_or_fail(_responses(arguments), _lake(arguments).raw)
     for table, versions in extraction.landed.items():
         print(f"landed {table}: {', '.join(versions)}")
+    for run in extraction.incomplete_runs:
+        print(f"incomplete: {run}")
 
 
 def _transform(arguments: Namespace) -> None:

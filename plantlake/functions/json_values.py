@@ -7,6 +7,7 @@ variant, because it garbles text unless the JVM's default charset happens to be
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from plantlake.functions.measures import computed_once
 from plantlake.functions.times import readable_date, readable_time
 
 _FAULT = "_fault"
+# No text can bring along an end mark that it cannot know.
+_END_MARK = uuid.uuid4().hex
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -44,11 +47,11 @@ def _whole(text: Column, member: str, ddl: str) -> Column:
     Spark's parser stops after the first value and overlooks whatever follows. The text is
     therefore parsed as the first element of a list whose second must be an end mark.
     """
-    framed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_end_of_text":true}]}'))
-    schema = f"pair array<struct<{member}: {ddl}, _end_of_text: boolean>>, {_FAULT} string"
+    framed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"_end_of_text":"{_END_MARK}"}}]}}'))
+    schema = f"pair array<struct<{member}: {ddl}, _end_of_text: string>>, {_FAULT} string"
 
     def checked(frame: Column) -> Column:
-        complete = frame[_FAULT].isNull() & F.get(frame["pair"], 1)["_end_of_text"]
+        complete = frame[_FAULT].isNull() & (F.get(frame["pair"], 1)["_end_of_text"] == _END_MARK)
         return F.when(complete, frame["pair"][0][member])
 
     # Binding the parsed value to a lambda variable keeps the optimizer from parsing twice.
@@ -97,6 +100,27 @@ def is_object(element: Column) -> Column:
     return element.startswith("{")
 
 
+def fields_of(record: Column) -> Column:
+    """The ``name``, ``value`` (as text) and ``kind`` of each field of a JSON object.
+
+    A kind is bigint, double, boolean, string or, for lists and objects, json; that of null is null.
+    """
+
+    def describe(entry: Column, variant: Column) -> Column:
+        value = entry["value"]
+        kind = (
+            F.when(is_text(variant), "string")
+            .when(value.rlike(r"^[\[{]"), "json")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.rlike(r"^-?[0-9]+\z") & value.try_cast("bigint").isNotNull(), "bigint")
+            .when(value.isNotNull(), "double")
+        )
+        return F.struct(entry["key"].alias("name"), value.alias("value"), kind.alias("kind"))
+
+    entries = F.map_entries(parse(record, "map<string, string>"))
+    return F.zip_with(entries, F.map_values(parse(record, "map<string, variant>")), describe)
+
+
 def unfold(rows: DataFrame, column: str, types: Mapping[str, str]) -> DataFrame:
     """Replace a column of JSON objects by their fields. One that does not fit its type is null."""
 

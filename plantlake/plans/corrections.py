@@ -68,14 +68,14 @@ def current_alerts(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_runs(table: KeyedTable, payloads: DataFrame, source: str) -> None:
-    """Merge the cleaned ``source`` records of each run that the table has not taken yet.
+    """Merge the cleaned ``source`` records of each run that is new or has new responses.
 
     The newest version wins whatever the order of merging, so all such runs share one rewrite.
     """
     runs, merged = Runs(payloads), set(table.stored.note or ())
-    if pending := set(runs.names) - merged:
+    if pending := [run for run, stamp in runs.stamps.items() if stamp not in merged]:
         records = table_records(runs.responses(pending), source).drop("run_at")
-        table.upsert(CLEANERS[source](records), note=sorted(merged | pending))
+        table.upsert(CLEANERS[source](records), note=sorted(merged.union(runs.stamps.values())))
 
 
 def upsert_alerts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -51,11 +51,11 @@ def run_daily(
 ) -> list[str]:
     """Bring the lake up to date with the responses and return the names of the phases that ran.
 
-    A phase starts only after the one before has succeeded. Success is noted under the set of runs
-    that the responses hold, so a restart skips finished phases and a new run repeats all three.
+    A phase starts only after the one before has succeeded. Success is noted under the set of
+    responses, so a restart skips finished phases and a new response repeats all three.
     """
-    runs = Runs(payloads).names
-    digest = hashlib.sha256(",".join(runs).encode()).hexdigest()[:12]
+    runs = Runs(payloads).stamps
+    digest = hashlib.sha256(",".join(runs.values()).encode()).hexdigest()[:12]
     finished = lake.raw.root / "_finished_phases" / f"{max(runs, default='none')}-{digest}"
     phases = {
         "extract": lambda: extract_or_fail(payloads, lake.raw),

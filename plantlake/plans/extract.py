@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from plantlake.schemas import RAW_TABLES
 from plantlake.session import concurrently
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import Lake, Layer
-from plantlake.sources.payloads import Runs, UnpackedPayloads, table_records, version_name
+from plantlake.sources.payloads import UNDECLARED, Runs, UnpackedPayloads, version_name
+from plantlake.sources.undeclared import UndeclaredTables
 
 log = logging.getLogger(__name__)
 
@@ -25,50 +27,68 @@ class NoRecordsError(ValueError):
     """The responses held no record of any table."""
 
 
+class LateRecordsError(ValueError):
+    """A run has records that its versions, landed earlier, lack."""
+
+
 @dataclass(frozen=True)
 class Extraction:
-    """What one extraction did: the versions it landed per table, and the runs without records."""
+    """What one extraction did: the versions it landed per table, the runs without records, and the
+    runs that have records now which their versions, landed earlier, lack."""
 
     landed: dict[str, list[str]]
     failed_runs: list[str]
+    incomplete_runs: list[str]
 
 
 def extract(payloads: DataFrame, raw: Layer, only: Collection[str] | None = None) -> Extraction:
     """Land each run as a new version of every table it carries, or of ``only`` some tables.
 
-    Nothing is cleaned, and nothing is landed twice. A run is noted once all its tables are in,
-    and its bodies are never parsed again; an interrupted run gets just the versions it lacks.
+    Nothing is cleaned, and nothing is landed twice. A run is noted once all its tables are in, and
+    is not parsed again unless more of its responses arrive. It then gets the versions it lacks. As
+    a version never changes, a run that has outgrown one is reported as incomplete from then on.
     """
-    notes = raw.root / "_landed_runs"
-    runs = Runs(payloads)
-    pending = sorted(set(runs.names) - set(notes.names()))
+    notes, undeclared = raw.root / "_landed_runs", UndeclaredTables(raw)
+    runs, noted = Runs(payloads), set(notes.names())
+    pending = [run for run, stamp in runs.stamps.items() if stamp not in noted]
     if not pending:
-        return Extraction({}, [])
+        return Extraction({}, [], [])
     unpacked = UnpackedPayloads(runs.responses(pending), only)
 
-    def land(table: str) -> list[str]:
-        missing = [version for version in unpacked.versions[table] if not raw.has(table, version)]
-        if len(missing) == 1:
-            raw.write(table, unpacked.records(table, missing).drop("version"), missing[0])
-        elif missing:
-            raw.write_versions(table, unpacked.records(table, missing))
-        return missing
-
-    landed = concurrently(raw.spark, land, unpacked.versions)
-    delivering = set().union(*unpacked.versions.values())
-    if only is None:
-        for run in delivering:
-            notes.publish_text(run, "")
-    failed = [run for run in pending if run not in delivering]
-    for run in failed:
-        log.warning("Run %s delivered no records.", run)
-    return Extraction({table: versions for table, versions in landed.items() if versions}, failed)
+    def stored_size(table: str, version: str) -> int:
+        if table == UNDECLARED:
+            return undeclared.records().where(F.col("version") == version).count()
+        return raw.read(table, version).count()
+
+    def land(table: str) -> tuple[list[str], list[str]]:
+        sizes = unpacked.sizes[table]
+        has = undeclared.has if table == UNDECLARED else partial(raw.has, table)
+        missing = [version for version in sizes if not has(version)]
+        if missing:
+            write = undeclared.write if table == UNDECLARED else partial(raw.write_versions, table)
+            write(unpacked.records(table, missing), missing)
+        earlier = sizes.keys() - missing
+        return missing, [name for name in earlier if stored_size(table, name) < sizes[name]]
+
+    # The undeclared tables take most steps and come last by name, so they start first.
+    outcomes = dict(sorted(concurrently(raw.spark, land, reversed(unpacked.sizes)).items()))
+    landed = {table: versions for table, (versions, _) in outcomes.items() if versions}
+    incomplete = sorted({run for _, outgrown in outcomes.values() for run in outgrown})
+    failed = sorted(set(pending).difference(*unpacked.sizes.values()))
+    for run in pending:
+        if run in failed:
+            log.warning("Run %s delivered no records.", run)
+        elif run in incomplete:
+            log.error("Run %s has late records that its versions lack. Fetch a new run.", run)
+        elif only is None:
+            notes.publish_text(runs.stamps[run], "")
+    return Extraction(landed, failed, incomplete)
 
 
 def extract_or_fail(payloads: DataFrame, raw: Layer) -> Extraction:
-    """Like ``extract``, but raise ``NoRecordsError`` if that leaves nothing to transform."""
+    """Like ``extract``, but raise ``NoRecordsError`` if the raw layer is still empty afterwards."""
     extraction = extract(payloads, raw)
-    if not raw.tables():
+    if not raw.tables() and not UndeclaredTables(raw).versions():
         raise NoRecordsError("No response holds a record of any table.")
     return extraction
 
@@ -76,36 +96,56 @@ def extract_or_fail(payloads: DataFrame, raw: Layer) -> Extraction:
 def extract_payloads_to_raw(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Run the extract phase and list every landed version with its rows, and every failed run."""
+    """Run the extract phase and list every landed version with its rows, and every failed run.
+
+    The versions of a run that brought more records after it had been landed are ``incomplete``.
+    """
     payloads = Delivery(spark, data_dir).payloads()
     raw = Lake.at(spark, lake_dir).raw
-    extract(payloads, raw)
+    incomplete = F.col("version").isin(extract(payloads, raw).incomplete_runs)
 
-    nothing = literal_table(spark, [], "version string, table_name string")
     stored = (
         raw.read_history(table).select("version", F.lit(table).alias("table_name"))
         for table in raw.tables()
         if raw.newest(table)
     )
-    counts = stack(nothing, *stored).groupBy("version", "table_name").count()
+    records = stack(UndeclaredTables(raw).records(), *stored)
+    counts = records.groupBy("version", "table_name").count()
+    status = F.when(incomplete, "incomplete").when(present("count"), "landed").otherwise("failed")
     runs = payloads.select(version_name()).distinct()
     return runs.join(counts, "version", "left").select(
-        "version",
-        "table_name",
-        or_zero("count").alias("row_count"),
-        F.when(present("count"), "landed").otherwise("failed").alias("status"),
+        "version", "table_name", or_zero("count").alias("row_count"), status.alias("status")
     )
 
 
+def _land_whole(spark: SparkSession, data_dir: str, lake_dir: str | None, *tables: str) -> Layer:
+    """Land some tables for a job whose result has no place to say that a version is incomplete."""
+    raw = Lake.at(spark, lake_dir).raw
+    if late := extract(Delivery(spark, data_dir).payloads(), raw, tables).incomplete_runs:
+        raise LateRecordsError(f"Landed before all their responses had come: {', '.join(late)}.")
+    return raw
+
+
 def land_typed_readings(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Land only the sensor readings of every run, and return them as stored, with their version."""
     table = RAW_TABLES["sensor_readings"]
-    raw = Lake.at(spark, lake_dir).raw
-    records = table_records(Delivery(spark, data_dir).payloads(), table.name).drop("run_at")
-    raw.write_versions(table.name, records.where(~F.col("version").isin(raw.versions(table.name))))
-    return raw.read_history(table.name) if raw.newest(table.name) else records.where("false")
+    raw = _land_whole(spark, data_dir, lake_dir, table.name)
+    if not raw.newest(table.name):
+        return literal_table(spark, [], f"version string, {table.ddl}")
+    return raw.read_history(table.name)
+
+
+def land_unknown_tables(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Land the tables without a declared schema, with their fields as typed columns.
+
+    Returns one row per stored value or, if a ``table`` is named, its newest version as it is.
+    """
+    tables = UndeclaredTables(_land_whole(spark, data_dir, lake_dir, UNDECLARED))
+    return tables.cells() if table is None else tables.read(table)
 
 
 def describe_newest(raw: Layer) -> DataFrame:
@@ -137,6 +177,4 @@ def read_latest_versions(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store every delivered version of the declared tables and describe the newest of each."""
-    raw = Lake.at(spark, lake_dir).raw
-    extract(Delivery(spark, data_dir).payloads(), raw, only=RAW_TABLES)
-    return describe_newest(raw)
+    return describe_newest(_land_whole(spark, data_dir, lake_dir, *RAW_TABLES))

@@ -8,7 +8,7 @@ from plantlake.functions.measures import present
 from plantlake.schemas import API_ONLY_TABLES, PAYLOADS, RAW_TABLES, RawTable
 from plantlake.session import concurrently, prepare
 from plantlake.sources.locations import Location
-from plantlake.sources.payloads import newest_records
+from plantlake.sources.payloads import newest_records, newest_versions
 
 # Tables whose descriptive columns are optional: one that the files lack is left out downstream.
 MASTER_TABLES = (
@@ -61,8 +61,11 @@ class Delivery:
 
     def find_all(self, names: tuple[str, ...] = tuple(RAW_TABLES)) -> dict[str, DataFrame]:
         """Those of the named raw tables that were delivered."""
-        found = concurrently(self.spark, self.find, names)
-        return {name: rows for name, rows in found.items() if rows is not None}
+        sent = [name for name in names if name in API_ONLY_TABLES]
+        found = concurrently(self.spark, self.find, set(names) - set(sent))
+        if sent and self._location(PAYLOADS).exists():
+            found |= newest_versions(self.payloads(), sent)
+        return {name: found[name] for name in names if found.get(name) is not None}
 
     def stream(self, table: RawTable, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream, those present now and those that arrive later."""

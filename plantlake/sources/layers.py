@@ -9,23 +9,24 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlake.session import prepare, store, work_folder
 from plantlake.sources.csv_files import CsvFormat, ExportFolder
-from plantlake.sources.locations import Location, OwnFolder
+from plantlake.sources.locations import Journal, Location
 
 VERSION_FORMAT = "%Y%m%dT%H%M%S"
 _VERSION_FOLDER = re.compile(r"version=(\d{8}T\d{6})")
 _MARKER = "_FINISHED"
-_HOLDS = "_holds"
+_KEYED_WITH = "_KEYED_WITH"
 
 
 class VersionExistsError(FileExistsError):
@@ -37,7 +38,7 @@ class NoVersionError(LookupError):
 
 
 def _folder_name(table: str) -> str:
-    """Escape a table name, which may come from a response, into one visible path segment."""
+    """Escape a table name into one visible path segment."""
     escaped = quote(table, safe="") or "%"
     return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
 
@@ -48,6 +49,7 @@ class Layer:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = prepare(spark)
         self.root = Location(spark, path)
+        self._holds = Journal(self.root / "_holds")
 
     def tables(self) -> list[str]:
         """Every table that has a folder, with or without a finished version."""
@@ -95,30 +97,46 @@ class Layer:
         rows: DataFrame,
         version: str | None = None,
         partition_by: str | None = None,
+        keyed_with: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Store a new version, by default named after the current time, and read it back."""
+        """Store a new version, by default named after the current time, and read it back.
+
+        ``keyed_with`` names the versions of other tables whose keys the rows hold.
+        """
         folder = self._claim(table, version or self._next_version(table))
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
         stored = store(rows, folder.path, partition_by)
+        if keyed_with:
+            folder.publish_text(_KEYED_WITH, json.dumps(keyed_with))
         folder.publish_text(_MARKER, rows.schema.json())
         return stored
 
-    def write_versions(self, table: str, rows: DataFrame) -> None:
-        """Store with one job every version that the ``version`` column of ``rows`` names."""
-        incoming = OwnFolder(self.root / "_incoming" / _folder_name(table), "")
-        rows.write.partitionBy("version").parquet(incoming.path)
-        schema = rows.drop("version").schema.json()
-        for name in incoming.names():
-            folder = self._claim(table, name.removeprefix("version="))
-            (incoming / name).move_to(folder)
-            folder.publish_text(_MARKER, schema)
-        incoming.keep_only(set())
+    def write_versions(
+        self, table: str, rows: DataFrame, versions: Collection[str], *partition_by: str
+    ) -> None:
+        """Store several ``versions`` with one job, each from the rows with that ``version``."""
+        folders = [self._claim(table, version) for version in versions]
+        if folders:
+            writer = rows.where(F.col("version").isin(*versions)).write.mode("append")
+            writer.partitionBy("version", *partition_by).parquet(self._table(table).path)
+        for folder in folders:
+            folder.publish_text(_MARKER, rows.drop("version").schema.json())
+
+    def keyed_with(self, table: str, version: str) -> dict[str, str]:
+        """The versions of other tables whose keys this version holds."""
+        note = self.folder(table, version) / _KEYED_WITH
+        return json.loads(note.read_text()) if note.exists() else {}
+
+    def keeps_keys(self, table: str, version: str, earlier: str) -> bool:
+        """Whether a version has every row of another, so that all its keys mean the same."""
+        if version == earlier:
+            return True
+        return self.read(table, earlier).subtract(self.read(table, version)).isEmpty()
 
     def settled(self) -> dict[str, str]:
         """Each table's newest version, leaving out those of a ``together`` that has not ended."""
-        held = (self.root / _HOLDS).names()
-        versions = json.loads((self.root / _HOLDS / held[-1]).read_text()) if held else None
+        versions = self._holds.latest()
         if versions is None:
             versions = {table: self.newest(table) for table in self.tables()}
         return {table: version for table, version in versions.items() if version}
@@ -126,14 +144,9 @@ class Layer:
     @contextmanager
     def together(self) -> Iterator[None]:
         """Write tables that only fit each other: ``settled`` shows all their versions or none."""
-        self._hold(self.settled())
+        self._holds.append(self.settled())
         yield
-        self._hold(None)
-
-    def _hold(self, versions: dict[str, str] | None) -> None:
-        holds = self.root / _HOLDS
-        number = int(max(holds.names(), default="0").removesuffix(".json")) + 1
-        holds.publish_text(f"{number:012d}.json", json.dumps(versions))
+        self._holds.append(None)
 
     def _table(self, table: str) -> Location:
         return self.root / _folder_name(table)

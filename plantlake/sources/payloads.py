@@ -21,7 +21,8 @@ from plantlake.session import materialize
 # How the start of a run is written in the name of a version.
 RUN_NAME_PATTERN = "yyyyMMdd'T'HHmmss"
 
-_UNDECLARED = "undeclared"
+# The one name under which all tables without a declared schema are handled.
+UNDECLARED = "undeclared"
 
 
 def version_name() -> Column:
@@ -30,17 +31,24 @@ def version_name() -> Column:
 
 
 class Runs:
-    """The runs among some responses. There is about one per day, so their list is small."""
+    """The runs among some responses. There is about one per day, so their list is small.
+
+    A run's entry in ``stamps`` changes when a response of it arrives late.
+    """
 
     def __init__(self, payloads: DataFrame) -> None:
         self.payloads = payloads
-        starts = payloads.select("run_at").distinct()
-        self._names = dict(starts.select(F.unix_micros("run_at"), version_name()).collect())
+        checksum = F.hex(F.bit_xor(F.xxhash64("payload_id")))
+        stamp = F.concat_ws("-", "version", F.count("*"), checksum)
+        by_run = payloads.withColumn("version", version_name()).groupBy("version")
+        runs = sorted(by_run.agg(stamp, F.collect_set(F.unix_micros("run_at"))).collect())
+        self.stamps: dict[str, str] = {name: stamp for name, stamp, _ in runs}
+        self._names = {start: name for name, _, starts in runs for start in starts}
 
     @property
     def names(self) -> list[str]:
         """The version names that the runs give, oldest first."""
-        return sorted(set(self._names.values()))
+        return list(self.stamps)
 
     def responses(self, names: Collection[str]) -> DataFrame:
         """The responses of some runs. The filter reaches the scan, which skips other bodies."""
@@ -60,11 +68,9 @@ class Runs:
             done += len(batch)
 
 
-def record_lists(payloads: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+def record_lists(payloads: DataFrame) -> DataFrame:
     """Per usable body and table that has any: version, table_name and ``records`` as texts."""
     lists = payloads.select(version_name(), F.inline(lists_under(F.col("body"), "tables")))
-    if only is not None:
-        lists = lists.where(F.col("key").isin(*only))
     records = computed_once(F.filter("value", is_object)).alias("records")
     lists = lists.select("version", F.col("key").alias("table_name"), records)
     return lists.where(F.size("records") > 0)
@@ -90,23 +96,44 @@ def newest_records(payloads: DataFrame, table: str) -> DataFrame | None:
 
 
 class UnpackedPayloads:
-    """Responses parsed once and stored by table, for jobs that need many tables out of them."""
+    """Responses parsed once and stored by table, for jobs that need many tables out of them.
+
+    ``sizes`` has the number of records per table and version, oldest first. All undeclared tables
+    count as one there, so it stays small however many names the responses come up with.
+    """
 
     def __init__(self, payloads: DataFrame, only: Collection[str] | None = None) -> None:
-        lists, name = record_lists(payloads, only), F.col("table_name")
-        shelf = F.when(name.isin(*RAW_TABLES), name).otherwise(_UNDECLARED)
-        self._lists = materialize(lists.withColumn("shelf", shelf), "unpacked", "shelf")
-        catalogue = self._lists.groupBy("table_name").agg(F.sort_array(F.collect_set("version")))
-        self.versions: dict[str, list[str]] = dict(sorted(catalogue.collect()))
+        lists, name = record_lists(payloads), F.col("table_name")
+        shelf = F.when(name.isin(*RAW_TABLES), name).otherwise(UNDECLARED)
+        lists = lists.withColumns({"size": F.size("records"), "shelf": shelf})
+        if only is not None:
+            lists = lists.where(F.col("shelf").isin(*only))
+        self._lists = materialize(lists, "unpacked", "shelf")
+        self.sizes: dict[str, dict[str, int]] = {}
+        totals = self._lists.groupBy("shelf", "version").sum("size")
+        for table, version, size in sorted(totals.collect()):
+            self.sizes.setdefault(table, {})[version] = size
+
+    @property
+    def versions(self) -> dict[str, list[str]]:
+        return {table: list(sizes) for table, sizes in self.sizes.items()}
 
     def records(self, table: str, versions: list[str]) -> DataFrame:
-        """Some versions of a table. An undeclared table has one column of JSON text, ``record``."""
-        shelf = table if table in RAW_TABLES else _UNDECLARED
-        records = (
-            self._lists.where((F.col("shelf") == shelf) & (F.col("table_name") == table))
-            .where(F.col("version").isin(versions))
-            .select("version", F.explode("records").alias("record"))
-        )
-        if shelf == _UNDECLARED:
+        """Some versions of a table; of ``UNDECLARED``, table_name and each ``record`` as text."""
+        lists = self._lists.where((F.col("shelf") == table) & F.col("version").isin(versions))
+        records = lists.select("version", "table_name", F.explode("records").alias("record"))
+        if table == UNDECLARED:
             return records
-        return unfold(records, "record", RAW_TABLES[table].types)
+        return unfold(records.drop("table_name"), "record", RAW_TABLES[table].types)
+
+
+def newest_versions(payloads: DataFrame, tables: Collection[str]) -> dict[str, DataFrame]:
+    """The newest version of each declared table that has one. No response is parsed twice."""
+    found: dict[str, DataFrame] = {}
+    for responses in Runs(payloads).backwards():
+        unpacked = UnpackedPayloads(responses, only=set(tables) - found.keys())
+        for table, versions in unpacked.versions.items():
+            found[table] = unpacked.records(table, versions[-1:]).drop("version")
+        if found.keys() >= set(tables):
+            break
+    return found

@@ -10,17 +10,26 @@ import pytest
 from plantlake.functions.times import Period
 from plantlake.operators.cleaning import CLEANERS
 from plantlake.plans import daily
+from plantlake.plans.corrections import upsert_alerts
 from plantlake.plans.daily import Retries, daily_etl_run, run_daily
-from plantlake.plans.extract import NoRecordsError, extract
+from plantlake.plans.extract import (
+    LateRecordsError,
+    NoRecordsError,
+    extract,
+    extract_payloads_to_raw,
+    read_latest_versions,
+)
 from plantlake.plans.load import load
 from plantlake.plans.tables import dim_sensor
 from plantlake.plans.transform import transform
 from plantlake.reports.alerts import alert_sla_by_type
 from plantlake.schemas import API_ONLY_TABLES, RAW_TABLES
 from plantlake.sources.layers import Lake, NoVersionError
+from plantlake.sources.locations import Location
+from plantlake.sources.undeclared import UndeclaredTables
 from plantlake.twin_sql import with_twins
 from tests.comparing import ask, assert_same_rows, connect, rows_of
-from tests.deliveries import add_file, body, files_under, frame, reading, responses
+from tests.deliveries import add_file, body, deliver, files_under, frame, reading, responses
 
 MONDAY, TUESDAY = datetime(2025, 4, 7), datetime(2025, 4, 8)
 AT_ONCE = Retries(times=2, pause=timedelta(0))
@@ -39,9 +48,9 @@ def shift_runs(spark, *starts: datetime):
 def test_extract_lands_unknown_tables_and_reports_runs_without_records(spark, lake):
     runs = {MONDAY: [body(shifts=[{}], tools=[{"a": 1}], alerts=[], sensors=None)], TUESDAY: ["{"]}
     extraction = extract(frame(spark, "api_payloads", responses(runs)), lake.raw)
-    assert extraction.landed == {"shifts": ["20250407T000000"], "tools": ["20250407T000000"]}
+    assert extraction.landed == {"shifts": ["20250407T000000"], "undeclared": ["20250407T000000"]}
     assert extraction.failed_runs == ["20250408T000000"]
-    assert rows_of(lake.raw.read("tools")) == [('{"a":1}',)]
+    assert rows_of(UndeclaredTables(lake.raw).read("tools").select("a")) == [(1,)]
 
 
 def test_extract_lands_only_what_is_missing(spark, lake):
@@ -54,6 +63,37 @@ def test_extract_lands_only_what_is_missing(spark, lake):
     assert lake.raw.read_history("shifts").count() == 2
 
 
+def test_a_late_response_is_merged_or_reported_but_never_passed_over(spark, lake, tmp_path):
+    first, late, later = (body(alerts=[{"alert_id": number}]) for number in (1, 2, 3))
+    arriving = responses({MONDAY: [first, late], TUESDAY: [later]})
+    data_dir, lake_dir = deliver(tmp_path / "in", api_payloads=arriving[:1]), str(tmp_path / "lake")
+    assert upsert_alerts(spark, data_dir, str(tmp_path / "alerts")).count() == 1
+    assert extract_payloads_to_raw(spark, data_dir, lake_dir).first().status == "landed"
+
+    add_file(data_dir, "api_payloads", arriving[1:])
+    assert upsert_alerts(spark, data_dir, str(tmp_path / "alerts")).count() == 3
+    assert_same_rows(
+        extract_payloads_to_raw(spark, data_dir, lake_dir).drop("table_name"),
+        [("20250407T000000", 1, "incomplete"), ("20250408T000000", 1, "landed")],
+    )
+    with pytest.raises(LateRecordsError, match="20250407T000000"):
+        read_latest_versions(spark, data_dir, lake_dir)
+
+
+def test_landing_and_exporting_rename_only_marker_files(spark, lake, monkeypatch):
+    move_to, folders_moved = Location.move_to, []
+
+    def watched(source: Location, target: Location) -> None:
+        folders_moved.append(source.is_folder())
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", watched)
+    run_daily(shift_runs(spark, MONDAY, TUESDAY), lake)
+    load(lake)
+    assert folders_moved and not any(folders_moved)
+    assert lake.exports.read("dim_shift").count() == 1
+
+
 def test_transform_skips_what_lacks_a_source_and_takes_options(spark, lake):
     tables = {
         "sensor_readings": [reading(i, f"{2018 + i}-06-01 10:00:00") for i in (1, 2, 3)],

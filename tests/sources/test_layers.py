@@ -33,7 +33,7 @@ def test_a_finished_version_is_never_overwritten(spark, layer):
     with pytest.raises(VersionExistsError):
         layer.write("t", spark.range(5), FIRST)
     with pytest.raises(VersionExistsError):
-        layer.write_versions("t", spark.range(5).withColumn("version", F.lit(FIRST)))
+        layer.write_versions("t", spark.range(5).withColumn("version", F.lit(FIRST)), [FIRST])
     assert files_under(layer.folder("t", FIRST).path) == before
 
 

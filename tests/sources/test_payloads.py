@@ -39,6 +39,7 @@ def test_only_a_body_that_is_one_whole_object_gives_records(records):
     good = body(shifts=[{"shift_id": 1}])
     broken = [None, "", good[:-1], good + "x", good + good, f"[{good}]", good.replace('"', "'")]
     broken += [good + "]", good + ",1", '{"tables": [{"shifts": [{"shift_id": 1}]}]}']
+    broken += [good + ',{"_end_of_text":true}']
     assert records("shifts", f"\n {good}\n", *broken).count() == 1
 
 

@@ -22,12 +22,14 @@ WITHOUT_TWIN = {
     "daily_etl_run",
     "defect_root_causes",
     "forecast_line_output",
+    "land_unknown_tables",
     "learn_anomaly_flag",
     "machine_behaviour_clusters",
     "maintenance_schedule_adherence",
     "plan_maintenance_work",
     "predict_alert_resolution",
     "predict_machine_failure",
+    "refresh_gold_incrementally",
 }
 
 
