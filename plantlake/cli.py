@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -149,7 +149,9 @@ def _parser() -> ArgumentParser:
     origin = responses.add_mutually_exclusive_group(required=True)
     origin.add_argument("--delivery", metavar="DIR", help="folder with api_payloads.parquet")
     origin.add_argument("--responses", metavar="DIR", help="folder with run=<start>/*.json")
-    layout.add_argument("--by-date", action="store_true", help="partition the facts by date_sk")
+    layout.add_argument(
+        "--by-date", action=BooleanOptionalAction, default=True, help="partition facts by date_sk"
+    )
     csv.add_argument("--separator", default=",")
     csv.add_argument("--no-header", action="store_true")
     result.add_argument("--to", metavar="DIR", help="new folder to write; CSV if named *.csv")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plantlake.functions.measures import named, or_zero, present, ratio
 from plantlake.functions.times import CALENDAR, Period, utc_day, utc_hour
 from plantlake.operators.cleaning import with_reading_time
-from plantlake.operators.dimensions import DIMENSION_NAMES
+from plantlake.operators.dimensions import DIMENSION_NAMES, NUMBERED_DIMENSIONS
 from plantlake.operators.joins import lookup
 from plantlake.schemas import SHIFT_MINUTES
 from plantlake.session import is_small
@@ -73,6 +73,11 @@ class Fact:
         """The dimensions without which the fact cannot be built."""
         return {name for link in self.links for name in link.dimensions}
 
+    @property
+    def numbered_dimensions(self) -> set[str]:
+        """Those of its dimensions whose keys can mean something else after each build."""
+        return self.dimensions & NUMBERED_DIMENSIONS.keys()
+
     @property
     def foreign_keys(self) -> list[str]:
         return [name for name in self.columns[1:] if name.endswith("_sk")]

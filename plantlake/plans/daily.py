@@ -47,7 +47,7 @@ class Retries:
 
 
 def run_daily(
-    payloads: DataFrame, lake: Lake, retries: Retries = Retries(), by_date: bool = False
+    payloads: DataFrame, lake: Lake, retries: Retries = Retries(), by_date: bool = True
 ) -> list[str]:
     """Bring the lake up to date with the responses and return the names of the phases that ran.
 

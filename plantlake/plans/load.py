@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.operators.tallies import literal_table, tally
@@ -10,7 +12,20 @@ from plantlake.plant import open_plant
 from plantlake.session import concurrently, work_folder
 from plantlake.sources.csv_files import CsvFormat, ExportFolder
 from plantlake.sources.delivery import Delivery
-from plantlake.sources.layers import Lake
+from plantlake.sources.layers import Lake, Layer
+
+log = logging.getLogger(__name__)
+
+
+def misfits(output: Layer) -> list[tuple[str, str]]:
+    """Each fact whose keys mean something else in the newest version of a dimension, with that."""
+    newest = {table: output.newest(table) for table in output.tables()}
+    return [
+        (fact, dimension)
+        for fact in newest
+        for dimension, version in output.keyed_with(fact, newest[fact]).items()
+        if not output.keeps_keys(dimension, newest[dimension], version)
+    ]
 
 
 def load(lake: Lake) -> dict[str, str]:
@@ -19,6 +34,8 @@ def load(lake: Lake) -> dict[str, str]:
     A table without finished data raises ``NoVersionError`` before any export is replaced.
     """
     newest = {table: lake.output.read(table) for table in lake.output.tables()}
+    for fact, dimension in misfits(lake.output):
+        log.error("The exports of %s and %s do not fit each other; rebuild both.", fact, dimension)
     return lake.exports.write_all(newest)
 
 

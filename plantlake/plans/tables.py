@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.operators.cleaning import CLEANERS
 from plantlake.operators.dimensions import SOURCED_DIMENSIONS
+from plantlake.operators.facts import FACTS
 from plantlake.plant import DeliveredPlant
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import Lake
@@ -33,9 +34,15 @@ def refresh_dimension(
 
 
 def refresh_fact(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str) -> DataFrame:
-    """Build one fact, together with the dimensions that it looks keys up in."""
-    rows = DeliveredPlant(Delivery(spark, data_dir)).fact(name)
-    return Lake.at(spark, lake_dir).output.write(name, rows)
+    """Build one fact, and store beside it the numbered dimensions that give its keys a meaning."""
+    fact, plant = FACTS[name], DeliveredPlant(Delivery(spark, data_dir))
+    output = Lake.at(spark, lake_dir).output
+    dimensions = {dimension: plant.dimension(dimension) for dimension in fact.dimensions}
+    for dimension in fact.numbered_dimensions:
+        dimensions[dimension] = output.write(dimension, dimensions[dimension])
+    versions = {dimension: output.newest(dimension) for dimension in fact.numbered_dimensions}
+    rows = fact.build(plant.clean(fact.source), dimensions.__getitem__)
+    return output.write(name, rows, keyed_with=versions)
 
 
 def clean_sensor_readings(

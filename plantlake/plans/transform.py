@@ -54,7 +54,7 @@ def build_facts(
     dimensions: Tables,
     output: Layer,
     calendar: Period = CALENDAR,
-    by_date: bool = False,
+    by_date: bool = True,
 ) -> Tables:
     """Store a version of each fact whose source and dimensions are all there.
 
@@ -64,7 +64,9 @@ def build_facts(
     def store_fact(name: str) -> DataFrame:
         fact = FACTS[name]
         rows = fact.build(clean[fact.source], dimensions.__getitem__, calendar=calendar)
-        return output.write(name, rows, partition_by="date_sk" if by_date else None)
+        versions = {dimension: output.newest(dimension) for dimension in fact.numbered_dimensions}
+        layout = "date_sk" if by_date else None
+        return output.write(name, rows, partition_by=layout, keyed_with=versions)
 
     buildable = [
         name
@@ -80,12 +82,12 @@ def transform(
     *,
     cleaners: Mapping[str, Cleaner] = CLEANERS,
     calendar: Period = CALENDAR,
-    by_date: bool = False,
+    by_date: bool = True,
 ) -> Tables:
     """Run the phase and return the stored gold tables.
 
     The input is ``raw``, by default the newest version of each table in the lake's raw layer.
-    ``by_date`` partitions the facts by date_sk, at the price of one more shuffle of each.
+    Facts are partitioned by date_sk, unless ``by_date`` is off to save a shuffle of each.
     """
     raw = lake.raw.read_all(cleaners) if raw is None else raw
     clean = clean_tables(raw, lake.processed, cleaners)

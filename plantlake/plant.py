@@ -23,6 +23,10 @@ from plantlake.sources.layers import Lake, NoVersionError
 from plantlake.sources.locations import Location
 
 
+class StaleKeysError(RuntimeError):
+    """A stored fact holds keys that mean something else in the dimension that is being read."""
+
+
 class Plant(ABC):
     """The raw, cleaned and star-schema tables of a network of factories."""
 
@@ -130,11 +134,15 @@ class DeliveredPlant(Plant):
 
 
 class StoredPlant(Plant):
-    """Reads the newest versions in a lake, of the star schema those of a complete transform."""
+    """Reads the newest versions in a lake, of the star schema those of a complete transform.
+
+    A fact is read only together with a version of each dimension that fits its keys.
+    """
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
         self._star = lake.output.settled()
+        self._in_use: set[str] = set()
 
     def raw(self, table: str) -> DataFrame:
         """The raw version, or the processed one if the table was transformed from a delivery."""
@@ -163,8 +171,20 @@ class StoredPlant(Plant):
     def _gold(self, name: str) -> DataFrame:
         if name not in self._star:
             raise NoVersionError(f"No transform has completed {name!r} in this lake.")
+        for dimension, version in self.lake.output.keyed_with(name, self._star[name]).items():
+            self._fit(dimension, version, name)
+            self._in_use.add(dimension)
+        self._in_use.add(name)
         return self.lake.output.read(name, self._star[name])
 
+    def _fit(self, dimension: str, version: str, fact: str) -> None:
+        """Go back to the version that a fact was keyed with, if that is needed and not too late."""
+        if self.lake.output.keeps_keys(dimension, self._star[dimension], version):
+            return
+        if dimension in self._in_use:
+            raise StaleKeysError(f"Rebuild the facts: {fact} holds other keys of {dimension}.")
+        self._star[dimension] = version
+
 
 def open_plant(spark: SparkSession, data_dir: str) -> Plant:
     """Open the root of a lake, known by its ``output`` layer, or else a delivery."""

@@ -9,6 +9,7 @@ import pytest
 
 from plantlake.functions.times import Period
 from plantlake.operators.cleaning import CLEANERS
+from plantlake.operators.dimensions import NUMBERED_DIMENSIONS
 from plantlake.plans import daily
 from plantlake.plans.corrections import upsert_alerts
 from plantlake.plans.daily import Retries, daily_etl_run, run_daily
@@ -19,9 +20,10 @@ from plantlake.plans.extract import (
     extract_payloads_to_raw,
     read_latest_versions,
 )
-from plantlake.plans.load import load
-from plantlake.plans.tables import dim_sensor
+from plantlake.plans.load import load, misfits
+from plantlake.plans.tables import dim_sensor, refresh_dimension, refresh_fact
 from plantlake.plans.transform import transform
+from plantlake.plant import StaleKeysError, StoredPlant
 from plantlake.reports.alerts import alert_sla_by_type
 from plantlake.schemas import API_ONLY_TABLES, RAW_TABLES
 from plantlake.sources.layers import Lake, NoVersionError
@@ -105,7 +107,7 @@ def test_transform_skips_what_lacks_a_source_and_takes_options(spark, lake):
     raw = {name: frame(spark, name, rows) for name, rows in tables.items()}
     picky = CLEANERS["sensor_readings"].extended(lambda rows: rows.where("reading_id < 3"))
     cleaners = {**CLEANERS, "sensor_readings": picky}
-    gold = transform(lake, raw, cleaners=cleaners, calendar=Period.of_year(2019), by_date=True)
+    gold = transform(lake, raw, cleaners=cleaners, calendar=Period.of_year(2019))
 
     assert lake.processed.tables() == sorted(tables)
     assert lake.output.tables() == sorted(gold)
@@ -136,6 +138,38 @@ def test_reports_never_mix_the_keys_of_two_transforms(spark, lake, tmp_path, mon
     assert reported() == {"jam", "overheat"}
 
 
+@pytest.mark.parametrize(
+    "fact, key, dimension",
+    [
+        ("fact_quality", "product_sk", "dim_product"),
+        ("fact_alerts", "alert_type_sk", "dim_alert_type"),
+        ("fact_maintenance", "maintenance_type_sk", "dim_maintenance_type"),
+    ],
+)
+def test_a_renumbered_dimension_never_mislabels_a_fact(spark, lake, tmp_path, fact, key, dimension):
+    def delivery(*labels: str) -> str:
+        members = list(enumerate(labels))
+        return deliver(
+            tmp_path / "".join(labels),
+            quality_checks=[dict(check_id=1, order_id=0)],
+            production_orders=[dict(order_id=i, product_code=label) for i, label in members],
+            alerts=[dict(alert_id=i, alert_type=label, severity="low") for i, label in members],
+            maintenance_logs=[dict(log_id=i, maintenance_type=label) for i, label in members],
+        )
+
+    refresh_fact(spark, delivery("B"), str(tmp_path / "lake"), fact)
+    refresh_dimension(spark, delivery("B", "C"), str(tmp_path / "lake"), dimension)
+    assert misfits(lake.output) == []
+    refresh_dimension(spark, delivery("B", "A"), str(tmp_path / "lake"), dimension)
+    assert misfits(lake.output) == [(fact, dimension)]
+
+    plant, own_key = StoredPlant(lake), NUMBERED_DIMENSIONS[dimension].key
+    labelled = plant.fact(fact, key).toDF(own_key).join(plant.dimension(dimension), own_key)
+    assert [row[1] for row in rows_of(labelled)] == ["B"]
+    with pytest.raises(StaleKeysError, match=dimension):
+        StoredPlant(lake).create_views([dimension, fact])
+
+
 def test_a_dimension_leaves_out_a_column_that_was_not_delivered(spark, tmp_path):
     sensors = frame(spark, "sensor_id bigint, unit string", [(1, "rpm")])
     sensors.write.parquet(str(tmp_path / "sensors.parquet"))

@@ -16,7 +16,7 @@ from tests.comparing import assert_matches_twin, rows_of
 @pytest.fixture(scope="module")
 def lake_dir(spark, awkward_dir, tmp_path_factory) -> str:
     root = str(tmp_path_factory.mktemp("lake"))
-    transform(Lake.at(spark, root), Delivery(spark, awkward_dir).find_all(), by_date=True)
+    transform(Lake.at(spark, root), Delivery(spark, awkward_dir).find_all())
     assert isinstance(open_plant(spark, root), StoredPlant)
     return root
 
@@ -55,6 +55,11 @@ def test_a_ranking_starts_with_the_worst(spark, lake_dir, awkward_dir, name, mea
     assert values[: len(known)] == known
 
 
+def test_a_dated_report_prunes_the_folders_of_a_default_lake(spark, lake_dir, capsys):
+    jobs()["alert_sla_by_type"](spark, lake_dir).explain("formatted")
+    assert "PartitionFilters: [isnotnull(date_sk" in capsys.readouterr().out
+
+
 def test_every_foreign_key_is_in_its_dimension(spark, lake_dir):
     output = Lake.at(spark, lake_dir).output
     dimensions = (output.read(name) for name in output.tables() if name not in FACTS)
