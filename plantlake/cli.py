@@ -22,6 +22,8 @@ from plantlake.session import build_session
 from plantlake.sources.csv_files import CsvFormat
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import Lake
+from plantlake.sources.locations import Location
+from plantlake.sources.partitioned import retired_folders
 from plantlake.sources.response_files import read_response_files
 from plantlake.streaming.runner import Pace
 
@@ -110,6 +112,12 @@ def _daily(arguments: Namespace) -> None:
     print(f"ran {', '.join(ran)}" if ran else "the lake is up to date")
 
 
+def _retired(arguments: Namespace) -> None:
+    """List the folders that a stream's or upkeep job's table no longer reads, for you to delete."""
+    for path in retired_folders(Location(build_session(), arguments.table_dir)):
+        print(path)
+
+
 def _list(arguments: Namespace) -> None:
     """List the jobs that 'run' takes, with their options."""
     for name, job in sorted(catalogue.jobs().items()):
@@ -174,6 +182,7 @@ def _parser() -> ArgumentParser:
     own = command("daily", _daily, lake, responses, layout, csv)
     own.add_argument("--retries", type=int, default=Retries.times, help="further tries per phase")
     own.add_argument("--pause", type=duration, default=Retries.pause, help="wait before a retry")
+    command("retired", _retired).add_argument("table_dir")
     command("list", _list)
     own = command("run", _run, result)
     own.add_argument("job")

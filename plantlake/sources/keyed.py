@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.sources.partitioned import PartitionedTable
+from plantlake.sources.partitioned import Combine, PartitionedTable
 
 _BUCKET = "id_bucket"
 
 
 class KeyedTable:
-    """Upserts by rewriting the buckets that new rows fall in.
+    """Upserts by appending, so that one costs what its rows cost however large the table is.
 
-    ``reduce`` turns any rows, stored and new alike, into one row per ``key``. Ids are dealt to the
-    buckets in blocks. Sources count ids upwards and mostly change recent ones, so an upsert hits
-    few buckets. Choose the two numbers when the table is created, such that one block spans the
-    ids of a day or so, and keep them.
+    ``reduce`` turns any rows, stored and new alike, into one row per ``key``. It is applied to each
+    upsert, to the small folders of a bucket when they are compacted, and to what is left on
+    reading. Ids are dealt to the buckets in blocks. Sources count ids upwards and mostly change
+    recent ones, so an upsert adds few files. Choose the two numbers once and keep them.
     """
 
     def __init__(
@@ -28,7 +27,7 @@ class KeyedTable:
         path: str,
         ddl: str,
         key: str,
-        reduce: Callable[[DataFrame], DataFrame],
+        reduce: Combine,
         buckets: int = 256,
         ids_per_block: int = 1_000_000,
     ) -> None:
@@ -37,21 +36,12 @@ class KeyedTable:
         self._bucket = F.expr(f"pmod({key} div {ids_per_block}, {buckets})")
 
     def read(self) -> DataFrame:
-        return self.stored.read().drop(_BUCKET)
+        return self.stored.read_combined(self._one_per_key).drop(_BUCKET)
 
     def upsert(self, rows: DataFrame, note: Any = None) -> None:
         """Merge ``rows`` in. Results read before the previous upsert are no longer valid."""
-        changes = self._one_per_key(rows)
-        if not self.stored.partitions:
-            self.stored.commit(changes, note=note)
-            return
         self.stored.free_retired()
-        # The merge reads the changes twice, first to find their buckets.
-        changes.persist()
-        try:
-            self.stored.merge(changes, self._one_per_key, note)
-        finally:
-            changes.unpersist()
+        self.stored.append(rows.withColumn(_BUCKET, self._bucket), self._one_per_key, note)
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return self._reduce(rows.drop(_BUCKET)).withColumn(_BUCKET, self._bucket)

@@ -12,7 +12,7 @@ in force::
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from typing import Any
 
@@ -21,15 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantlake.session import prepare
-from plantlake.sources.locations import Location, OwnFolder
+from plantlake.sources.locations import Journal, Location, OwnFolder
 
 # A partition is known by its value as text, or None for null.
 Partition = str | None
+Combine = Callable[[DataFrame], DataFrame]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_REVISIONS = "_revisions"
+_WRITE_PREFIX = "write=w"
 
-# An append rewrites a partition that has come to be spread over this many folders.
-COMPACT_AT = 64
+# An append compacts a partition that has come to be spread over this many folders.
+COMPACT_AT = 16
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def _partition_of(folder: str) -> Partition:
@@ -37,6 +44,19 @@ def _partition_of(folder: str) -> Partition:
     return None if value == _NULL_FOLDER else value
 
 
+def retired_folders(table: Location) -> list[str]:
+    """The paths that a table no longer reads, for whoever manages the storage to purge.
+
+    Ask while nothing writes to the table: the folders of an unfinished change are among them.
+    """
+    state = Journal(table / _REVISIONS).latest()
+    if state is None:
+        raise FileNotFoundError(f"There is no table at {table.path}.")
+    writes = (write for write in table.names() if write.startswith(_WRITE_PREFIX))
+    stored = {f"{write}/{name}" for write in writes for name in (table / write).names()}
+    return sorted((table / folder).path for folder in stored - {*state["kept"], *state["added"]})
+
+
 class PartitionedTable:
     """A table split by a date or bucket number. It expects one writer at a time.
 
@@ -54,7 +74,7 @@ class PartitionedTable:
         self._folders: list[str] = []
         self._added: list[str] = []
         self._written: list[OwnFolder] = []
-        self._revisions = self.root / "_revisions"
+        self._revisions = self.root / _REVISIONS
         self.revision = 0
         if published := self._revisions.names():
             state = json.loads((self._revisions / published[-1]).read_text())
@@ -81,6 +101,11 @@ class PartitionedTable:
         """The whole table or some partitions. Files of other partitions are not even listed."""
         return self._scan(self._folders if partitions is None else self.folders(partitions))
 
+    def read_combined(self, combine: Combine) -> DataFrame:
+        """The whole of a table that was appended to with ``combine``."""
+        fragmented = len(self._folders) > len(self.partitions)
+        return combine(self.read()).select(self.schema.names) if fragmented else self.read()
+
     def read_last_written(self) -> DataFrame:
         """The rows that the last change wrote."""
         return self._scan(self._added)
@@ -91,7 +116,7 @@ class PartitionedTable:
         """Add ``rows`` and retire the folders in ``replacing``, both or neither."""
         kept, added = sorted(set(self._folders) - set(replacing)), []
         if rows is not None:
-            target = OwnFolder(self.root, "write=w")
+            target = OwnFolder(self.root, _WRITE_PREFIX)
             # Rebalancing gathers each small partition in one file and splits a hot one.
             balanced = rows.select(self.schema.names).hint("rebalance", self.partition_by)
             balanced.write.partitionBy(self.partition_by).parquet(target.path)
@@ -102,31 +127,25 @@ class PartitionedTable:
         self._revisions.publish_text(f"{revision:012d}.json", json.dumps(state))
         self.revision, self.note, self._folders, self._added = revision, note, kept + added, added
 
-    def append(self, rows: DataFrame, note: Any = None) -> None:
-        """Add rows. Partitions fragmented by earlier appends are compacted on the way."""
-        spread = Counter(map(_partition_of, self._folders))
-        fragmented = {partition for partition, count in spread.items() if count >= COMPACT_AT}
-        self.rewrite(fragmented, rows, note=note)
+    def append(self, rows: DataFrame, combine: Combine = _as_they_are, note: Any = None) -> None:
+        """Add ``combine`` of the rows. The small folders of a fragmented partition are combined
+        along with them, so a row is rewritten a logarithmic number of times at most."""
+        by_partition = defaultdict(list)
+        for folder in self._folders:
+            by_partition[_partition_of(folder)].append(folder)
+        fragmented = (own for own in by_partition.values() if len(own) >= COMPACT_AT)
+        small = [folder for own in fragmented for folder in self._small_among(own)]
+        self._replace(small, rows, combine, note)
 
     def rewrite(
         self,
         partitions: Collection[Partition],
         rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        combine: Combine = _as_they_are,
         note: Any = None,
     ) -> None:
         """Replace ``partitions`` by ``combine`` of their stored rows together with ``rows``."""
-        replaced = self.folders(partitions)
-        together = rows.select(self.schema.names)
-        if replaced:
-            together = together.unionByName(self.read(partitions))
-        self.commit(combine(together), replaced, note)
-
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], note: Any = None
-    ) -> None:
-        """Combine ``rows`` with the partitions they belong in and leave all others untouched."""
-        self.rewrite(self.partitions_hit_by(rows), rows, combine, note)
+        self._replace(self.folders(partitions), rows, combine, note)
 
     def free_retired(self) -> None:
         """Free the space of retired folders that this object wrote. Earlier runs' files stay."""
@@ -138,11 +157,18 @@ class PartitionedTable:
             written.keep_only(in_force[written.name])
         self._written = [written for written in self._written if in_force[written.name]]
 
-    def retired_folders(self) -> list[str]:
-        """The paths that the table no longer reads, for whoever manages the storage to purge."""
-        writes = (self.root / write for write in self.root.names())
-        stored = {(write / name).path for write in writes for name in write.names()}
-        return sorted(stored - {(self.root / folder).path for folder in self._folders})
+    def _small_among(self, folders: list[str]) -> list[str]:
+        """The most folders of which none is larger than the others together."""
+        sized = sorted(((self.root / folder).size(), folder) for folder in folders)
+        while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
+            sized.pop()
+        return [folder for _, folder in sized]
+
+    def _replace(self, folders: list[str], rows: DataFrame, combine: Combine, note: Any) -> None:
+        together = rows.select(self.schema.names)
+        if folders:
+            together = together.unionByName(self._scan(folders))
+        self.commit(combine(together), folders, note)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)

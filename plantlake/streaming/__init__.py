@@ -1,6 +1,7 @@
 """Jobs that keep tables current as files arrive.
 
 Readings come days late and repeats later still, so no job here uses a watermark. What a job must
-remember lives in Parquet tables split by date, of which a micro-batch reads and rewrites only the
-parts it touches. Each table notes the last batch it took, which makes a replayed batch harmless.
+remember lives in Parquet tables split by date, of which a micro-batch reads only the parts it
+touches, and to which it appends only what it changes. Each table notes the last batch it took,
+which makes a replayed batch harmless.
 """

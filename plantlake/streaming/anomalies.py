@@ -7,8 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.measures import present
-from plantlake.operators.joins import stack
+from plantlake.functions.measures import present, sums
+from plantlake.functions.times import micros, slice_start
+from plantlake.operators.joins import lookup, stack
 from plantlake.operators.readings import timed
 from plantlake.operators.sessions import with_session
 from plantlake.operators.trailing import trailing_events
@@ -41,39 +42,44 @@ def _weeks_between(rows: DataFrame, start: Column, end: Column) -> set[date]:
     return {week for (week,) in rows.select(F.explode(weeks)).distinct().collect()}
 
 
+def _netted(parts: DataFrame) -> DataFrame:
+    totals = parts.groupBy("machine_id", "sensor_id", "started_at", "ended_at", "week")
+    return totals.agg(*sums("anomalies")).where(F.col("anomalies") != 0)
+
+
 class Bursts:
-    """The bursts of every machine, stored under the week in which they end.
+    """The bursts of every machine, stored by sensor under the week in which they end.
 
-    New anomalies are merged with the stored bursts as intervals, so a burst's earlier readings are
-    never read again. A second table splits each burst by sensor; that keeps the count of distinct
-    sensors exact when bursts unite, without a list of sensors in any row.
+    New anomalies are merged as intervals with the stored bursts that they can reach, so a burst's
+    earlier readings are never read again. Only the difference is appended: a burst that has grown
+    is taken back by a negative count. Splitting by sensor keeps the count of distinct sensors exact
+    when bursts unite, without a list of sensors in any row.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, gap: timedelta) -> None:
         self.gap = gap
         self.seen = rare_readings_ledger(spark, f"{state_dir}/seen_anomalies")
-        self.by_sensor = _by_week(spark, f"{state_dir}/by_sensor", f"{_BURST}, sensor_id bigint")
-        self.table = _by_week(spark, f"{state_dir}/bursts", f"{_BURST}, sensor_count bigint")
+        self.table = _by_week(spark, f"{state_dir}/bursts", f"{_BURST}, sensor_id bigint")
+
+    def read(self) -> DataFrame:
+        bursts = self.table.read_combined(_netted).groupBy("machine_id", "started_at", "ended_at")
+        return bursts.agg(*sums("anomalies"), F.count("sensor_id").alias("sensor_count"))
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.note == batch_id:
             return
-        new = timed(self.seen.admit(batch, batch_id))
-        weeks = self._weeks_affected(new)
-        if not weeks:
-            return
-        if self.by_sensor.note != batch_id:
-            time = F.col("reading_time")
-            singles = new.withColumns({"started_at": time, "ended_at": time, "anomalies": F.lit(1)})
-            self.by_sensor.free_retired()
-            self.by_sensor.rewrite(weeks, singles, self._unite, batch_id)
-        bursts = (
-            self.by_sensor.read(weeks)
-            .groupBy("machine_id", "started_at", "ended_at", "week")
-            .agg(F.sum("anomalies").alias("anomalies"), F.count("sensor_id").alias("sensor_count"))
+        new, time = timed(self.seen.admit(batch, batch_id)), F.col("reading_time")
+        reach = new.groupBy("machine_id").agg(
+            (F.min(time) - self.gap).alias("earliest"), (F.max(time) + self.gap).alias("latest")
         )
+        stored = self.table.read(self._weeks_affected(new))
+        stored = lookup(stored, reach, "machine_id", how="inner")
+        reached = _netted(stored.where("ended_at >= earliest AND started_at <= latest"))
+        singles = new.withColumns({"started_at": time, "ended_at": time, "anomalies": F.lit(1)})
+        taken_back = reached.withColumn("anomalies", -F.col("anomalies"))
+        changes = stack(self._unite(stack(reached, singles)), taken_back)
         self.table.free_retired()
-        self.table.commit(bursts, self.table.folders(weeks), batch_id)
+        self.table.append(changes, _netted, batch_id)
 
     def _weeks_affected(self, new: DataFrame) -> set[str]:
         """The weeks that new anomalies reach into, and later ones with a burst begun by then."""
@@ -117,13 +123,23 @@ def stream_anomaly_bursts(
     delivery, state_dir = Delivery(spark, data_dir), state_dir or work_folder(spark, "live-bursts")
     bursts = Bursts(spark, state_dir, gap)
     run_stream(_anomaly_stream(delivery, pace), bursts.take_batch, state_dir, pace)
-    return bursts.table.read().drop("week")
+    return bursts.read()
+
+
+def _fullest(matches: DataFrame) -> DataFrame:
+    """An alert's evidence only ever grows, so its last match covers all earlier ones."""
+    return matches.groupBy(*_ALERT_COLUMNS, "week").agg(
+        F.max("anomalies").alias("anomalies"),
+        F.min("first_anomaly_at").alias("first_anomaly_at"),
+        F.max("last_anomaly_at").alias("last_anomaly_at"),
+    )
 
 
 class ConfirmedAlerts:
     """The alerts that anomalies of their machine led up to, stored by the week of the alert.
 
-    Both sides are kept by week. Whichever arrives, the weeks that it can affect are matched anew.
+    Both sides are kept by week. Whichever arrives, only the alerts of its own machine and about its
+    own time are matched anew, and appended.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, lead: timedelta) -> None:
@@ -152,10 +168,11 @@ class ConfirmedAlerts:
         weeks = _weeks_between(new, F.col("week"), last_served)
         look_back = range(self.lead // _WEEK + 2)
         evidence_weeks = {str(week - back * _WEEK) for week in weeks for back in look_back}
-        alert_weeks = set(map(str, weeks))
+        stored_alerts = self.alerts.table.read(set(map(str, weeks))).drop("batch_id")
+        evidence = timed(self.anomalies.table.read(evidence_weeks), period=None)
         matched = trailing_events(
-            self.alerts.table.read(alert_weeks).select(*_ALERT_COLUMNS, "week"),
-            timed(self.anomalies.table.read(evidence_weeks), period=None),
+            self._near(stored_alerts, "triggered_at", new, steps=[0, 1]),
+            self._near(evidence, "reading_time", new, steps=[-1, 0, 1]),
             "machine_id",
             "triggered_at",
             "reading_time",
@@ -169,7 +186,15 @@ class ConfirmedAlerts:
             }
         )
         self.table.free_retired()
-        self.table.commit(confirmed, self.table.folders(alert_weeks), batch_id)
+        self.table.append(confirmed, _fullest, batch_id)
+
+    def _near(self, rows: DataFrame, time: str, new: DataFrame, steps: list[int]) -> DataFrame:
+        """The rows that lie so many slices of width ``lead`` after a new row of their machine."""
+        own = slice_start(F.unix_micros(F.coalesce("triggered_at", "reading_time")), self.lead)
+        slices = F.explode(F.array(*(own + step * micros(self.lead) for step in steps)))
+        touched = new.select("machine_id", slices.alias("slice")).distinct()
+        sliced = rows.withColumn("slice", slice_start(F.unix_micros(time), self.lead))
+        return lookup(sliced, touched, "machine_id", "slice", how="left_semi").drop("slice")
 
 
 def stream_confirmed_alerts(
@@ -189,4 +214,4 @@ def stream_confirmed_alerts(
     confirmed = ConfirmedAlerts(spark, state_dir, lead)
     both = stack(alerts, _anomaly_stream(delivery, pace))
     run_stream(both, confirmed.take_batch, state_dir, pace)
-    return confirmed.table.read().drop("week")
+    return confirmed.table.read_combined(_fullest).drop("week")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from plantlake.functions.times import CALENDAR
 from plantlake.operators.joins import join_null_safe
 from plantlake.sources.partitioned import PartitionedTable
 
+# A filter on more ranges of ids than this would be slow to plan, so neighbours are then united.
+_MAX_ID_RANGES = 64
+
 
 def filing_day(moment: Column | str) -> Column:
     """The day that a row is stored under. Wild times go to the calendar's first or last day."""
@@ -28,15 +31,25 @@ def reading_date() -> Column:
     return F.substring("timestamp", 1, 10).try_cast("date")
 
 
+def _in_ranges(id_column: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    ranges = sorted(ranges)
+    step = len(ranges) // _MAX_ID_RANGES + 1
+    groups = (ranges[first : first + step] for first in range(0, len(ranges), step))
+    bounds = ((own[0][0], max(high for _, high in own)) for own in groups)
+    tests = (f"{id_column} >= {low}L AND {id_column} <= {high}L" for low, high in bounds)
+    return F.expr(" OR ".join(tests) or "false")
+
+
 class Ledger:
     """An append-only table that takes each distinct row of a stream once.
 
     A streaming ``dropDuplicates`` without a watermark would keep every row ever seen in executor
     state. A repeat has the time and the id of its original, so it is enough to compare a batch with
-    the stored files of its own dates and range of ids.
+    the stored files of its own dates, within the range of ids that it has on each.
 
     ``partition`` computes the ``partition_by`` column from a row of the stream. The table may hold
     more than the stream's columns; ``stored_as`` names those that it keeps under another name.
+    Rows are told apart by their ``identity``, by default all of their columns.
     """
 
     def __init__(
@@ -48,11 +61,13 @@ class Ledger:
         partition: Column,
         partition_by: str,
         stored_as: Mapping[str, str] | None = None,
+        identity: Sequence[str] = (),
     ) -> None:
         self.table = PartitionedTable(spark, path, f"{ddl}, batch_id bigint", partition_by)
         self._id_column = id_column
         self._partition = partition
         self._stored_as = stored_as or {}
+        self._identity = list(identity)
 
     def admit(
         self,
@@ -62,24 +77,25 @@ class Ledger:
     ) -> DataFrame:
         """Store ``derive`` of the rows never seen before and return it, also on a replay."""
         if self.table.note != batch_id:
-            self.table.free_retired()
-            new = self._unseen(rows).withColumn(self.table.partition_by, self._partition)
-            new = derive(new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            self.table.append(new, note=batch_id)
+            self.record(derive(self.unseen(rows)), batch_id)
         return self.table.read_last_written().where(F.col("batch_id") == batch_id)
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
+    def record(self, new: DataFrame, batch_id: int) -> None:
+        """Store the ``unseen`` rows of a batch."""
+        self.table.free_retired()
+        self.table.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), note=batch_id)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows that the table does not have, each with its partition."""
+        identity, partition = self._identity or rows.columns, self.table.partition_by
+        rows = rows.withColumn(partition, self._partition)
         if not self.table.partitions:
             return rows.distinct()
-        # Wrapped in a list, the null partition survives collect_set.
-        partitions, lowest, highest = rows.agg(
-            F.collect_set(F.array(self._partition.cast("string"))),
-            F.min(self._id_column),
-            F.max(self._id_column),
-        ).first()
+        by_partition = rows.groupBy(F.col(partition).cast("string"))
+        spans = by_partition.agg(F.min(self._id_column), F.max(self._id_column)).collect()
         seen = (
-            self.table.read({partition for (partition,) in partitions})
-            .select(*(F.col(self._stored_as.get(name, name)).alias(name) for name in rows.columns))
-            .where(F.col(self._id_column).between(lowest, highest))
+            self.table.read({span[0] for span in spans})
+            .select(*(F.col(self._stored_as.get(name, name)).alias(name) for name in identity))
+            .where(_in_ranges(self._id_column, (span[1:] for span in spans)))
         )
-        return join_null_safe(rows.distinct(), seen, rows.columns, "left_anti")
+        return join_null_safe(rows.distinct(), seen, identity, "left_anti")

@@ -19,7 +19,7 @@ from plantlake.sources.delivery import Delivery
 from plantlake.sources.keyed import KeyedTable
 from plantlake.sources.partitioned import PartitionedTable
 from plantlake.streaming.ledger import Ledger, filing_day, filing_week, reading_date
-from plantlake.streaming.runner import Pace, run_stream
+from plantlake.streaming.runner import Pace, cached, run_stream
 
 READINGS = RAW_TABLES["sensor_readings"]
 
@@ -48,7 +48,8 @@ def reading_stream(delivery: Delivery, pace: Pace) -> DataFrame:
 def rare_readings_ledger(spark: SparkSession, path: str, *more_columns: str) -> Ledger:
     """A ledger for a small share of the raw readings, such as the anomalies, filed by week."""
     ddl = ", ".join([READINGS.ddl, *more_columns, "week date"])
-    return Ledger(spark, path, ddl, "reading_id", filing_week(reading_date()), "week")
+    week = filing_week(reading_date())
+    return Ledger(spark, path, ddl, "reading_id", week, "week", identity=READINGS.columns)
 
 
 def stream_fact_sensor_readings(
@@ -82,6 +83,11 @@ def stream_fact_sensor_readings(
     return stored.table.read().select(*fact.columns)
 
 
+def _digest() -> Column:
+    """A hash of a whole reading, in which it matters which columns are null."""
+    return F.xxhash64(*READINGS.columns, *map(F.isnull, READINGS.columns))
+
+
 def _merge_hours(hours: DataFrame) -> DataFrame:
     return hours.groupBy("sensor_id", "hour_start", "day").agg(
         *sums("readings", "anomalies", "value_total", "value_count"),
@@ -108,21 +114,36 @@ def _as_hours(readings: DataFrame) -> DataFrame:
 def stream_hourly_sensor_stats(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep statistics per sensor and clock hour. A late reading still counts in its own hour."""
+    """Keep statistics per sensor and clock hour. A late reading still counts in its own hour.
+
+    Each batch appends its own partial sums, which are folded on compaction and on reading. To know
+    a repeat by, only the id and a hash of each reading are kept.
+    """
     delivery, state_dir = Delivery(spark, data_dir), state_dir or work_folder(spark, "live-hours")
-    ddl, day = f"{READINGS.ddl}, day date", filing_day(reading_date())
-    seen = Ledger(spark, f"{state_dir}/seen_readings", ddl, "reading_id", day, "day")
+    seen = Ledger(
+        spark,
+        f"{state_dir}/seen_readings",
+        "reading_id bigint, digest bigint, day date",
+        "reading_id",
+        partition=filing_day(reading_date()),
+        partition_by="day",
+        identity=("reading_id", "digest"),
+    )
     hours = PartitionedTable(spark, f"{state_dir}/sensor_hours", _SENSOR_HOURS, "day")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        new = seen.admit(batch, batch_id)
-        if hours.note != batch_id:
-            hours.free_retired()
-            hours.rewrite(hours.partitions_hit_by(new), _as_hours(new), _merge_hours, batch_id)
+        if seen.table.note == batch_id:
+            return
+        with cached(seen.unseen(batch.withColumn("digest", _digest()))) as new:
+            if hours.note != batch_id:
+                hours.free_retired()
+                hours.append(_as_hours(new), _merge_hours, batch_id)
+            seen.record(new, batch_id)
 
     wanted = present("sensor_id") & CALENDAR.covers_text("timestamp")
     run_stream(reading_stream(delivery, pace).where(wanted), take_batch, state_dir, pace)
-    with_mean = hours.read().withColumn("avg_value", ratio("value_total", "value_count"))
+    folded = hours.read_combined(_merge_hours)
+    with_mean = folded.withColumn("avg_value", ratio("value_total", "value_count"))
     return with_mean.drop("value_total", "value_count", "day")
 
 
@@ -134,18 +155,17 @@ def stream_threshold_alarms(
     details = ("reading_time timestamp", "side string", "limit_value double")
     alarms = rare_readings_ledger(spark, f"{state_dir}/alarms", *details)
 
-    def breaches(readings: DataFrame) -> DataFrame:
-        limits = sensor_limits(delivery.table("sensors"))
-        limited = lookup(readings, limits, "sensor_id", how="inner")
-        return limited.withColumn("side", breached_side()).where(present("side"))
-
-    def to_alarms(readings: DataFrame) -> DataFrame:
-        limit = F.expr("if(side = 'high', upper_limit, lower_limit)")
-        return with_reading_time(breaches(readings)).withColumn("limit_value", limit)
-
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        # Only the few readings that breach a limit are checked for repeats.
-        alarms.admit(breaches(batch).select(batch.columns), batch_id, to_alarms)
+        limits = sensor_limits(delivery.table("sensors"))
+        breaches = (
+            lookup(batch.distinct(), limits, "sensor_id", how="inner")
+            .withColumn("side", breached_side())
+            .where(present("side"))
+            .withColumn("limit_value", F.expr("if(side = 'high', upper_limit, lower_limit)"))
+        )
+        # Only the few readings that breach a limit are compared with those of earlier batches.
+        with cached(breaches) as raised:
+            alarms.admit(raised, batch_id, with_reading_time)
 
     run_stream(reading_stream(delivery, pace), take_batch, state_dir, pace)
     return alarms.table.read().select(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -21,6 +22,15 @@ class Pace:
     every: timedelta | None = None
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one micro-batch reads several times, for that long only."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_stream(
     rows: DataFrame, take_batch: Callable[[DataFrame, int], None], state_dir: str, pace: Pace
 ) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantlake.sources import partitioned
 from plantlake.sources.keyed import KeyedTable
-from plantlake.sources.partitioned import PartitionedTable
+from plantlake.sources.partitioned import PartitionedTable, retired_folders
 from tests.comparing import assert_same_rows
 from tests.deliveries import files_under, frame
 
@@ -41,9 +41,10 @@ def test_reading_some_partitions_lists_no_others(table):
     assert not any("day=1" in file for file in table.read({"2", None}).inputFiles())
 
 
-def test_a_merge_rewrites_only_the_partitions_it_hits(spark, table, reopen):
+def test_a_rewrite_leaves_other_partitions_alone(spark, table, reopen):
     untouched = table.read({"1"}).inputFiles()
-    table.merge(frame(spark, DDL, [(2, 1), (None, 2), (4, 3)]), add_up, note="second")
+    rows = frame(spark, DDL, [(2, 1), (None, 2), (4, 3)])
+    table.rewrite(table.partitions_hit_by(rows), rows, add_up, note="second")
     assert_same_rows(reopen().read(), [(1, 10), (2, 21), (None, 32), (4, 3)])
     assert reopen().read({"1"}).inputFiles() == untouched
     assert reopen().note == "second"
@@ -57,12 +58,15 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table, reopen):
     assert reopen().note == "first"
 
 
-def test_appends_compact_a_fragmented_partition(spark, table, monkeypatch):
-    monkeypatch.setattr(partitioned, "COMPACT_AT", 2)
-    for units in (11, 12):
+def test_appends_compact_the_small_folders_and_leave_a_large_one(spark, table, monkeypatch):
+    monkeypatch.setattr(partitioned, "COMPACT_AT", 4)
+    many = [(1, units) for units in range(100, 5000)]
+    table.append(frame(spark, DDL, many))
+    large = set(table.read_last_written().inputFiles())
+    for units in (11, 12, 13):
         table.append(frame(spark, DDL, [(1, units)]))
-    assert len(table.folders({"1"})) == 1
-    assert_same_rows(table.read(), [*ROWS, (1, 11), (1, 12)])
+    assert len(table.folders({"1"})) == 2 and large < set(table.read().inputFiles())
+    assert_same_rows(table.read(), [*ROWS, *many, (1, 11), (1, 12), (1, 13)])
 
 
 def test_only_files_of_the_same_run_are_freed(table, reopen, tmp_path):
@@ -74,7 +78,7 @@ def test_only_files_of_the_same_run_are_freed(table, reopen, tmp_path):
     later_run.commit(replacing=later_run.folders({"2"}))
     later_run.free_retired()
     assert len(files_under(tmp_path)) == 2
-    assert [path.rsplit("/", 1)[1] for path in later_run.retired_folders()] == ["day=2"]
+    assert [path.rsplit("/", 1)[1] for path in retired_folders(table.root)] == ["day=2"]
     assert_same_rows(later_run.read(), [(None, 30)])
 
 
@@ -85,10 +89,10 @@ def test_a_second_writer_is_refused(table, reopen):
         rival.commit(note="also second")
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
+def test_an_upsert_rewrites_nothing(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), DDL, "day", add_up, buckets=4, ids_per_block=10)
     keyed.upsert(frame(spark, DDL, [(1, 1), (11, 1), (-25, 1)]))
-    untouched = keyed.stored.read({"0"}).inputFiles()
+    untouched = set(keyed.read().inputFiles())
     keyed.upsert(frame(spark, DDL, [(11, 5), (12, 5), (-25, 5)]))
     assert_same_rows(keyed.read(), [(1, 1), (11, 6), (12, 5), (-25, 6)])
-    assert keyed.stored.read({"0"}).inputFiles() == untouched
+    assert untouched < set(keyed.read().inputFiles())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +14,7 @@ from plantlake.sources.partitioned import PartitionedTable
 from plantlake.streaming.anomalies import stream_anomaly_bursts, stream_confirmed_alerts
 from plantlake.streaming.runner import Pace
 from tests.comparing import assert_matches_twin, assert_same_rows
-from tests.deliveries import add_file, deliver, reading
+from tests.deliveries import add_file, body, deliver, files_under, reading, responses
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 ARRIVING = ("sensor_readings", "alerts", "api_payloads")
@@ -58,6 +59,29 @@ def test_a_stream_that_dies_after_a_write_counts_nothing_twice(
     assert_matches_twin(resume(), name, data_dir)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_small_batch_writes_few_rows_however_many_are_stored(spark, tmp_path, name):
+    def anomaly(number: int, source: int, at: datetime) -> dict:
+        return reading(number, at, sensor_id=source, machine_id=source, is_anomaly=True)
+
+    many, noon = range(300), MIDNIGHT + 720 * MINUTE
+    data_dir = deliver(
+        tmp_path / "in",
+        sensor_readings=[anomaly(i, i, noon - 2 * MINUTE) for i in many],
+        sensors=[dict(sensor_id=i, max_threshold=0.0) for i in many],
+        alerts=[dict(alert_id=i, machine_id=i, triggered_at=noon) for i in many],
+        production_orders=[dict(order_id=i) for i in many],
+    )
+    STREAMS[name](spark, data_dir, str(tmp_path / "state"))
+    stored = files_under(tmp_path / "state").keys()
+    add_file(data_dir, "sensor_readings", [anomaly(999, 7, noon - MINUTE)])
+    order = body(production_orders=[dict(order_id=7, status="closed")])
+    add_file(data_dir, "api_payloads", responses({noon: [order]}))
+    assert_matches_twin(STREAMS[name](spark, data_dir, str(tmp_path / "state")), name, data_dir)
+    written = files_under(tmp_path / "state").keys() - stored
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 3
+
+
 def test_a_late_anomaly_unites_two_bursts_across_midnight(spark, tmp_path):
     def anomaly(number: int, at: datetime) -> dict:
         return reading(number, at, sensor_id=number % 2, is_anomaly=True)
@@ -71,7 +95,7 @@ def test_a_late_anomaly_unites_two_bursts_across_midnight(spark, tmp_path):
     assert_same_rows(stream_anomaly_bursts(spark, data_dir, state_dir), [(1, start, end, 3, 2)])
 
 
-def test_a_very_late_anomaly_joins_a_long_burst_and_leaves_other_weeks_alone(spark, tmp_path):
+def test_a_very_late_anomaly_joins_a_long_burst_and_rewrites_nothing(spark, tmp_path):
     def anomalies(*days: int) -> list[dict]:
         return [reading(day, MIDNIGHT + timedelta(days=day), is_anomaly=True) for day in days]
 
@@ -83,7 +107,7 @@ def test_a_very_late_anomaly_joins_a_long_burst_and_leaves_other_weeks_alone(spa
     add_file(data_dir, "sensor_readings", anomalies(-6))
     after = bursts()
     assert_same_rows(after.select("anomalies"), [(7,), (1,)])
-    assert len(before & set(after.inputFiles())) == 1
+    assert before < set(after.inputFiles())
 
 
 def test_a_late_anomaly_of_the_day_before_confirms_an_alert(spark, tmp_path):
