@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.functions.times import CALENDAR, Period, date_key, fiscal_period
+from plantlake.operators.joins import join_null_safe
 from plantlake.operators.running import number_rows
 from plantlake.schemas import RAW_TABLES
 
@@ -103,11 +104,21 @@ class NumberedDimension:
     attributes: Callable[[], dict[str, Column]] = dict
 
     def build(self, clean: DataFrame) -> DataFrame:
-        names = list(self.members.values())
-        members = clean.select(*self.members).distinct().toDF(*names)
-        numbered = number_rows(members, [], names, self.key)
-        keyed = numbered.select(F.col(self.key).cast("int"), *names)
-        return keyed.withColumns(self.attributes())
+        return self._numbered(self._members_in(clean), after=0)
+
+    def newcomers(self, clean: DataFrame, stored: DataFrame) -> DataFrame:
+        """The members that the ``stored`` dimension lacks, numbered on from its last key."""
+        members = self._members_in(clean)
+        new = join_null_safe(members, stored.select(members.columns), members.columns, "left_anti")
+        return self._numbered(new, after=stored.agg(F.max(self.key)).first()[0] or 0)
+
+    def _members_in(self, clean: DataFrame) -> DataFrame:
+        return clean.select(*self.members).distinct().toDF(*self.members.values())
+
+    def _numbered(self, members: DataFrame, after: int) -> DataFrame:
+        numbered = number_rows(members, [], members.columns, self.key)
+        key = (after + F.col(self.key)).cast("int").alias(self.key)
+        return numbered.select(key, *members.columns).withColumns(self.attributes())
 
 
 def requires_ack(severity: str) -> Column:

@@ -95,16 +95,18 @@ class Fact:
         dimension: Dimensions,
         columns: Sequence[str] = (),
         calendar: Period = CALENDAR,
+        first_key: int = 0,
     ) -> DataFrame:
         """Build the fact, or some of its columns.
 
-        Unless the events bring a key along, it is unique but neither dense nor repeatable.
+        Unless the events bring a key along, it is unique and at least ``first_key``, but neither
+        dense nor repeatable.
         """
         columns = columns or self.columns
         rows = self._keyed(self.measured(events, calendar), dimension, columns)
         own_key = self.columns[0]
         if own_key in columns and own_key not in rows.columns:
-            rows = rows.withColumn(own_key, F.monotonically_increasing_id())
+            rows = rows.withColumn(own_key, first_key + F.monotonically_increasing_id())
         return rows.select(*columns)
 
     def subtotals(

@@ -89,6 +89,12 @@ class PartitionedTable:
         """The folders that hold the given partitions, relative to the table."""
         return [folder for folder in self._folders if _partition_of(folder) in partitions]
 
+    def folders_by_partition(self) -> dict[Partition, list[str]]:
+        grouped = defaultdict(list)
+        for folder in sorted(self._folders):
+            grouped[_partition_of(folder)].append(folder)
+        return grouped
+
     def partitions_hit_by(self, rows: DataFrame) -> set[Partition]:
         """The stored partitions in which any of ``rows`` belong."""
         if not self._folders:
@@ -130,10 +136,7 @@ class PartitionedTable:
     def append(self, rows: DataFrame, combine: Combine = _as_they_are, note: Any = None) -> None:
         """Add ``combine`` of the rows. The small folders of a fragmented partition are combined
         along with them, so a row is rewritten a logarithmic number of times at most."""
-        by_partition = defaultdict(list)
-        for folder in self._folders:
-            by_partition[_partition_of(folder)].append(folder)
-        fragmented = (own for own in by_partition.values() if len(own) >= COMPACT_AT)
+        fragmented = (own for own in self.folders_by_partition().values() if len(own) >= COMPACT_AT)
         small = [folder for own in fragmented for folder in self._small_among(own)]
         self._replace(small, rows, combine, note)
 

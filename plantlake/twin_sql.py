@@ -8,6 +8,7 @@ They are written to be obviously right, not to be fast.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
@@ -22,18 +23,18 @@ def twin_names() -> set[str]:
     return set(_statements())
 
 
-def twin_sql(name: str) -> str:
-    """The statement of that name, complete and ready to run."""
-    return with_twins(_statements()[name])
+def twin_sql(name: str, given: Collection[str] = ()) -> str:
+    """The statement of that name, ready to run where the ``given`` results are stored tables."""
+    return with_twins(_statements()[name], given)
 
 
-def with_twins(query: str) -> str:
+def with_twins(query: str, given: Collection[str] = ()) -> str:
     """Put the statements that ``query`` reads in front of it, as common table expressions."""
     statements, needed = _statements(), []
 
     def visit(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if name in statements and name not in needed:
+            if name in statements and name not in needed and name not in given:
                 visit(statements[name])
                 needed.append(name)
 

@@ -18,7 +18,7 @@ from plantlake.models.machine_failure import FailureModel, predict_machine_failu
 from plantlake.models.machine_groups import HEALTH_FIGURES, machine_behaviour_clusters
 from plantlake.operators.readings import timed
 from plantlake.plant import open_plant
-from tests.comparing import ask, connect
+from tests.comparing import ask, assert_matches_twin, connect
 from tests.deliveries import deliver, reading
 
 MODELS = {name: job for name, job in jobs().items() if ".models." in job.__module__}
@@ -151,6 +151,11 @@ def test_forecasts_beat_the_last_week_without_seeing_the_next(spark, learning_di
     assert_same_estimates(forecast, blind.toPandas(), "line_id", "forecast_date", "forecast_units")
 
 
+def test_the_health_figures_of_machines_equal_plain_sql(spark, awkward_dir):
+    machines = machine_behaviour_clusters(spark, awkward_dir).drop("cluster_id")
+    assert assert_matches_twin(machines, "machine_health", awkward_dir) > 0
+
+
 def test_machine_groups_are_tight_and_repeatable(spark, at_scale, learning_dir):
     machines = machine_behaviour_clusters(spark, learning_dir).toPandas()
     figures = machines[list(HEALTH_FIGURES)]
