@@ -14,6 +14,8 @@ from tests.deliveries import AwkwardPlant, deliver
 
 # Executors often run without a locale, so nothing may depend on the default charset.
 JAVA_OPTIONS = "-Dfile.encoding=US-ASCII -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+# On so few rows, the optimising compiler costs more time than it saves.
+JAVA_OPTIONS += " -XX:TieredStopAtLevel=1"
 
 
 @pytest.fixture(scope="session")
