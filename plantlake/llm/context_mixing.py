@@ -14,17 +14,18 @@ does not depend on which others share its task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.llm.arrays import expand, scramble, sigmoid, span_hashes, struct_of
-from plantlake.llm.tasks import Batches, count_items, map_batches, text_function
-from plantlake.llm.texts import LOWER_CASE, Words
+from plantlake.llm.arrays import expand, offsets_of, scramble, sigmoid, struct_of
+from plantlake.llm.tasks import Batches, map_batches, text_function
+from plantlake.llm.texts import BLANK, LOWER_CASE, Words, chunks
 from plantlake.session import materialize, spread
 
 # The predictors share a table of two to this power slots, each with a count of zeros and of ones.
@@ -51,12 +52,25 @@ _EVIDENCE_BOUNDS = (0.5, 2.5, 16, 256)
 _LEVELS = len(_EVIDENCE_BOUNDS) + 1
 _GATES = _LEVELS * _LEVELS * 8
 _MAP_STEPS = 24
-_LEARNING_RATE = 0.04
+_LEARNING_RATE = 0.1
 
+# A task keeps the counts or the costs of up to two to this power situations at hand.
+_MEMORY_BITS = 22
 _REGION_BITS = 12
 _SITUATIONS_AT_ONCE = 1024
 
 
+def _word_so_far(data: np.ndarray) -> np.ndarray:
+    """For each byte a 32-bit hash of those before it in its word: a sum over byte and place."""
+    lengths = np.diff(np.flatnonzero((data == BLANK) | (data == _END)), prepend=-1)
+    starts = offsets_of(lengths)[:-1]
+    places = np.arange(len(data), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
+    terms = ((places + 1) << 8 | data) * np.uint32(0x9E3779B1)
+    terms = (terms ^ terms >> 15) * np.uint32(0x85EBCA6B)
+    before = np.cumsum(terms, dtype=np.uint32) - terms
+    return before - np.repeat(before[starts], lengths)
+
+
 def _situations(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The situation of every byte, and where each text's begin.
 
@@ -64,17 +78,38 @@ def _situations(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     words = Words(texts, LOWER_CASE)
     bounds = words.edges[words.firsts]
-    word_starts = np.repeat(words.edges[:-1], np.diff(words.edges))
-    so_far = span_hashes(words.data, word_starts, np.arange(len(words.data)))
-    so_far = np.insert(so_far >> _WORD_SHIFT << _WORD_SHIFT, bounds[1:], 0)
-    padded = np.pad(np.insert(words.data, bounds[1:], _END), (_HISTORY, 8))
-    recent = np.ndarray(len(so_far), "<u8", padded, strides=(1,)) & ((1 << _WORD_SHIFT) - 1)
+    data = np.insert(words.data, bounds[1:], _END)
+    padded = np.pad(data, (_HISTORY, 8))
+    recent = np.ndarray(len(data), "<u8", padded, strides=(1,)) & ((1 << _WORD_SHIFT) - 1)
+    recent.view(np.uint32)[1::2] |= _word_so_far(data) & 0xFFFFFF00
 
     bounds = bounds + np.arange(len(bounds))
     owners, early = expand(bounds[:-1], np.minimum(bounds[:-1] + _HISTORY, bounds[1:]))
     foreign_bits = (8 * (_HISTORY - early + bounds[owners])).astype(np.uint64)
     recent[early] = recent[early] >> foreign_bits << foreign_bits
-    return (so_far | recent).view(np.int64), bounds
+    return recent.view(np.int64), bounds
+
+
+def _memory_slots(situations: np.ndarray) -> np.ndarray:
+    hashes = situations.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (hashes >> (64 - _MEMORY_BITS)).view(np.int64)
+
+
+def _partial_counts(batches: Batches) -> Batches:
+    """Count each situation in its slot of a table. One whose slot is taken goes to the shuffle."""
+    held, counts = np.zeros((2, 1 << _MEMORY_BITS), np.int64)
+    for batch in batches:
+        for _, texts in chunks(batch["text"]):
+            situations, _ = _situations(texts)
+            slots = _memory_slots(situations)
+            others = np.flatnonzero(held.take(slots) != situations)
+            newcomers = others[counts[slots[others]] == 0]
+            held[slots[newcomers]] = situations[newcomers]
+            at_home = held.take(slots) == situations
+            np.add.at(counts, slots[at_home], 1)
+            yield pa.record_batch(list(np.unique_counts(situations[~at_home])), ["item", "count"])
+    for used in np.array_split(np.flatnonzero(counts), 16):
+        yield pa.record_batch({"item": held[used], "count": counts[used]})
 
 
 def _contexts(situations: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,18 +243,29 @@ def _learn_epoch(situations: DataFrame, predictors: Broadcast[Predictors], start
 
 @dataclass(frozen=True)
 class MixingModel:
-    predictors: Broadcast[Predictors]
+    predictors: Predictors
     mixer: Mixer
 
+    def costs(self, situations: np.ndarray) -> np.ndarray:
+        """The bits that each situation's byte costs."""
+        parts = np.array_split(situations, len(situations) // _SITUATIONS_AT_ONCE + 1)
+        costs = [self.mixer.code_lengths(self.predictors.evidence(part)) for part in parts]
+        return np.concatenate(costs, dtype=np.float32)
+
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        """The situations that this process met last, and their costs. Most come up again."""
+        held = np.zeros(1 << _MEMORY_BITS, np.int64)
+        return held, np.repeat(self.costs(held[:1]), len(held))
+
     def _measure(self, texts: pa.Array) -> pa.Array:
-        situations, bounds = _situations(texts)
-        numbered = pa.array(situations).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy()
-        costs = [
-            self.mixer.code_lengths(self.predictors.value.evidence(some))
-            for some in np.array_split(distinct, len(distinct) // _SITUATIONS_AT_ONCE + 1)
-        ]
-        bits = np.add.reduceat(np.concatenate(costs).take(numbered.indices), bounds[:-1])
+        (situations, bounds), (held, held_costs) = _situations(texts), self._memory
+        slots = _memory_slots(situations)
+        costs, missed = held_costs.take(slots), np.flatnonzero(held.take(slots) != situations)
+        new, numbers = np.unique_inverse(situations[missed])
+        costs[missed] = self.costs(new)[numbers]
+        held[slots[missed]], held_costs[slots[missed]] = situations[missed], costs[missed]
+        bits = np.add.reduceat(costs.astype(np.float64), bounds[:-1])
         return struct_of(bits=bits, n_bytes=np.diff(bounds))
 
     def code_length(self, text: Column | str) -> Column:
@@ -227,13 +273,16 @@ class MixingModel:
 
         A null or empty text is its end alone, one byte. Equal texts cost the same.
         """
-        return text_function(self._measure, "struct<bits: double, n_bytes: bigint>")(text)
+        model = SparkSession.active().sparkContext.broadcast(self)
+        returns = "struct<bits: double, n_bytes: bigint>"
+        return text_function(lambda texts: model.value._measure(texts), returns)(text)
 
 
 def fit_mixing(docs: DataFrame, table_bits: int = TABLE_BITS, epochs: int = EPOCHS) -> MixingModel:
     """Learn from every byte of every row's ``text``, repeated rows too. Without any rows, each
     byte costs eight bits. The model takes ``8 << table_bits`` bytes, whatever the corpus."""
-    situations = count_items(docs, lambda texts: pa.array(_situations(texts)[0]), "bigint")
+    counted = map_batches(docs.select("text"), _partial_counts, "item bigint, count bigint")
+    situations = counted.groupBy("item").agg(F.sum("count").alias("count"))
     # Online learning wants its examples in a random order, and a retry wants the same one.
     shuffled = situations.sortWithinPartitions(F.xxhash64("item"))
     situations = materialize(shuffled, "situations")
@@ -241,4 +290,6 @@ def fit_mixing(docs: DataFrame, table_bits: int = TABLE_BITS, epochs: int = EPOC
     mixer = Mixer()
     for _ in range(epochs):
         mixer = _learn_epoch(situations, predictors, mixer)
-    return MixingModel(predictors, mixer)
+    model = MixingModel(predictors.value, mixer)
+    predictors.destroy()
+    return model

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +14,6 @@ from plantlake.session import ship_library, spread
 
 Batches = Iterable[pa.RecordBatch]
 
-# A task sums up this many counts of its own before it hands them to the shuffle.
-_HELD_COUNTS = 1 << 20
-
 
 def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Make a column function of one that takes a chunk of texts, and those rows of any further
@@ -63,31 +58,3 @@ def map_groups(
     """
     ordered = spread(rows, key).sortWithinPartitions(key, order)
     return map_batches(ordered, lambda batches: map(function, _whole_groups(batches, key)), schema)
-
-
-def _summed(counts: list[pa.Table]) -> pa.Table:
-    groups = pa.concat_tables(counts).group_by("item", use_threads=False)
-    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-
-
-def _partial_counts(batches: Batches, items: Callable[[pa.Array], pa.Array]) -> Batches:
-    held: list[pa.Table] = []
-    for batch in batches:
-        for _, texts in chunks(batch["text"]):
-            held.append(pa.table(pc.value_counts(items(texts)).flatten(), ["item", "count"]))
-            if sum(map(len, held[1:])) > _HELD_COUNTS:
-                held = [_summed(held)]
-            if len(held[0]) > _HELD_COUNTS:
-                yield from held.pop(0).to_batches(1 << 16)
-    if held:
-        yield from _summed(held).to_batches(1 << 16)
-
-
-def count_items(docs: DataFrame, items: Callable[[pa.Array], pa.Array], kind: str) -> DataFrame:
-    """The ``count`` of each ``item`` that the function ``items`` finds in the texts.
-
-    Each task sums its own counts first, so a frequent item costs the shuffle a row per task.
-    """
-    count = partial(_partial_counts, items=items)
-    counted = map_batches(docs.select("text"), count, f"item {kind}, count bigint")
-    return counted.groupBy("item").agg(F.sum("count").alias("count"))

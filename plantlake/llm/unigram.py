@@ -11,21 +11,42 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.llm.arrays import expand, lists_of, struct_of
-from plantlake.llm.tasks import count_items, text_function
-from plantlake.llm.texts import LOWER_CASE, Words
+from plantlake.llm.tasks import Batches, map_batches, text_function
+from plantlake.llm.texts import LOWER_CASE, Words, chunks
 from plantlake.session import materialize
 
 SMOOTHING = 0.1
 COMMON_WORDS = 1 << 18
 
 _COMMON_WORD_BYTES = 48
+# A task sums up this many counts of its own before it hands them to the shuffle.
+_HELD_COUNTS = 1 << 19
 _TALLY = "struct<words: bigint, common: bigint, log_counts: double, rare: array<binary>>"
 
 
+def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    groups = pa.concat_tables(counts).group_by("item", use_threads=False)
+    return groups.aggregate([("count", "sum")]).rename_columns(["item", "count"]).to_batches()
+
+
+def _partial_counts(batches: Batches) -> Batches:
+    held: list[pa.Table] = []
+    for batch in batches:
+        for _, texts in chunks(batch["text"]):
+            counts = pc.value_counts(Words(texts, LOWER_CASE).column())
+            held.append(pa.table(counts.flatten(), ["item", "count"]))
+            if sum(map(len, held)) > _HELD_COUNTS:
+                yield from _summed(held)
+                held = []
+    if held:
+        yield from _summed(held)
+
+
 def _tally(texts: pa.Array, common: dict[bytes, int]) -> pa.Array:
     """Per text, the number of words, the sums over its common words, and its other words."""
     words = Words(texts, LOWER_CASE)
@@ -87,8 +108,8 @@ class UnigramModel:
 
 def fit_unigram(docs: DataFrame) -> UnigramModel:
     """Count the tokens of all rows, repeated ones too."""
-    counts = count_items(docs, lambda texts: Words(texts, LOWER_CASE).column(), "binary")
-    counts = materialize(counts, "vocabulary")
+    counts = map_batches(docs.select("text"), _partial_counts, "item binary, count bigint")
+    counts = materialize(counts.groupBy("item").agg(F.sum("count").alias("count")), "vocabulary")
     words, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     ends = docs.count()
     return UnigramModel(counts, ends, words + ends, distinct + (ends > 0))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plantlake.llm import tasks
+from plantlake.llm import context_mixing, unigram
 from plantlake.llm.context_mixing import Mixer, MixingModel, _situations, fit_mixing
 from plantlake.llm.jobs import language_model_scores
 from plantlake.llm.unigram import fit_unigram
@@ -61,21 +61,26 @@ def test_words_beyond_the_broadcast_ones_are_joined(at_scale, sample_dir):
     assert_same_rows(scored, plain_unigram(rows[::2], rows))
 
 
-def test_a_task_that_hands_on_its_counts_early_loses_none(monkeypatch):
-    monkeypatch.setattr(tasks, "_HELD_COUNTS", 30)
-    words = [prose(seed, 25).split() for seed in range(40)]
-    batches = (pa.record_batch({"text": own}) for own in words)
-    counts = Counter()
-    for batch in tasks._partial_counts(batches, lambda texts: texts):
-        counts.update(dict(zip(*batch.to_pydict().values())))
-    assert counts == Counter(word for own in words for word in own)
+def test_a_task_with_little_room_for_its_counts_loses_none(monkeypatch):
+    monkeypatch.setattr(unigram, "_HELD_COUNTS", 30)
+    monkeypatch.setattr(context_mixing, "_MEMORY_BITS", 4)
+    texts = ["\0 \0", *(prose(seed, 25) for seed in range(40)), "\0"]
+
+    def counted_by(module) -> Counter:
+        counts = Counter()
+        for batch in module._partial_counts(pa.record_batch({"text": [text]}) for text in texts):
+            counts.update(dict(zip(*batch.to_pydict().values())))
+        return counts
+
+    assert counted_by(unigram) == Counter(f"{word} ".encode() for word in " ".join(texts).split())
+    situations, _ = _situations(pa.array(texts, pa.large_string()))
+    assert counted_by(context_mixing) == Counter(situations.tolist())
 
 
 def test_the_next_byte_has_a_probability_distribution(model):
     for situation in _situations(pa.array(["The thing é"], pa.large_string()))[0]:
         others = situation & ~(0xFF << 32) | np.arange(256) << 32
-        costs = model.mixer.code_lengths(model.predictors.value.evidence(others))
-        assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-4)
+        assert np.exp2(-model.costs(others)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_unseen_prose_costs_less_than_under_plainer_models(spark, model, learning_dir):
@@ -85,12 +90,22 @@ def test_unseen_prose_costs_less_than_under_plainer_models(spark, model, learnin
     cost = bits_per_byte(model, frame(spark, unseen))
     plain = " ".join(word for _, text in unseen for word in words_of(text, True)).encode()
     assert cost < 0.8 * 8 * len(zlib.compress(plain, 9)) / len(plain)
-    assert cost < 0.95 * bits_per_byte(MixingModel(model.predictors, Mixer()), frame(spark, unseen))
+    assert cost < bits_per_byte(MixingModel(model.predictors, Mixer()), frame(spark, unseen))
     # The same characters, deliberately jumbled.
     jumbled = [(n, "".join(random.Random(n).sample(text, len(text)))) for n, text in unseen]
     assert bits_per_byte(model, frame(spark, jumbled)) > 2 * cost
 
 
+def test_the_mixer_learns_which_contexts_to_trust(spark):
+    """In long words over two letters, only the word so far tells what comes next."""
+    draw = random.Random(0)
+    words = ["".join(draw.choices("ab", k=16)) for _ in range(300)]
+    rows = [(doc_id, " ".join(draw.choices(words, k=300))) for doc_id in range(40)]
+    learnt, unseen = fit_mixing(frame(spark, rows[5:])), frame(spark, rows[:5])
+    even = MixingModel(learnt.predictors, Mixer())
+    assert bits_per_byte(learnt, unseen) < 0.95 * bits_per_byte(even, unseen)
+
+
 def test_a_text_costs_the_same_wherever_it_stands(spark, model):
     texts = ["To be", "x", "to\n\tBE ", None, "to be", "", prose(1, 9)]
     docs = frame(spark, enumerate(texts)).coalesce(1)
