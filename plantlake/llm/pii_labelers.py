@@ -204,7 +204,7 @@ def by_form(kind: Kind, match: Column) -> Column:
 
 def by_filler(_: Kind, match: Column) -> Column:
     """Regex labeler: against the runs and repeats of placeholders."""
-    return _vote(match.value.rlike(r"(?i)(\w)\1{6}|1234567|123-45-6789|^(\S+) \2$"))
+    return _vote(match.value.rlike(r"(?i)(\w)\1{6}|1234567|123-45-6789|^(\S++)(?: \2)++$"))
 
 
 def by_gazetteer(kind: Kind, match: Column) -> Column:

@@ -32,9 +32,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def scan(values: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
-        # The accumulator's type must allow nulls, whatever the optimiser proves about the values.
-        nullable = F.transform(values, lambda _, index: F.get(values, index))
-        return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), nullable, double)
+        return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), values, double)
 
     return let(values, scan)
 

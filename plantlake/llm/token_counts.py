@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.measures import computed_once
 from plantlake.llm.arrays import struct_of
 from plantlake.llm.documents import unused_name
 from plantlake.llm.encoding import Encoder, broadcast_tokenizer, encoder_for
@@ -172,7 +173,9 @@ def count_tokens(
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     edit = text_function(lambda *columns: _edit(encoder_for(definition.value), *columns), _OUTCOME)
     name = unused_name(docs, "outcome")
-    docs = docs.withColumn(name, edit("text", F.lit(tree).cast(_TREE), F.lit(edits).cast(_EDITS)))
+    # Spark cannot plan a Python function whose argument has nested lambdas, so edits come first.
+    docs = docs.withColumn(name, computed_once(F.lit(edits).cast(_EDITS)))
+    docs = docs.withColumn(name, edit("text", F.lit(tree).cast(_TREE), name))
     outcome = F.col(name)
     columns = {
         "text": F.coalesce(outcome.text, F.col("text")),
