@@ -105,7 +105,7 @@ def _with_pooled(rows: DataFrame, name: str, moments: Column, frame: WindowSpec)
     """Add the moments of all sets in a running frame. Deviations are taken from the mean of the
     frame's first set, which every longer frame has too, so that they stay small."""
     based = rows.withColumn(name, F.first(moments["mean"], ignorenulls=True).over(frame))
-    step = moments["mean"] - F.col(name)
+    step = or_zero(moments["mean"] - F.col(name))
     count = F.sum(moments["n"]).over(frame)
     shift = F.sum(moments["n"] * step).over(frame) / count
     squares = F.sum(moments["squares"] + moments["n"] * step * step).over(frame)
