@@ -133,7 +133,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint")
 
     docs = read_table(spark, data_dir, "documents")
-    found = docs.select("doc_id", fit_span_model(docs).spans(F.col("text")).alias("spans"))
+    found = docs.select("doc_id", fit_span_model(docs).spans("text").alias("spans"))
     return found.select(
         "doc_id",
         *(count(kind.name).alias(f"n_{kind.name}") for kind in BASE_KINDS),
@@ -171,7 +171,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens before and after emails, addresses, cards and phones are masked."""
     docs = read_table(spark, data_dir, "documents")
-    counted = count_tokens(docs.select("doc_id", "text"), edits=masks(base_spans(F.col("text"))))
+    counted = count_tokens(docs.select("doc_id", "text"), edits=masks(base_spans("text")))
     return counted.select("doc_id", "tokens_before", "n_tokens", "reencoded_chars")
 
 

@@ -13,6 +13,7 @@ them: some ten thousand rows at most, for a corpus of any size.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -48,8 +49,13 @@ def _candidates_of(kind: Kind, text: Column) -> Column:
     return F.transform(matches, describe)
 
 
-def candidates(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
-    """The ``start``, ``traits`` and ``end`` of every candidate, by start and then by kind."""
+@cache
+def candidates(column: str, kinds: tuple[Kind, ...] = KINDS) -> Column:
+    """The ``start``, ``traits`` and ``end`` of every candidate in a text, by start and then kind.
+
+    The expression is large, so it is built once for each name of a ``column``.
+    """
+    text = F.col(column)
 
     def search(signs: Column) -> Column:
         found = (F.when(signs[kind.needs], _candidates_of(kind, text)) for kind in kinds)
@@ -75,7 +81,7 @@ def _as_span(candidate: Column) -> Column:
     )
 
 
-def base_spans(text: Column) -> Column:
+def base_spans(text: str) -> Column:
     """The well-formed emails, addresses, cards and phone numbers alone; they need no model."""
     return F.transform(F.filter(candidates(text, BASE_KINDS), _is_well_formed), _as_span)
 
@@ -131,7 +137,7 @@ class SpanModel:
         base = F.when(_is_base(candidate), _is_well_formed(candidate))
         return base.otherwise(backed & (logit > 0))
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: str) -> Column:
         """The ``kind``, ``start`` and ``end`` (code points, exclusive) of all personal data in the
         whole text, by start and then kind; none for a null or empty text.
 
@@ -140,10 +146,10 @@ class SpanModel:
         """
         return F.transform(F.filter(candidates(text), lambda span: self._accepts(span)), _as_span)
 
-    def redact(self, text: Column) -> Column:
+    def redact(self, text: str) -> Column:
         """The text with its spans masked. Overlapping spans share the first one's mask, and a text
         without spans, null included, stays as it is."""
-        return apply_edits(text, masks(self.spans(text)))
+        return apply_edits(F.col(text), masks(self.spans(text)))
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
@@ -151,7 +157,7 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
 
     Other columns are ignored. Without any candidates, all labelers count the same.
     """
-    traits = docs.select(F.explode(candidates(F.col("text")).traits).alias("traits"))
+    traits = docs.select(F.explode(candidates("text").traits).alias("traits"))
     seen = sorted(traits.groupBy("traits").count().collect())
     traits = np.array([row["traits"] for row in seen], np.int64).reshape(-1, len(_TRAIT_VALUES))
     counts = np.array([row["count"] for row in seen], np.float64)
