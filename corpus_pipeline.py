@@ -39,7 +39,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Replace personal data by its kind and bring ``n_chars``, if there is such a column, up to
     date. Every row stays, and one without personal data does not change."""
     masked = unused_name(docs, "masked")
-    docs = docs.withColumn(masked, fit_span_model(docs).redact(F.col("text")))
+    docs = docs.withColumn(masked, fit_span_model(docs).redact("text"))
     if "n_chars" in docs.columns:
         length = F.length(masked).cast(docs.schema["n_chars"].dataType)
         changed = F.when(F.col(masked) != F.col("text"), length)
