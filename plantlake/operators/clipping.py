@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.measures import weighted_mean
 from plantlake.operators.joins import lookup, stack
-from plantlake.session import materialize
+from plantlake.session import Steps, materialize
 
 # Slack that keeps floating-point noise from dropping a value that lies exactly on a limit.
 TOLERANCE = 1e-9
@@ -63,6 +63,7 @@ def _clip_across_tasks(
     carried = [key, "value_count", "kept_count", "passes", "low", "high"]
     reach = sigmas * F.col("deviation") + TOLERANCE
     changed = F.col("kept") != F.col("kept_count")
+    steps = Steps("clipping")
     while not (moving := state.where("moving").select(carried)).isEmpty():
         kept = lookup(histogram, moving, key, how="inner")
         kept = kept.where(F.col("value").between(F.col("low"), F.col("high")))
@@ -82,7 +83,7 @@ def _clip_across_tasks(
                 "high": F.least("high", F.col("centre") + reach),
             }
         )
-        state = materialize(stack(advanced, state.where(~F.col("moving"))), "clipping")
+        state = steps.advance(stack(advanced, state.where(~F.col("moving"))))
     return state.select(key, *_RESULT_COLUMNS)
 
 

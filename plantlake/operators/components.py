@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.operators.joins import lookup, stack
-from plantlake.session import materialize
+from plantlake.session import Steps
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Map each ``node`` to the least node of its ``component``. That one gets no row itself."""
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
+    steps = Steps("edges")
+    edges = steps.advance(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = steps.advance(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -127,15 +127,29 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return stored.select(rows.columns) if partition_by else stored
 
 
+class Steps:
+    """The stored state of an iteration. Each step frees the files of the one before it."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._last: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        folder = OwnFolder(_shared_space(rows.sparkSession), f"{self._purpose}-")
+        stored = store(rows, folder.path, partition_by)
+        folder.remove_at_exit()
+        if self._last:
+            self._last.keep_only(set())
+        self._last = folder
+        return stored
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Spark then also knows their size. The files go when the application ends.
     """
-    folder = OwnFolder(_shared_space(rows.sparkSession), f"{purpose}-")
-    stored = store(rows, folder.path, partition_by)
-    folder.remove_at_exit()
-    return stored
+    return Steps(purpose).advance(rows, partition_by)
 
 
 def _stored_bytes(rows: DataFrame) -> int:
