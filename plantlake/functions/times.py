@@ -94,10 +94,6 @@ class Period:
         count = (self.last_day - self.first_day).days + 1
         return [self.first_day + timedelta(days=offset) for offset in range(count)]
 
-    def each_day(self) -> Column:
-        """Repeat a row once for every day."""
-        return F.explode(F.sequence(F.lit(self.first_day), F.lit(self.last_day)))
-
     def covers(self, moment: Column | str) -> Column:
         """Whether a date or timestamp lies in the period."""
         return F.to_date(moment).between(self.first_day, self.last_day)
