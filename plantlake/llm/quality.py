@@ -29,7 +29,9 @@ MAX_EXAMPLES = 30_000
 
 # An index vector has these four entries and is zero elsewhere.
 _INDEX_SIGNS = (1, -1, 1, -1)
-_FEATURES = 2 * DIMENSIONS + 2
+# A vector has just occurred if it is among the last one, two and so on up to this many.
+_ECHO_WORDS = 6
+FEATURES = 2 * DIMENSIONS + _ECHO_WORDS + 1
 _WORDS_AT_ONCE = 1 << 14
 
 # Zero for white space, one for punctuation and two for the bytes of words.
@@ -93,22 +95,25 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text the mean and the spread of its words' vectors, the mean distance from one vector to
-    the next, and the logarithm of their number. A text without words is all zero."""
+    """Per text the mean and the spread of its words' vectors, the share of them that have just
+    occurred, and the logarithm of their number. A text without words is all zero."""
     slots, firsts = _word_slots(texts)
     sums, squares = np.zeros((2, len(texts), DIMENSIONS))
-    strides = np.zeros((len(texts), 1))
+    echoes = np.zeros((len(texts), _ECHO_WORDS))
     for text, (first, end) in enumerate(pairwise(firsts.tolist())):
-        for start in range(first, end, _WORDS_AT_ONCE):
-            path = vectors.take(slots[start : min(start + _WORDS_AT_ONCE + 1, end)], axis=0)
-            own, steps = path[:_WORDS_AT_ONCE], path[1:] - path[:-1]
-            sums[text] += np.einsum("wd->d", own)
-            squares[text] += np.einsum("wd,wd->d", own, own)
-            strides[text] += np.sqrt(np.einsum("wd,wd->w", steps, steps)).sum()
+        own = slots[first:end]
+        for start in range(0, len(own), _WORDS_AT_ONCE):
+            some = vectors.take(own[start : start + _WORDS_AT_ONCE], axis=0)
+            sums[text] += np.einsum("wd->d", some)
+            squares[text] += np.einsum("wd,wd->d", some, some)
+        again = np.zeros(len(own), bool)
+        for back in range(1, _ECHO_WORDS + 1):
+            again[back:] |= own[back:] == own[:-back]
+            echoes[text, back - 1] = np.count_nonzero(again)
     counts = np.diff(firsts)[:, None]
     means = sums / counts.clip(1)
     spreads = np.sqrt((squares / counts.clip(1) - means**2).clip(0))
-    return np.hstack([means, spreads, strides / (counts - 1).clip(1), np.log1p(counts)])
+    return np.hstack([means, spreads, echoes / counts.clip(1), np.log1p(counts)])
 
 
 class Network:
@@ -118,7 +123,7 @@ class Network:
         """Learn from the examples, but for every fifth, which serves to choose the temperature."""
         self._random = np.random.default_rng(0)
         self._centre, self._scale, self.temperature = 0.0, 1.0, 1.0
-        first = self._random.normal(0, _FEATURES**-0.5, (_FEATURES, _HIDDEN_UNITS))
+        first = self._random.normal(0, FEATURES**-0.5, (FEATURES, _HIDDEN_UNITS))
         self._weights = [first, np.zeros(_HIDDEN_UNITS), np.zeros(_HIDDEN_UNITS), np.zeros(1)]
         unseen = np.arange(1, len(labels) + 1) % _CALIBRATE_EVERY == 0
         if len(labels):

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 
 from plantlake.llm.jobs import quality_scores
-from plantlake.llm.quality import DIMENSIONS, Network, fit_quality, learn_word_vectors
+from plantlake.llm.quality import FEATURES, Network, fit_quality, learn_word_vectors
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, corpus_folder, frame, prose, stored
 
@@ -41,7 +41,7 @@ def test_word_vectors_come_from_neighbours_within_each_text(spark):
 
 def test_the_temperature_tames_a_network_that_learnt_noise():
     draw = np.random.default_rng(0)
-    features = draw.normal(size=(3000, 2 * DIMENSIONS + 2))
+    features = draw.normal(size=(3000, FEATURES))
     labels = (draw.random(3000) < np.where(features[:, 0] > 0, 0.8, 0.2)).astype(float)
     network = Network(features[:1000], labels[:1000])
     calibrated = np.mean((network.probabilities(features[1000:]) - labels[1000:]) ** 2)
