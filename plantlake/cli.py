@@ -158,7 +158,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--delivery", metavar="DIR", help="folder with api_payloads.parquet")
     origin.add_argument("--responses", metavar="DIR", help="folder with run=<start>/*.json")
     layout.add_argument(
-        "--by-date", action=BooleanOptionalAction, default=True, help="partition facts by date_sk"
+        "--by-date", action=BooleanOptionalAction, default=True, help="partition facts by date"
     )
     csv.add_argument("--separator", default=",")
     csv.add_argument("--no-header", action="store_true")

@@ -21,12 +21,15 @@ from plantlake.operators.joins import stack
 from plantlake.operators.tallies import literal_table, row_as_texts, tally
 from plantlake.session import concurrently
 from plantlake.sources.delivery import Delivery
-from plantlake.sources.layers import Lake, Layer
+from plantlake.sources.layers import BY_MONTH, Lake, Layer
 
 log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
+# The readings fill a folder a day. All other facts together have an eighth of their rows.
+FACT_FOLDERS = dict.fromkeys(FACTS, BY_MONTH) | {"fact_sensor_readings": "date_sk"}
+
 
 def clean_tables(
     raw: Tables, processed: Layer, cleaners: Mapping[str, Cleaner] = CLEANERS
@@ -65,7 +68,7 @@ def build_facts(
         fact = FACTS[name]
         rows = fact.build(clean[fact.source], dimensions.__getitem__, calendar=calendar)
         versions = {dimension: output.newest(dimension) for dimension in fact.numbered_dimensions}
-        layout = "date_sk" if by_date else None
+        layout = FACT_FOLDERS[name] if by_date else None
         return output.write(name, rows, partition_by=layout, keyed_with=versions)
 
     buildable = [
@@ -87,7 +90,7 @@ def transform(
     """Run the phase and return the stored gold tables.
 
     The input is ``raw``, by default the newest version of each table in the lake's raw layer.
-    Facts are partitioned by date_sk, unless ``by_date`` is off to save a shuffle of each.
+    Facts are partitioned by day or month, unless ``by_date`` is off to save a shuffle of each.
     """
     raw = lake.raw.read_all(cleaners) if raw is None else raw
     clean = clean_tables(raw, lake.processed, cleaners)

@@ -155,7 +155,7 @@ class StoredPlant(Plant):
         return self._gold(name)
 
     def fact(self, name: str, *columns: str, period: Period | None = None) -> DataFrame:
-        rows = _dated_in(self._gold(name), period)
+        rows = self._gold(name, period)
         return rows.select(*columns) if columns else rows
 
     def subtotals(
@@ -168,14 +168,14 @@ class StoredPlant(Plant):
     ) -> DataFrame:
         return self.fact(name, period=period).where(where).groupBy(*by).agg(*named(aggregates))
 
-    def _gold(self, name: str) -> DataFrame:
+    def _gold(self, name: str, period: Period | None = None) -> DataFrame:
         if name not in self._star:
             raise NoVersionError(f"No transform has completed {name!r} in this lake.")
         for dimension, version in self.lake.output.keyed_with(name, self._star[name]).items():
             self._fit(dimension, version, name)
             self._in_use.add(dimension)
         self._in_use.add(name)
-        return self.lake.output.read(name, self._star[name])
+        return self.lake.output.read(name, self._star[name], period)
 
     def _fit(self, dimension: str, version: str, fact: str) -> None:
         """Go back to the version that a fact was keyed with, if that is needed and not too late."""

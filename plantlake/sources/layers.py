@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from plantlake.functions.times import Period, key_of
 from plantlake.session import prepare, store, work_folder
 from plantlake.sources.csv_files import CsvFormat, ExportFolder
 from plantlake.sources.locations import Journal, Location
 
 VERSION_FORMAT = "%Y%m%dT%H%M%S"
+# Partitioning by this files rows under the month of their date_sk. Readers see no such column.
+BY_MONTH = "month_sk"
+
 _VERSION_FOLDER = re.compile(r"version=(\d{8}T\d{6})")
 _MARKER = "_FINISHED"
 _KEYED_WITH = "_KEYED_WITH"
@@ -70,12 +74,21 @@ class Layer:
     def folder(self, table: str, version: str) -> Location:
         return self._table(table) / f"version={version}"
 
-    def read(self, table: str, version: str | None = None) -> DataFrame:
-        """One version of a table, by default the newest. No other version's files are touched."""
+    def read(
+        self, table: str, version: str | None = None, period: Period | None = None
+    ) -> DataFrame:
+        """One version of a table, by default the newest; with a ``period``, the rows whose date_sk
+        lies in it. No other version's files are touched."""
         version = version or self.newest(table)
         schema = self._schema(table, version)
         rows = self.spark.read.schema(schema).parquet(self.folder(table, version).path)
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        if period:
+            rows = rows.where(period.covers_key())
+        if period and BY_MONTH in schema.names:
+            months = key_of(period.first_day) // 100, key_of(period.last_day) // 100
+            rows = rows.where(F.col(BY_MONTH).between(*months))
+        names = [name for name in schema.names if name != BY_MONTH]
+        return rows if rows.columns == names else rows.select(names)
 
     def read_history(self, table: str) -> DataFrame:
         """All finished versions of a table, told apart by a leading ``version`` column."""
@@ -84,7 +97,7 @@ class Layer:
         schema = StructType([StructField("version", StringType()), *schema])
         reader = self.spark.read.schema(schema).option("basePath", self._table(table).path)
         paths = (self.folder(table, version).path for version in versions)
-        return reader.parquet(*paths).select(schema.names)
+        return reader.parquet(*paths).select(schema.names).drop(BY_MONTH)
 
     def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
         """The newest version of each of ``tables`` that has one."""
@@ -104,9 +117,11 @@ class Layer:
         ``keyed_with`` names the versions of other tables whose keys the rows hold.
         """
         folder = self._claim(table, version or self._next_version(table))
+        if partition_by == BY_MONTH:
+            rows = rows.withColumn(BY_MONTH, F.expr("date_sk div 100"))
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
-        stored = store(rows, folder.path, partition_by)
+        stored = store(rows, folder.path, partition_by).drop(BY_MONTH)
         if keyed_with:
             folder.publish_text(_KEYED_WITH, json.dumps(keyed_with))
         folder.publish_text(_MARKER, rows.schema.json())

@@ -57,7 +57,7 @@ def test_a_ranking_starts_with_the_worst(spark, lake_dir, awkward_dir, name, mea
 
 def test_a_dated_report_prunes_the_folders_of_a_default_lake(spark, lake_dir, capsys):
     jobs()["alert_sla_by_type"](spark, lake_dir).explain("formatted")
-    assert "PartitionFilters: [isnotnull(date_sk" in capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(month_sk" in capsys.readouterr().out
 
 
 def test_every_foreign_key_is_in_its_dimension(spark, lake_dir):
