@@ -92,7 +92,8 @@ def test_clean_rows_stay_with_their_columns(spark):
     docs = frame(spark, [(1, ITEMS[2][1]), *ODD_DOCUMENTS], clashing="overlaps item_id")
     kept = drop_contaminated(docs, frame(spark, [(None, ITEMS[2][1])], "benchmark"))
     assert_same_rows(kept, [(*row, "mine", "mine") for row in ODD_DOCUMENTS])
-    assert drop_contaminated(docs, frame(spark, [], "benchmark")).count() == docs.count()
+    for items in ([], ODD_ITEMS[:3]):
+        assert drop_contaminated(docs, frame(spark, items, "benchmark")).count() == docs.count()
 
 
 def test_the_sample_s_leaks_are_found_without_a_shuffle(spark, learning_dir):
