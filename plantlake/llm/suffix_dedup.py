@@ -179,13 +179,21 @@ def _matches(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
 
 def _wanted_suffixes(originals: DataFrame, part_rows: int) -> DataFrame:
     """Per document, the minimisers whose seed occurs again, each with the part it is sorted in."""
-    seeds = originals.select("key", F.posexplode("seeds").alias("number", "seed"))
-    counts = seeds.groupBy("seed").count().where(F.col("count") > 1)
-    parts = counts.select("seed", F.ceil(F.col("count") / part_rows).alias("parts"))
-    shared = salted_lookup(seeds, parts, "seed", salt="key", how="inner")
-    part = F.xxhash64("seed", F.pmod(F.xxhash64("number", "key"), "parts"))
-    wanted = F.struct("number", part.alias("part"), (F.col("parts") > 1).alias("split"))
-    return shared.groupBy("key").agg(F.collect_list(wanted).alias("wanted"))
+    # Seeds travel with a short number for their document, which storing it makes stable.
+    originals = materialize(originals.withColumn("row", F.monotonically_increasing_id()), "seeds")
+    seeds = originals.select("row", F.posexplode("seeds").alias("number", "seed"))
+    frequent = seeds.groupBy("seed").count().where(F.col("count") > part_rows)
+    parts = frequent.select("seed", F.ceil(F.col("count") / part_rows).alias("parts"))
+    part = F.xxhash64("seed", F.pmod(F.xxhash64("number", "row"), "parts"))
+    wanted = (
+        salted_lookup(seeds, parts, "seed", salt="row")
+        .select("row", "number", part.alias("part"), F.isnotnull("parts").alias("split"))
+        .withColumn("company", F.count("*").over(Window.partitionBy("part")))
+        .where(F.col("split") | (F.col("company") > 1))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("number", "part", "split")).alias("wanted"))
+    )
+    return wanted.join(originals, "row").select("key", "wanted")
 
 
 def _across_parts(matches: DataFrame) -> DataFrame:
@@ -247,7 +255,7 @@ def remove_repeats(
     sampled = materialize(sampled.select("key", "digest", "sample.*"), "minimisers")
 
     texts = sampled.where(F.col("n_words") >= min_words).groupBy("digest")
-    originals = texts.agg(F.min("key").alias("key"), F.first("seeds").alias("seeds"))
+    originals = texts.agg(F.min("key").alias("key"), F.first("seeds").alias("seeds")).drop("digest")
     copied = texts.agg(F.min("key").alias("original"), F.max("key").alias("last"))
     copied = copied.where(F.col("original") != F.col("last")).drop("last")
     rows = salted_lookup(sampled.drop("seeds"), copied, "digest", salt="key")
