@@ -16,11 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def document_key() -> Column:
     """What identifies and orders documents even if ids repeat or are null; null ids sort last."""
+    # With the very type that it has once stored, joins on the key keep their partitioning.
     return F.struct(
         F.col("doc_id").isNull().alias("unnamed"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
-    )
+    ).cast(DOCUMENT_KEY)
 
 
 def held_out(folds: int) -> Column:

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from plantlake.llm.jobs import repeated_passages
 from plantlake.llm.suffix_dedup import remove_repeats
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_DOCUMENTS, corpus_folder, frame, prose, stored, words_of
+from tests.llm.corpora import ODD_DOCUMENTS, corpus_folder, frame, plan_of, prose, stored, words_of
 
 
 def spans_of(places: set[int]) -> list[dict]:
@@ -66,3 +66,10 @@ def test_passages_of_fifty_words_go_and_shorter_ones_stay(spark, sample_dir, tmp
     words = {row["doc_id"]: row for row in result.to_pylist()}
     counts = [(words[n]["repeated_words"], words[n]["removed_words"]) for n in (700, 701, 710)]
     assert counts == [(50, 0), (50, 50), (50, 50)]
+
+
+def test_whole_texts_are_shuffled_once(at_scale):
+    result = remove_repeats(frame(at_scale, [(n, f"{n} {prose(1, 60)}") for n in range(3)]))
+    assert sorted(len(row["removed"]) for row in result.collect()) == [0, 1, 1]
+    plan = plan_of(result).split("Initial Plan")[0]
+    assert re.search("ReusedExchange .*text", plan) and "hashpartitioning(cast(key" not in plan
