@@ -14,7 +14,7 @@ does not depend on which others share its task.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +23,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.llm.arrays import expand, offsets_of, scramble, sigmoid, struct_of
+from plantlake.llm.arrays import (
+    expand,
+    lists_of,
+    offsets_of,
+    run_edges,
+    scramble,
+    sigmoid,
+    struct_of,
+)
 from plantlake.llm.tasks import Batches, map_batches, text_function
 from plantlake.llm.texts import BLANK, LOWER_CASE, Words, chunks
-from plantlake.session import materialize, spread
+from plantlake.session import materialize, shuffle_partitions, spread
 
 # The predictors share a table of two to this power slots, each with a count of zeros and of ones.
 TABLE_BITS = 22
@@ -51,11 +59,21 @@ _PRIOR_COUNT = np.float32(0.25)
 _EVIDENCE_BOUNDS = (0.5, 2.5, 16, 256)
 _LEVELS = len(_EVIDENCE_BOUNDS) + 1
 _GATES = _LEVELS * _LEVELS * 8
+_STEPS_PER_LOGIT = 128
 _MAP_STEPS = 24
 _LEARNING_RATE = 0.1
 
-# A task keeps the counts or the costs of up to two to this power situations at hand.
+_CODE_FACTOR = 0x9E3779B97F4A7C15
+# A task counts this many situations itself before it hands the counts to the shuffle.
+_HELD_SITUATIONS = 12 << 20
+_RANGES_PER_PARTITION = 32
+
+# A worker remembers two to this power costs. The highest bits of a code choose the entry, which
+# holds the code's other bits and, in the place of those, the cost in small steps.
 _MEMORY_BITS = 22
+_COST_MASK = np.uint64((1 << _MEMORY_BITS) - 1)
+_STEPS_PER_BIT = 1 << 14
+
 _REGION_BITS = 12
 _SITUATIONS_AT_ONCE = 1024
 
@@ -90,26 +108,71 @@ def _situations(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return recent.view(np.int64), bounds
 
 
-def _memory_slots(situations: np.ndarray) -> np.ndarray:
-    hashes = situations.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (hashes >> (64 - _MEMORY_BITS)).view(np.int64)
+def _codes(situations: np.ndarray) -> np.ndarray:
+    """A hash of each situation that can be undone, and whose highest bits are well mixed."""
+    return situations.view(np.uint64) * np.uint64(_CODE_FACTOR)
 
 
-def _partial_counts(batches: Batches) -> Batches:
-    """Count each situation in its slot of a table. One whose slot is taken goes to the shuffle."""
-    held, counts = np.zeros((2, 1 << _MEMORY_BITS), np.int64)
+def _partial_counts(batches: Batches, ranges: int) -> Batches:
+    """A task's codes and their counts, as one row of lists for each range of codes.
+
+    The lists spare Spark a row for every situation of every task.
+    """
+    range_starts = np.arange(ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        codes = np.concatenate(held)
+        held.clear()
+        codes.sort()
+        edges = run_edges(codes)
+        codes, counts = codes[edges[:-1]], np.diff(edges)
+        offsets = np.append(np.searchsorted(codes, range_starts), len(codes))
+        lists = [lists_of(values, offsets) for values in (codes.view(np.int64), counts)]
+        rows = pa.record_batch([np.arange(ranges), *lists], ["range", "codes", "counts"])
+        return rows.filter(np.diff(offsets) > 0)
+
+    held: list[np.ndarray] = []
     for batch in batches:
         for _, texts in chunks(batch["text"]):
-            situations, _ = _situations(texts)
-            slots = _memory_slots(situations)
-            others = np.flatnonzero(held.take(slots) != situations)
-            newcomers = others[counts[slots[others]] == 0]
-            held[slots[newcomers]] = situations[newcomers]
-            at_home = held.take(slots) == situations
-            np.add.at(counts, slots[at_home], 1)
-            yield pa.record_batch(list(np.unique_counts(situations[~at_home])), ["item", "count"])
-    for used in np.array_split(np.flatnonzero(counts), 16):
-        yield pa.record_batch({"item": held[used], "count": counts[used]})
+            held.append(_codes(_situations(texts)[0]))
+            if sum(map(len, held)) > _HELD_SITUATIONS:
+                yield counted(held)
+    if held:
+        yield counted(held)
+
+
+def _total_counts(batches: Batches) -> Batches:
+    """Sum up lists that come in order of range. Only the last range of a batch is kept waiting.
+
+    Situations leave in order of their codes: as random as online learning wants, and repeatable.
+    """
+
+    def finished(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        situations = codes * np.uint64(pow(_CODE_FACTOR, -1, 2**64))
+        return pa.record_batch({"item": situations.view(np.int64), "count": counts})
+
+    codes, counts, waiting = np.empty(0, np.uint64), np.empty(0, np.int64), -1
+    for batch in batches:
+        owners = batch["range"].to_numpy()[batch["codes"].value_parent_indices()]
+        owners = np.concatenate([np.full(len(codes), waiting), owners])
+        codes = np.concatenate([codes, batch["codes"].flatten().to_numpy().view(np.uint64)])
+        counts = np.concatenate([counts, batch["counts"].flatten()])
+        order = np.argsort(codes, kind="stable")
+        firsts = run_edges(codes[order])[:-1]
+        codes, counts = codes[order[firsts]], np.add.reduceat(counts[order], firsts)
+        waiting = owners[-1]
+        done = np.searchsorted(owners[firsts], waiting)
+        yield finished(codes[:done], counts[:done])
+        codes, counts = codes[done:], counts[done:]
+    yield finished(codes, counts)
+
+
+def _count_situations(docs: DataFrame) -> DataFrame:
+    count = partial(_partial_counts, ranges=_RANGES_PER_PARTITION * shuffle_partitions(docs))
+    schema = "range bigint, codes array<bigint>, counts array<bigint>"
+    lists = spread(map_batches(docs.select("text"), count, schema), "range")
+    lists = lists.sortWithinPartitions("range")
+    return materialize(map_batches(lists, _total_counts, "item bigint, count bigint"), "situations")
 
 
 def _contexts(situations: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,18 +200,31 @@ class Predictors:
         self._counts = counts
         self._bounds = np.float32(_EVIDENCE_BOUNDS) * (1 + np.median(counts.sum(axis=1)))
 
+    def _assess(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logit of a one, and the level of the evidence for it."""
+        total = zeros + ones
+        levels = sum((total > bound).view(np.int8) for bound in self._bounds)
+        return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), levels
+
+    @cached_property
+    def _packed(self) -> np.ndarray:
+        """Both for each slot in 16 bits, the level in the lowest three, to be looked up fast."""
+        logits, levels = self._assess(*self._counts.T)
+        return np.rint(logits.clip(-31, 31) * _STEPS_PER_LOGIT).astype(np.int16) << 3 | levels
+
     def evidence(self, situations: np.ndarray, counted: bool = False) -> _Evidence:
         """If the situations were ``counted``, each bit is predicted from the others alone."""
         contexts, byte = _contexts(situations, len(self._counts))
-        nodes, bits = _NODES[byte], _BITS[byte].astype(np.float32)
-        counts = self._counts.take(contexts[:, :, None] ^ nodes, axis=0)
-        zeros, ones = counts[..., 0], counts[..., 1]
+        nodes, bits = _NODES.take(byte, axis=0), _BITS.take(byte, axis=0).astype(np.float32)
+        slots = np.repeat(contexts, 8, axis=1).reshape(_PREDICTORS, -1, 8) ^ nodes
         if counted:
-            zeros, ones = zeros - (1 - bits), ones - bits
-        longest = zeros[-2:] + ones[-2:]
-        levels = sum((longest > bound).view(np.uint8) for bound in self._bounds)
-        gates = (levels[0] * _LEVELS + levels[1]) * 8 + np.arange(8)
-        return _Evidence(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), gates, nodes, bits)
+            counts = self._counts.take(slots, axis=0)
+            logits, levels = self._assess(counts[..., 0] - (1 - bits), counts[..., 1] - bits)
+        else:
+            packed = self._packed.take(slots)
+            logits, levels = (packed >> 3) * np.float32(1 / _STEPS_PER_LOGIT), packed & 7
+        gates = levels[-2] * _LEVELS + levels[-1] + _LEVELS * _LEVELS * np.arange(8)
+        return _Evidence(logits, gates, nodes, bits)
 
 
 class Mixer:
@@ -190,34 +266,34 @@ class Mixer:
 
 
 def _count_bits(situations: DataFrame, table_bits: int) -> Predictors:
-    """Sum up each region of the table in one task, from counts that the shuffle has combined."""
-    slots, region_bits = 1 << table_bits, min(_REGION_BITS, table_bits)
+    """Each task fills a table from its situations, and the tables are summed region by region."""
+    slots, region_size = 1 << table_bits, 2 << min(_REGION_BITS, table_bits)
 
-    def by_context(batches: Batches) -> Batches:
+    def regions_of(table: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(table.any(axis=1))
+        counts = [table[region].astype(np.float32).tobytes() for region in used]
+        return pa.record_batch({"region": used, "counts": pa.array(counts, pa.binary())})
+
+    def fill(batches: Batches) -> Batches:
+        table = np.zeros(2 * slots)
         for batch in batches:
             contexts, byte = _contexts(batch["item"].to_numpy(), slots)
-            events, numbers = np.unique(contexts << 8 | byte, return_inverse=True)
-            counts = np.bincount(numbers.ravel(), np.tile(batch["count"].to_numpy(), _PREDICTORS))
-            yield pa.record_batch({"event": events, "count": counts})
+            cells, counts = (2 * _NODES + _BITS)[byte], np.repeat(np.float64(batch["count"]), 8)
+            for context in contexts:
+                np.add.at(table, (2 * context[:, None] ^ cells).ravel(), counts)
+        yield regions_of(table.reshape(-1, region_size))
 
-    def by_region(batches: Batches) -> Batches:
-        table = np.zeros(2 * slots)
+    def summed(batches: Batches) -> np.ndarray:
+        table = np.zeros(2 * slots).reshape(-1, region_size)
         for batch in batches:
-            contexts, byte = np.divmod(batch["event"].to_numpy(), 256)
-            cells = 2 * (contexts[:, None] ^ _NODES[byte]) + _BITS[byte]
-            np.add.at(table, cells.ravel(), np.repeat(batch["count"].to_numpy(), 8))
-        regions = table.reshape(-1, 2 << region_bits)
-        for region in np.flatnonzero(regions.any(axis=1)):
-            counts = regions[region].astype(np.float32).tobytes()
-            yield pa.record_batch({"region": [region], "counts": [counts]})
-
-    events = map_batches(situations, by_context, "event bigint, count double")
-    events = events.groupBy("event").agg(F.sum("count").alias("count"))
-    events = spread(events.withColumn("region", F.shiftright("event", 8 + region_bits)), "region")
-    table = np.zeros((slots >> region_bits, 2 << region_bits), np.float32)
-    for region, counts in map_batches(events, by_region, "region bigint, counts binary").collect():
-        table[region] = np.frombuffer(counts, np.float32)
-    return Predictors(table.reshape(slots, 2))
+            for region, counts in zip(batch["region"].to_pylist(), batch["counts"]):
+                table[region] += np.frombuffer(counts.as_buffer(), np.float32)
+        return table
+
+    schema = "region bigint, counts binary"
+    tables = spread(map_batches(situations, fill, schema), "region")
+    totals = map_batches(tables, lambda batches: iter([regions_of(summed(batches))]), schema)
+    return Predictors(summed(totals.toArrow().to_batches()).astype(np.float32).reshape(slots, 2))
 
 
 def _learn_epoch(situations: DataFrame, predictors: Broadcast[Predictors], start: Mixer) -> Mixer:
@@ -253,19 +329,22 @@ class MixingModel:
         return np.concatenate(costs, dtype=np.float32)
 
     @cached_property
-    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
-        """The situations that this process met last, and their costs. Most come up again."""
-        held = np.zeros(1 << _MEMORY_BITS, np.int64)
-        return held, np.repeat(self.costs(held[:1]), len(held))
+    def _memory(self) -> np.ndarray:
+        """The costs of the situations that this process met last. Most come up again."""
+        return np.zeros(1 << _MEMORY_BITS, np.uint64)
 
     def _measure(self, texts: pa.Array) -> pa.Array:
-        (situations, bounds), (held, held_costs) = _situations(texts), self._memory
-        slots = _memory_slots(situations)
-        costs, missed = held_costs.take(slots), np.flatnonzero(held.take(slots) != situations)
-        new, numbers = np.unique_inverse(situations[missed])
-        costs[missed] = self.costs(new)[numbers]
-        held[slots[missed]], held_costs[slots[missed]] = situations[missed], costs[missed]
-        bits = np.add.reduceat(costs.astype(np.float64), bounds[:-1])
+        situations, bounds = _situations(texts)
+        codes = _codes(situations)
+        entries, tags = (codes >> (64 - _MEMORY_BITS)).view(np.int64), codes << _MEMORY_BITS
+        # No cost is zero, so an empty entry fails this test like one with another tag.
+        steps = self._memory.take(entries) ^ tags
+        missed = np.flatnonzero(steps - 1 >= _COST_MASK)
+        new = pa.array(situations[missed]).dictionary_encode()
+        costs = self.costs(new.dictionary.to_numpy())
+        steps[missed] = np.rint(costs * _STEPS_PER_BIT).clip(1, _COST_MASK).take(new.indices)
+        self._memory[entries[missed]] = tags[missed] | steps[missed]
+        bits = np.add.reduceat(steps, bounds[:-1]) / _STEPS_PER_BIT
         return struct_of(bits=bits, n_bytes=np.diff(bounds))
 
     def code_length(self, text: Column | str) -> Column:
@@ -281,11 +360,7 @@ class MixingModel:
 def fit_mixing(docs: DataFrame, table_bits: int = TABLE_BITS, epochs: int = EPOCHS) -> MixingModel:
     """Learn from every byte of every row's ``text``, repeated rows too. Without any rows, each
     byte costs eight bits. The model takes ``8 << table_bits`` bytes, whatever the corpus."""
-    counted = map_batches(docs.select("text"), _partial_counts, "item bigint, count bigint")
-    situations = counted.groupBy("item").agg(F.sum("count").alias("count"))
-    # Online learning wants its examples in a random order, and a retry wants the same one.
-    shuffled = situations.sortWithinPartitions(F.xxhash64("item"))
-    situations = materialize(shuffled, "situations")
+    situations = _count_situations(docs)
     predictors = docs.sparkSession.sparkContext.broadcast(_count_bits(situations, table_bits))
     mixer = Mixer()
     for _ in range(epochs):

@@ -9,21 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.llm.arrays import run_edges
-from plantlake.llm.texts import chunks
+from plantlake.llm.texts import CHUNK_BYTES, chunks
 from plantlake.session import ship_library, spread
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    function: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """Make a column function of one that takes a chunk of texts, and those rows of any further
     columns, and returns a value for each text."""
     ship_library(SparkSession.active())
 
     def over_chunks(*columns: pa.Array) -> pa.Array:
-        texts, *others = columns
+        parts, others = chunks(columns[0], chunk_bytes), columns[1:]
         return pa.concat_arrays(
-            [function(chunk, *(other[rows] for other in others)) for rows, chunk in chunks(texts)]
+            [function(texts, *(other[rows] for other in others)) for rows, texts in parts]
         )
 
     return F.arrow_udf(over_chunks, returns)

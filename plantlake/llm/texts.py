@@ -45,10 +45,10 @@ def translate(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), np.uint8)
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts of about ``CHUNK_BYTES``, each with its rows. Null becomes empty."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Runs of whole texts of about ``size`` bytes, each with its rows. Null becomes empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    cuts = np.flatnonzero(np.diff(utf8(texts)[1][:-1] // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(utf8(texts)[1][:-1] // size)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop), texts[start:stop]
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.llm.arrays import expand, lists_of, struct_of
+from plantlake.llm.arrays import lists_of, struct_of
 from plantlake.llm.tasks import Batches, map_batches, text_function
 from plantlake.llm.texts import LOWER_CASE, Words, chunks
 from plantlake.session import materialize
@@ -24,39 +24,35 @@ SMOOTHING = 0.1
 COMMON_WORDS = 1 << 18
 
 _COMMON_WORD_BYTES = 48
-# A task sums up this many counts of its own before it hands them to the shuffle.
-_HELD_COUNTS = 1 << 19
+# A task counts this many bytes of words itself before it hands the counts to the shuffle.
+_HELD_BYTES = 64 << 20
+# Each lookup first builds a hash table of the common words, so it should be a large one.
+_LOOKUP_BYTES = 12 << 20
 _TALLY = "struct<words: bigint, common: bigint, log_counts: double, rare: array<binary>>"
 
 
-def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-    groups = pa.concat_tables(counts).group_by("item", use_threads=False)
-    return groups.aggregate([("count", "sum")]).rename_columns(["item", "count"]).to_batches()
-
-
 def _partial_counts(batches: Batches) -> Batches:
-    held: list[pa.Table] = []
+    def counted(columns: list[pa.Array]) -> pa.RecordBatch:
+        counts = pc.value_counts(pa.chunked_array(columns, pa.large_binary()))
+        return pa.record_batch(counts.flatten(), ["item", "count"])
+
+    held: list[pa.Array] = []
     for batch in batches:
-        for _, texts in chunks(batch["text"]):
-            counts = pc.value_counts(Words(texts, LOWER_CASE).column())
-            held.append(pa.table(counts.flatten(), ["item", "count"]))
-            if sum(map(len, held)) > _HELD_COUNTS:
-                yield from _summed(held)
-                held = []
-    if held:
-        yield from _summed(held)
+        held += (Words(texts, LOWER_CASE).column() for _, texts in chunks(batch["text"]))
+        if sum(words.nbytes for words in held) > _HELD_BYTES:
+            yield counted(held)
+            held = []
+    yield counted(held)
 
 
-def _tally(texts: pa.Array, common: dict[bytes, int]) -> pa.Array:
+def _tally(texts: pa.Array, common: pa.Table) -> pa.Array:
     """Per text, the number of words, the sums over its common words, and its other words."""
     words = Words(texts, LOWER_CASE)
-    numbered = words.column().dictionary_encode()
-    counts = [common.get(word, 0) for word in numbered.dictionary.to_numpy(zero_copy_only=False)]
-    counts = np.array(counts, np.int64)[numbered.indices.to_numpy()]
-    rare = np.flatnonzero(counts == 0)
+    numbers = pc.index_in(words.column(), common["item"]).fill_null(len(common)).to_numpy()
+    rare = np.flatnonzero(numbers == len(common))
     rare_firsts = np.searchsorted(rare, words.firsts)
-    owners, _ = expand(words.firsts[:-1], words.firsts[1:])
-    log_counts = np.bincount(owners, np.log10(counts + SMOOTHING) * (counts > 0), len(texts))
+    owners = np.repeat(np.arange(len(texts)), np.diff(words.firsts))
+    log_counts = np.bincount(owners, np.append(common["log"], 0).take(numbers), len(texts))
     return struct_of(
         words=np.diff(words.firsts),
         common=np.diff(words.firsts - rare_firsts),
@@ -81,10 +77,11 @@ class UnigramModel:
         At most ``common`` words are broadcast, which changes no result.
         """
         short = self.counts.where(F.length("item") <= _COMMON_WORD_BYTES)
-        head = short.orderBy(F.desc("count"), "item").limit(common).toArrow().to_pydict()
-        head = docs.sparkSession.sparkContext.broadcast(dict(zip(head["item"], head["count"])))
-        tally = text_function(lambda texts: _tally(texts, head.value), _TALLY)("text")
-        rows = docs.select(F.struct(*kept).alias("kept"), tally.alias("tally"))
+        head = short.orderBy(F.desc("count"), "item").limit(common)
+        log_count = F.log10(F.col("count") + SMOOTHING).alias("log")
+        head = docs.sparkSession.sparkContext.broadcast(head.select("item", log_count).toArrow())
+        tally = text_function(lambda texts: _tally(texts, head.value), _TALLY, _LOOKUP_BYTES)
+        rows = docs.select(F.struct(*kept).alias("kept"), tally("text").alias("tally"))
         rows = rows.select("kept", "tally.*", F.monotonically_increasing_id().alias("row"))
         rows = materialize(rows, "tallies")
 
@@ -92,7 +89,7 @@ class UnigramModel:
             rows.select("row", F.explode("rare").alias("item"))
             .join(self.counts, "item")
             .groupBy("row")
-            .agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"))
+            .agg(F.count("*").alias("n"), F.sum(log_count).alias("logs"))
         )
         tokens, known_words = F.col("words") + 1, F.col("common") + F.zeroifnull("n")
         log_counts = F.col("log_counts") + F.zeroifnull("logs") + math.log10(self.ends + SMOOTHING)

@@ -62,19 +62,21 @@ def test_words_beyond_the_broadcast_ones_are_joined(at_scale, sample_dir):
 
 
 def test_a_task_with_little_room_for_its_counts_loses_none(monkeypatch):
-    monkeypatch.setattr(unigram, "_HELD_COUNTS", 30)
-    monkeypatch.setattr(context_mixing, "_MEMORY_BITS", 4)
+    monkeypatch.setattr(unigram, "_HELD_BYTES", 900)
+    monkeypatch.setattr(context_mixing, "_HELD_SITUATIONS", 400)
     texts = ["\0 \0", *(prose(seed, 25) for seed in range(40)), "\0"]
+    batches = [pa.record_batch({"text": [text]}) for text in texts]
 
-    def counted_by(module) -> Counter:
-        counts = Counter()
-        for batch in module._partial_counts(pa.record_batch({"text": [text]}) for text in texts):
-            counts.update(dict(zip(*batch.to_pydict().values())))
-        return counts
+    words = Counter()
+    for batch in unigram._partial_counts(batches):
+        words.update(dict(zip(*batch.to_pydict().values())))
+    assert words == Counter(f"{word} ".encode() for word in " ".join(texts).split())
 
-    assert counted_by(unigram) == Counter(f"{word} ".encode() for word in " ".join(texts).split())
+    lists = pa.Table.from_batches(context_mixing._partial_counts(batches, ranges=9))
+    totals = context_mixing._total_counts(lists.sort_by("range").to_batches(7))
+    counted = sorted(zip(*pa.Table.from_batches(totals).to_pydict().values()))
     situations, _ = _situations(pa.array(texts, pa.large_string()))
-    assert counted_by(context_mixing) == Counter(situations.tolist())
+    assert counted == sorted(Counter(situations.tolist()).items())
 
 
 def test_the_next_byte_has_a_probability_distribution(model):
