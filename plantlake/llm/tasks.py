@@ -32,8 +32,15 @@ def text_function(
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Like ``mapInArrow``, for a function that needs this library on the executors."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker may now sit idle beside others that need the executor's memory.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
 
 
 def _whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
