@@ -14,7 +14,7 @@ does not depend on which others share its task.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -23,32 +23,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.llm.arrays import (
-    expand,
-    lists_of,
-    offsets_of,
-    run_edges,
-    scramble,
-    sigmoid,
-    struct_of,
-)
+from plantlake.llm.arrays import scramble, sigmoid, struct_of
+from plantlake.llm.situations import BYTE_SHIFT, codes_of, count_situations, situations_of
 from plantlake.llm.tasks import Batches, map_batches, text_function
-from plantlake.llm.texts import BLANK, LOWER_CASE, Words, chunks
-from plantlake.session import materialize, shuffle_partitions, spread
+from plantlake.session import spread
 
 # The predictors share a table of two to this power slots, each with a count of zeros and of ones.
 TABLE_BITS = 22
 EPOCHS = 2
 
-_END = ord("\n")
-_HISTORY = 4
-# From its lowest bits up, a situation has four bytes of history, the byte, and the word's hash.
-_BYTE_SHIFT, _WORD_SHIFT = 32, 40
+# The bits of a situation that each predictor sees: one to four bytes, or the word so far.
 _CONTEXT_MASKS = np.array(
     [0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF, 0xFFFFFF00_FF000000], np.uint64
 )
 _PREDICTORS = len(_CONTEXT_MASKS)
-_CONTEXT_TAGS = np.arange(_PREDICTORS, dtype=np.uint64) << _BYTE_SHIFT
+_CONTEXT_TAGS = np.arange(_PREDICTORS, dtype=np.uint64) << BYTE_SHIFT
 
 # The bits of each byte, highest first, and for each the bits before it behind a leading one.
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1
@@ -63,11 +52,6 @@ _STEPS_PER_LOGIT = 128
 _MAP_STEPS = 24
 _LEARNING_RATE = 0.1
 
-_CODE_FACTOR = 0x9E3779B97F4A7C15
-# A task counts this many situations itself before it hands the counts to the shuffle.
-_HELD_SITUATIONS = 12 << 20
-_RANGES_PER_PARTITION = 32
-
 # A worker remembers two to this power costs. The highest bits of a code choose the entry, which
 # holds the code's other bits and, in the place of those, the cost in small steps.
 _MEMORY_BITS = 22
@@ -78,110 +62,13 @@ _REGION_BITS = 12
 _SITUATIONS_AT_ONCE = 1024
 
 
-def _word_so_far(data: np.ndarray) -> np.ndarray:
-    """For each byte a 32-bit hash of those before it in its word: a sum over byte and place."""
-    lengths = np.diff(np.flatnonzero((data == BLANK) | (data == _END)), prepend=-1)
-    starts = offsets_of(lengths)[:-1]
-    places = np.arange(len(data), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
-    terms = ((places + 1) << 8 | data) * np.uint32(0x9E3779B1)
-    terms = (terms ^ terms >> 15) * np.uint32(0x85EBCA6B)
-    before = np.cumsum(terms, dtype=np.uint32) - terms
-    return before - np.repeat(before[starts], lengths)
-
-
-def _situations(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The situation of every byte, and where each text's begin.
-
-    A text is read as its words, with A-Z lower-cased and a blank after each, and then an end.
-    """
-    words = Words(texts, LOWER_CASE)
-    bounds = words.edges[words.firsts]
-    data = np.insert(words.data, bounds[1:], _END)
-    padded = np.pad(data, (_HISTORY, 8))
-    recent = np.ndarray(len(data), "<u8", padded, strides=(1,)) & ((1 << _WORD_SHIFT) - 1)
-    recent.view(np.uint32)[1::2] |= _word_so_far(data) & 0xFFFFFF00
-
-    bounds = bounds + np.arange(len(bounds))
-    owners, early = expand(bounds[:-1], np.minimum(bounds[:-1] + _HISTORY, bounds[1:]))
-    foreign_bits = (8 * (_HISTORY - early + bounds[owners])).astype(np.uint64)
-    recent[early] = recent[early] >> foreign_bits << foreign_bits
-    return recent.view(np.int64), bounds
-
-
-def _codes(situations: np.ndarray) -> np.ndarray:
-    """A hash of each situation that can be undone, and whose highest bits are well mixed."""
-    return situations.view(np.uint64) * np.uint64(_CODE_FACTOR)
-
-
-def _partial_counts(batches: Batches, ranges: int) -> Batches:
-    """A task's codes and their counts, as one row of lists for each range of codes.
-
-    The lists spare Spark a row for every situation of every task.
-    """
-    range_starts = np.arange(ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
-
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        codes = np.concatenate(held)
-        held.clear()
-        codes.sort()
-        edges = run_edges(codes)
-        codes, counts = codes[edges[:-1]], np.diff(edges)
-        offsets = np.append(np.searchsorted(codes, range_starts), len(codes))
-        lists = [lists_of(values, offsets) for values in (codes.view(np.int64), counts)]
-        rows = pa.record_batch([np.arange(ranges), *lists], ["range", "codes", "counts"])
-        return rows.filter(np.diff(offsets) > 0)
-
-    held: list[np.ndarray] = []
-    for batch in batches:
-        for _, texts in chunks(batch["text"]):
-            held.append(_codes(_situations(texts)[0]))
-            if sum(map(len, held)) > _HELD_SITUATIONS:
-                yield counted(held)
-    if held:
-        yield counted(held)
-
-
-def _total_counts(batches: Batches) -> Batches:
-    """Sum up lists that come in order of range. Only the last range of a batch is kept waiting.
-
-    Situations leave in order of their codes: as random as online learning wants, and repeatable.
-    """
-
-    def finished(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        situations = codes * np.uint64(pow(_CODE_FACTOR, -1, 2**64))
-        return pa.record_batch({"item": situations.view(np.int64), "count": counts})
-
-    codes, counts, waiting = np.empty(0, np.uint64), np.empty(0, np.int64), -1
-    for batch in batches:
-        owners = batch["range"].to_numpy()[batch["codes"].value_parent_indices()]
-        owners = np.concatenate([np.full(len(codes), waiting), owners])
-        codes = np.concatenate([codes, batch["codes"].flatten().to_numpy().view(np.uint64)])
-        counts = np.concatenate([counts, batch["counts"].flatten()])
-        order = np.argsort(codes, kind="stable")
-        firsts = run_edges(codes[order])[:-1]
-        codes, counts = codes[order[firsts]], np.add.reduceat(counts[order], firsts)
-        waiting = owners[-1]
-        done = np.searchsorted(owners[firsts], waiting)
-        yield finished(codes[:done], counts[:done])
-        codes, counts = codes[done:], counts[done:]
-    yield finished(codes, counts)
-
-
-def _count_situations(docs: DataFrame) -> DataFrame:
-    count = partial(_partial_counts, ranges=_RANGES_PER_PARTITION * shuffle_partitions(docs))
-    schema = "range bigint, codes array<bigint>, counts array<bigint>"
-    lists = spread(map_batches(docs.select("text"), count, schema), "range")
-    lists = lists.sortWithinPartitions("range")
-    return materialize(map_batches(lists, _total_counts, "item bigint, count bigint"), "situations")
-
-
 def _contexts(situations: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Per predictor the slot of each situation's context, and each situation's byte.
 
     A bit's own slot is its context's with the lowest byte flipped by the bit's node.
     """
     contexts = situations.view(np.uint64) & _CONTEXT_MASKS[:, None] | _CONTEXT_TAGS[:, None]
-    return scramble(contexts).view(np.int64) & (slots - 1), situations >> _BYTE_SHIFT & 0xFF
+    return scramble(contexts).view(np.int64) & (slots - 1), situations >> BYTE_SHIFT & 0xFF
 
 
 class _Evidence(NamedTuple):
@@ -334,8 +221,8 @@ class MixingModel:
         return np.zeros(1 << _MEMORY_BITS, np.uint64)
 
     def _measure(self, texts: pa.Array) -> pa.Array:
-        situations, bounds = _situations(texts)
-        codes = _codes(situations)
+        situations, bounds = situations_of(texts)
+        codes = codes_of(situations)
         entries, tags = (codes >> (64 - _MEMORY_BITS)).view(np.int64), codes << _MEMORY_BITS
         # No cost is zero, so an empty entry fails this test like one with another tag.
         steps = self._memory.take(entries) ^ tags
@@ -360,7 +247,7 @@ class MixingModel:
 def fit_mixing(docs: DataFrame, table_bits: int = TABLE_BITS, epochs: int = EPOCHS) -> MixingModel:
     """Learn from every byte of every row's ``text``, repeated rows too. Without any rows, each
     byte costs eight bits. The model takes ``8 << table_bits`` bytes, whatever the corpus."""
-    situations = _count_situations(docs)
+    situations = count_situations(docs)
     predictors = docs.sparkSession.sparkContext.broadcast(_count_bits(situations, table_bits))
     mixer = Mixer()
     for _ in range(epochs):

@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plantlake.llm import context_mixing, unigram
-from plantlake.llm.context_mixing import Mixer, MixingModel, _situations, fit_mixing
+from plantlake.llm import situations, unigram
+from plantlake.llm.context_mixing import Mixer, MixingModel, fit_mixing
 from plantlake.llm.jobs import language_model_scores
+from plantlake.llm.situations import situations_of
 from plantlake.llm.unigram import fit_unigram
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, corpus_folder, frame, prose, stored, words_of
@@ -63,7 +64,7 @@ def test_words_beyond_the_broadcast_ones_are_joined(at_scale, sample_dir):
 
 def test_a_task_with_little_room_for_its_counts_loses_none(monkeypatch):
     monkeypatch.setattr(unigram, "_HELD_BYTES", 900)
-    monkeypatch.setattr(context_mixing, "_HELD_SITUATIONS", 400)
+    monkeypatch.setattr(situations, "_HELD_SITUATIONS", 400)
     texts = ["\0 \0", *(prose(seed, 25) for seed in range(40)), "\0"]
     batches = [pa.record_batch({"text": [text]}) for text in texts]
 
@@ -72,15 +73,15 @@ def test_a_task_with_little_room_for_its_counts_loses_none(monkeypatch):
         words.update(dict(zip(*batch.to_pydict().values())))
     assert words == Counter(f"{word} ".encode() for word in " ".join(texts).split())
 
-    lists = pa.Table.from_batches(context_mixing._partial_counts(batches, ranges=9))
-    totals = context_mixing._total_counts(lists.sort_by("range").to_batches(7))
+    lists = pa.Table.from_batches(situations._partial_counts(batches, ranges=9))
+    totals = situations._total_counts(lists.sort_by("range").to_batches(7))
     counted = sorted(zip(*pa.Table.from_batches(totals).to_pydict().values()))
-    situations, _ = _situations(pa.array(texts, pa.large_string()))
-    assert counted == sorted(Counter(situations.tolist()).items())
+    every, _ = situations_of(pa.array(texts, pa.large_string()))
+    assert counted == sorted(Counter(every.tolist()).items())
 
 
 def test_the_next_byte_has_a_probability_distribution(model):
-    for situation in _situations(pa.array(["The thing é"], pa.large_string()))[0]:
+    for situation in situations_of(pa.array(["The thing é"], pa.large_string()))[0]:
         others = situation & ~(0xFF << 32) | np.arange(256) << 32
         assert np.exp2(-model.costs(others)).sum() == pytest.approx(1, abs=1e-4)
 
