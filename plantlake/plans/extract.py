@@ -76,10 +76,10 @@ def extract(payloads: DataFrame, raw: Layer, only: Collection[str] | None = None
     incomplete = sorted({run for _, outgrown in outcomes.values() for run in outgrown})
     failed = sorted(set(pending).difference(*unpacked.sizes.values()))
     for run in pending:
-        if run in failed:
-            log.warning("Run %s delivered no records.", run)
-        elif run in incomplete:
+        if run in incomplete:
             log.error("Run %s has late records that its versions lack. Fetch a new run.", run)
+        elif only is None and run in failed:
+            log.warning("Run %s delivered no records.", run)
         elif only is None:
             notes.publish_text(runs.stamps[run], "")
     return Extraction(landed, failed, incomplete)
