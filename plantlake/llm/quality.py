@@ -225,5 +225,5 @@ def fit_quality(
     # Several texts may share an id, so the bound is applied once more.
     draws = distinct.select("draw").orderBy("draw").limit(max_examples)
     table = distinct.join(F.broadcast(draws), "draw").toArrow().sort_by("draw")
-    features = matrix_of(table["features"], _FEATURES)
+    features = matrix_of(table["features"], FEATURES)
     return QualityModel(vectors, Network(features, table["label"].to_numpy()))
