@@ -9,6 +9,7 @@ leaves short pre-tokens that repeat all the time, and their ids add up to those
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from functools import lru_cache
@@ -27,13 +28,20 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 # A worker remembers the ids of at most so many pre-tokens, of at most so many bytes each.
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 20
 _REMEMBERED_BYTES = 48
 
 # The last byte but one of every white space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
 
 
+# How a byte-level vocabulary spells the bytes that are no printable characters of Latin-1.
+_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+# Letters of ASCII and Latin-1 after at most a blank, which the tokenizer never splits further.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+
+
 class Encoded(NamedTuple):
     """Text ``t`` has the pre-tokens from ``firsts[t]`` up to ``firsts[t + 1]``. Pre-token ``p``
     begins at byte ``cuts[p]`` of the texts and at id ``id_offsets[p]``."""
@@ -63,6 +71,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -74,7 +83,7 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and reserved.isdisjoint(string.whitespace)
-            and not any(token.rstrip or token.single_word for token in added)
+            and not any(own.rstrip or own.single_word or own.content.isalpha() for own in added)
         )
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -89,8 +98,13 @@ class Encoder:
         return np.flatnonzero(cut)
 
     def _learn(self, pre_token: bytes) -> bytes:
-        text = pre_token.decode(errors="replace")
-        ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if self._can_cut and _PLAIN_WORD.fullmatch(pre_token):
+            spelt = pre_token.decode("latin-1").translate(_BYTE_SPELLING)
+            ids = [token.id for token in self._merge(spelt)]
+        else:
+            text = pre_token.decode(errors="replace")
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids = array("I", ids).tobytes()
         if len(self._known) >= _REMEMBERED:
             self._known.clear()
         if len(pre_token) <= _REMEMBERED_BYTES:
