@@ -8,6 +8,7 @@ the few rules that it has a chance of fitting. Everything runs as Spark's own fu
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterable
 
@@ -15,8 +16,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.operators.joins import salted_lookup
-from plantlake.session import materialize
+from plantlake.operators.joins import salted_lookup, stack
+from plantlake.session import materialize, spread
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -94,29 +95,60 @@ def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where(F.size(F.array_except("items", "tokens")) == 0)
 
 
-def _frequent_combinations(
-    examples: DataFrame, min_support: float, min_count: int, max_items: int, basket_tokens: int
+def _combinations(baskets: DataFrame, max_items: int) -> DataFrame:
+    """Each row with each choice of up to ``max_items`` of its sorted ``tokens``, as ``items``."""
+    singles = F.transform("tokens", lambda token: F.array(token))
+    later = F.filter("tokens", lambda token: token > F.element_at("items", -1))
+    longer = F.transform(later, lambda token: F.concat("items", F.array(token)))
+    by_size = [baskets.withColumn("items", F.explode(singles))]
+    while len(by_size) < max_items:
+        by_size.append(by_size[-1].withColumn("items", F.explode(longer)))
+    return stack(*by_size)
+
+
+def _frequent_items(
+    baskets: DataFrame, needed: int, max_items: int, basket_tokens: int
 ) -> DataFrame:
-    """The ``items`` that enough blocked URLs share, each with the rarest as its ``token``."""
-    needed = max(min_count, min_support * examples.where("blocked").count())
+    """All ``items`` that ``needed`` baskets share, and some that fewer do.
+
+    FP-growth lists every subset of a frequent basket, whatever its size, so the combinations of
+    long baskets are counted directly. The threshold is divided between the two sides: what is
+    frequent in all baskets reaches its part of it on at least one.
+    """
+    is_long = F.size("tokens") > basket_tokens
+    n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    in_long = min(n_long, needed // 2)
+    in_short = needed - in_long
+    growth = FPGrowth(itemsCol="tokens", minSupport=(in_short - 0.5) / max(n_short, in_short))
+    of_short = growth.fit(baskets.where(~is_long)).freqItemsets.where(F.size("items") <= max_items)
+    of_long = (
+        _combinations(spread(baskets.where(is_long).groupBy("tokens").count(), "tokens"), max_items)
+        .groupBy("items")
+        .agg(F.sum("count").alias("freq"))
+        .where(F.col("freq") > in_long)
+    )
+    return stack(of_short, of_long).select(F.sort_array("items").alias("items"))
+
+
+def _proposals(examples: DataFrame, needed: int, max_items: int, basket_tokens: int) -> DataFrame:
+    """The ``items`` that enough blocked URLs may share, each with the rarest as its ``token``."""
     tokens = examples.select("url", "blocked", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(
         F.count("*").alias("urls"), F.count_if("blocked").alias("support")
     )
     counts = materialize(counts.where(F.col("support") >= needed), "url-tokens")
-
-    telling = F.struct((-F.col("support") / F.col("urls")).alias("order"), "token")
+    # No combination is more confident than a token that only blocked URLs have.
+    is_certain = F.col("support") == F.col("urls")
     baskets = (
         salted_lookup(tokens.where("blocked"), counts, "token", salt="url", how="inner")
+        .where(~is_certain)
         .groupBy("url")
-        .agg(F.slice(F.sort_array(F.collect_list(telling)).token, 1, basket_tokens).alias("items"))
-    )
-    baskets = materialize(baskets.select("items"), "baskets")
-    support = (needed - 0.5) / max(baskets.count(), needed)
-    frequent = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    members = frequent.where(F.size("items") <= max_items).select(
-        F.sort_array("items").alias("items"), F.explode("items").alias("token")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
+    baskets = materialize(baskets.select("tokens"), "baskets")
+    frequent = _frequent_items(baskets, needed, max_items, basket_tokens)
+    certain = counts.where(is_certain).select(F.array("token").alias("items"))
+    members = stack(frequent, certain).withColumn("token", F.explode("items"))
     rarest = F.min(F.struct("urls", "token")).token
     return members.join(counts, "token").groupBy("items").agg(rarest.alias("token"))
 
@@ -133,25 +165,25 @@ def mine_rules(
 
     ``labelled`` has a ``url`` and whether it is ``blocked``. Repeated rows count once, and rows
     with a null not at all. A rule must fit ``min_support`` of the blocked URLs, and ``min_count``
-    at least. FP-growth lists every subset of a frequent basket, so a URL proposes combinations of
-    only its ``basket_tokens`` most telling frequent tokens; support and confidence are then
-    counted on all tokens of all URLs.
+    at least. All tokens of all URLs count. A URL with more than ``basket_tokens`` frequent tokens
+    bypasses FP-growth, which changes no result.
     """
     examples = labelled.select("url", "blocked").dropna().distinct()
     examples = materialize(examples.withColumn("tokens", tokens_of("url")), "labelled-urls")
-    proposed = _frequent_combinations(examples, min_support, min_count, max_items, basket_tokens)
+    needed = max(1, min_count, math.ceil(min_support * examples.where("blocked").count()))
+    proposed = _proposals(examples, needed, max_items, basket_tokens)
     support = F.count_if("blocked")
     confident = (
         _fitting(examples, proposed)
         .groupBy("items", "token")
         .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
+        .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
     )
     confident = materialize(confident, "url-rules")
     wholes = confident.select(F.col("items").alias("tokens"), F.col("confidence").alias("whole"))
-    redundant = _fitting(wholes, confident).where(
-        (F.size("items") < F.size("tokens")) & (F.col("confidence") >= F.col("whole"))
-    )
+    parts = _combinations(wholes, max_items - 1).where(F.size("items") < F.size("tokens"))
+    parts = salted_lookup(parts, confident, "items", salt="tokens", how="inner")
+    redundant = parts.where(F.col("confidence") >= F.col("whole"))
     return confident.join(redundant.select(F.col("tokens").alias("items")), "items", "left_anti")
 
 

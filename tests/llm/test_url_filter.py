@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from plantlake.llm.jobs import URL_LIST, url_verdicts
 from plantlake.llm.url_filter import judge_urls, mine_rules, url_list
 from plantlake.session import materialize
@@ -70,10 +72,11 @@ def test_the_longest_fitting_entry_decides(spark, sample_dir, tmp_path):
     assert all(row[4] == ("block" if row[5] else "allow") for row in judged if not row[3])
 
 
-def test_mined_rules_equal_brute_force_and_judge_unseen_urls(at_scale):
+@pytest.mark.parametrize("basket_tokens", [2, 10])
+def test_mined_rules_equal_brute_force_and_judge_unseen_urls(at_scale, basket_tokens):
     labelled = invented_urls(1, 600) + [("https://news.test/maps/0", True)] * 300
     table = at_scale.createDataFrame([*labelled, (None, True), ("a://b/c", None)], LABELLED)
-    rules = materialize(mine_rules(table), "rules")
+    rules = materialize(mine_rules(table, basket_tokens=basket_tokens), "rules")
     assert_same_rows(rules.select("items", "support", "confidence"), plain_rules(labelled))
 
     unseen = invented_urls(2, 200)
@@ -91,4 +94,19 @@ def test_many_urls_with_the_same_sixty_tokens_do_not_explode(spark):
     path = "/".join("x" * length for length in range(1, 61))
     labelled = [(f"https://spam.test/{path}/{number}", True) for number in range(20)]
     rules = mine_rules(spark.createDataFrame(labelled, LABELLED))
-    assert [(len(row["items"]), row["support"]) for row in rules.collect()] == [(1, 20)] * 10
+    assert [(len(row["items"]), row["support"]) for row in rules.collect()] == [(1, 20)] * 62
+
+
+@pytest.mark.parametrize("long_urls", [2, 3])
+def test_support_adds_up_over_short_and_long_urls(spark, long_urls):
+    padding = "/".join("x" * length for length in range(1, 13))
+    blocked = [
+        *(f"spam/{padding}/{number}" for number in range(5)),
+        *(f"free/pills/{padding if number < long_urls else ''}/{number}" for number in range(5)),
+        *(f"cheap/loans/{number}" for number in range(4)),
+        *("cheap/1", "bank/loans/1"),
+    ]
+    allowed = ["free/", "news/pills", "cheap/", "news/loans", f"news/{padding}"]
+    labelled = [(f"https://{url}", url in blocked) for url in blocked + allowed]
+    rules = mine_rules(spark.createDataFrame(labelled, LABELLED)).where("size(items) > 1")
+    assert rows_of(rules.select("items", "support")) == [(["host:free", "path:pills"], 5)]
