@@ -150,7 +150,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Pieces need a ``doc_id``, a ``piece`` and a ``length``. Other columns are carried along, and
     replaced if they have one of the two new names. Pieces that tie in length are placed in order of
-    id and piece, null first; repeated pieces each get a place.
+    id and piece, null first; repeated pieces each get a place. Only the three columns are ranked,
+    so the others, such as the ids, are stored once and shuffled once.
     """
     pieces = pieces.drop("sequence_id", "offset")
     ordered = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
@@ -162,18 +163,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     plan = np.array(list(best_fit_decreasing(counts, capacity)), np.int64)
     plan = pa.table(list(plan.reshape(-1, len(Placement._fields)).T), list(Placement._fields))
-    ranked = running_sum(stored, ["length"], ["doc_id", "piece", "tie"], "number", F.lit(1))
+    order = ["doc_id", "piece", "tie"]
+    ranked = running_sum(stored.drop("row"), ["length"], order, "number", F.lit(1))
     place = F.col("number") - 1 - F.col("first_rank")
-    return (
+    places = (
         ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
         .where((place >= 0) & (F.col("number") <= F.col("end_rank")))
         .withColumn("place", place)
         .select(
-            "row.*",
+            "tie",
             F.expr("first_sequence + place div each").alias("sequence_id"),
             F.expr("first_offset + place % each * length").alias("offset"),
         )
     )
+    return stored.join(places, "tie").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
