@@ -7,16 +7,21 @@ No rows give no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.llm.decontamination import drop_contaminated
 from plantlake.llm.documents import read_table, unused_name
 from plantlake.llm.jobs import MIN_QUALITY, packing_layout, quality_model
+from plantlake.llm.packing import assemble, cut_pieces, pack
 from plantlake.llm.pii import fit_span_model
 from plantlake.llm.simhash import drop_near_duplicates
 from plantlake.session import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the folder's documents and labels, and
@@ -61,10 +66,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet
-    and read back, so that a lost executor never costs more than part of one stage."""
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Stage]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet
+    and read back, so that a lost executor never costs more than part of one stage."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` lays out, each as one row with its token ids, for a trainer."""
+    return assemble(pack(cut_pieces(_apply(spark, sf_dir, STAGES[:-1]))))
