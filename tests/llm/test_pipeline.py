@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from plantlake.llm import jobs
+from plantlake.llm.packing import END_ID
 from plantlake.session import materialize
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_DOCUMENTS, corpus_folder, frame, stored
+from tests.llm.corpora import ODD_DOCUMENTS, corpus_folder, frame, prose, stored
 from tests.llm.tokens import plain_ids
 
 JOBS = [
@@ -73,6 +75,15 @@ def test_the_whole_run_packs_most_of_the_sample(spark, sample_dir):
     assert len(set(texts)) == len(texts) > 0.7 * len(stored(sample_dir, "documents"))
 
 
+def test_sequences_hold_the_ids_of_the_kept_and_masked_texts(spark, tmp_path):
+    # The address is made up.
+    texts = [prose(1, 90), prose(1, 90), "write to jo@example.org", prose(2, 30)]
+    folder = corpus_folder(tmp_path, documents=enumerate(texts), benchmark=[(1, texts[3])])
+    first, second = ([*plain_ids(text), END_ID] for text in (texts[0], "write to [EMAIL]"))
+    expected = 0, np.array(first + second, "<u4").tobytes(), [0, 2], [0, len(first)]
+    assert rows_of(corpus_pipeline.training_sequences(spark, folder)) == [expected]
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_no_rows_give_no_rows(spark, tmp_path, job):
     assert job(spark, corpus_folder(tmp_path)).collect() == []
