@@ -1,29 +1,25 @@
-"""Walking through each key's events in time order, with one shuffle and no key in one task.
+"""Walking through each key's events in time order, with no busy key in one task.
 
-A busy key is cut into slices of time. The window runs inside each slice, and the last row of each
-slice carries the result over to the later ones. A key with n rows gets the square root of n slices
-a year, so neither step sorts much more than that many rows of it in one group.
+The rows of busy keys are cut into slices of equal size along the order, so even a sensor whose
+clock is stuck is split. The window runs inside each slice, and the last row of each slice carries
+the result over to the later ones. The rows of all other keys are shuffled only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import or_zero, present
-from plantlake.functions.times import micros
 from plantlake.operators.joins import lookup, stack
 from plantlake.session import materialize
 
 # A key with no more rows than this is walked in one piece.
 BUSY_ABOVE = 10_000
 
-_YEAR = timedelta(days=365)
-
 
 class _Fold(NamedTuple):
     """An aggregate, and how its results for an earlier and a later part combine."""
@@ -48,6 +44,18 @@ class Timelines:
         busy = traffic.groupBy(key).count().where(F.col("count") > busy_above)
         self.busy = materialize(busy, "busy-keys")
 
+    def sliced(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add a ``_slice`` that never falls along ``order``; null for a key that is not busy.
+
+        Rows that tie in the order are told apart by a hash. The cuts come from a random sample, so
+        they hold within one action only.
+        """
+        marked = lookup(rows, self.busy.withColumnRenamed("count", "_traffic"), self.key)
+        is_busy, tie = present("_traffic"), F.xxhash64(*rows.columns)
+        ranges = marked.where(is_busy).drop("_traffic").repartitionByRange(self.key, *order, tie)
+        quiet = marked.where(~is_busy).drop("_traffic")
+        return stack(ranges.withColumn("_slice", F.spark_partition_id()), quiet)
+
     def running_sum(
         self, rows: DataFrame, order: Sequence[str], name: str, value: Column, keep: Column
     ) -> DataFrame:
@@ -84,9 +92,7 @@ class Timelines:
         fold: _Fold,
         keep: Column,
     ) -> DataFrame:
-        width = F.ceil(micros(_YEAR) / F.sqrt("count"))
-        sliced = lookup(rows, self.busy.select(self.key, width.alias("_width")), self.key)
-        sliced = sliced.withColumn("_slice", F.expr(f"unix_micros(`{order[0]}`) div _width"))
+        sliced = self.sliced(rows, order)
         in_slice = Window.partitionBy(self.key, "_slice").orderBy(*order)
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         closes = present("_slice") & F.isnull(F.lead("_slice").over(in_slice))
@@ -96,5 +102,7 @@ class Timelines:
         earlier = Window.partitionBy(self.key).orderBy("_slice")
         carry = fold.aggregate(name).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         carries = walked.where("_closes").select(self.key, "_slice", carry.alias("_carry"))
-        carried = lookup(walked.where(keep), carries, self.key, "_slice")
+        # Only the first key of a slice can have begun earlier: at most one carry per slice.
+        carries = F.broadcast(carries.where(present("_carry")))
+        carried = walked.where(keep).join(carries, [self.key, "_slice"], "left")
         return carried.select(*rows.columns, fold.combine("_carry", name).alias(name))

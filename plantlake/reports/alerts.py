@@ -148,8 +148,8 @@ def alert_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     plant = open_plant(spark, data_dir)
     identity = ("alert_id", "sensor_id", "triggered_at")
     alerts = plant.raw("alerts").where(present(*identity)).select(*identity).distinct()
-    readings = timed(plant.clean("sensor_readings").where(present("sensor_id", "value")))
-    readings = readings.select("sensor_id", "reading_time", "reading_id", "value")
+    readings = plant.raw("sensor_readings").where(present("reading_id", "sensor_id", "value"))
+    readings = timed(readings).select("sensor_id", "reading_time", "reading_id", "value").distinct()
     sensors = Timelines(stack(plant.raw("sensor_readings"), plant.raw("alerts")), "sensor_id")
     age = elapsed("reading_time", "triggered_at", timedelta(seconds=1))
     return sensors.as_of_join(alerts, readings, "triggered_at", "reading_time").select(

@@ -78,8 +78,9 @@ def anomaly_episodes(spark: SparkSession, data_dir: str, min_readings: int = 3)
     """Sustained anomalies: runs of flagged readings on one sensor with no normal one between."""
     plant = open_plant(spark, data_dir)
     readings = timed(plant.clean("sensor_readings").where(present("sensor_id")))
-    sensors = Timelines(plant.raw("sensor_readings"), "sensor_id")
-    return find_episodes(readings, sensors, min_readings)
+    flags = readings.select("sensor_id", "reading_time", "reading_id", "is_anomaly", "value")
+    flags = materialize(flags, "flags")
+    return find_episodes(flags, Timelines(flags, "sensor_id"), min_readings)
 
 
 def rolling_outlier_readings(

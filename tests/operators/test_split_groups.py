@@ -50,14 +50,14 @@ def test_running_sums_carry_over_from_range_to_range(at_scale):
 
 
 @pytest.mark.parametrize("busy_above", [0, 200, 10_000])
-def test_running_sums_carry_over_from_slice_to_slice(spark, busy_above):
+def test_running_sums_carry_over_from_slice_to_slice(at_scale, busy_above):
     events = random_events(600, seed=2, days=200)
     expected = [
         (*event, sum(other[0] == event[0] and other <= event for other in events))
         for event in events
         if event[3] > 52
     ]
-    table = frame(spark, EVENTS, events)
+    table = frame(at_scale, EVENTS, events)
     timelines = Timelines(table, "key", busy_above)
     counted = timelines.running_sum(table, ["at", "id"], "n", F.lit(1), F.col("value") > 52)
     assert_same_rows(counted, expected)
@@ -65,7 +65,7 @@ def test_running_sums_carry_over_from_slice_to_slice(spark, busy_above):
 
 @pytest.mark.parametrize("days", [3, 2000])
 @pytest.mark.parametrize("busy_above", [0, 10_000])
-def test_as_of_join_takes_the_latest_event_however_long_ago(spark, busy_above, days):
+def test_as_of_join_takes_the_latest_event_however_long_ago(at_scale, busy_above, days):
     events = random_events(300, seed=3, days=days)
     probes = [event[:3] for event in random_events(100, seed=4, days=days + 1)]
     probes.append((9, datetime(1970, 1, 1), 100))
@@ -74,12 +74,28 @@ def test_as_of_join_takes_the_latest_event_however_long_ago(spark, busy_above, d
         earlier = (event[1:] for event in events if event[0] == key and event[1] <= asked)
         return max(earlier, default=(None, None, None))
 
-    table = frame(spark, EVENTS, events)
+    table = frame(at_scale, EVENTS, events)
     timelines = Timelines(table, "key", busy_above)
-    matched = timelines.as_of_join(frame(spark, PROBES, probes), table, "asked", "at")
+    matched = timelines.as_of_join(frame(at_scale, PROBES, probes), table, "asked", "at")
     assert_same_rows(matched, [(*probe, *latest(*probe[:2])) for probe in probes])
 
 
+def test_a_key_with_a_stuck_clock_is_split_and_still_walked_in_order(at_scale):
+    stuck = datetime(2025, 1, 1)
+    events = [(1, stuck, number, 0.5) for number in range(800)]
+    table = frame(at_scale, EVENTS, events)
+    timelines = Timelines(table, "key", busy_above=100)
+    for order in (["at", "id"], ["at"]):
+        sizes = timelines.sliced(table, order).groupBy("_slice").count().collect()
+        assert max(row["count"] for row in sizes) < len(events) / 2
+
+    counted = timelines.running_sum(table, ["at", "id"], "n", F.lit(1), F.lit(True))
+    assert_same_rows(counted, [(*event, event[2] + 1) for event in events])
+    probes = [(1, stuck - HOUR, 0), (1, stuck, 1), (1, stuck + HOUR, 2)]
+    matched = timelines.as_of_join(frame(at_scale, PROBES, probes), table, "asked", "at")
+    assert_same_rows(matched.select("probe", "id"), [(0, None), (1, 799), (2, 799)])
+
+
 def test_trailing_events_include_both_ends_of_the_span(spark):
     events = random_events(300, seed=5, days=6)
     probes = [event[:3] for event in random_events(100, seed=6, days=7)]
