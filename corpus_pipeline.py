@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlake.llm.cli import main
 from plantlake.llm.decontamination import drop_contaminated
 from plantlake.llm.documents import read_table, unused_name
 from plantlake.llm.jobs import MIN_QUALITY, packing_layout, quality_model
@@ -82,3 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sequences that ``run`` lays out, each as one row with its token ids, for a trainer."""
     return assemble(pack(cut_pieces(_apply(spark, sf_dir, STAGES[:-1]))))
+
+
+if __name__ == "__main__":
+    main([run, training_sequences])
