@@ -1,7 +1,8 @@
 """Scores under a smoothed unigram model, the yardstick for better language models.
 
 The vocabulary grows with the corpus, so it stays a table. Its most frequent words are broadcast and
-looked up in place. All other words are joined with it, and none of those is frequent.
+looked up in place, long ones such as the link in a footer included. All other words are joined with
+it. Only one of over 4 KB can be frequent there, and adaptive execution splits that by its bytes.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from plantlake.llm.arrays import lists_of, struct_of
 from plantlake.llm.tasks import Batches, map_batches, text_function
 from plantlake.llm.texts import LOWER_CASE, Words, chunks
+from plantlake.operators.joins import stack
 from plantlake.session import materialize
 
 SMOOTHING = 0.1
 COMMON_WORDS = 1 << 18
 
-_COMMON_WORD_BYTES = 48
+# The broadcast has room for a long word beside every so many short ones.
+_SHORT_WORD_BYTES, _LONG_WORD_BYTES, _SHORT_PER_LONG = 48, 4096, 256
 # A task counts this many bytes of words itself before it hands the counts to the shuffle.
 _HELD_BYTES = 64 << 20
 # Each lookup first builds a hash table of the common words, so it should be a large one.
@@ -70,14 +73,27 @@ class UnigramModel:
     tokens: int
     distinct_tokens: int
 
+    def common_words(self, common: int = COMMON_WORDS) -> DataFrame:
+        """The ``counts`` of the ``common`` most frequent short words and of a few long ones. By
+        default these words take 16 MB at most."""
+
+        def most_frequent(shortest: int, longest: int, words: int) -> DataFrame:
+            fitting = self.counts.where(F.length("item").between(shortest, longest))
+            return fitting.orderBy(F.desc("count"), "item").limit(words)
+
+        few = math.ceil(common / _SHORT_PER_LONG)
+        return stack(
+            most_frequent(0, _SHORT_WORD_BYTES, common),
+            most_frequent(_SHORT_WORD_BYTES + 1, _LONG_WORD_BYTES, few),
+        )
+
     def score(self, docs: DataFrame, *kept: Column | str, common: int = COMMON_WORDS) -> DataFrame:
         """Per row the ``kept`` columns, ``n_tokens``, ``n_known`` and the log10 probability
         ``base_score``. A null or empty text is its end alone.
 
-        At most ``common`` words are broadcast, which changes no result.
+        The ``common_words`` are broadcast, which changes no result.
         """
-        short = self.counts.where(F.length("item") <= _COMMON_WORD_BYTES)
-        head = short.orderBy(F.desc("count"), "item").limit(common)
+        head = self.common_words(common)
         log_count = F.log10(F.col("count") + SMOOTHING).alias("log")
         head = docs.sparkSession.sparkContext.broadcast(head.select("item", log_count).toArrow())
         tally = text_function(lambda texts: _tally(texts, head.value), _TALLY, _LOOKUP_BYTES)

@@ -62,6 +62,16 @@ def test_words_beyond_the_broadcast_ones_are_joined(at_scale, sample_dir):
     assert_same_rows(scored, plain_unigram(rows[::2], rows))
 
 
+def test_a_long_word_that_all_texts_share_stays_out_of_the_join(spark):
+    link = f"https://example.org/{'legal/' * 20}"
+    rows = [(doc_id, f"{prose(doc_id, 9)} {link} {link}{doc_id}") for doc_id in range(30)]
+    docs = frame(spark, rows)
+    learnt = fit_unigram(docs)
+    common = dict(rows_of(learnt.common_words(5)))
+    assert len(common) == 6 and common[f"{link} ".encode()] == len(rows)
+    assert_same_rows(learnt.score(docs, "doc_id", common=5), plain_unigram(rows, rows))
+
+
 def test_a_task_with_little_room_for_its_counts_loses_none(monkeypatch):
     monkeypatch.setattr(unigram, "_HELD_BYTES", 900)
     monkeypatch.setattr(situations, "_HELD_SITUATIONS", 400)
