@@ -5,17 +5,20 @@ multi-index hashing (Norouzi et al., 2012), which returns every item within a Ha
 the exact weighted Jaccard similarity of the word shingles then decides. A shingle weighs less the
 more items have it, so the boilerplate of a question template does not count as a leak.
 
-A window is fingerprinted only if enough of its weight lies in shingles that some item has. No other
-could pass the final check, so this saves time and changes no result.
+A window is fingerprinted only if enough of its weight lies in shingles that some item of its size
+has, and verified only if it could beat the best window so far. Neither changes a result, and both
+keep a corpus cheap in which a third of the documents are copies of one leak.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +81,8 @@ class HammingIndex:
         order = np.argsort(keys)
         self._keys, self._entries = keys[order], order // blocks
 
-    def within_radius(self, probes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each probe and entry that are close enough, with the number of differing bits."""
+    def within_radius(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of the probes and entries that are close enough, and of their differing bits."""
         step = max(1, (1 << 20) // max(len(self._flips), len(self._keys)))
         for first in range(0, len(probes), step):
             keys = ((probes[first : first + step, None] & self._masks) ^ self._flips).ravel()
@@ -87,8 +90,10 @@ class HammingIndex:
             owners, found = expand(lows, highs)
             near, entries = first + owners // len(self._flips), self._entries[found]
             bits = np.bitwise_count(probes[near] ^ self._prints[entries])
-            close = np.column_stack([near, entries, bits])[bits <= self._radius]
-            yield from sorted(set(map(tuple, close.tolist())))
+            close = np.flatnonzero(bits <= self._radius)
+            pairs = near[close] * len(self._prints) + entries[close]
+            once = close[np.unique(pairs, return_index=True)[1]]
+            yield near[once], entries[once], bits[once]
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -98,20 +103,24 @@ def _plain_words(texts: pa.Array) -> Words:
 
 @dataclass
 class _Shingles:
-    """The shingle that begins at each word of some texts."""
+    """The shingle that begins at each word of some texts, and the running ``totals`` of weight."""
 
     words: Words
     length: int
     hashes: np.ndarray
     weights: np.ndarray
+    totals: np.ndarray
 
     def fingerprints(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """The weighted SimHash of each window, as a difference of running votes on every bit."""
+        """The weighted SimHash of each window, as a difference of running votes on every bit.
+
+        Neither ``starts`` nor ``stops`` may fall.
+        """
         prints = []
         step = max(1, _SHINGLES_AT_ONCE // int((stops - starts).max()))
         for first in range(0, len(starts), step):
             lows, highs = starts[first : first + step], stops[first : first + step]
-            covered = np.unique(expand(lows, highs)[1])
+            _, covered = expand(np.maximum(lows, np.append(0, highs[:-1])), highs)
             signs = 2 * bits_of(self.hashes[covered]).view(np.int8) - 1
             votes = np.zeros((len(covered) + 1, 64), np.int64)
             np.cumsum(signs * self.weights[covered, None], axis=0, out=votes[1:])
@@ -119,6 +128,22 @@ class _Shingles:
             prints.append(from_bits(votes[highs] > votes[lows]))
         return np.concatenate(prints)
 
+    def windows(self, hits: np.ndarray, size: int, least: float) -> tuple[np.ndarray, ...]:
+        """Text, start, stop and the weight of the ``hits`` in it, for every window of ``size`` in
+        which they may weigh ``least``. A short text is one window."""
+        firsts, known = self.words.firsts, offsets_of(self.weights[hits])
+        texts = np.searchsorted(firsts, hits, "right") - 1
+        begins, ends = firsts[texts], firsts[texts + 1] - self.length + 1
+        # Each window is reached from its first hit.
+        earliest = np.maximum(begins, np.concatenate([[0], hits + 1])[:-1])
+        in_reach = known[np.searchsorted(hits, hits + size)] - known[:-1]
+        leads = np.flatnonzero((in_reach >= least) & (hits < ends))
+        latest = np.minimum(hits[leads], np.maximum(ends[leads] - size, begins[leads]))
+        owners, starts = expand(np.maximum(earliest[leads], hits[leads] - size + 1), latest + 1)
+        leads = leads[owners]
+        stops = np.minimum(starts + size, ends[leads])
+        return texts[leads], starts, stops, known[np.searchsorted(hits, stops)] - known[leads]
+
     def bag(self, start: int, stop: int) -> Counter[bytes]:
         """The total weight of each shingle of a window, by its very words."""
         places, bag = np.arange(start, stop), Counter()
@@ -128,6 +153,24 @@ class _Shingles:
         return bag
 
 
+class _SizeClass(NamedTuple):
+    """The ``items`` that have ``size`` shingles, and the numbers of all their ``shingles``."""
+
+    size: int
+    items: np.ndarray
+    shingles: np.ndarray
+    index: HammingIndex
+
+
+class _Window(NamedTuple):
+    """A verified window. The more similar of two is the greater, or else the earlier."""
+
+    similarity: float
+    minus_start: int
+    stop: int
+    bits: int
+
+
 class BenchmarkIndex:
     """The weights of some items' shingles, and a Hamming index for each size of item."""
 
@@ -145,23 +188,24 @@ class BenchmarkIndex:
         self._sieve = np.zeros(16 << len(self._known).bit_length(), bool)
         self._sieve[self._known.view(np.int64) & (len(self._sieve) - 1)] = True
 
-        self._items, _ = self._weighed(words)
-        totals = offsets_of(self._items.weights)
-        self._by_size = {}
+        self._items, *_ = self._weighed(words)
+        self._item_weights = np.bincount(owners, self._items.weights[places], len(items))
+        self._classes, shingle_sizes = [], sizes[owners]
         for size in np.unique(sizes[sizes > 0]).tolist():
             members = np.flatnonzero(sizes == size)
             starts, stops = firsts[members], firsts[members] + size
             index = HammingIndex(self._items.fingerprints(starts, stops), likeness.radius)
-            self._by_size[size] = members, index, (totals[stops] - totals[starts]).min()
+            shingles = np.unique(numbers[shingle_sizes == size])
+            self._classes.append(_SizeClass(size, members, shingles, index))
 
     @staticmethod
     def weight(holders: np.ndarray) -> np.ndarray:
         """The weight of a shingle that so many items have. Whole numbers keep the sums exact."""
         return np.ceil(64 / (1 + np.log2(holders))).astype(np.int32)
 
-    def _weighed(self, words: Words) -> tuple[_Shingles, np.ndarray]:
-        """The shingles, weighing like the rarest if no item has them, and where those of items
-        are."""
+    def _weighed(self, words: Words) -> tuple[_Shingles, np.ndarray, np.ndarray]:
+        """The shingles, weighing like the rarest if no item has them, and the places and numbers
+        of those that one has."""
         length = self._likeness.shingle_words
         hashes = words.shingle_hashes(length)
         hits = np.flatnonzero(self._sieve[hashes.view(np.int64) & (len(self._sieve) - 1)])
@@ -169,46 +213,62 @@ class BenchmarkIndex:
         known = self._known[entries] == hashes[hits]
         weights = np.full(len(hashes), self.weight(np.array(1)))
         weights[hits[known]] = self._known_weights[entries[known]]
-        return _Shingles(words, length, hashes, weights), hits[known]
-
-    def _candidates(self, shingles: _Shingles, hits: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Text, start, stop, item and differing bits of the windows near an item of their size."""
-        firsts, share = shingles.words.firsts, self._likeness.similarity * (1 - 1e-9)
-        totals, known = offsets_of(shingles.weights), offsets_of(shingles.weights[hits])
-        texts = np.searchsorted(firsts, hits, "right") - 1
-        begins, ends = firsts[texts], firsts[texts + 1] - shingles.length + 1
-        earliest = np.maximum(begins, np.concatenate([[0], hits + 1])[:-1])
-        for size, (members, index, lightest) in self._by_size.items():
-            # Each window is reached from its first hit. A short text is one window.
-            in_reach = known[np.searchsorted(hits, hits + size)] - known[:-1]
-            leads = np.flatnonzero((in_reach >= share * lightest) & (hits < ends))
-            latest = np.minimum(hits[leads], np.maximum(ends[leads] - size, begins[leads]))
-            owners, starts = expand(np.maximum(earliest[leads], hits[leads] - size + 1), latest + 1)
-            stops = np.minimum(starts + size, ends[leads[owners]])
-            shared = known[np.searchsorted(hits, stops)] - known[leads[owners]]
-            possible = shared >= share * np.maximum(totals[stops] - totals[starts], lightest)
-            if possible.any():
-                windows = np.column_stack([texts[leads[owners]], starts, stops])[possible].tolist()
-                prints = shingles.fingerprints(starts[possible], stops[possible])
-                for window, entry, bits in index.within_radius(prints):
-                    yield *windows[window], int(members[entry]), bits
+        shingles = _Shingles(words, length, hashes, weights, offsets_of(weights))
+        return shingles, hits[known], entries[known]
+
+    def _candidates(
+        self, shingles: _Shingles, hits: np.ndarray, own: _SizeClass
+    ) -> Iterator[tuple]:
+        """Text, item, start, stop, differing bits and the greatest possible similarity of the
+        windows near an item of their size. They come in runs per text and item, best first."""
+        share = self._likeness.similarity * (1 - 1e-9)
+        lightest = self._item_weights[own.items].min()
+        texts, starts, stops, known = shingles.windows(hits, own.size, share * lightest)
+        weights = shingles.totals[stops] - shingles.totals[starts]
+        possible = np.flatnonzero(known >= share * np.maximum(weights, lightest))
+        if not len(possible):
+            return
+        prints = shingles.fingerprints(starts[possible], stops[possible])
+        for probes, entries, bits in own.index.within_radius(prints):
+            near, items = possible[probes], own.items[entries]
+            shared = np.minimum(known[near], self._item_weights[items])
+            at_most = shared / (weights[near] + self._item_weights[items] - shared)
+            order = np.lexsort((-at_most, items, texts[near]))
+            columns = texts[near], items, starts[near], stops[near], bits, at_most
+            yield from zip(*(column[order].tolist() for column in columns))
+
+    def _best_window(self, shingles: _Shingles, rivals: Iterable[tuple], best: _Window) -> _Window:
+        """Verify those candidates of one text and item that could beat the ``best`` so far."""
+        firsts, original = self._items.words.firsts, None
+        for _, item, start, stop, bits, at_most in rivals:
+            if (at_most, -start) > best[:2]:
+                end = firsts[item + 1] - shingles.length + 1
+                original = original or self._items.bag(firsts[item], end)
+                window = shingles.bag(start, stop)
+                shared = (window & original).total()
+                similarity = shared / (window.total() + original.total() - shared)
+                best = max(best, _Window(similarity, -start, stop, bits))
+        return best
 
     def overlaps(self, texts: pa.Array) -> pa.Array:
         """For each text, the earliest of the most similar windows of every item found in it."""
-        shingles, hits = self._weighed(_plain_words(texts))
-        tail, item_firsts = shingles.length - 1, self._items.words.firsts
-        found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for text, start, stop, item, bits in self._candidates(shingles, hits):
-            window = shingles.bag(start, stop)
-            original = self._items.bag(item_firsts[item], item_firsts[item + 1] - tail)
-            shared = (window & original).total()
-            similarity = shared / (window.total() + original.total() - shared)
-            best = found[text].get(item)
-            if similarity >= self._likeness.similarity and (not best or similarity > best[-1]):
-                first = int(shingles.words.firsts[text])
-                place = start - first, stop + tail - first
-                found[text][item] = self._item_ids[item], *place, bits, similarity
-        return pa.array([list(items.values()) for items in found], pa.list_(_OVERLAP))
+        shingles, hits, numbers = self._weighed(_plain_words(texts))
+        # Every window that is similar enough beats this one, which lies beyond the last word.
+        threshold = _Window(self._likeness.similarity, -len(shingles.words), 0, 0)
+        best: dict[tuple[int, int], _Window] = {}
+        for own in self._classes:
+            candidates = self._candidates(shingles, hits[np.isin(numbers, own.shingles)], own)
+            for pair, rivals in groupby(candidates, itemgetter(0, 1)):
+                window = self._best_window(shingles, rivals, best.get(pair, threshold))
+                if window > threshold:
+                    best[pair] = window
+
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for (text, item), (similarity, minus_start, stop, bits) in best.items():
+            first = int(shingles.words.firsts[text])
+            place = -minus_start - first, stop + shingles.length - 1 - first
+            found[text].append((self._item_ids[item], *place, bits, similarity))
+        return pa.array(found, pa.list_(_OVERLAP))
 
 
 def _shards(benchmark: DataFrame, shard_chars: int) -> Iterator[list[tuple[int, str]]]:

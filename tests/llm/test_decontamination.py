@@ -6,11 +6,20 @@ import math
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from plantlake.llm.decontamination import HammingIndex, drop_contaminated, with_overlaps
+from plantlake.llm import decontamination
+from plantlake.llm.decontamination import (
+    BenchmarkIndex,
+    HammingIndex,
+    Likeness,
+    drop_contaminated,
+    with_overlaps,
+)
 from plantlake.llm.jobs import benchmark_leaks
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, frame, plan_of, prose, stored
@@ -51,7 +60,8 @@ def test_the_index_returns_every_fingerprint_within_the_radius(entries, radius):
     probes = draw.choice(prints, len(flips)) ^ np.array(flips, np.uint64)
     bits = np.bitwise_count(probes[:, None] ^ prints)
     expected = [(*pair, bits[*pair]) for pair in np.argwhere(bits <= radius)]
-    assert list(HammingIndex(prints, radius).within_radius(probes)) == expected
+    batches = HammingIndex(prints, radius).within_radius(probes)
+    assert [match for batch in batches for match in zip(*batch)] == expected
 
 
 def test_overlaps_equal_those_of_every_window(spark):
@@ -82,6 +92,29 @@ def test_case_punctuation_and_length_hide_nothing(spark):
     assert_same_rows(result.select("doc_id", "overlaps"), [(1, [overlap]), (2, [])])
 
 
+def test_a_leak_is_verified_once_however_often_a_text_repeats_it():
+    item_id, item = ITEMS[4]
+    texts = [f"{prose(1, 20)} {item} {prose(2, 20)}"] * 50 + [" ".join([item] * 2000)]
+    index, shingles = BenchmarkIndex(ITEMS, Likeness()), decontamination._Shingles
+    with patch.object(shingles, "bag", autospec=True, side_effect=shingles.bag) as bags:
+        found = index.overlaps(pa.array(texts, pa.large_string())).to_pylist()
+    places = [[(own["item_id"], own["start"], own["similarity"]) for own in row] for row in found]
+    assert places == [[(item_id, 20, 1.0)]] * 50 + [[(item_id, 0, 1.0)]]
+    assert bags.call_count == 2 * len(texts)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_items_that_share_most_shingles_are_told_apart(seed):
+    draw = random.Random(seed)
+    sizes = [9, 9, 14, 14, 14, 30, 30]
+    items = [(n, " ".join(draw.choices("ab", [5, 1], k=words))) for n, words in enumerate(sizes)]
+    texts = [" ".join(draw.choices("ab", [5, 1], k=draw.randint(1, 90))) for _ in range(40)]
+    index = BenchmarkIndex(items, Likeness(radius=32))
+    found = index.overlaps(pa.array(texts, pa.large_string())).to_pylist()
+    similarities = [sorted((own["item_id"], own["similarity"]) for own in row) for row in found]
+    assert similarities == [plain_overlaps(text, items) for text in texts] and any(similarities)
+
+
 def test_a_benchmark_in_several_shards_is_searched_whole(spark):
     docs = frame(spark, [(1, " and ".join(text for _, text in ITEMS)), (2, prose(2, 80))])
     benchmark = frame(spark, ITEMS + ODD_ITEMS, "benchmark")
