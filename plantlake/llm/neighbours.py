@@ -31,6 +31,7 @@ from plantlake.session import materialize, spread
 SAMPLE_ROWS = 1 << 16
 
 _LEAF_ROWS = 128
+_VALUES_AT_ONCE = 15_000
 _SAMPLED_PER_CELL = 8
 _ROUTES = "id bigint, vector array<double>, bound double, cell bigint"
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -53,6 +54,16 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def _squared_distances(points: np.ndarray, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """From ``point`` to some ``rows``, so few at a time that they stay in the processor's cache."""
+    distances, step = np.empty(len(rows)), max(1, _VALUES_AT_ONCE // len(point))
+    for first in range(0, len(rows), step):
+        offsets = points.take(rows[first : first + step], axis=0)
+        offsets -= point
+        np.einsum("pd,pd->p", offsets, offsets, out=distances[first : first + step])
+    return distances
+
+
 class KdTree:
     """Halves its points along their widest axis until at most ``leaf_rows`` are left in a leaf.
 
@@ -107,8 +118,7 @@ class KdTree:
                 due = np.searchsorted(gaps[closed], distances[size - 1])
             if due:
                 opened = np.concatenate([self._members[leaf] for leaf in closed[:due]])
-                offsets = self._points.take(opened, axis=0) - point
-                distances = np.concatenate([distances, np.einsum("pd,pd->p", offsets, offsets)])
+                distances = np.append(distances, _squared_distances(self._points, opened, point))
                 order = np.argsort(distances)
                 rows, distances = np.concatenate([rows, opened])[order], distances[order]
                 closed = closed[due:]
@@ -141,7 +151,7 @@ class _Search:
             nearest, scores = ids[:0], np.empty(0)
             for rows, distances in tree.nearest_first(point):
                 rows = rows[~(distances > self.horizon(point, bound)) & (ids[rows] != query_id)]
-                exact = np.sqrt(np.square(originals.take(rows, axis=0) - vector).sum(axis=1))
+                exact = np.sqrt(_squared_distances(originals, rows, vector))
                 nearest = np.concatenate([nearest, ids[rows[exact <= bound]]])
                 scores = np.concatenate([scores, exact[exact <= bound]])
                 best = np.lexsort((nearest, scores))[: self.neighbours]
