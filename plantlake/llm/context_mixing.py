@@ -1,6 +1,6 @@
 """A bitwise language model by logistic context mixing, after Mahoney's PAQ compressors (2005).
 
-Each bit of a text is predicted from five hashed contexts: the last one to four bytes, and the word
+Each bit of a text is predicted from five contexts: the last one to four bytes, and the word
 so far. A mixer adds up their logits with one of many sets of weights, which a gate selects by how
 much evidence the two longest contexts have. An adaptive probability map refines the sum.
 
@@ -9,66 +9,55 @@ of the word so far, which fit into 64 bits. So the corpus is reduced to the coun
 without loss. The predictors' counts are summed from that table, and mixer and map learn online
 while they stream through all of it. Scoring leaves the model as it is, so that a document's score
 does not depend on which others share its task.
+
+The counts stay a table, in which no two contexts share an entry. The costs of the most frequent
+situations are broadcast and looked up in place. All other situations are joined with the counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.llm.arrays import scramble, sigmoid, struct_of
+from plantlake.llm.arrays import lists_of, run_edges, sigmoid, struct_of
+from plantlake.llm.context_counts import (
+    LEVELS,
+    PREDICTORS,
+    Block,
+    Evidence,
+    Predictors,
+    count_contexts,
+    in_blocks,
+)
 from plantlake.llm.situations import BYTE_SHIFT, codes_of, count_situations, situations_of
 from plantlake.llm.tasks import Batches, map_batches, text_function
-from plantlake.session import spread
+from plantlake.session import materialize
 
-# The predictors share a table of two to this power slots, each with a count of zeros and of ones.
-TABLE_BITS = 22
 EPOCHS = 2
-
-# The bits of a situation that each predictor sees: one to four bytes, or the word so far.
-_CONTEXT_MASKS = np.array(
-    [0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF, 0xFFFFFF00_FF000000], np.uint64
-)
-_PREDICTORS = len(_CONTEXT_MASKS)
-_CONTEXT_TAGS = np.arange(_PREDICTORS, dtype=np.uint64) << BYTE_SHIFT
+COMMON_SITUATIONS = 1 << 21
 
 # The bits of each byte, highest first, and for each the bits before it behind a leading one.
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1
 _NODES = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
 
-_PRIOR_COUNT = np.float32(0.25)
-# The gate tells apart the counts between these bounds, as multiples of a typical slot's count.
-_EVIDENCE_BOUNDS = (0.5, 2.5, 16, 256)
-_LEVELS = len(_EVIDENCE_BOUNDS) + 1
-_GATES = _LEVELS * _LEVELS * 8
-_STEPS_PER_LOGIT = 128
+_GATES = LEVELS * LEVELS * 8
 _MAP_STEPS = 24
 _LEARNING_RATE = 0.1
 
-# A worker remembers two to this power costs. The highest bits of a code choose the entry, which
-# holds the code's other bits and, in the place of those, the cost in small steps.
-_MEMORY_BITS = 22
-_COST_MASK = np.uint64((1 << _MEMORY_BITS) - 1)
+# Broadcast costs lie in two to this power entries. The highest bits of a code choose the entry,
+# which holds the code's other bits and, in the place of those, the cost in small steps.
+_ENTRY_BITS = 22
+_COST_MASK = np.uint64((1 << _ENTRY_BITS) - 1)
 _STEPS_PER_BIT = 1 << 14
 
-_REGION_BITS = 12
 _SITUATIONS_AT_ONCE = 1024
-
-
-def _contexts(situations: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per predictor the slot of each situation's context, and each situation's byte.
-
-    A bit's own slot is its context's with the lowest byte flipped by the bit's node.
-    """
-    contexts = situations.view(np.uint64) & _CONTEXT_MASKS[:, None] | _CONTEXT_TAGS[:, None]
-    return scramble(contexts).view(np.int64) & (slots - 1), situations >> BYTE_SHIFT & 0xFF
+_TALLY = "struct<steps: bigint, n_bytes: bigint, rare: array<bigint>>"
 
 
 class _Evidence(NamedTuple):
@@ -80,38 +69,15 @@ class _Evidence(NamedTuple):
     bits: np.ndarray
 
 
-class Predictors:
-    """The counts of zeros and ones in each slot."""
-
-    def __init__(self, counts: np.ndarray) -> None:
-        self._counts = counts
-        self._bounds = np.float32(_EVIDENCE_BOUNDS) * (1 + np.median(counts.sum(axis=1)))
-
-    def _assess(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The logit of a one, and the level of the evidence for it."""
-        total = zeros + ones
-        levels = sum((total > bound).view(np.int8) for bound in self._bounds)
-        return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), levels
-
-    @cached_property
-    def _packed(self) -> np.ndarray:
-        """Both for each slot in 16 bits, the level in the lowest three, to be looked up fast."""
-        logits, levels = self._assess(*self._counts.T)
-        return np.rint(logits.clip(-31, 31) * _STEPS_PER_LOGIT).astype(np.int16) << 3 | levels
-
-    def evidence(self, situations: np.ndarray, counted: bool = False) -> _Evidence:
-        """If the situations were ``counted``, each bit is predicted from the others alone."""
-        contexts, byte = _contexts(situations, len(self._counts))
+def _parts(block: Block) -> Iterator[tuple[_Evidence, np.ndarray]]:
+    """The evidence and the values of a block, for a few situations at a time."""
+    for first in range(0, len(block.situations), _SITUATIONS_AT_ONCE):
+        some = slice(first, first + _SITUATIONS_AT_ONCE)
+        byte = block.situations[some] >> BYTE_SHIFT & 0xFF
         nodes, bits = _NODES.take(byte, axis=0), _BITS.take(byte, axis=0).astype(np.float32)
-        slots = np.repeat(contexts, 8, axis=1).reshape(_PREDICTORS, -1, 8) ^ nodes
-        if counted:
-            counts = self._counts.take(slots, axis=0)
-            logits, levels = self._assess(counts[..., 0] - (1 - bits), counts[..., 1] - bits)
-        else:
-            packed = self._packed.take(slots)
-            logits, levels = (packed >> 3) * np.float32(1 / _STEPS_PER_LOGIT), packed & 7
-        gates = levels[-2] * _LEVELS + levels[-1] + _LEVELS * _LEVELS * np.arange(8)
-        return _Evidence(logits, gates, nodes, bits)
+        logits, levels = block.predictions(some)
+        gates = levels[-2] * LEVELS + levels[-1] + LEVELS * LEVELS * np.arange(8)
+        yield _Evidence(logits * (2 * bits - 1), gates, nodes, bits), block.values[some]
 
 
 class Mixer:
@@ -120,15 +86,15 @@ class Mixer:
 
     def __init__(self, parameters: np.ndarray | None = None) -> None:
         if parameters is None:
-            weights = np.full(_PREDICTORS * _GATES, 1 / _PREDICTORS)
+            weights = np.full(PREDICTORS * _GATES, 1 / PREDICTORS)
             parameters = np.concatenate([weights, np.zeros(256 * _MAP_STEPS)])
         self.parameters = parameters.astype(np.float32)
         self._squares = np.ones(len(parameters))
 
     def _predict(self, evidence: _Evidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The mixed logit of each bit, its entry in the map, and the refined logit."""
-        weights, corrections = np.split(self.parameters, [_PREDICTORS * _GATES])
-        gated = weights.reshape(_PREDICTORS, _GATES).take(evidence.gates, axis=1)
+        weights, corrections = np.split(self.parameters, [PREDICTORS * _GATES])
+        gated = weights.reshape(PREDICTORS, _GATES).take(evidence.gates, axis=1)
         mixed = (gated * evidence.logits).sum(axis=0)
         steps = np.clip(mixed + _MAP_STEPS / 2, 0, _MAP_STEPS - 1).astype(np.int64)
         entries = evidence.nodes * _MAP_STEPS + steps
@@ -152,106 +118,141 @@ class Mixer:
         self.parameters -= _LEARNING_RATE * gradient / np.sqrt(self._squares)
 
 
-def _count_bits(situations: DataFrame, table_bits: int) -> Predictors:
-    """Each task fills a table from its situations, and the tables are summed region by region."""
-    slots, region_size = 1 << table_bits, 2 << min(_REGION_BITS, table_bits)
-
-    def regions_of(table: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(table.any(axis=1))
-        counts = [table[region].astype(np.float32).tobytes() for region in used]
-        return pa.record_batch({"region": used, "counts": pa.array(counts, pa.binary())})
-
-    def fill(batches: Batches) -> Batches:
-        table = np.zeros(2 * slots)
-        for batch in batches:
-            contexts, byte = _contexts(batch["item"].to_numpy(), slots)
-            cells, counts = (2 * _NODES + _BITS)[byte], np.repeat(np.float64(batch["count"]), 8)
-            for context in contexts:
-                np.add.at(table, (2 * context[:, None] ^ cells).ravel(), counts)
-        yield regions_of(table.reshape(-1, region_size))
-
-    def summed(batches: Batches) -> np.ndarray:
-        table = np.zeros(2 * slots).reshape(-1, region_size)
-        for batch in batches:
-            for region, counts in zip(batch["region"].to_pylist(), batch["counts"]):
-                table[region] += np.frombuffer(counts.as_buffer(), np.float32)
-        return table
-
-    schema = "region bigint, counts binary"
-    tables = spread(map_batches(situations, fill, schema), "region")
-    totals = map_batches(tables, lambda batches: iter([regions_of(summed(batches))]), schema)
-    return Predictors(summed(totals.toArrow().to_batches()).astype(np.float32).reshape(slots, 2))
-
-
-def _learn_epoch(situations: DataFrame, predictors: Broadcast[Predictors], start: Mixer) -> Mixer:
+def _learn_epoch(evidence: Evidence, start: Mixer) -> Mixer:
     """Every task learns online from its share of the situations; their results are averaged."""
 
-    def stream(batches: Batches) -> Batches:
+    def stream(blocks: Iterable[Block]) -> Batches:
         mixer, seen = Mixer(start.parameters), 0
-        for batch in batches:
-            items, counts = batch["item"].to_numpy(), batch["count"].to_numpy()
-            for first in range(0, len(batch), _SITUATIONS_AT_ONCE):
-                some = slice(first, first + _SITUATIONS_AT_ONCE)
-                mixer.learn(predictors.value.evidence(items[some], counted=True), counts[some])
-            seen += counts.sum()
+        for block in blocks:
+            for part, counts in _parts(block):
+                mixer.learn(part, counts)
+            seen += block.values.sum()
         if seen:
             yield pa.record_batch({"seen": [seen], "parameters": [mixer.parameters]})
 
-    learnt = map_batches(situations, stream, "seen bigint, parameters array<float>")
+    learnt = evidence.map(stream, "seen bigint, parameters array<float>")
     values = learnt.select("seen", F.posexplode("parameters").alias("number", "value"))
     mean = F.sum(F.col("seen") * F.col("value").cast("double")) / F.sum("seen")
     means = values.groupBy("number").agg(mean.alias("mean")).toArrow().sort_by("number")
     return Mixer(means["mean"].to_numpy()) if len(means) else start
 
 
+def _steps(mixer: Mixer, block: Block) -> np.ndarray:
+    """The cost of each situation in whole steps, whose sums do not depend on their order."""
+    costs = np.concatenate([mixer.code_lengths(part) for part, _ in _parts(block)])
+    return np.rint(costs * _STEPS_PER_BIT).clip(1, _COST_MASK).astype(np.int64)
+
+
+class _CommonCosts:
+    """The costs of some situations, which come most frequent first. Those that find their entry
+    taken are kept in a sorted list."""
+
+    def __init__(self, situations: np.ndarray, steps: np.ndarray) -> None:
+        codes, steps = codes_of(situations), steps.view(np.uint64)
+        entries, firsts = np.unique(codes >> (64 - _ENTRY_BITS), return_index=True)
+        self._table = np.zeros(1 << _ENTRY_BITS, np.uint64)
+        self._table[entries] = codes[firsts] << _ENTRY_BITS | steps[firsts]
+        codes, steps = np.delete(codes, firsts), np.delete(steps, firsts)
+        order = np.argsort(codes)
+        self._codes, self._steps = codes[order], steps[order]
+
+    def tally(self, texts: pa.Array) -> pa.Array:
+        """Per text, the cost of its common situations, its length, and its other situations."""
+        situations, bounds = situations_of(texts)
+        codes = codes_of(situations)
+        entries, tags = (codes >> (64 - _ENTRY_BITS)).view(np.int64), codes << _ENTRY_BITS
+        # No cost is zero, so an empty entry fails this test like one with another tag.
+        steps = self._table.take(entries) ^ tags
+        rare = np.flatnonzero(steps - 1 >= _COST_MASK)
+        steps[rare] = 0
+        if len(self._codes):
+            places = np.searchsorted(self._codes, codes[rare]).clip(max=len(self._codes) - 1)
+            listed = self._codes[places] == codes[rare]
+            steps[rare[listed]] = self._steps[places[listed]]
+            rare = rare[~listed]
+        return struct_of(
+            steps=np.add.reduceat(steps, bounds[:-1]).view(np.int64),
+            n_bytes=np.diff(bounds),
+            rare=lists_of(situations[rare], np.searchsorted(rare, bounds)),
+        )
+
+
 @dataclass(frozen=True)
 class MixingModel:
+    """The counted ``situations`` of a corpus, and what was learnt from them."""
+
+    situations: DataFrame
     predictors: Predictors
     mixer: Mixer
 
-    def costs(self, situations: np.ndarray) -> np.ndarray:
-        """The bits that each situation's byte costs."""
-        parts = np.array_split(situations, len(situations) // _SITUATIONS_AT_ONCE + 1)
-        costs = [self.mixer.code_lengths(self.predictors.evidence(part)) for part in parts]
-        return np.concatenate(costs, dtype=np.float32)
+    def _priced(self, situations: DataFrame) -> pa.Table:
+        """A bounded number of situations (``item``) with their ``value`` and their ``steps``."""
+        mixer = self.mixer
 
-    @cached_property
-    def _memory(self) -> np.ndarray:
-        """The costs of the situations that this process met last. Most come up again."""
-        return np.zeros(1 << _MEMORY_BITS, np.uint64)
+        def price(blocks: Iterable[Block]) -> Batches:
+            for block in blocks:
+                columns = [block.situations, block.values, _steps(mixer, block)]
+                yield pa.record_batch(columns, ["item", "value", "steps"])
 
-    def _measure(self, texts: pa.Array) -> pa.Array:
-        situations, bounds = situations_of(texts)
-        codes = codes_of(situations)
-        entries, tags = (codes >> (64 - _MEMORY_BITS)).view(np.int64), codes << _MEMORY_BITS
-        # No cost is zero, so an empty entry fails this test like one with another tag.
-        steps = self._memory.take(entries) ^ tags
-        missed = np.flatnonzero(steps - 1 >= _COST_MASK)
-        new = pa.array(situations[missed]).dictionary_encode()
-        costs = self.costs(new.dictionary.to_numpy())
-        steps[missed] = np.rint(costs * _STEPS_PER_BIT).clip(1, _COST_MASK).take(new.indices)
-        self._memory[entries[missed]] = tags[missed] | steps[missed]
-        bits = np.add.reduceat(steps, bounds[:-1]) / _STEPS_PER_BIT
-        return struct_of(bits=bits, n_bytes=np.diff(bounds))
-
-    def code_length(self, text: Column | str) -> Column:
-        """The ``bits`` that the whole text costs, and its ``n_bytes`` as the model reads it.
-
-        A null or empty text is its end alone, one byte. Equal texts cost the same.
+        evidence = self.predictors.evidence(in_blocks(situations))
+        return evidence.map(price, "item bigint, value bigint, steps bigint").toArrow()
+
+    def costs(self, situations: np.ndarray) -> np.ndarray:
+        """The bits that each situation's byte costs."""
+        asked = pa.table({"item": situations, "place": np.arange(len(situations))})
+        priced = self._priced(self.situations.sparkSession.createDataFrame(asked))
+        return priced.sort_by("value")["steps"].to_numpy() / _STEPS_PER_BIT
+
+    def _common_costs(self, common: int) -> _CommonCosts:
+        """The costs of the most frequent situations, ``common`` of them at most."""
+        sizes = self.situations.groupBy("count").agg(F.count("*").alias("situations")).toArrow()
+        sizes = sizes.sort_by([("count", "descending")])
+        beyond = sizes["count"].to_numpy()[sizes["situations"].to_numpy().cumsum() > common]
+        priced = self._priced(self.situations.where(F.col("count") > int(beyond.max(initial=0))))
+        priced = priced.sort_by([("value", "descending")])
+        return _CommonCosts(priced["item"].to_numpy(), priced["steps"].to_numpy())
+
+    def score(
+        self, docs: DataFrame, *kept: Column | str, common: int = COMMON_SITUATIONS
+    ) -> DataFrame:
+        """Per row the ``kept`` columns and a ``code``: the ``bits`` that the whole text costs, and
+        its ``n_bytes`` as the model reads it.
+
+        A null or empty text is its end alone, one byte. Equal texts cost the same. The costs of up
+        to ``common`` situations are broadcast, which changes no result.
         """
-        model = SparkSession.active().sparkContext.broadcast(self)
-        returns = "struct<bits: double, n_bytes: bigint>"
-        return text_function(lambda texts: model.value._measure(texts), returns)(text)
+        mixer = self.mixer
+
+        def sum_by_row(blocks: Iterable[Block]) -> Batches:
+            for block in blocks:
+                firsts = run_edges(block.values)[:-1]
+                sums = np.add.reduceat(_steps(mixer, block), firsts)
+                yield pa.record_batch({"row": block.values[firsts], "steps": sums})
+
+        head = docs.sparkSession.sparkContext.broadcast(self._common_costs(common))
+        tally = text_function(lambda texts: head.value.tally(texts), _TALLY)
+        rows = docs.select(F.struct(*kept).alias("kept"), tally("text").alias("tally"))
+        rows = rows.select("kept", "tally.*", F.monotonically_increasing_id().alias("row"))
+        rows = materialize(rows, "tallies")
+
+        rare = (
+            self.predictors.evidence(in_blocks(rows.select(F.explode("rare"), "row")))
+            .map(sum_by_row, "row bigint, steps bigint")
+            .groupBy("row")
+            .agg(F.sum("steps").alias("rare_steps"))
+        )
+        bits = (F.col("steps") + F.zeroifnull("rare_steps")) / _STEPS_PER_BIT
+        code = F.struct(bits.alias("bits"), "n_bytes").alias("code")
+        return rows.join(rare, "row", "left").select("kept.*", code)
 
 
-def fit_mixing(docs: DataFrame, table_bits: int = TABLE_BITS, epochs: int = EPOCHS) -> MixingModel:
+def fit_mixing(docs: DataFrame, epochs: int = EPOCHS) -> MixingModel:
     """Learn from every byte of every row's ``text``, repeated rows too. Without any rows, each
-    byte costs eight bits. The model takes ``8 << table_bits`` bytes, whatever the corpus."""
+    byte costs eight bits. The model grows with the number of distinct contexts."""
     situations = count_situations(docs)
-    predictors = docs.sparkSession.sparkContext.broadcast(_count_bits(situations, table_bits))
-    mixer = Mixer()
+    blocks = in_blocks(situations)
+    predictors = count_contexts(blocks, situations.count())
+    evidence, mixer = predictors.evidence(blocks, counted=True).stored(), Mixer()
     for _ in range(epochs):
-        mixer = _learn_epoch(situations, predictors, mixer)
-    model = MixingModel(predictors.value, mixer)
-    predictors.destroy()
-    return model
+        mixer = _learn_epoch(evidence, mixer)
+    return MixingModel(situations, predictors, mixer)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plantlake.llm.context_mixing import fit_mixing
 from plantlake.llm.decontamination import with_overlaps
-from plantlake.llm.documents import held_out, read_table
+from plantlake.llm.documents import document_key, held_out, read_table
 from plantlake.llm.neighbours import nearest_neighbours
 from plantlake.llm.packing import cut_pieces, pack
 from plantlake.llm.pii import BASE_KINDS, base_spans, fit_span_model, masks
@@ -155,8 +155,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, unseen = read_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
     unigram, mixing = fit_unigram(docs.where(~unseen)), fit_mixing(docs.where(~unseen))
-    kept = "doc_id", unseen.alias("held_out"), mixing.code_length("text").alias("code")
-    return unigram.score(docs, *kept).select(
+    key = document_key().alias("key")
+    codes = mixing.score(docs, key).dropDuplicates(["key"])
+    scored = unigram.score(docs, key, "doc_id", unseen.alias("held_out"))
+    return scored.join(codes, "key").select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -69,9 +69,7 @@ def _partial_counts(batches: Batches, ranges: int) -> Batches:
     """
     range_starts = np.arange(ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
 
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        codes = np.concatenate(held)
-        held.clear()
+    def counted(codes: np.ndarray) -> pa.RecordBatch:
         codes.sort()
         edges = run_edges(codes)
         codes, counts = codes[edges[:-1]], np.diff(edges)
@@ -80,14 +78,19 @@ def _partial_counts(batches: Batches, ranges: int) -> Batches:
         rows = pa.record_batch([np.arange(ranges), *lists], ["range", "codes", "counts"])
         return rows.filter(np.diff(offsets) > 0)
 
-    held: list[np.ndarray] = []
+    held, filled = np.empty(_HELD_SITUATIONS, np.uint64), 0
     for batch in batches:
         for _, texts in chunks(batch["text"]):
-            held.append(codes_of(situations_of(texts)[0]))
-            if sum(map(len, held)) > _HELD_SITUATIONS:
-                yield counted(held)
-    if held:
-        yield counted(held)
+            codes = codes_of(situations_of(texts)[0])
+            while len(codes):
+                fitting, codes = np.split(codes, [len(held) - filled])
+                held[filled : filled + len(fitting)] = fitting
+                filled += len(fitting)
+                if filled == len(held):
+                    yield counted(held)
+                    filled = 0
+    if filled:
+        yield counted(held[:filled])
 
 
 def _total_counts(batches: Batches) -> Batches:

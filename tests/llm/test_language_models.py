@@ -6,12 +6,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from plantlake.llm import situations, unigram
+from plantlake.llm import context_counts, situations, unigram
 from plantlake.llm.context_mixing import Mixer, MixingModel, fit_mixing
 from plantlake.llm.jobs import language_model_scores
 from plantlake.llm.situations import situations_of
@@ -41,7 +42,7 @@ def model(spark, learning_dir) -> MixingModel:
 
 
 def bits_per_byte(model: MixingModel, docs) -> float:
-    costs = [row[0] for row in rows_of(docs.select(model.code_length("text")))]
+    costs = [row[1] for row in rows_of(model.score(docs, "doc_id"))]
     return sum(cost["bits"] for cost in costs) / sum(cost["n_bytes"] for cost in costs)
 
 
@@ -91,9 +92,43 @@ def test_a_task_with_little_room_for_its_counts_loses_none(monkeypatch):
 
 
 def test_the_next_byte_has_a_probability_distribution(model):
-    for situation in situations_of(pa.array(["The thing é"], pa.large_string()))[0]:
-        others = situation & ~(0xFF << 32) | np.arange(256) << 32
-        assert np.exp2(-model.costs(others)).sum() == pytest.approx(1, abs=1e-4)
+    own = situations_of(pa.array(["The thing é"], pa.large_string()))[0]
+    others = own[:, None] & ~(0xFF << 32) | np.arange(256) << 32
+    for costs in model.costs(others.ravel()).reshape(others.shape):
+        assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_a_context_is_predicted_from_its_own_counts_alone(spark):
+    # Random letters, made up to have very many contexts. None of them holds a digit.
+    draw = random.Random(0)
+    rows = [(n, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=9000))) for n in range(20)]
+    unseen = situations_of(pa.array(["31415926535897932384"], pa.large_string()))[0][1:-1]
+    assert fit_mixing(frame(spark, rows), epochs=0).costs(unseen).tolist() == [8] * len(unseen)
+
+
+def test_broadcast_and_joined_situations_follow_the_exact_counts(at_scale, monkeypatch):
+    def nodes(text: str | None) -> list[tuple]:
+        masks = [0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF, 0xFFFFFF00_FF000000]
+        return [
+            (own >> 39 - bit & 1, [(m, own & m, bit, (own >> 32 & 255) >> 8 - bit) for m in masks])
+            for own in situations_of(pa.array([text or ""], pa.large_string()))[0].tolist()
+            for bit in range(8)
+        ]
+
+    def cost(bit: int, contexts: list[tuple]) -> float:
+        against = ((counts[own, 1 - bit] + 0.25) / (counts[own, bit] + 0.25) for own in contexts)
+        return math.log2(1 + math.prod(against) ** (1 / 5))
+
+    monkeypatch.setattr(context_counts, "_SITUATIONS_PER_RANGE", 50)
+    rows = [*((n, prose(n, 60)) for n in range(12)), *ODD_DOCUMENTS[:5]]
+    seen = (node for _, text in rows[::2] for node in nodes(text))
+    counts = Counter((own, bit) for bit, contexts in seen for own in contexts)
+    learnt, docs = fit_mixing(frame(at_scale, rows[::2]), epochs=0), frame(at_scale, rows)
+    assert learnt.predictors.ranges == math.ceil(learnt.situations.count() / 50)
+    joined, mixed = (dict(rows_of(learnt.score(docs, "doc_id", common=n))) for n in (0, 200))
+    assert joined == mixed
+    expected = {doc_id: sum(cost(*node) for node in nodes(text)) for doc_id, text in rows}
+    assert {n: code["bits"] for n, code in joined.items()} == pytest.approx(expected, rel=2e-3)
 
 
 def test_unseen_prose_costs_less_than_under_plainer_models(spark, model, learning_dir):
@@ -103,7 +138,7 @@ def test_unseen_prose_costs_less_than_under_plainer_models(spark, model, learnin
     cost = bits_per_byte(model, frame(spark, unseen))
     plain = " ".join(word for _, text in unseen for word in words_of(text, True)).encode()
     assert cost < 0.8 * 8 * len(zlib.compress(plain, 9)) / len(plain)
-    assert cost < bits_per_byte(MixingModel(model.predictors, Mixer()), frame(spark, unseen))
+    assert cost < bits_per_byte(replace(model, mixer=Mixer()), frame(spark, unseen))
     # The same characters, deliberately jumbled.
     jumbled = [(n, "".join(random.Random(n).sample(text, len(text)))) for n, text in unseen]
     assert bits_per_byte(model, frame(spark, jumbled)) > 2 * cost
@@ -115,14 +150,14 @@ def test_the_mixer_learns_which_contexts_to_trust(spark):
     words = ["".join(draw.choices("ab", k=16)) for _ in range(300)]
     rows = [(doc_id, " ".join(draw.choices(words, k=300))) for doc_id in range(40)]
     learnt, unseen = fit_mixing(frame(spark, rows[5:])), frame(spark, rows[:5])
-    even = MixingModel(learnt.predictors, Mixer())
+    even = replace(learnt, mixer=Mixer())
     assert bits_per_byte(learnt, unseen) < 0.95 * bits_per_byte(even, unseen)
 
 
 def test_a_text_costs_the_same_wherever_it_stands(spark, model):
     texts = ["To be", "x", "to\n\tBE ", None, "to be", "", prose(1, 9)]
     docs = frame(spark, enumerate(texts)).coalesce(1)
-    costs = dict(rows_of(docs.select("doc_id", model.code_length("text"))))
+    costs = dict(rows_of(model.score(docs, "doc_id")))
     assert costs[0] == costs[2] == costs[4] and costs[3] == costs[5]
     assert (costs[0]["n_bytes"], costs[3]["n_bytes"]) == (7, 1)
 
