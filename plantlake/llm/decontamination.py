@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from plantlake.llm.arrays import bits_of, expand, from_bits, offsets_of
 from plantlake.llm.documents import unused_name
-from plantlake.llm.tasks import text_function
-from plantlake.llm.texts import Words, spelling
+from plantlake.llm.tasks import Batches, map_batches, text_function
+from plantlake.llm.texts import Words, chunks, spelling
 from plantlake.session import materialize
 
 _OVERLAPS = (
@@ -171,10 +171,22 @@ class _Window(NamedTuple):
     bits: int
 
 
+class _Shared(NamedTuple):
+    """The shingles that several items of the whole benchmark have."""
+
+    hashes: np.ndarray
+    holders: np.ndarray
+
+
 class BenchmarkIndex:
-    """The weights of some items' shingles, and a Hamming index for each size of item."""
+    """The weights of some items' shingles, and a Hamming index for each size of item.
 
-    def __init__(self, items: list[tuple[int, str]], likeness: Likeness) -> None:
+    If the items are only a part of the benchmark, its ``shared`` shingles give the weights.
+    """
+
+    def __init__(
+        self, items: list[tuple[int, str]], likeness: Likeness, shared: _Shared | None = None
+    ) -> None:
         self._likeness, length = likeness, likeness.shingle_words
         self._item_ids = [item_id for item_id, _ in items]
         words = _plain_words(pa.array([text for _, text in items], pa.large_string()))
@@ -184,6 +196,11 @@ class BenchmarkIndex:
 
         self._known, numbers = np.unique(hashes[places], return_inverse=True)
         holders = np.bincount(np.unique(numbers * len(items) + owners) // len(items))
+        if shared is not None:
+            # A window's other shingles count too, and may be the boilerplate of other parts.
+            own, self._known = self._known, np.union1d(self._known, shared.hashes)
+            numbers, holders = np.searchsorted(self._known, own)[numbers], np.ones(len(self._known))
+            holders[np.searchsorted(self._known, shared.hashes)] = shared.holders
         self._known_weights = self.weight(holders)
         self._sieve = np.zeros(16 << len(self._known).bit_length(), bool)
         self._sieve[self._known.view(np.int64) & (len(self._sieve) - 1)] = True
@@ -271,17 +288,37 @@ class BenchmarkIndex:
         return pa.array(found, pa.list_(_OVERLAP))
 
 
-def _shards(benchmark: DataFrame, shard_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _shared_shingles(items: DataFrame, length: int) -> _Shared:
+    def held(batches: Batches) -> Batches:
+        for batch in batches:
+            for _, texts in chunks(batch["text"]):
+                words = _plain_words(texts)
+                owners, places = expand(words.firsts[:-1], words.firsts[1:] - length + 1)
+                hashes = words.shingle_hashes(length)[places]
+                hashes, numbers = np.unique(hashes, return_inverse=True)
+                holders = np.bincount(np.unique(numbers * len(texts) + owners) // len(texts))
+                yield pa.record_batch({"hash": hashes.view(np.int64), "holders": holders})
+
+    counts = map_batches(items.select("text"), held, "hash bigint, holders bigint")
+    counts = counts.groupBy("hash").agg(F.sum("holders").alias("holders"))
+    shared = counts.where(F.col("holders") > 1).toArrow()
+    return _Shared(shared["hash"].to_numpy().view(np.uint64), shared["holders"].to_numpy())
+
+
+def _indexes(
+    benchmark: DataFrame, likeness: Likeness, shard_chars: int
+) -> Iterator[BenchmarkIndex]:
+    """An index for each shard, built in a task with the weights of the whole benchmark."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.length("text") > 0)
-    shard, size = [], 0
-    for item_id, text in items.distinct().orderBy("item_id", "text").toLocalIterator(True):
-        if shard and size + len(text) > shard_chars:
-            yield shard
-            shard, size = [], 0
-        shard.append((item_id, text))
-        size += len(text)
-    if shard:
-        yield shard
+    items = materialize(items.distinct(), "items")
+    shards = math.ceil(items.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0] / shard_chars)
+    context = items.sparkSession.sparkContext
+    shared = context.broadcast(_shared_shingles(items, likeness.shingle_words))
+    for shard in range(shards):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).coalesce(1)
+        built = own.rdd.glom().map(lambda rows: BenchmarkIndex(rows, likeness, shared.value))
+        yield from built.collect()
+    shared.destroy()
 
 
 def _overlaps(index: Broadcast[BenchmarkIndex]) -> Column:
@@ -303,15 +340,16 @@ def with_overlaps(
     are null or shorter than a shingle match nothing. Rows are judged one by one, so null ids and
     repeated rows need no rule; a repeated item counts once. Empty tables give no overlaps.
 
-    Documents are never shuffled. The benchmark (``item_id``, ``text``) is broadcast in shards of at
-    most ``shard_chars``, each with its own weights and its own pass over the documents.
+    Documents are never shuffled. The benchmark (``item_id``, ``text``) is broadcast in shards of
+    about ``shard_chars``, each with its own pass over the documents. Every shard carries the
+    weights of all shingles that several items have, so the sharding changes no result.
     """
     docs, index = docs.withColumn(name, F.array().cast(_OVERLAPS)), None
-    for shard in _shards(benchmark, shard_chars):
+    for shard in _indexes(benchmark, likeness, shard_chars):
         if index:
             docs = materialize(docs, "overlaps")
             index.destroy()
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(shard, likeness))
+        index = docs.sparkSession.sparkContext.broadcast(shard)
         docs = docs.withColumn(name, F.sort_array(F.concat(name, _overlaps(index))))
     return docs
 

@@ -121,6 +121,17 @@ def test_a_benchmark_in_several_shards_is_searched_whole(spark):
     assert found_items(with_overlaps(docs, benchmark, shard_chars=300)) == {1: [0, 1, 2, 3, 4, 5]}
 
 
+def test_shards_weigh_shingles_by_the_whole_benchmark(spark):
+    template, own = prose(300, 14), prose(301, 50)
+    items = [(0, f"{template} {own}"), *((n, f"{template} {prose(n, 9)}") for n in range(1, 60))]
+    rows = [(1, f"{prose(302, 30)} {template.split(maxsplit=6)[-1]} {own}")]
+    docs, benchmark = frame(spark, rows), frame(spark, items, "benchmark")
+    whole = rows_of(with_overlaps(docs, benchmark))
+    found = [(overlap["item_id"], overlap["similarity"]) for overlap in whole[0][2]]
+    assert found == plain_overlaps(rows[0][1], items) != []
+    assert rows_of(with_overlaps(docs, benchmark, shard_chars=2500)) == whole
+
+
 def test_clean_rows_stay_with_their_columns(spark):
     docs = frame(spark, [(1, ITEMS[2][1]), *ODD_DOCUMENTS], clashing="overlaps item_id")
     kept = drop_contaminated(docs, frame(spark, [(None, ITEMS[2][1])], "benchmark"))
