@@ -169,8 +169,8 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"[A-Za-z0-9_-]{20,}+",
-        needs="digit",
+        r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+",
+        needs="text",
         cues="apikey bearer key passwd password secret token",
         known="^(?:AKIA|AIza|gh[opsu]_|glpat-|sk[-_]|xox[abp]-)",
         impersonal="^[A-Z]?[a-z_-]+$",
