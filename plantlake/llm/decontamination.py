@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -41,8 +41,16 @@ _OVERLAP = pa.struct(
 )
 
 _ALPHANUMERIC = spelling("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
-# The spaces and punctuation of Latin-1, of the general block and of the CJK block.
-_WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
+# The spaces and punctuation of Latin-1, of the general and CJK blocks and of the full-width forms.
+_WIDE_SEPARATORS = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}\x{3008}-\x{3011}\x{3014}-\x{301F}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+# Scripts without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]"
+)
 
 # Windows are fingerprinted in batches of about this many shingles.
 _SHINGLES_AT_ONCE = 1 << 15
@@ -98,7 +106,8 @@ class HammingIndex:
 
 def _plain_words(texts: pa.Array) -> Words:
     folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    return Words(pc.replace_substring_regex(folded, _WIDE_SEPARATORS, " "), _ALPHANUMERIC)
+    spaced = pc.replace_substring_regex(folded, f"{_WIDE_SEPARATORS}|({_UNSPACED})", r" \1 ")
+    return Words(spaced, _ALPHANUMERIC)
 
 
 @dataclass
@@ -215,6 +224,13 @@ class BenchmarkIndex:
             shingles = np.unique(numbers[shingle_sizes == size])
             self._classes.append(_SizeClass(size, members, shingles, index))
 
+        # An item that is shorter than a shingle is one shingle of all its words.
+        self._shorter, n_words = [], np.diff(words.firsts)
+        for few in np.unique(n_words[(n_words > 0) & (n_words < length)]).tolist():
+            short = [items[item] for item in np.flatnonzero(n_words == few)]
+            verbatim = replace(likeness, shingle_words=few, radius=0)
+            self._shorter.append(BenchmarkIndex(short, verbatim))
+
     @staticmethod
     def weight(holders: np.ndarray) -> np.ndarray:
         """The weight of a shingle that so many items have. Whole numbers keep the sums exact."""
@@ -267,9 +283,9 @@ class BenchmarkIndex:
                 best = max(best, _Window(similarity, -start, stop, bits))
         return best
 
-    def overlaps(self, texts: pa.Array) -> pa.Array:
-        """For each text, the earliest of the most similar windows of every item found in it."""
-        shingles, hits, numbers = self._weighed(_plain_words(texts))
+    def _search(self, words: Words) -> Iterator[tuple[int, tuple]]:
+        """Text and overlap for the items that are at least a shingle long."""
+        shingles, hits, numbers = self._weighed(words)
         # Every window that is similar enough beats this one, which lies beyond the last word.
         threshold = _Window(self._likeness.similarity, -len(shingles.words), 0, 0)
         best: dict[tuple[int, int], _Window] = {}
@@ -280,11 +296,18 @@ class BenchmarkIndex:
                 if window > threshold:
                     best[pair] = window
 
-        found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (text, item), (similarity, minus_start, stop, bits) in best.items():
             first = int(shingles.words.firsts[text])
             place = -minus_start - first, stop + shingles.length - 1 - first
-            found[text].append((self._item_ids[item], *place, bits, similarity))
+            yield text, (self._item_ids[item], *place, bits, similarity)
+
+    def overlaps(self, texts: pa.Array) -> pa.Array:
+        """For each text, the earliest of the most similar windows of every item found in it."""
+        words = _plain_words(texts)
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for index in (self, *self._shorter):
+            for text, overlap in index._search(words):
+                found[text].append(overlap)
         return pa.array(found, pa.list_(_OVERLAP))
 
 
@@ -336,9 +359,10 @@ def with_overlaps(
 
     An overlap has the ``item_id``, its best window's ``start`` and ``end`` in words, the ``bits``
     in which the fingerprints differ, and the ``similarity``. Words are runs of letters and digits,
-    whatever their case. A text shorter than an item is compared as a whole; texts and items that
-    are null or shorter than a shingle match nothing. Rows are judged one by one, so null ids and
-    repeated rows need no rule; a repeated item counts once. Empty tables give no overlaps.
+    whatever their case; in scripts without spaces each character is a word. A text shorter than an
+    item is compared as a whole, and an item shorter than a shingle must occur word for word. Texts
+    and items without words match nothing. Rows are judged one by one, so null ids and repeated
+    rows need no rule; a repeated item counts once. Empty tables give no overlaps.
 
     Documents are never shuffled. The benchmark (``item_id``, ``text``) is broadcast in shards of
     about ``shard_chars``, each with its own pass over the documents. Every shard carries the

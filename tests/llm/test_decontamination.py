@@ -28,9 +28,9 @@ ITEMS = [(n, prose(100 + n, words)) for n, words in enumerate([5, 14, 30, 30, 59
 ODD_ITEMS = [(50, None), (51, ""), (52, "One"), ITEMS[1]]
 
 
-def shingles_of(text: str | None) -> list[tuple]:
+def shingles_of(text: str | None, length: int = 5) -> list[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").casefold())
-    return list(zip(*(words[skip:] for skip in range(5))))
+    return list(zip(*(words[skip:] for skip in range(length))))
 
 
 def plain_overlaps(text: str | None, items: list[tuple]) -> list[tuple]:
@@ -39,9 +39,11 @@ def plain_overlaps(text: str | None, items: list[tuple]) -> list[tuple]:
     def weight(bag: Counter) -> int:
         return sum(n * math.ceil(64 / (1 + math.log2(holders[s] or 1))) for s, n in bag.items())
 
-    found, own = [], shingles_of(text)
+    found = []
     for item_id, item in items:
-        bag, size = Counter(shingles_of(item)), len(shingles_of(item))
+        length = min(len(shingles_of(item, 1)), 5)
+        own, bag = shingles_of(text, length), Counter(shingles_of(item, length))
+        size = bag.total()
         windows = (Counter(own[at : at + size]) for at in range(max(len(own) - size, 0) + 1))
         best = max(weight(window & bag) / weight(window | bag) for window in windows)
         found += [(item_id, best)] if best >= 0.8 else []
@@ -78,7 +80,8 @@ def test_overlaps_equal_those_of_every_window(spark):
     benchmark = frame(spark, items + ODD_ITEMS, "benchmark")
     result = rows_of(with_overlaps(frame(spark, rows), benchmark))
     found = [(row[0], own["item_id"], own["similarity"]) for row in result for own in row[2]]
-    expected = [(doc_id, *own) for doc_id, text in rows for own in plain_overlaps(text, items)]
+    worded = [*items, ODD_ITEMS[2]]
+    expected = [(doc_id, *own) for doc_id, text in rows for own in plain_overlaps(text, worded)]
     assert_same_rows(found, expected)
     assert len(result) == len(rows) and sum(similarity < 1 for *_, similarity in found) > 5
 
@@ -92,6 +95,20 @@ def test_case_punctuation_and_length_hide_nothing(spark):
     assert_same_rows(result.select("doc_id", "overlaps"), [(1, [overlap]), (2, [])])
 
 
+def test_short_items_and_those_without_spaces_are_found():
+    items = [*ITEMS, (10, "Who wrote Hamlet?"), (11, "长江是中国最长的河流吗？"), (12, "Define entropy")]
+    places = {
+        "So, WHO wrote Hamlet: who wrote Hamlet": [(10, 1, 4)],
+        "他问长江是中国最长的河流吗我不知道": [(11, 2, 13)],
+        "define entropy": [(12, 0, 2)],
+        "Who wrote Macbeth? Who wrote": [],
+        "Hamlet": [],
+    }
+    found = BenchmarkIndex(items, Likeness()).overlaps(pa.array(list(places), pa.large_string()))
+    spans = [[(o["item_id"], o["start"], o["end"]) for o in row] for row in found.to_pylist()]
+    assert spans == list(places.values())
+
+
 def test_a_leak_is_verified_once_however_often_a_text_repeats_it():
     item_id, item = ITEMS[4]
     texts = [f"{prose(1, 20)} {item} {prose(2, 20)}"] * 50 + [" ".join([item] * 2000)]
@@ -136,8 +153,10 @@ def test_clean_rows_stay_with_their_columns(spark):
     docs = frame(spark, [(1, ITEMS[2][1]), *ODD_DOCUMENTS], clashing="overlaps item_id")
     kept = drop_contaminated(docs, frame(spark, [(None, ITEMS[2][1])], "benchmark"))
     assert_same_rows(kept, [(*row, "mine", "mine") for row in ODD_DOCUMENTS])
-    for items in ([], ODD_ITEMS[:3]):
+    for items in ([], ODD_ITEMS[:2], [(53, "?!")]):
         assert drop_contaminated(docs, frame(spark, items, "benchmark")).count() == docs.count()
+    kept = drop_contaminated(docs, frame(spark, ODD_ITEMS[:3], "benchmark"))
+    assert_same_rows(kept, [row for row in rows_of(docs) if row[1] != "One"])
 
 
 def test_the_sample_s_leaks_are_found_without_a_shuffle(spark, learning_dir):
