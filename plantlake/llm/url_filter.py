@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,24 +95,57 @@ def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where(F.size(F.array_except("items", "tokens")) == 0)
 
 
-def _combinations(baskets: DataFrame, max_items: int) -> DataFrame:
-    """Each row with each choice of up to ``max_items`` of its sorted ``tokens``, as ``items``."""
-    singles = F.transform("tokens", lambda token: F.array(token))
-    later = F.filter("tokens", lambda token: token > F.element_at("items", -1))
-    longer = F.transform(later, lambda token: F.concat("items", F.array(token)))
-    by_size = [baskets.withColumn("items", F.explode(singles))]
-    while len(by_size) < max_items:
-        by_size.append(by_size[-1].withColumn("items", F.explode(longer)))
-    return stack(*by_size)
+def _filed(itemsets: DataFrame, counts: DataFrame) -> DataFrame:
+    """The distinct ``items``, each with the rarest as its ``token``."""
+    members = itemsets.select("items", F.explode("items").alias("token"))
+    rarest = F.min(F.struct("urls", "token")).token
+    return members.join(counts, "token").groupBy("items").agg(rarest.alias("token"))
+
+
+def _grown_items(
+    baskets: DataFrame, least: int, examples: DataFrame, counts: DataFrame
+) -> Iterator[DataFrame]:
+    """Size by size, the ``items`` that ``least`` baskets share and that may become rules.
+
+    A token that rules out no further allowed URL cannot raise the confidence of a combination, or
+    of any that contains it. So leaving these out loses no rule.
+    """
+    baskets = materialize(baskets.groupBy("tokens").count(), "long-baskets")
+    allowed = examples.where(~F.col("blocked"))
+    held = baskets.select(F.explode("tokens").alias("last"), "count")
+    held, shorter = held.select(F.array("last").alias("items"), "count"), None
+    while True:
+        frequent = held.groupBy("items").agg(F.sum("count").alias("freq"))
+        level = materialize(_filed(frequent.where(F.col("freq") >= least), counts), "itemsets")
+        errors = _fitting(allowed, level).groupBy("items").agg(F.sum("urls").alias("errors"))
+        level = level.join(errors, "items", "left").fillna(0, "errors")
+        if shorter is not None:
+            parts = F.explode(F.transform("items", lambda token: F.array_remove("items", token)))
+            known = shorter.select(F.col("items").alias("part"), F.col("errors").alias("before"))
+            level = (
+                salted_lookup(level.withColumn("part", parts), known, "part", salt="items")
+                .groupBy("items", "token", "errors")
+                .agg(F.count_if(F.col("errors") < F.col("before")).alias("useful"))
+                .where(F.col("useful") == F.size("items"))
+            )
+        shorter = materialize(level, "itemsets")
+        if shorter.isEmpty():
+            return
+        yield shorter.select("items")
+        unsure = shorter.where(F.col("errors") > 0).select("items", "token")
+        later = F.filter("tokens", lambda token: token > F.element_at("items", -1))
+        longer = F.transform(later, lambda token: F.concat("items", F.array(token)))
+        held = _fitting(spread(baskets, "tokens"), unsure)
+        held = held.select(F.explode(longer).alias("items"), "count")
 
 
 def _frequent_items(
-    baskets: DataFrame, needed: int, max_items: int, basket_tokens: int
+    baskets: DataFrame, examples: DataFrame, counts: DataFrame, needed: int, basket_tokens: int
 ) -> DataFrame:
-    """All ``items`` that ``needed`` baskets share, and some that fewer do.
+    """All ``items`` that ``needed`` baskets share and that may become rules, and some others.
 
     FP-growth lists every subset of a frequent basket, whatever its size, so the combinations of
-    long baskets are counted directly. The threshold is divided between the two sides: what is
+    long baskets are grown token by token. The threshold is divided between the two sides: what is
     frequent in all baskets reaches its part of it on at least one.
     """
     is_long = F.size("tokens") > basket_tokens
@@ -120,18 +153,15 @@ def _frequent_items(
     in_long = min(n_long, needed // 2)
     in_short = needed - in_long
     growth = FPGrowth(itemsCol="tokens", minSupport=(in_short - 0.5) / max(n_short, in_short))
-    of_short = growth.fit(baskets.where(~is_long)).freqItemsets.where(F.size("items") <= max_items)
-    of_long = (
-        _combinations(spread(baskets.where(is_long).groupBy("tokens").count(), "tokens"), max_items)
-        .groupBy("items")
-        .agg(F.sum("count").alias("freq"))
-        .where(F.col("freq") > in_long)
-    )
-    return stack(of_short, of_long).select(F.sort_array("items").alias("items"))
+    found = [growth.fit(baskets.where(~is_long)).freqItemsets]
+    if n_long > in_long:
+        found += _grown_items(baskets.where(is_long), in_long + 1, examples, counts)
+    return stack(*found).select(F.sort_array("items").alias("items"))
 
 
-def _proposals(examples: DataFrame, needed: int, max_items: int, basket_tokens: int) -> DataFrame:
-    """The ``items`` that enough blocked URLs may share, each with the rarest as its ``token``."""
+def _proposals(examples: DataFrame, needed: int, basket_tokens: int) -> DataFrame:
+    """The ``items`` that enough blocked URLs may share, each with the rarest as its ``token``, its
+    ``support`` and its ``confidence``."""
     tokens = examples.select("url", "blocked", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(
         F.count("*").alias("urls"), F.count_if("blocked").alias("support")
@@ -139,18 +169,26 @@ def _proposals(examples: DataFrame, needed: int, max_items: int, basket_tokens:
     counts = materialize(counts.where(F.col("support") >= needed), "url-tokens")
     # No combination is more confident than a token that only blocked URLs have.
     is_certain = F.col("support") == F.col("urls")
-    baskets = (
-        salted_lookup(tokens.where("blocked"), counts, "token", salt="url", how="inner")
-        .where(~is_certain)
-        .groupBy("url")
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    uncertain = F.sort_array(F.collect_list(F.when(~is_certain, F.col("token")))).alias("uncertain")
+    reduced = (
+        salted_lookup(tokens, counts, "token", salt="url", how="inner")
+        .groupBy("url", "blocked")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"), uncertain)
     )
-    baskets = materialize(baskets.select("tokens"), "baskets")
-    frequent = _frequent_items(baskets, needed, max_items, basket_tokens)
+    reduced = materialize(reduced.drop("url"), "baskets")
+    baskets = reduced.where(F.col("blocked") & (F.size("uncertain") > 0))
+    baskets = baskets.select(F.col("uncertain").alias("tokens"))
+    # URLs with the same frequent tokens fit the same rules, so they meet each of them only once.
+    alike = reduced.groupBy("tokens", "blocked").agg(F.count("*").alias("urls"))
+    alike = materialize(alike, "alike-urls")
+    frequent = _frequent_items(baskets, alike, counts, needed, basket_tokens)
     certain = counts.where(is_certain).select(F.array("token").alias("items"))
-    members = stack(frequent, certain).withColumn("token", F.explode("items"))
-    rarest = F.min(F.struct("urls", "token")).token
-    return members.join(counts, "token").groupBy("items").agg(rarest.alias("token"))
+    support = F.sum(F.when(F.col("blocked"), F.col("urls")).otherwise(0))
+    return (
+        _fitting(spread(alike, "tokens"), _filed(stack(frequent, certain), counts))
+        .groupBy("items", "token")
+        .agg(support.alias("support"), (support / F.sum("urls")).alias("confidence"))
+    )
 
 
 def mine_rules(
@@ -158,31 +196,23 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    max_items: int = 3,
     basket_tokens: int = 10,
 ) -> DataFrame:
     """Rules that block: ``items``, ``support``, ``confidence`` and the ``token`` they are filed by.
 
     ``labelled`` has a ``url`` and whether it is ``blocked``. Repeated rows count once, and rows
     with a null not at all. A rule must fit ``min_support`` of the blocked URLs, and ``min_count``
-    at least. All tokens of all URLs count. A URL with more than ``basket_tokens`` frequent tokens
-    bypasses FP-growth, which changes no result.
+    at least. All tokens of all URLs count, and a rule may have any number of them. A URL with more
+    than ``basket_tokens`` frequent tokens bypasses FP-growth, which changes no result.
     """
     examples = labelled.select("url", "blocked").dropna().distinct()
     examples = materialize(examples.withColumn("tokens", tokens_of("url")), "labelled-urls")
     needed = max(1, min_count, math.ceil(min_support * examples.where("blocked").count()))
-    proposed = _proposals(examples, needed, max_items, basket_tokens)
-    support = F.count_if("blocked")
-    confident = (
-        _fitting(examples, proposed)
-        .groupBy("items", "token")
-        .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
-        .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
-    )
-    confident = materialize(confident, "url-rules")
+    proposed = _proposals(examples, needed, basket_tokens)
+    is_rule = (F.col("support") >= needed) & (F.col("confidence") >= min_confidence)
+    confident = materialize(proposed.where(is_rule), "url-rules")
     wholes = confident.select(F.col("items").alias("tokens"), F.col("confidence").alias("whole"))
-    parts = _combinations(wholes, max_items - 1).where(F.size("items") < F.size("tokens"))
-    parts = salted_lookup(parts, confident, "items", salt="tokens", how="inner")
+    parts = _fitting(wholes, confident).where(F.size("items") < F.size("tokens"))
     redundant = parts.where(F.col("confidence") >= F.col("whole"))
     return confident.join(redundant.select(F.col("tokens").alias("items")), "items", "left_anti")
 

@@ -110,3 +110,16 @@ def test_support_adds_up_over_short_and_long_urls(spark, long_urls):
     labelled = [(f"https://{url}", url in blocked) for url in blocked + allowed]
     rules = mine_rules(spark.createDataFrame(labelled, LABELLED)).where("size(items) > 1")
     assert rows_of(rules.select("items", "support")) == [(["host:free", "path:pills"], 5)]
+
+
+@pytest.mark.parametrize("shared_tokens", [0, 40])
+def test_a_rule_may_need_more_than_three_tokens(spark, shared_tokens):
+    words = ["buy", "cheap", "now", "pills"]
+    host = ".".join("x" * length for length in range(1, shared_tokens + 1))
+    labelled = [
+        (f"https://{host}/{'/'.join(path)}/{number}", len(path) == len(words))
+        for path in [words, *combinations(words, 3)]
+        for number in range(6)
+    ]
+    rules = mine_rules(spark.createDataFrame(labelled, LABELLED))
+    assert rows_of(rules.select("items", "support")) == [([f"path:{word}" for word in words], 6)]
