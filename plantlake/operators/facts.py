@@ -22,7 +22,7 @@ from plantlake.operators.cleaning import with_reading_time
 from plantlake.operators.dimensions import DIMENSION_NAMES, NUMBERED_DIMENSIONS
 from plantlake.operators.joins import lookup
 from plantlake.schemas import SHIFT_MINUTES
-from plantlake.session import is_small
+from plantlake.session import fits_broadcast, is_small
 
 # Returns a dimension by its name.
 Dimensions = Callable[[str], DataFrame]
@@ -47,8 +47,15 @@ class Link:
     def dimensions(self) -> set[str]:
         return {self.dimension, *(self.then.dimensions if self.then else ())}
 
+    def is_broadcast(self, dimension: Dimensions) -> bool:
+        """Whether Spark will send the members to the events, all along the link."""
+        onward = self.then is None or (
+            is_small(dimension(self.then.dimension)) and self.then.is_broadcast(dimension)
+        )
+        return onward and fits_broadcast(self._fitted(dimension))
+
     def follow(self, rows: DataFrame, dimension: Dimensions) -> DataFrame:
-        members = self.members(dimension(self.dimension)).select(*self.on, *self.gives)
+        members = self._fitted(dimension)
         if self.then is None:
             return lookup(rows, members, *self.on)
         # Joining the two dimensions first saves a shuffle of the events if the parent is large.
@@ -57,6 +64,9 @@ class Link:
             return self.then.follow(lookup(rows, members, *self.on), dimension)
         return lookup(rows, self.then.follow(members, dimension), *self.on)
 
+    def _fitted(self, dimension: Dimensions) -> DataFrame:
+        return self.members(dimension(self.dimension)).select(*self.on, *self.gives)
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -82,6 +92,10 @@ class Fact:
     def foreign_keys(self) -> list[str]:
         return [name for name in self.columns[1:] if name.endswith("_sk")]
 
+    def keeps_layout(self, dimension: Dimensions) -> bool:
+        """Whether ``build`` leaves each event in its task, since no lookup needs a shuffle."""
+        return all(link.is_broadcast(dimension) for link in self.links)
+
     def measured(self, events: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
         """The events with their date key and measures, before any key is looked up."""
         rows = self.measures(events)
@@ -292,5 +306,8 @@ FACTS = {
     ),
 }
 
+# The column that dates the rows of each table of events.
+EVENT_TIMES = {fact.source: fact.dated_by for fact in FACTS.values()}
+
 # All seventeen tables of the star schema.
 GOLD_TABLES = (*DIMENSION_NAMES, *FACTS)

@@ -16,10 +16,10 @@ from plantlake.functions.measures import or_zero
 from plantlake.functions.times import CALENDAR, Period
 from plantlake.operators.cleaning import CLEANERS, Cleaner
 from plantlake.operators.dimensions import SOURCED_DIMENSIONS, build_dimension
-from plantlake.operators.facts import FACTS, GOLD_TABLES
+from plantlake.operators.facts import EVENT_TIMES, FACTS, GOLD_TABLES
 from plantlake.operators.joins import stack
 from plantlake.operators.tallies import literal_table, row_as_texts, tally
-from plantlake.session import concurrently
+from plantlake.session import concurrently, in_ranges
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import BY_MONTH, Lake, Layer
 
@@ -34,10 +34,15 @@ FACT_FOLDERS = dict.fromkeys(FACTS, BY_MONTH) | {"fact_sensor_readings": "date_s
 def clean_tables(
     raw: Tables, processed: Layer, cleaners: Mapping[str, Cleaner] = CLEANERS
 ) -> Tables:
-    """Store a cleaned version of each raw table."""
-    return concurrently(
-        processed.spark, lambda name: processed.write(name, cleaners[name](raw[name])), raw
-    )
+    """Store a cleaned version of each raw table. A file of events holds one stretch of time."""
+
+    def store_clean(name: str) -> DataFrame:
+        rows, time = raw[name], EVENT_TIMES.get(name)
+        if time in rows.columns:
+            rows = in_ranges(rows, time)
+        return processed.write(name, cleaners[name](rows))
+
+    return concurrently(processed.spark, store_clean, raw)
 
 
 def build_dimensions(clean: Tables, output: Layer, calendar: Period = CALENDAR) -> Tables:
@@ -62,6 +67,7 @@ def build_facts(
     """Store a version of each fact whose source and dimensions are all there.
 
     A fact that lacks a dimension is skipped, since null keys would pass for unknown members.
+    ``clean_tables`` has gathered the events by time; that is only redone if a lookup scatters them.
     """
 
     def store_fact(name: str) -> DataFrame:
@@ -69,7 +75,8 @@ def build_facts(
         rows = fact.build(clean[fact.source], dimensions.__getitem__, calendar=calendar)
         versions = {dimension: output.newest(dimension) for dimension in fact.numbered_dimensions}
         layout = FACT_FOLDERS[name] if by_date else None
-        return output.write(name, rows, partition_by=layout, keyed_with=versions)
+        gathered = fact.keeps_layout(dimensions.__getitem__)
+        return output.write(name, rows, partition_by=layout, keyed_with=versions, gathered=gathered)
 
     buildable = [
         name
@@ -90,7 +97,7 @@ def transform(
     """Run the phase and return the stored gold tables.
 
     The input is ``raw``, by default the newest version of each table in the lake's raw layer.
-    Facts are partitioned by day or month, unless ``by_date`` is off to save a shuffle of each.
+    Facts are partitioned by day or month, unless ``by_date`` is off.
     """
     raw = lake.raw.read_all(cleaners) if raw is None else raw
     clean = clean_tables(raw, lake.processed, cleaners)

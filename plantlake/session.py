@@ -36,6 +36,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Readings and JSON shrink tenfold in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # For the same reason, a task that groups or sorts a larger piece of a file would spill.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # A little data can be much work, such as a file to write for each of a hundred days.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Listing a year of daily folders directly is quicker than starting a job for it.
@@ -61,6 +63,17 @@ CONCURRENT_JOBS = 8
 SMALL_BYTES_SETTING = "spark.plantlake.smallTableBytes"
 SMALL_BYTES = 16 << 20
 
+# The stored bytes that ``in_ranges`` gives one task. They take some thirty times that in memory.
+RANGE_BYTES_SETTING = "spark.plantlake.rangeBytes"
+RANGE_BYTES = 8 << 20
+_LEAST_RANGE_BYTES = 64 << 10
+# Spark puts a join at the product of its sides, and rows of unknown size at exabytes.
+_MOST_RANGES_PER_PARTITION = 64
+_UNKNOWN_BYTES = 1 << 56
+
+# The compression of tables that are kept.
+TABLE_CODEC = "zstd"
+
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -120,9 +133,11 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partition_by: str | None = None, codec: str | None = None
+) -> DataFrame:
     """Write ``rows`` as a new Parquet table at ``path`` and return them as read back."""
-    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by, compression=codec)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 
@@ -177,6 +192,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def in_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """Deal out rows in ranges of equal size along ``column``, as many as their size calls for.
+
+    The other columns break ties, so a frequent value is split while equal rows meet. One shuffle
+    along a time thus serves both a ``distinct`` and a write by date.
+    """
+    spark, size = rows.sparkSession, _stored_bytes(rows)
+    order = [f"`{name}`" for name in dict.fromkeys([column, *rows.columns])]
+    if size >= _UNKNOWN_BYTES:
+        return rows.repartitionByRange(*order)
+    needed = size // int(spark.conf.get(RANGE_BYTES_SETTING, str(RANGE_BYTES))) + 1
+    needed = min(needed, _MOST_RANGES_PER_PARTITION * shuffle_partitions(rows))
+    worthwhile = min(size // _LEAST_RANGE_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(max(needed, worthwhile), *order)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlake.functions.times import Period, key_of
-from plantlake.session import prepare, store, work_folder
+from plantlake.session import TABLE_CODEC, prepare, store, work_folder
 from plantlake.sources.csv_files import CsvFormat, ExportFolder
 from plantlake.sources.locations import Journal, Location
 
@@ -111,17 +111,19 @@ class Layer:
         version: str | None = None,
         partition_by: str | None = None,
         keyed_with: Mapping[str, str] | None = None,
+        gathered: bool = False,
     ) -> DataFrame:
         """Store a new version, by default named after the current time, and read it back.
 
-        ``keyed_with`` names the versions of other tables whose keys the rows hold.
+        ``keyed_with`` names the versions of other tables whose keys the rows hold. Rows that are
+        ``gathered``, each task having those of a few partitions only, are not shuffled again.
         """
         folder = self._claim(table, version or self._next_version(table))
         if partition_by == BY_MONTH:
             rows = rows.withColumn(BY_MONTH, F.expr("date_sk div 100"))
-        if partition_by:
+        if partition_by and not gathered:
             rows = rows.hint("rebalance", partition_by)
-        stored = store(rows, folder.path, partition_by).drop(BY_MONTH)
+        stored = store(rows, folder.path, partition_by, TABLE_CODEC).drop(BY_MONTH)
         if keyed_with:
             folder.publish_text(_KEYED_WITH, json.dumps(keyed_with))
         folder.publish_text(_MARKER, rows.schema.json())
