@@ -14,7 +14,7 @@ from plantlake.session import materialize, work_folder
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.keyed import KeyedTable
 from plantlake.sources.layers import Layer
-from plantlake.sources.partitioned import PartitionedTable
+from plantlake.sources.partitioned import PartitionedTable, within_spans
 from plantlake.sources.payloads import Runs, newest_records, table_records
 
 # Among the rows of one alert in one delivery, the one whose handling has got furthest wins.
@@ -25,12 +25,13 @@ def replace_by_id(table: PartitionedTable, delivered: DataFrame, key: str) -> No
     """Let delivered rows replace all stored rows with their ids, and add the new ids.
 
     A correction can move a row to another date, so two kinds of partition are rewritten: those
-    that gain a row and those that lose one. Of all others only the id column is read.
+    that gain a row and those that lose one. Of all others only the id column is read, and only in
+    files whose ids overlap the delivered ones.
     """
     delivered = materialize(delivered, "delivered")
-    ids = delivered.select(key).distinct()
-    losing = lookup(table.read(), ids, key, how="left_semi")
-    affected = table.partitions_hit_by(stack(losing, delivered))
+    ids, spans = delivered.select(key).distinct(), table.id_spans(delivered, key)
+    others = table.read(table.partitions - spans.keys()).where(within_spans(key, spans.values()))
+    affected = spans.keys() | table.partitions_hit_by(lookup(others, ids, key, how="left_semi"))
     staying = lookup(table.read(affected), ids, key, how="left_anti")
     table.commit(stack(staying, delivered), replacing=table.folders(affected))
 

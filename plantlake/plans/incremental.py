@@ -23,7 +23,7 @@ from plantlake.operators.versions import INITIAL
 from plantlake.plans.corrections import replace_by_id
 from plantlake.plans.transform import Tables
 from plantlake.schemas import RAW_TABLES
-from plantlake.session import concurrently, work_folder
+from plantlake.session import concurrently, in_ranges, work_folder
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.locations import Journal, Location
 from plantlake.sources.partitioned import PartitionedTable
@@ -85,12 +85,13 @@ class GrowingStar:
         spark, clean = self._root.spark, {name: CLEANERS[name](rows) for name, rows in raw.items()}
 
         def create(name: str) -> PartitionedTable:
-            if name in FACTS:
-                rows = self._fact_rows(name, clean[FACTS[name].source])
+            if fact := FACTS.get(name):
+                events = CLEANERS[fact.source](in_ranges(raw[fact.source], fact.dated_by))
+                rows, gathered = self._fact_rows(name, events), fact.keeps_layout(self.read)
             else:
-                rows = _in_blocks(build_dimension(spark, name, clean.__getitem__))
+                rows, gathered = _in_blocks(build_dimension(spark, name, clean.__getitem__)), False
             table = self._open(name, rows.schema)
-            table.commit(rows, replacing=table.folders(table.partitions))
+            table.commit(rows, replacing=table.folders(table.partitions), gathered=gathered)
             return table
 
         sourced = [name for name, own in SOURCED_DIMENSIONS.items() if own.source in clean]

@@ -12,15 +12,17 @@ in force::
 from __future__ import annotations
 
 import json
+import operator
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantlake.session import prepare
+from plantlake.session import TABLE_CODEC, prepare
 from plantlake.sources.locations import Journal, Location, OwnFolder
 
 # A partition is known by its value as text, or None for null.
@@ -34,6 +36,9 @@ _WRITE_PREFIX = "write=w"
 # An append compacts a partition that has come to be spread over this many folders.
 COMPACT_AT = 16
 
+# A filter on more spans of ids than this would be slow to plan, so neighbours are then united.
+_MAX_ID_SPANS = 64
+
 
 def _as_they_are(rows: DataFrame) -> DataFrame:
     return rows
@@ -44,6 +49,23 @@ def _partition_of(folder: str) -> Partition:
     return None if value == _NULL_FOLDER else value
 
 
+def within_spans(id_column: str, spans: Iterable[tuple[Any, Any]]) -> Column:
+    """A filter that passes all ids from the low to the high end of each span, and perhaps more.
+
+    It reaches the scan, which skips the files that hold only other ids.
+    """
+    apart: list[list[Any]] = []
+    for low, high in sorted(span for span in spans if None not in span):
+        if apart and low <= apart[-1][1]:
+            apart[-1][1] = max(apart[-1][1], high)
+        else:
+            apart.append([low, high])
+    step, ids = len(apart) // _MAX_ID_SPANS + 1, F.col(id_column)
+    groups = (apart[first : first + step] for first in range(0, len(apart), step))
+    tests = (ids.between(own[0][0], own[-1][1]) for own in groups)
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def retired_folders(table: Location) -> list[str]:
     """The paths that a table no longer reads, for whoever manages the storage to purge.
 
@@ -103,6 +125,12 @@ class PartitionedTable:
         labels = values.select(F.col(self.partition_by).cast("string"))
         return self.partitions & {label for (label,) in labels.collect()}
 
+    def id_spans(self, rows: DataFrame, id_column: str) -> dict[Partition, tuple[Any, Any]]:
+        """The partitions in which ``rows`` belong, each with their lowest and highest id there."""
+        spans = rows.groupBy(self.partition_by).agg(F.min(id_column), F.max(id_column))
+        labelled = spans.withColumn(self.partition_by, F.col(self.partition_by).cast("string"))
+        return {label: (low, high) for label, low, high in labelled.collect()}
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table or some partitions. Files of other partitions are not even listed."""
         return self._scan(self._folders if partitions is None else self.folders(partitions))
@@ -117,15 +145,25 @@ class PartitionedTable:
         return self._scan(self._added)
 
     def commit(
-        self, rows: DataFrame | None = None, replacing: Collection[str] = (), note: Any = None
+        self,
+        rows: DataFrame | None = None,
+        replacing: Collection[str] = (),
+        note: Any = None,
+        gathered: bool = False,
     ) -> None:
-        """Add ``rows`` and retire the folders in ``replacing``, both or neither."""
+        """Add ``rows`` and retire the folders in ``replacing``, both or neither.
+
+        Rows that are ``gathered``, each task having those of a few partitions only, are not
+        shuffled again.
+        """
         kept, added = sorted(set(self._folders) - set(replacing)), []
         if rows is not None:
             target = OwnFolder(self.root, _WRITE_PREFIX)
-            # Rebalancing gathers each small partition in one file and splits a hot one.
-            balanced = rows.select(self.schema.names).hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(target.path)
+            rows = rows.select(self.schema.names)
+            if not gathered:
+                # Rebalancing gathers each small partition in one file and splits a hot one.
+                rows = rows.hint("rebalance", self.partition_by)
+            rows.write.partitionBy(self.partition_by).parquet(target.path, compression=TABLE_CODEC)
             added = [f"{target.name}/{name}" for name in target.names()]
             self._written.append(target)
         revision = self.revision + 1

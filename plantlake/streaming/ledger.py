@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from plantlake.functions.measures import clamp
 from plantlake.functions.times import CALENDAR
 from plantlake.operators.joins import join_null_safe
-from plantlake.sources.partitioned import PartitionedTable
-
-# A filter on more ranges of ids than this would be slow to plan, so neighbours are then united.
-_MAX_ID_RANGES = 64
+from plantlake.sources.partitioned import PartitionedTable, within_spans
 
 
 def filing_day(moment: Column | str) -> Column:
@@ -31,15 +28,6 @@ def reading_date() -> Column:
     return F.substring("timestamp", 1, 10).try_cast("date")
 
 
-def _in_ranges(id_column: str, ranges: Iterable[tuple[int, int]]) -> Column:
-    ranges = sorted(ranges)
-    step = len(ranges) // _MAX_ID_RANGES + 1
-    groups = (ranges[first : first + step] for first in range(0, len(ranges), step))
-    bounds = ((own[0][0], max(high for _, high in own)) for own in groups)
-    tests = (f"{id_column} >= {low}L AND {id_column} <= {high}L" for low, high in bounds)
-    return F.expr(" OR ".join(tests) or "false")
-
-
 class Ledger:
     """An append-only table that takes each distinct row of a stream once.
 
@@ -91,11 +79,10 @@ class Ledger:
         rows = rows.withColumn(partition, self._partition)
         if not self.table.partitions:
             return rows.distinct()
-        by_partition = rows.groupBy(F.col(partition).cast("string"))
-        spans = by_partition.agg(F.min(self._id_column), F.max(self._id_column)).collect()
+        spans = self.table.id_spans(rows, self._id_column)
         seen = (
-            self.table.read({span[0] for span in spans})
+            self.table.read(spans.keys())
             .select(*(F.col(self._stored_as.get(name, name)).alias(name) for name in identity))
-            .where(_in_ranges(self._id_column, (span[1:] for span in spans)))
+            .where(within_spans(self._id_column, spans.values()))
         )
         return join_null_safe(rows.distinct(), seen, identity, "left_anti")

@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from plantlake.plans.corrections import replace_by_id
+from plantlake.plans.incremental import GrowingStar
 from plantlake.plans.transform import transform
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import Lake
-from tests.comparing import assert_matches_twin
-from tests.deliveries import deliver, files_under, reading
+from plantlake.sources.partitioned import PartitionedTable
+from tests.comparing import assert_matches_twin, assert_same_rows
+from tests.deliveries import deliver, files_under, frame, reading
 
 SOURCES = ("sensor_readings", "sensors", "machines", "production_lines")
 
@@ -80,3 +83,24 @@ def test_readings_that_a_lookup_scatters_are_gathered_again(at_scale, data_dir,
     raw = Delivery(at_scale, data_dir).find_all(SOURCES)
     transform(Lake.at(at_scale, str(tmp_path / "lake")), raw)
     assert len(rows_per_file(tmp_path / "lake/output/fact_sensor_readings")) == 4
+
+
+def test_a_new_star_shuffles_the_readings_once(small_ranges, data_dir, tmp_path, shuffles_into):
+    star = GrowingStar(small_ranges, str(tmp_path / "star"))
+    star.start(Delivery(small_ranges, data_dir).find_all(SOURCES))
+    assert_matches_twin(star.read("fact_sensor_readings"), "fact_sensor_readings", data_dir)
+    assert shuffles_into("fact_sensor_readings") == 1
+
+
+def test_a_correction_reads_no_rows_of_files_with_other_ids(at_scale, tmp_path):
+    ddl = "id bigint, day bigint"
+    table = PartitionedTable(at_scale, str(tmp_path), ddl, "day")
+    table.commit(frame(at_scale, ddl, [(1, 1), (2, 1), (50, 2), (2**40, None), (None, 1)]))
+    # The rows of this file are ruined on purpose. Its footer still tells their ids.
+    (file,) = files_under(next(tmp_path.glob("*/day=2")))
+    file.write_bytes(b"PAR1" + b"\xff" * 20 + file.read_bytes()[24:])
+    file.with_name(f".{file.name}.crc").unlink()
+    delivered = [(1, 3), (2**40, 4), (None, 5)]
+    replace_by_id(table, frame(at_scale, ddl, delivered), "id")
+    assert table.partitions == {"1", "2", "3", "4", "5"}
+    assert_same_rows(table.read(table.partitions - {"2"}), [(2, 1), (None, 1), *delivered])
