@@ -171,12 +171,18 @@ class PartitionedTable:
         self._revisions.publish_text(f"{revision:012d}.json", json.dumps(state))
         self.revision, self.note, self._folders, self._added = revision, note, kept + added, added
 
-    def append(self, rows: DataFrame, combine: Combine = _as_they_are, note: Any = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        combine: Combine = _as_they_are,
+        note: Any = None,
+        gathered: bool = False,
+    ) -> None:
         """Add ``combine`` of the rows. The small folders of a fragmented partition are combined
         along with them, so a row is rewritten a logarithmic number of times at most."""
         fragmented = (own for own in self.folders_by_partition().values() if len(own) >= COMPACT_AT)
         small = [folder for own in fragmented for folder in self._small_among(own)]
-        self._replace(small, rows, combine, note)
+        self._replace(small, rows, combine, note, gathered)
 
     def rewrite(
         self,
@@ -205,11 +211,18 @@ class PartitionedTable:
             sized.pop()
         return [folder for _, folder in sized]
 
-    def _replace(self, folders: list[str], rows: DataFrame, combine: Combine, note: Any) -> None:
+    def _replace(
+        self,
+        folders: list[str],
+        rows: DataFrame,
+        combine: Combine,
+        note: Any,
+        gathered: bool = False,
+    ) -> None:
         together = rows.select(self.schema.names)
         if folders:
             together = together.unionByName(self._scan(folders))
-        self.commit(combine(together), folders, note)
+        self.commit(combine(together), folders, note, gathered and not folders)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plantlake.functions.measures import clamp
 from plantlake.functions.times import CALENDAR
 from plantlake.operators.joins import join_null_safe
+from plantlake.session import in_ranges
 from plantlake.sources.partitioned import PartitionedTable, within_spans
 
 
@@ -38,6 +39,9 @@ class Ledger:
     ``partition`` computes the ``partition_by`` column from a row of the stream. The table may hold
     more than the stream's columns; ``stored_as`` names those that it keeps under another name.
     Rows are told apart by their ``identity``, by default all of their columns.
+
+    Where batches can be large, ``dated_by`` names the column that the partitions follow. A batch is
+    then dealt out in ranges along it, in which its repeats are dropped and from which it is stored.
     """
 
     def __init__(
@@ -50,39 +54,54 @@ class Ledger:
         partition_by: str,
         stored_as: Mapping[str, str] | None = None,
         identity: Sequence[str] = (),
+        dated_by: str | None = None,
     ) -> None:
         self.table = PartitionedTable(spark, path, f"{ddl}, batch_id bigint", partition_by)
         self._id_column = id_column
         self._partition = partition
         self._stored_as = stored_as or {}
         self._identity = list(identity)
+        self._dated_by = dated_by
 
     def admit(
         self,
         rows: DataFrame,
         batch_id: int,
         derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        keeps_layout: bool = True,
     ) -> DataFrame:
-        """Store ``derive`` of the rows never seen before and return it, also on a replay."""
+        """Store ``derive`` of the rows never seen before and return it, also on a replay.
+
+        ``keeps_layout`` says that ``derive`` leaves each row in its task.
+        """
         if self.table.note != batch_id:
-            self.record(derive(self.unseen(rows)), batch_id)
+            self.record(derive(self.unseen(rows)), batch_id, keeps_layout)
         return self.table.read_last_written().where(F.col("batch_id") == batch_id)
 
-    def record(self, new: DataFrame, batch_id: int) -> None:
+    def record(self, new: DataFrame, batch_id: int, keeps_layout: bool = True) -> None:
         """Store the ``unseen`` rows of a batch."""
         self.table.free_retired()
-        self.table.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), note=batch_id)
+        new = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.table.append(new, note=batch_id, gathered=keeps_layout and bool(self._dated_by))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that the table does not have, each with its partition."""
-        identity, partition = self._identity or rows.columns, self.table.partition_by
-        rows = rows.withColumn(partition, self._partition)
+        if self._dated_by:
+            return self._filed(in_ranges(self._not_stored(rows, rows), self._dated_by).distinct())
+        return self._filed(self._not_stored(rows.distinct(), rows))
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.table.partition_by, self._partition)
+
+    def _not_stored(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
+        """Those of some ``rows`` of a ``batch`` that the table does not have."""
         if not self.table.partitions:
-            return rows.distinct()
-        spans = self.table.id_spans(rows, self._id_column)
+            return rows
+        identity = self._identity or rows.columns
+        spans = self.table.id_spans(self._filed(batch), self._id_column)
         seen = (
             self.table.read(spans.keys())
             .select(*(F.col(self._stored_as.get(name, name)).alias(name) for name in identity))
             .where(within_spans(self._id_column, spans.values()))
         )
-        return join_null_safe(rows.distinct(), seen, identity, "left_anti")
+        return join_null_safe(rows, seen, identity, "left_anti")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.functions.measures import present, ratio, sums
 from plantlake.functions.times import CALENDAR, readable_time
 from plantlake.operators.cleaning import with_reading_time
-from plantlake.operators.facts import FACTS
+from plantlake.operators.facts import FACTS, Dimensions
 from plantlake.operators.joins import lookup
 from plantlake.operators.masters import sensor_limits
 from plantlake.operators.readings import breached_side, timed
@@ -69,15 +71,16 @@ def stream_fact_sensor_readings(
         partition=CALENDAR.key_for(readable_time("timestamp")),
         partition_by="date_sk",
         stored_as={"reading_id": "sensor_reading_sk", **_SOURCE_COLUMNS},
+        dated_by=fact.dated_by,
     )
 
-    def to_fact(readings: DataFrame) -> DataFrame:
+    def to_fact(dimension: Dimensions, readings: DataFrame) -> DataFrame:
         copies = {copy: F.col(name) for name, copy in _SOURCE_COLUMNS.items()}
-        dimension = DeliveredPlant(delivery).dimension
         return fact.build(readings.withColumns(copies), dimension, [*fact.columns, *copies])
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        stored.admit(batch, batch_id, to_fact)
+        dimension = DeliveredPlant(delivery).dimension
+        stored.admit(batch, batch_id, partial(to_fact, dimension), fact.keeps_layout(dimension))
 
     run_stream(reading_stream(delivery, pace), take_batch, state_dir, pace)
     return stored.table.read().select(*fact.columns)

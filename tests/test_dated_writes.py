@@ -15,8 +15,9 @@ from plantlake.plans.transform import transform
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import Lake
 from plantlake.sources.partitioned import PartitionedTable
+from plantlake.streaming.readings import stream_fact_sensor_readings
 from tests.comparing import assert_matches_twin, assert_same_rows
-from tests.deliveries import deliver, files_under, frame, reading
+from tests.deliveries import add_file, deliver, files_under, frame, reading
 
 SOURCES = ("sensor_readings", "sensors", "machines", "production_lines")
 
@@ -104,3 +105,11 @@ def test_a_correction_reads_no_rows_of_files_with_other_ids(at_scale, tmp_path):
     replace_by_id(table, frame(at_scale, ddl, delivered), "id")
     assert table.partitions == {"1", "2", "3", "4", "5"}
     assert_same_rows(table.read(table.partitions - {"2"}), [(2, 1), (None, 1), *delivered])
+
+
+def test_the_live_fact_shuffles_a_batch_once(small_ranges, data_dir, tmp_path, shuffles_into):
+    stream_fact_sensor_readings(small_ranges, data_dir, str(tmp_path / "state"))
+    assert shuffles_into("fact_sensor_readings") == 1
+    add_file(data_dir, "sensor_readings", [*READINGS, *[reading(2, "2025-01-01T00:00:00")] * 2])
+    fact = stream_fact_sensor_readings(small_ranges, data_dir, str(tmp_path / "state"))
+    assert_matches_twin(fact, "stream_fact_sensor_readings", data_dir)
