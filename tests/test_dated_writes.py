@@ -15,7 +15,7 @@ from plantlake.plans.transform import transform
 from plantlake.sources.delivery import Delivery
 from plantlake.sources.layers import Lake
 from plantlake.sources.partitioned import PartitionedTable
-from plantlake.streaming.readings import stream_fact_sensor_readings
+from plantlake.streaming.readings import stream_fact_sensor_readings, stream_hourly_sensor_stats
 from tests.comparing import assert_matches_twin, assert_same_rows
 from tests.deliveries import add_file, deliver, files_under, frame, reading
 
@@ -113,3 +113,11 @@ def test_the_live_fact_shuffles_a_batch_once(small_ranges, data_dir, tmp_path, s
     add_file(data_dir, "sensor_readings", [*READINGS, *[reading(2, "2025-01-01T00:00:00")] * 2])
     fact = stream_fact_sensor_readings(small_ranges, data_dir, str(tmp_path / "state"))
     assert_matches_twin(fact, "stream_fact_sensor_readings", data_dir)
+
+
+def test_the_hourly_statistics_split_a_busy_day_over_tasks(small_ranges, data_dir, tmp_path):
+    stream_hourly_sensor_stats(small_ranges, data_dir, str(tmp_path / "state"))
+    assert max(rows_per_file(tmp_path / "state/seen_readings")) < 750
+    add_file(data_dir, "sensor_readings", [*READINGS, *[reading(2, "2025-01-01T00:00:00")] * 2])
+    hours = stream_hourly_sensor_stats(small_ranges, data_dir, str(tmp_path / "state"))
+    assert_matches_twin(hours, "stream_hourly_sensor_stats", data_dir)
